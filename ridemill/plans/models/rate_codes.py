@@ -25,8 +25,8 @@ _NUMBERS = {
     "tolled": "coalesce(signum(tolls_amount), 0)",
 }
 _CATEGORIES = {
-    "origin": "concat_ws('/', pickup_borough, pickup_service_zone, '')",
-    "destination": "concat_ws('/', dropoff_borough, dropoff_service_zone, '')",
+    "origin": "concat_ws('/', 'from', pickup_borough, pickup_service_zone)",
+    "destination": "concat_ws('/', 'to', dropoff_borough, dropoff_service_zone)",
 }
 
 
