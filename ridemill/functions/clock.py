@@ -5,7 +5,7 @@ session's zone, which shifts them around clock changes. The helpers here work on
 microseconds since 1970-01-01 00:00:00 on the wall clock instead.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def trip_seconds() -> Column:
 
 def dates(first: date, last: date) -> Column:
     """An array of all dates from ``first`` to ``last``."""
-    return F.expr(f"transform(sequence(0, {(last - first).days}), n -> date_add(DATE '{first}', n))")
+    offsets = f"sequence(0, {(last - first).days})"
+    return F.expr(f"transform({offsets}, n -> date_add(DATE '{first}', n))")
 
 
 def before(time: str, day: date) -> Column:
@@ -57,3 +58,8 @@ def before(time: str, day: date) -> Column:
 def in_year(time: str, year: int) -> Column:
     """Whether the named time column lies in a year, as a range that Parquet scans can use."""
     return ~before(time, date(year, 1, 1)) & before(time, date(year + 1, 1, 1))
+
+
+def in_month(time: str, first: date) -> Column:
+    """As ``in_year``, for the month that starts on ``first``."""
+    return ~before(time, first) & before(time, (first + timedelta(days=31)).replace(day=1))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 
 def fingerprint(*columns: str, seed: int = 0) -> Column:
-    """A 64-bit hash of the named columns, for sketches and sampling.
+    """A 64-bit hash of the named columns; different seeds give independent hashes.
 
     Spark's hash functions skip nulls, so ``(null, 1)`` and ``(1, null)`` would always collide.
     Whether each column is null is therefore hashed as well.
     """
-    parts = ", ".join(f"isnull({name}), {name}" for name in columns)
-    return F.expr(f"xxhash64({seed:d}, {parts})")
+    parts = "".join(f", isnull({name}), {name}" for name in columns)
+    return F.expr(f"xxhash64({seed:d}{parts})")

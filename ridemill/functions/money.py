@@ -8,6 +8,17 @@ the speed of a plain sum and without the overflow errors of a decimal.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The parts of a total that both metered services report and store.
+CHARGES = (
+    "fare",
+    "extra",
+    "mta_tax",
+    "tip",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 
 def cents(amount: str) -> Column:
     """The named amount in cents: an exact whole number, unless it has a fraction of a cent."""
@@ -20,6 +31,12 @@ def whole_cents(amount: Column) -> Column:
     return F.round(amount * 100)
 
 
+def unexplained_cents(*charges: str) -> Column:
+    """Whole cents by which ``total_amount`` exceeds the charges, of which missing ones are 0."""
+    explained = " + ".join(f"coalesce({charge}, 0)" for charge in charges)
+    return whole_cents(F.expr(f"total_amount - ({explained})"))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,8 +1,7 @@
 """The cleaning rules that turn raw records into trips.
 
 Each delivered file is cleaned on its own: ``source_file`` is simply one more column of every key,
-so all files are processed in one job and a large file is spread over the whole cluster. Repeats
-are merged before the shuffle, which makes a record with a billion copies as cheap as any other.
+so all files are processed in one job and a large file is spread over the whole cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,42 +55,39 @@ def trip_records(raw: DataFrame, service: Service) -> DataFrame:
     return normalise(raw, service)
 
 
-def distinct_trips(raw: DataFrame, service: Service) -> DataFrame:
-    """The trips of a raw table with all their columns, neither filled nor labelled."""
-    return trip_records(raw, service).distinct()
-
-
-def count_copies(raw: DataFrame, service: Service) -> DataFrame:
-    """Each different normalised record of each file once, with its number of ``copies``."""
-    records = normalise(raw, service)
-    return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-
-
-def fill_rate_codes(distinct: DataFrame, files: int) -> DataFrame:
+def fill_rate_codes(records: DataFrame, code_counts: DataFrame, files: int) -> DataFrame:
     """Set missing rate codes to the most frequent one of their file, the smallest on ties.
 
-    ``files`` is the number of files among the records, and so the size of the lookup.
+    ``code_counts`` has the ``distinct_rows`` per ``source_file`` and ``rate_code_id``, and
+    ``files`` is at least the number of files in it.
     """
-    favourites = distinct.groupBy("source_file").agg(
-        F.mode("rate_code_id", deterministic=True).alias("_favourite")
+    favourite = F.min_by("rate_code_id", F.struct(-F.col("distinct_rows"), "rate_code_id"))
+    favourites = (
+        code_counts.where("rate_code_id IS NOT NULL")
+        .groupBy("source_file")
+        .agg(favourite.alias("_favourite"))
     )
     return (
-        distinct.join(broadcast_if_small(favourites, files), "source_file", "left")
+        records.join(broadcast_if_small(favourites, files), "source_file", "left")
         .withColumn("rate_code_id", F.coalesce("rate_code_id", "_favourite"))
         .drop("_favourite")
     )
 
 
-def clean_files(raw: DataFrame, service: Service, year: int = DEFAULT_YEAR) -> DataFrame:
+def clean_files(
+    raw: DataFrame, service: Service, year: int = DEFAULT_YEAR, files: int | None = None
+) -> DataFrame:
     """Raw files as rows of the service table, with ``source_file`` in front.
 
     Drops repeats, fills rate codes, drops records that are no trips, converts what is left to the
-    declared types, and adds the service's labels.
+    declared types, and adds the service's labels. The order matters: a record that is no trip still
+    has a say in its file's rate code. Pass the number of ``files`` to save counting them.
     """
-    records = normalise(raw, service)
-    trips = records.distinct()
+    trips = normalise(raw, service).distinct()
     if service.metered:
-        files = records.select("source_file").distinct().count()
-        trips = fill_rate_codes(shared(trips), files).where(is_trip(service))
+        files = files or raw.select("source_file").distinct().count()
+        trips = shared(trips)
+        codes = trips.groupBy("source_file", "rate_code_id").agg(F.expr("count(*) distinct_rows"))
+        trips = fill_rate_codes(trips, codes, files).where(is_trip(service))
     typed = conform(trips, schemas.declare(schemas.FILE, service.trip_schema))
     return typed.withColumns(stored_labels(service.labels, year))

@@ -1,83 +1,111 @@
-"""Sigma clipping: discarding values far from their group's mean until none is left to discard."""
+"""Sigma clipping: discarding values far from their group's mean until none is left to discard.
+
+Taken literally, each of some thirty cuts is a pass over all rows. Instead, one pass summarises
+narrow slices of each group's range, and the cuts are tried on those summaries. The result is exact
+unless a limit falls inside a slice; the next pass divides all such slices at once.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemill.functions.bands import log_band
 from ridemill.operators.frames import broadcast_if_small, cached, literal_frame
 from ridemill.schemas import DOUBLE, INT, LONG, declare
 
 # A value exactly on the limit stays, also if rounding puts it a hair beyond.
 _SLACK = 1 + 1e-12
-# Moments about a point this many variances from the mean have lost too many digits to be used.
-_MAX_DRIFT = 1e4
-
-
-@dataclass
-class _Group:
-    """What is known of one group. The values that remain are always those in one interval."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    mean: float = 0.0
-    size: int = 0
-    kept: int = 0
-    cuts: int = 0
-    settled: bool = False
-
-    def update(self, seen: Row, sigmas: float) -> None:
-        """Take in the moments of the remaining values about ``mean``, and narrow the interval."""
-        drift = seen.first / seen.kept
-        variance = seen.second / seen.kept - drift * drift
-        centre, self.mean = self.mean, self.mean + drift
-        self.size, self.kept = max(self.size, seen.kept), seen.kept
-        self.low, self.high = seen.low, seen.high
-        if seen.low == seen.high or not math.isfinite(variance):
-            self.settled = True
-        elif drift * drift <= _MAX_DRIFT * variance or self.mean == centre:
-            reach = sigmas * math.sqrt(max(variance, 0)) * _SLACK
-            self.low, self.high = max(seen.low, self.mean - reach), min(seen.high, self.mean + reach)
-            self.settled = (self.low, self.high) == (seen.low, seen.high)
-            self.cuts += not self.settled
+_PARTS_PER_SLICE = 128
+
+
+class _Slice(NamedTuple):
+    """The values of a group from ``low`` to ``high``, both of which occur."""
+
+    band: float
+    low: float
+    high: float
+    size: int
+    mean: float
+    variance: float
+
+
+class _Trial(NamedTuple):
+    """What the cuts leave of a group; only an estimate while some slices are ``straddled``."""
+
+    kept: _Slice
+    cuts: int
+    straddled: set[_Slice]
+
+
+def _merge(slices: Sequence[_Slice]) -> _Slice:
+    size = sum(part.size for part in slices)
+    mean = sum(part.size * part.mean for part in slices) / size
+    within = sum(part.size * part.variance for part in slices)
+    between = sum(part.size * (part.mean - mean) * (part.mean - mean) for part in slices)
+    return _Slice(math.nan, slices[0].low, slices[-1].high, size, mean, (within + between) / size)
+
+
+def _try_cuts(slices: Iterable[_Slice], sigmas: float) -> _Trial:
+    remaining, cuts, straddled = sorted(slices), 0, set()
+    while True:
+        whole = _merge(remaining)
+        reach = sigmas * math.sqrt(whole.variance) * _SLACK
+        floor, ceiling = whole.mean - reach, whole.mean + reach
+        straddled.update(
+            part
+            for part in remaining
+            if part.low < floor <= part.high or part.low <= ceiling < part.high
+        )
+        kept = [part for part in remaining if not (part.mean < floor or part.mean > ceiling)]
+        if len(kept) == len(remaining):
+            return _Trial(whole, cuts, straddled)
+        remaining, cuts = kept, cuts + 1
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Repeatedly discard values more than ``sigmas`` population deviations from the mean.
 
     Returns per group its ``size``, how many values are ``kept``, the number of ``cuts`` that
-    discarded something, and the ``mean``, ``low`` and ``high`` of what is kept. Keys and values must
-    not be null. The groups must be few, as each pass collects one row of moments for each; they may
-    be of any size. Equal values are merged first, and the passes read only that histogram.
+    discarded something, and the ``mean``, ``low`` and ``high`` of what is kept. Keys and values
+    must not be null. The groups may be of any size, but must be few: each pass collects up to a few
+    thousand summaries for each.
     """
     if sigmas < 1:
         raise ValueError("below one deviation, clipping can discard a whole group")
-    key_schema = rows.select(*keys).schema
-    interval = declare(key_schema, low=DOUBLE, high=DOUBLE, mean=DOUBLE)
-    offset = F.col(value) - F.col("mean")
-    moments = [
-        F.sum("count").alias("kept"),
-        F.sum(F.col("count") * offset).alias("first"),
-        F.sum(F.col("count") * offset * offset).alias("second"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
-    groups: dict[tuple, _Group] = {}
-    with cached(rows.groupBy(*keys, value).count()) as histogram:
-        remaining = histogram.withColumn("mean", F.lit(0.0))
+    spark, key_schema = rows.sparkSession, rows.select(*keys).schema
+    summary = F.expr(
+        f"struct(band, min({value}), max({value}), count(*),"
+        f" least(greatest(avg({value}), min({value})), max({value})), var_pop({value})) AS slice"
+    )
+    groups: dict[tuple, set[_Slice]] = defaultdict(set)
+    with cached(rows.select(*keys, value, log_band(value).alias("band"))) as banded:
+        parts = banded.groupBy(*keys, "band")
         while True:
-            for seen in remaining.groupBy(*keys).agg(*moments).collect():
-                groups.setdefault(seen[: len(keys)], _Group()).update(seen, sigmas)
-            unsettled = [(*key, g.low, g.high, g.mean) for key, g in groups.items() if not g.settled]
-            if not unsettled:
+            for found in parts.agg(summary).collect():
+                groups[found[: len(keys)]].add(_Slice(*found.slice))
+            trials = {key: _try_cuts(slices, sigmas) for key, slices in groups.items()}
+            coarse = []
+            for key, trial in trials.items():
+                groups[key] -= trial.straddled
+                coarse.extend((*key, part.band, part.low, part.high) for part in trial.straddled)
+            if not coarse:
                 break
-            limits = literal_frame(rows.sparkSession, unsettled, interval)
-            remaining = histogram.join(broadcast_if_small(limits, len(unsettled)), list(keys))
-            remaining = remaining.where(f"{value} BETWEEN low AND high")
-    return literal_frame(
-        rows.sparkSession,
-        [(*key, g.size, g.kept, g.cuts, g.mean, g.low, g.high) for key, g in groups.items()],
-        declare(key_schema, size=LONG, kept=LONG, cuts=INT, mean=DOUBLE, low=DOUBLE, high=DOUBLE),
-    )
+            bounds = declare(key_schema, band=DOUBLE, low=DOUBLE, high=DOUBLE)
+            wanted = broadcast_if_small(literal_frame(spark, coarse, bounds), len(coarse))
+            part = F.expr(f"floor(({value} - low) / (high - low) * {_PARTS_PER_SLICE})")
+            parts = (
+                banded.join(wanted, [*keys, "band"])
+                .where(f"{value} BETWEEN low AND high")
+                .groupBy(*keys, "band", "low", part)
+            )
+    sizes = {key: sum(part.size for part in slices) for key, slices in groups.items()}
+    results = [
+        (*key, sizes[key], kept.size, cuts, kept.mean, kept.low, kept.high)
+        for key, (kept, cuts, _) in trials.items()
+    ]
+    figures = declare(size=LONG, kept=LONG, cuts=INT, mean=DOUBLE, low=DOUBLE, high=DOUBLE)
+    return literal_frame(spark, results, declare(key_schema, figures))

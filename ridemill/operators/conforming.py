@@ -39,7 +39,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def first_unconvertible(rows: DataFrame, schema: StructType) -> Column:
     """The name of a row's first column that does not convert; null if all of them do."""
-    failures = [
-        F.when(lost, field.name) for field, _, lost in _conversions(rows, schema) if lost is not None
-    ]
+    conversions = _conversions(rows, schema)
+    failures = [F.when(lost, field.name) for field, _, lost in conversions if lost is not None]
     return F.coalesce(*failures, F.lit(None).cast("string"))

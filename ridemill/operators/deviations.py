@@ -21,8 +21,8 @@ class Signal:
     """A quantity to judge rows by, given as SQL expressions.
 
     Rows are peers if they agree on one of the lists in ``peers``; the first list that gives enough
-    peers is used, and all rows as a last resort. ``min_spread`` keeps peers that are all alike from
-    making the smallest difference look huge.
+    peers is used. ``min_spread`` keeps peers that are all alike from making the smallest
+    difference look huge.
     """
 
     value: str
@@ -56,7 +56,7 @@ def add_deviations(rows: DataFrame, signals: Mapping[str, Signal], min_peers: in
     should be on a logarithmic scale, which bounds the length of each histogram.
     """
     steps = {name: F.expr(s.value) / (_STEP * s.min_spread) for name, s in signals.items()}
-    groupings = [(name, peers) for name, s in signals.items() for peers in (*s.peers, ("0",))]
+    groupings = [(name, peers) for name, s in signals.items() for peers in s.peers]
     groups = [(name, fingerprint(*peers, seed=n)) for n, (name, peers) in enumerate(groupings)]
     observations = one_row_each(*({"group": g, "step": F.rint(steps[name])} for name, g in groups))
     norms = checkpoint(_norms(rows.select(observations), min_peers))

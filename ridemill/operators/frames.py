@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 # The most rows of a few short columns that are ever broadcast.
 BROADCAST_ROWS = 500_000
+# The most rows that one task works through faster than a shuffle could be scheduled.
+SINGLE_TASK_ROWS = 100_000
 # The most copies of one row that are generated in one piece.
-COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -69,30 +71,32 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def gather_if_small(frame: DataFrame, rows: int) -> DataFrame:
+    """Put the state of a loop in one partition if ``rows``, the counted size of a step, is small.
+
+    Its aggregations and windows then need no shuffle, so that many steps make one job. A larger
+    state stays spread over the cluster, and the same steps shuffle it.
+    """
+    return frame.coalesce(1) if rows <= SINGLE_TASK_ROWS else frame
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition a frame over the session's full number of shuffle tasks, however small it is.
 
     Adaptive execution would merge few rows into one task, even if each is about to be multiplied.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, *keys)
 
 
 def repeat_rows(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo a count: emit each row ``copies`` times, without that column.
 
-    Ordinary rows are repeated where they are. A row with more than ``chunk`` copies is first cut
-    into chunks that are spread over the cluster, so that no task has to produce all of them.
+    The count is first cut into chunks that are spread over the cluster, so that no task has to
+    produce all copies of a very frequent row.
     """
-    count = F.col(copies)
-    offsets = F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
-    chunks = (
-        spread(frame.where(count > chunk).withColumn("_offset", offsets))
-        .withColumn(copies, F.least(count - F.col("_offset"), F.lit(chunk)))
-        .drop("_offset")
-    )
-    return (
-        frame.where(count.between(1, chunk))
-        .unionByName(chunks)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
-        .drop("_copy", copies)
+    chunks = frame.where(f"{copies} > 0").selectExpr(
+        "*", f"explode(sequence(0, {copies} - 1, {chunk})) AS _offset"
     )
+    each_copy = F.expr(f"explode(array_repeat(true, int(least({copies} - _offset, {chunk}))))")
+    return spread(chunks).withColumn("_copy", each_copy).drop("_copy", "_offset", copies)

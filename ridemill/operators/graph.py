@@ -7,10 +7,10 @@ lost executor costs one step, not the scan of the trips behind the graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.frames import broadcast_if_small, spread, union_all
+from ridemill.operators.frames import broadcast_if_small, gather_if_small, spread, union_all
 from ridemill.sources.workspace import checkpoint
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 8
 
 
 def page_rank(
@@ -24,43 +24,36 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    followed = edges.join(leaving, "src").select(
-        F.col("src").alias("id"),
-        "dst",
-        (damping * F.col("weight") / F.col("total")).alias("chance"),
-        F.lit(0.0).alias("jumps"),
+    followed = edges.join(leaving, "src").selectExpr(
+        "src AS id", "dst", f"{damping!r}D * weight / total AS chance", "0D AS own"
     )
     # Every jump lands uniformly, so its mass only scales the solution. Each node gets one move to
     # itself that carries that mass, and a step is a single join without a global sum.
-    landings = nodes.selectExpr("id", "id AS dst", "0D AS chance", "1D AS jumps")
+    landings = nodes.selectExpr("id", "id AS dst", "0D AS chance", "1D AS own")
     moves = checkpoint(followed.unionByName(landings))
-    size = nodes.count()
-    scores = nodes.select("id", F.lit(1 / max(size, 1)).alias("score"))
-    jump = (1 - damping) / max(size, 1)
+    work, size = moves.agg(F.count("*"), F.count_if(F.col("own") > 0)).first()
+    scores = moves.where("own > 0").select("id", (F.col("own") / size).alias("score"))
+    jumping = 1 - damping
+    step = [F.expr("sum(score * chance + jump) AS score"), F.expr("sum(score * own) AS previous")]
     while size:
+        lookup = broadcast_if_small(moves.withColumn("jump", F.col("own") * (jumping / size)), work)
+        scores = gather_if_small(scores, work)
         for _ in range(_STEPS_PER_CHECK):
-            scores = (
-                moves.join(scores.select("id", "score").hint("shuffle_hash"), "id")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(
-                    F.sum(F.expr(f"score * chance + jumps * {jump!r}D")).alias("score"),
-                    F.sum(F.expr("score * jumps")).alias("previous"),
-                )
-            )
+            scores = scores.join(lookup, "id").groupBy(F.expr("dst AS id")).agg(*step)
         scores = checkpoint(scores)
-        total, previous, change = scores.agg(
-            F.sum("score"), F.sum("previous"), F.sum(F.expr("abs(score - previous)"))
+        total, previous, change = scores.selectExpr(
+            "sum(score)", "sum(previous)", "sum(abs(score - previous))"
         ).first()
         scores = scores.select("id", (F.col("score") / total).alias("score"))
         if 2 * change / total * damping / (1 - damping) <= tolerance:
             break
-        # Set the jumps to what the last step did not pass along, so that the total stays at 1.
-        jump = (1 - (total - size * jump) / previous) / size
+        # Let the jumps make up what the last step did not pass along, so the total stays at 1.
+        jumping = 1 - (total - jumping) / previous
     return scores
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For each pair of different connected nodes, the least total ``cost`` and its fewest ``hops``.
+    """For each two different connected nodes, the least total ``cost`` and its fewest ``hops``.
 
     Costs must be whole and not negative. Once all best paths of up to n hops are known, any longer
     one of up to 2n is a best path of exactly n followed by a known one, so each step doubles n.
@@ -72,12 +65,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not extendable:
             return paths
         heads = spread(paths.where(F.col("hops") == reach), "src").selectExpr(
-            "src AS origin", "dst AS src", "cost AS head_cost"
+            "src AS origin", "dst AS src", "cost AS spent"
         )
         longer = (
             heads.join(broadcast_if_small(paths, known), "src")
             .where("origin != dst")
-            .selectExpr("origin AS src", "dst", "head_cost + cost AS cost", f"hops + {reach} AS hops")
+            .selectExpr("origin AS src", "dst", "spent + cost AS cost", f"hops + {reach} AS hops")
         )
         # One number that orders by cost and then by hops keeps this a hash aggregation.
         base = 2 * reach + 1
@@ -104,7 +97,8 @@ def follow_to_components(pointers: DataFrame) -> DataFrame:
         state = checkpoint(
             state.select("id", "next", "far", "least")
             .join(broadcast_if_small(ahead, size), "far")
-            .selectExpr("id", "next", "farther AS far", "least(least, component) AS least", "component")
+            .withColumn("least", F.least("least", "component"))
+            .selectExpr("id", "next", "farther AS far", "least", "component")
         )
         neighbours = state.selectExpr("id AS next", "component AS next_component")
         linked = state.join(broadcast_if_small(neighbours, size), "next")

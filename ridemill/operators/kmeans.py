@@ -44,8 +44,8 @@ def k_means(
     """Cluster rows by their ``vector``; return them with their cluster, and the centres.
 
     Each step moves the centres to the means of their points. While there are fewer than ``k``, at
-    the start or because a cluster ran empty, it also adds a point drawn in proportion to its squared
-    distance, as in k-means++. The seeding with the least total squared distance wins.
+    the start or because a cluster ran empty, it also adds a point drawn in proportion to its
+    squared distance, as in k-means++. The seeding with the least total squared distance wins.
     """
     mean = ", ".join(f"round(avg(vector[{n}]), {_DIGITS})" for n in range(dimensions))
     moving = {attempt: [[0.0] * dimensions] for attempt in range(seedings)}

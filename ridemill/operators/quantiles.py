@@ -6,20 +6,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.functions.bands import log_band
 from ridemill.operators.frames import shared
 
-# Values in one band differ by about 2%, and all doubles together fill under 100,000 bands.
-_BANDS_PER_DOUBLING = 32
-
-
-def _band(value: Column) -> Column:
-    """A coarse number that never decreases as the value grows."""
-    return F.rint(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
-
 
 def _holds(fraction: Fraction) -> Column:
     """Whether the ``rows`` after the first ``below`` include position ceil(fraction * size)."""
-    position = f"(size * {fraction.numerator} + {fraction.denominator - 1}) div {fraction.denominator}"
+    parts, whole = fraction.as_integer_ratio()
+    position = f"(size * {parts} + {whole - 1}) div {whole}"
     return F.expr(f"{position} BETWEEN below + 1 AND below + rows")
 
 
@@ -36,7 +30,7 @@ def exact_quantiles(
         rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, value)))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("rows"))
-        .withColumn("band", _band(F.col(value)))
+        .withColumn("band", log_band(value))
     )
     group = Window.partitionBy(*keys)
     wanted_bands = (

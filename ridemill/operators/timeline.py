@@ -148,5 +148,5 @@ def next_occurrence(events: DataFrame, keys: Sequence[str], is_sought: str) -> D
         instants.withColumn("in_hour", next_sought("instant", "_hour"))
         .where("events > 0")
         .join(hours, [*keys, "_hour"])
-        .select(*keys, "instant", "events", F.coalesce("in_hour", "after_hour").alias("next_instant"))
+        .selectExpr(*keys, "instant", "events", "coalesce(in_hour, after_hour) AS next_instant")
     )

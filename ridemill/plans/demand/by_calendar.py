@@ -15,18 +15,13 @@ from ridemill.functions.labels import (
 )
 from ridemill.operators.frames import grid
 from ridemill.operators.ranking import rank_by
+from ridemill.operators.trips import count_each_service
 from ridemill.services import DEFAULT_YEAR, SERVICE_NAMES
 from ridemill.sources.tables import write_table
 from ridemill.sources.warehouse import read_labelled_trips, read_trips
 from ridemill.sources.workspace import new_folder
 
 
-def count_each_service() -> list[Column]:
-    """Aggregates: the trips of each service, under its name, and all of them as ``rides``."""
-    counts = [F.count_if(F.col("service") == name).alias(name) for name in SERVICE_NAMES]
-    return [*counts, F.count("*").alias("rides")]
-
-
 def _count_rides(trips: DataFrame, *labels: Column | str) -> DataFrame:
     return trips.groupBy(*labels).agg(F.count("*").alias("rides"))
 
@@ -66,13 +61,13 @@ def rides_by_canonical_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all 168 hours of the week, from Sunday, with each service's pickups side by side."""
     counts = (
-        read_trips(spark, data_dir)
+        read_trips(spark, data_dir, ["pickup_time"])
         .where("pickup_time IS NOT NULL")
         .groupBy(
             F.dayofweek("pickup_time").alias("weekday_number"),
             F.hour("pickup_time").alias("pickup_hour"),
         )
-        .agg(*count_each_service())
+        .agg(*count_each_service(), F.count("*").alias("rides"))
     )
     week = grid(
         spark, weekday_number=F.expr("sequence(1, 7)"), pickup_hour=F.expr("sequence(0, 23)")
@@ -97,7 +92,7 @@ def demand_cube(spark: SparkSession, data_dir: str, target: str | None = None) -
         "day_of_week": weekday_name("pickup_time"),
     }
     finest = _count_rides(
-        read_trips(spark, data_dir),
+        read_trips(spark, data_dir, ["pickup_time"]),
         "service",
         *(F.coalesce(label, F.lit("unknown")).alias(name) for name, label in labels.items()),
     )
@@ -105,24 +100,25 @@ def demand_cube(spark: SparkSession, data_dir: str, target: str | None = None) -
     return write_table(cube, target or new_folder(spark, "demand-cube"))
 
 
-def daily_ride_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Give each service's rides for every day of a year, with weekly mean, change and total."""
-    trips = read_trips(spark, data_dir).where(in_year("pickup_time", year))
+def count_daily_rides(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The ``rides`` of each ``service`` on each ``pickup_date`` of a year, 0 included."""
+    trips = read_trips(spark, data_dir, ["pickup_time"]).where(in_year("pickup_time", year))
     counts = _count_rides(trips, "service", F.to_date("pickup_time").alias("pickup_date"))
     days = grid(
         spark,
         service=F.lit(list(SERVICE_NAMES)),
         pickup_date=dates(date(year, 1, 1), date(year, 12, 31)),
     )
+    return days.join(counts, days.columns, "left").fillna(0, ["rides"])
+
+
+def daily_ride_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Give each service's rides for every day of a year, with weekly mean, change and total."""
     so_far = Window.partitionBy("service").orderBy("pickup_date")
-    return (
-        days.join(counts, days.columns, "left")
-        .fillna(0, ["rides"])
-        .withColumns(
-            {
-                "mean_7_days": F.avg("rides").over(so_far.rowsBetween(-6, 0)),
-                "week_change": F.col("rides") - F.lag("rides", 7).over(so_far),
-                "year_to_date": F.sum("rides").over(so_far),
-            }
-        )
+    return count_daily_rides(spark, data_dir, year).withColumns(
+        {
+            "mean_7_days": F.avg("rides").over(so_far.rowsBetween(-6, 0)),
+            "week_change": F.col("rides") - F.lag("rides", 7).over(so_far),
+            "year_to_date": F.sum("rides").over(so_far),
+        }
     )

@@ -6,36 +6,22 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import in_year
 from ridemill.functions.labels import calendar_season, day_period
 from ridemill.functions.money import sum_or_zero
-from ridemill.operators.frames import one_row_each
 from ridemill.operators.ranking import rank_by
-from ridemill.plans.demand.by_calendar import count_each_service
+from ridemill.operators.trips import count_each_service, trip_ends
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import DEFAULT_YEAR, SERVICE_NAMES
 from ridemill.sources.warehouse import read_trips, read_zones
 
 
-def trip_ends(trips: DataFrame) -> DataFrame:
-    """Two rows per trip: ``service``, ``location_id``, ``time`` and ``is_pickup``.
-
-    An end without a location or a time is left out; the trip's other end stays.
-    """
-    ends = (
-        {
-            "location_id": F.col(f"{end}_location_id"),
-            "time": F.col(f"{end}_time"),
-            "is_pickup": F.lit(end == "pickup"),
-        }
-        for end in ("pickup", "dropoff")
-    )
-    return trips.select("service", one_row_each(*ends)).dropna()
-
-
-def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trips(spark, data_dir).withColumnRenamed("pickup_location_id", "locationid")
+def _pickups(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    trips = read_trips(spark, data_dir, ["pickup_location_id", *columns])
+    return trips.withColumnRenamed("pickup_location_id", "locationid")
 
 
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all zone names by pickups, with each service's count and the service that leads."""
-    counts = _pickups(spark, data_dir).groupBy("locationid").agg(*count_each_service())
+    locations = _pickups(spark, data_dir).groupBy("locationid")
+    counts = locations.agg(*count_each_service(), F.count("*").alias("rides"))
     most = F.nullif(F.greatest(*SERVICE_NAMES), F.lit(0))
     leader = F.coalesce(*(F.when(F.col(name) == most, name) for name in SERVICE_NAMES))
     return (
@@ -50,7 +36,7 @@ def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_zones_by_season_period(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Name the busiest pickup zones of each calendar season and period of the day, keeping ties."""
     return (
-        _pickups(spark, data_dir)
+        _pickups(spark, data_dir, "pickup_time")
         .where("pickup_time IS NOT NULL")
         .groupBy(
             calendar_season("pickup_time").alias("season"),
@@ -69,7 +55,7 @@ def top_zones_by_season_period(spark: SparkSession, data_dir: str, top: int = 3)
 def monthly_zone_growth(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Track each listed location's pickups, growth and rank through the months of a year."""
     counts = (
-        _pickups(spark, data_dir)
+        _pickups(spark, data_dir, "pickup_time")
         .where(in_year("pickup_time", year))
         .groupBy("locationid", F.month("pickup_time").alias("pickup_month"))
         .agg(F.count("*").alias("rides"))
@@ -97,7 +83,7 @@ def zone_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where vehicles pile up or drain away: dropoffs less pickups per location and day."""
     so_far = Window.partitionBy("location_id").orderBy("trip_date")
     return (
-        trip_ends(read_trips(spark, data_dir))
+        trip_ends(read_trips(spark, data_dir, [*TIMES, *ROUTE]))
         .groupBy("location_id", F.to_date("time").alias("trip_date"))
         .agg(
             F.count_if("is_pickup").alias("pickups"),

@@ -25,10 +25,12 @@ from ridemill.operators.timeline import (
     next_occurrence,
     summarise_gaps,
 )
-from ridemill.plans.demand.by_zone import trip_ends
+from ridemill.operators.trips import trip_ends
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import DEFAULT_YEAR, METERED, SERVICE_NAMES
 from ridemill.sources.warehouse import read_trips
 
+_PICKUP = ["pickup_location_id", "pickup_time"]
 _LOCATION = ["location_id"]
 
 
@@ -48,7 +50,7 @@ def peak_concurrent_trips(
     first_day, next_year = date(year, 1, 1), date(year + 1, 1, 1)
     start, end = midnight_micros(first_day), midnight_micros(next_year)
     changes = (
-        read_trips(spark, data_dir)
+        read_trips(spark, data_dir, TIMES)
         .where("dropoff_time > pickup_time")
         .where(before("pickup_time", next_year) & ~before("dropoff_time", first_day))
         .select(
@@ -75,7 +77,7 @@ def peak_concurrent_trips(
 
 def zone_pickup_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Measure how long each location goes without a pickup, to find thin service and lost data."""
-    trips = read_trips(spark, data_dir).where(in_year("pickup_time", year))
+    trips = read_trips(spark, data_dir, _PICKUP).where(in_year("pickup_time", year))
     return summarise_gaps(_pickup_instants(trips), _LOCATION).select(
         "location_id",
         F.col("events").alias("pickups"),
@@ -88,7 +90,8 @@ def zone_pickup_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
 
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every metered dropoff, find the service's next pickup there and the wait until then."""
-    ends = trip_ends(read_trips(spark, data_dir, METERED)).withColumn("instant", to_micros("time"))
+    trips = read_trips(spark, data_dir, [*TIMES, *ROUTE], METERED)
+    ends = trip_ends(trips).withColumn("instant", to_micros("time"))
     waits = next_occurrence(ends, ["service", "location_id"], "is_pickup").select(
         "service",
         "location_id",
@@ -101,10 +104,9 @@ def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each location's busiest 60 minutes, starting at any pickup, beside its best clock hour."""
-    windows = count_nearby(
-        _pickup_instants(read_trips(spark, data_dir)), _LOCATION, pickups=(0, HOUR - 1)
-    )
+    """Find each location's busiest 60 minutes, from any pickup on, beside its best clock hour."""
+    instants = _pickup_instants(read_trips(spark, data_dir, _PICKUP))
+    windows = count_nearby(instants, _LOCATION, pickups=(0, HOUR - 1))
     clock_hours = windows.groupBy("location_id", floor_to(F.col("instant"), HOUR)).agg(
         F.max(earliest_peak(F.col("pickups"), F.col("instant"))).alias("busiest"),
         F.sum("events").alias("events"),

@@ -1,13 +1,15 @@
 """A small weighted sample that stands in for the trips in previews and quick estimates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import in_year
 from ridemill.functions.hashing import fingerprint
-from ridemill.operators.cleaning import distinct_trips
-from ridemill.operators.frames import shared
-from ridemill.services import DEFAULT_YEAR, Service
+from ridemill.operators.cleaning import trip_records
+from ridemill.operators.frames import broadcast_if_small, shared
+from ridemill.operators.repeats import DIGEST, digest_records
+from ridemill.operators.sampling import draw_lowest_lots
+from ridemill.services import DEFAULT_YEAR, SERVICES, Service
 from ridemill.sources.raw import read_services
 
 _STRATUM = ["service", "pickup_month"]
@@ -20,30 +22,19 @@ def sample_trips_by_stratum(
     """Draw up to ``size`` trips of each service and month, with the ``weight`` each stands for.
 
     A trip's lot is a hash of all its values and the lowest lots win, so the same data and seed give
-    the same sample in any row order. Each task passes on only its own ``size`` lowest lots.
+    the same sample in any row order.
     """
-    limit = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if size > limit:
-        raise ValueError(
-            f"to draw more than {limit} trips without sorting each stratum in one task,"
-            " raise spark.sql.optimizer.windowGroupLimitThreshold"
-        )
 
     def with_lots(raw: DataFrame, service: Service) -> DataFrame:
-        trips = distinct_trips(raw, service).where(in_year("pickup_time", year))
-        return trips.withColumn("lot", fingerprint(*trips.columns, seed=seed))
+        records = trip_records(raw, service).where(in_year("pickup_time", year))
+        lot = fingerprint(*DIGEST, seed=seed) / 2.0**64 + 0.5
+        return digest_records(records, _SHOWN).distinct().withColumn("lot", lot).drop(*DIGEST)
 
-    trips = shared(
-        read_services(spark, data_dir, with_lots).select(
-            "service", F.month("pickup_time").alias("pickup_month"), *_SHOWN, "lot"
-        )
-    )
+    trips = read_services(spark, data_dir, with_lots)
+    trips = shared(trips.withColumn("pickup_month", F.month("pickup_time")))
     strata = trips.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_trips"))
-    place = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("lot", *_SHOWN))
+    sized = trips.join(broadcast_if_small(strata, len(SERVICES) * 12), _STRATUM)
     weight = F.col("stratum_trips") / F.least("stratum_trips", F.lit(size))
-    return (
-        trips.withColumn("place", place)
-        .where(F.col("place") <= size)
-        .join(strata, _STRATUM)
-        .select(*_STRATUM, *_SHOWN, "stratum_trips", weight.alias("weight"))
+    return draw_lowest_lots(sized, _STRATUM, "stratum_trips", size).select(
+        *_STRATUM, *_SHOWN, "stratum_trips", weight.alias("weight")
     )

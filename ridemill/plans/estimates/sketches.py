@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import in_year
 from ridemill.functions.hashing import fingerprint
 from ridemill.operators.cleaning import normalise, trip_records
+from ridemill.operators.trips import has_route
 from ridemill.schemas import ROUTE
 from ridemill.services import DEFAULT_YEAR, METERED, Service
 from ridemill.sources.raw import read_services
@@ -24,11 +25,10 @@ def daily_sketches(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
 
     def fingerprints(raw: DataFrame, service: Service) -> DataFrame:
         records = normalise(raw, service).drop("source_file").where(in_year("pickup_time", year))
-        routed = F.isnotnull("pickup_location_id") & F.isnotnull("dropoff_location_id")
         return records.select(
             F.to_date("pickup_time").alias("pickup_date"),
             fingerprint(*records.columns).alias("record"),
-            F.when(routed, fingerprint(*ROUTE)).alias("route"),
+            F.when(has_route(), fingerprint(*ROUTE)).alias("route"),
         )
 
     return (
@@ -90,7 +90,7 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     routes = (
         read_services(spark, data_dir, normalise)
-        .where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL")
+        .where(has_route())
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("estimated_rows"))
     )

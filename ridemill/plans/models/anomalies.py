@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import trip_seconds
 from ridemill.functions.labels import day_period
-from ridemill.functions.money import from_cents
+from ridemill.functions.money import CHARGES, from_cents, unexplained_cents
 from ridemill.operators.deviations import Signal, add_deviations
 from ridemill.operators.zones import join_zones
-from ridemill.plans.revenue.charges import CHARGES, unexplained_cents
-from ridemill.schemas import ROUTE
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import METERED
 from ridemill.sources.warehouse import read_trips, read_zone_lookup
 from ridemill.sources.workspace import stage
 
-_LENGTH = "rint(2 * log2(distance))"
 # What can be wrong with a trip. Amounts are compared as logarithms, so that twice and half the
 # usual value are equally unusual. Peers are listed from the closest match to the widest.
 SIGNALS = {
@@ -25,30 +23,18 @@ SIGNALS = {
     ),
     "duration": Signal(
         value="ln(if(seconds < 0, 0, seconds) + 30)",
-        peers=((_LENGTH, "period"), ("period",)),
+        peers=(("length", "period"), ("period",)),
         min_spread=0.25,
     ),
     "fare": Signal(
         value="ln(fare)",
-        peers=((_LENGTH, "rate_code_id"), (_LENGTH,)),
+        peers=(("length", "rate_code_id"), ("length",)),
         min_spread=0.15,
     ),
     "tip": Signal(value="asinh(tip / fare)", peers=(("payment_type",),), min_spread=0.15),
-    "total": Signal(value="asinh(unexplained / fare)", peers=(("vendor_id",),), min_spread=0.15),
+    "total": Signal(value="asinh(unexplained / fare)", peers=(("service",),), min_spread=0.15),
 }
-_SHOWN = (
-    "service",
-    "vendor_id",
-    "pickup_time",
-    "dropoff_time",
-    *ROUTE,
-    "rate_code_id",
-    "payment_type",
-    "distance",
-    "fare",
-    "tip",
-    "total_amount",
-)
+_SHOWN = ("vendor_id", *TIMES, *ROUTE, "rate_code_id", "payment_type", "distance", "total_amount")
 
 
 def detect_anomalous_trips(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
@@ -60,21 +46,28 @@ def detect_anomalous_trips(spark: SparkSession, data_dir: str, threshold: float
     several mild oddities add up; ``main_reason`` names the largest, and ``needs_review`` is true
     above ``threshold``. A deviation that cannot be measured is null and adds nothing.
     """
+    unexplained = from_cents(unexplained_cents(*CHARGES)).alias("unexplained")
     trips = stage(
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, [*_SHOWN, *CHARGES], METERED)
         .withColumn("rate_code_id", F.col("rate_code_id").try_cast("long"))
-        .select(*_SHOWN, from_cents(unexplained_cents(*CHARGES)).alias("unexplained")),
+        .select("service", *_SHOWN, "fare", "tip", unexplained),
         "metered-trips",
     )
-    described = join_zones(trips, read_zone_lookup(spark, data_dir), "pickup", "dropoff")
-    described = described.withColumns({"seconds": trip_seconds(), "period": day_period("pickup_time")})
+    zones = read_zone_lookup(spark, data_dir)
+    described = join_zones(trips, zones, "pickup", "dropoff").withColumns(
+        {
+            "seconds": trip_seconds(),
+            "period": day_period("pickup_time"),
+            "length": F.expr("rint(2 * log2(distance))"),
+        }
+    )
     deviations = {name: f"{name}_deviation" for name in SIGNALS}
     sizes = {name: F.coalesce(F.abs(column), F.lit(0.0)) for name, column in deviations.items()}
     score = F.sqrt(sum(size * size for size in sizes.values()))
     largest = F.greatest(*sizes.values())
     reason = F.coalesce(*(F.when(size == largest, name) for name, size in sizes.items()))
     return add_deviations(described, SIGNALS).select(
-        *_SHOWN,
+        *trips.columns,
         *deviations.values(),
         score.alias("anomaly_score"),
         reason.alias("main_reason"),

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import in_year, trip_seconds
 from ridemill.operators.zones import join_zones
 from ridemill.plans.models.training import before_holdout, measured, publish_predictions
-from ridemill.schemas import ROUTE
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import DEFAULT_YEAR, METERED
 from ridemill.sources.files import child
 from ridemill.sources.warehouse import read_trips, read_zone_lookup
-from ridemill.sources.workspace import new_folder, stage
+from ridemill.sources.workspace import checkpoint, new_folder, stage
 
 MIN_SECONDS, MAX_SECONDS = 60.0, 10_800.0
 # A longer distance is a fault of the meter and says nothing about the trip.
 _MAX_MILES = 100
 _FEATURES = {
-    # Half a mile stands for the time that even the shortest trip takes.
-    "log_miles": f"if(distance <= {_MAX_MILES}, ln(distance + 0.5), 0)",
+    # Half a mile stands for the time that even the shortest trip takes. In steps of 2%.
+    "log_miles": f"if(distance <= {_MAX_MILES}, rint(ln(distance + 0.5) * 50) / 50, 0)",
     "log_miles_squared": "log_miles * log_miles",
     "faulty_distance": f"double(distance > {_MAX_MILES})",
     "hour": "string(hour(pickup_time))",
@@ -37,15 +37,20 @@ def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def train_duration_model(trips: DataFrame, zones: DataFrame) -> PipelineModel:
-    """Fit a linear model of the logarithm of ``actual_seconds``, in one pass over the trips.
+    """Fit a linear model of the logarithm of ``actual_seconds``.
 
     Rush hours and boroughs scale a trip's time rather than add to it, and a fit of the logarithm
-    aims at the median, which is what keeps the absolute error low.
+    aims at the median, which is what keeps the absolute error low. Trips with equal features are
+    merged into one weighted example, which gives the same fit from a table of bounded size.
     """
-    examples = _with_features(trips, zones).withColumn("label", F.log("actual_seconds"))
+    examples = checkpoint(
+        _with_features(trips, zones)
+        .groupBy(*_FEATURES)
+        .agg(F.avg(F.log("actual_seconds")).alias("label"), F.count("*").alias("trips"))
+    )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=509)
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    fit = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False)
+    return Pipeline(stages=[hasher, fit]).fit(examples)
 
 
 def predict_durations(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -66,13 +71,14 @@ def predict_trip_duration(
     """
     target = target or new_folder(spark, "duration-model")
     trips = stage(
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, [*TIMES, *ROUTE, "distance"], METERED)
         .where(in_year("pickup_time", year) & trip_seconds().between(MIN_SECONDS, MAX_SECONDS))
-        .select("service", "pickup_time", *ROUTE, "distance", trip_seconds().alias("actual_seconds")),
+        .withColumn("actual_seconds", trip_seconds())
+        .drop("dropoff_time"),
         "timed-trips",
     )
     training, held_out = trips.where(before_holdout(year)), trips.where(~before_holdout(year))
-    (median,) = training.agg(F.percentile_approx("actual_seconds", 0.5)).first()
+    (median,) = training.agg(F.percentile_approx("actual_seconds", 0.5, 1000)).first()
     if median is None:
         predictions = held_out.withColumn("predicted_seconds", F.lit(MIN_SECONDS))
     else:

@@ -69,7 +69,7 @@ def forecast_zone_demand(
     new_year, december = date(year, 1, 1), date(year, 12, 1)
     locations = read_zones(spark, data_dir).select("locationid")
     counts = checkpoint(
-        read_trips(spark, data_dir)
+        read_trips(spark, data_dir, ["pickup_location_id", "pickup_time"])
         .where(in_year("pickup_time", year))
         .groupBy(
             F.col("pickup_location_id").alias("locationid"),

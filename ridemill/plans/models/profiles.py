@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ridemill.operators.frames import literal_frame
+from ridemill.operators.frames import gather_if_small, literal_frame
 from ridemill.operators.kmeans import k_means
 from ridemill.schemas import DOUBLE, INT, declare
 from ridemill.sources.tables import write_table
@@ -28,7 +28,7 @@ def cluster_zone_profiles(
     """
     shares = f"transform(sequence(0, {_HOURS - 1}), hour -> coalesce(by_hour[hour], 0) / trips)"
     profiles = checkpoint(
-        read_trips(spark, data_dir)
+        read_trips(spark, data_dir, ["pickup_location_id", "pickup_time"])
         .where("pickup_time IS NOT NULL")
         .selectExpr("pickup_location_id AS locationid", "hour(pickup_time) AS hour")
         .groupBy("locationid", "hour")
@@ -42,7 +42,7 @@ def cluster_zone_profiles(
         .where(F.col("trips") >= min_trips)
         .selectExpr("locationid", "trips", f"{shares} AS vector")
     )
-    clustered, centres = k_means(profiles, _HOURS, kinds)
+    clustered, centres = k_means(gather_if_small(profiles, profiles.count()), _HOURS, kinds)
     target = target or new_folder(spark, "zone-kinds")
     write_table(literal_frame(spark, enumerate(centres), CENTRES).coalesce(1), target)
     return clustered.drop("vector")

@@ -6,14 +6,12 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemill.operators.cleaning import distinct_trips
 from ridemill.operators.frames import spread
 from ridemill.operators.zones import join_zones
 from ridemill.plans.models.training import before_holdout, measured, publish_predictions
 from ridemill.schemas import ROUTE
 from ridemill.services import DEFAULT_YEAR, YELLOW
-from ridemill.sources.raw import read_raw
-from ridemill.sources.warehouse import read_zone_lookup
+from ridemill.sources.warehouse import read_raw_trips, read_zone_lookup
 from ridemill.sources.workspace import checkpoint, new_folder, stage
 
 _SHOWN = ("source_file", "pickup_time", *ROUTE, "fare", "rate_code_id")
@@ -72,12 +70,9 @@ def impute_rate_code(
     those of them with a code give the ``quality``, which goes below ``target`` beside the
     ``predictions``.
     """
-    trips = stage(
-        distinct_trips(read_raw(spark, data_dir, YELLOW), YELLOW)
-        .withColumn("rate_code_id", F.col("rate_code_id").try_cast("long"))
-        .select(*_SHOWN, "distance", "mta_tax", "tolls_amount"),
-        "coded-trips",
-    )
+    columns = [*_SHOWN, "distance", "mta_tax", "tolls_amount"]
+    trips = read_raw_trips(spark, data_dir, columns, [YELLOW])
+    trips = stage(trips.withColumn("rate_code_id", F.col("rate_code_id").try_cast("long")), "rates")
     trains = before_holdout(year) & F.isnotnull("rate_code_id")
     training, others = trips.where(trains), trips.where(~trains)
     (usual,) = training.agg(F.mode("rate_code_id", deterministic=True)).first()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import in_year, trip_seconds
-from ridemill.operators.cleaning import distinct_trips
 from ridemill.operators.regression import fit_planes
+from ridemill.schemas import TIMES
 from ridemill.services import DEFAULT_YEAR, METERED
-from ridemill.sources.raw import read_services
+from ridemill.sources.warehouse import read_raw_trips
 
 # Trips at the standard rate whose readings are believable.
 _ORDINARY = "rate_code_id = 1 AND minutes BETWEEN 1 AND 180 AND distance <= 100 AND fare <= 300"
@@ -22,7 +22,7 @@ def fit_fare_tariff(
     would fill in. The prices are null where the trips cannot tell them apart.
     """
     trips = (
-        read_services(spark, data_dir, distinct_trips, METERED)
+        read_raw_trips(spark, data_dir, [*TIMES, "rate_code_id", "distance", "fare"], METERED)
         .where(in_year("pickup_time", year))
         .withColumns({"pickup_month": F.month("pickup_time"), "minutes": trip_seconds() / 60})
         .where(_ORDINARY)

@@ -68,7 +68,7 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
         "coalesce(sum(tipped + untipped), 0) AS predictions",
         "sum(tipped) / sum(tipped + untipped) AS tipped_share",
         "sum(expected) / sum(tipped + untipped) AS mean_probability",
-        "try_divide(sum(tipped * outscored), double(sum(tipped)) * sum(untipped)) AS area_under_curve",
+        "try_divide(sum(tipped * outscored), 1D * sum(tipped) * sum(untipped)) AS area_under_curve",
     )
 
 
@@ -80,8 +80,9 @@ def predict_card_tipping(
     Below ``target`` go the ``predictions`` and their ``quality``. If the training trips are all of
     one kind, every trip gets the same probability.
     """
+    columns = ["vendor_id", "pickup_time", "pickup_location_id", "payment_type", "fare", "tip"]
     trips = stage(
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, columns, METERED)
         .where(in_year("pickup_time", year) & (F.col("payment_type") == _CARD))
         .where("tip IS NOT NULL")
         .withColumn("tipped", F.col("tip") > 0)

@@ -1,4 +1,4 @@
-"""Reports with one row per route: an ordered pair of pickup and dropoff location."""
+"""Reports on routes: ordered pairs of pickup and dropoff location."""
 
 from fractions import Fraction
 
@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import SECOND, trip_seconds
 from ridemill.functions.money import sum_or_zero
-from ridemill.operators.frames import shared
+from ridemill.operators.frames import gather_if_small, shared
 from ridemill.operators.quantiles import exact_quantiles
 from ridemill.operators.timeline import count_by_instant, count_nearby
+from ridemill.operators.trips import count_each_service, has_route
 from ridemill.operators.zones import join_zones
-from ridemill.schemas import ROUTE
-from ridemill.services import FHV
+from ridemill.schemas import ROUTE, TIMES
+from ridemill.services import FHV, SERVICE_NAMES
 from ridemill.sources.warehouse import read_trips, read_zones
 from ridemill.sources.workspace import checkpoint
 
 _ENDS = ("pickup", "dropoff")
-_PASSES_PER_CHECKPOINT = 5
+_PASSES_PER_CHECKPOINT = 10
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate all routes with their trips, exact travel time percentiles, mean distance and fare."""
+    """Tabulate all routes: their trips, exact travel time percentiles, mean distance and fare."""
     trips = shared(
-        read_trips(spark, data_dir)
-        .where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL")
+        read_trips(spark, data_dir, [*ROUTE, *TIMES, "distance", "fare"])
+        .where(has_route())
         .select(
             *ROUTE,
             F.when(F.col("dropoff_time") > F.col("pickup_time"), trip_seconds()).alias("seconds"),
@@ -52,13 +53,34 @@ def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each service's rides between every two boroughs, and the rides that go the other way.
+
+    Only trips with two listed locations count. ``share`` is of all those from the pickup borough.
+    """
+    counts = (*SERVICE_NAMES, "rides")
+    routes = read_trips(spark, data_dir, ROUTE).groupBy(*ROUTE)
+    routes = routes.agg(*count_each_service(), F.count("*").alias("rides"))
+    origin, destination = F.col("pickup_borough"), F.col("dropoff_borough")
+    both_ways = F.sum("rides").over(Window.partitionBy(F.sort_array(F.array(origin, destination))))
+    this_way = F.when(origin.eqNullSafe(destination), 0).otherwise(F.col("rides"))
+    return (
+        join_zones(routes, read_zones(spark, data_dir), *_ENDS, how="inner")
+        .groupBy(origin, destination)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("share", F.col("rides") / F.sum("rides").over(Window.partitionBy(origin)))
+        .withColumn("return_rides", both_ways - this_way)
+    )
+
+
 def poolable_trips(spark: SparkSession, data_dir: str, max_gap_seconds: int = 300) -> DataFrame:
     """Count each route's trips that start close enough to another one to have shared a vehicle.
 
     The pairs are counted from running sums and never listed.
     """
     gap = max_gap_seconds * SECOND
-    instants = count_by_instant(read_trips(spark, data_dir), ROUTE, "pickup_time")
+    trips = read_trips(spark, data_dir, [*ROUTE, "pickup_time"])
+    instants = count_by_instant(trips, ROUTE, "pickup_time")
     nearby = count_nearby(instants, ROUTE, later=(1, gap), around=(-gap, gap))
     return nearby.groupBy(*ROUTE).agg(
         F.sum("events").alias("trips"),
@@ -80,7 +102,8 @@ def estimate_fhv_flows(spark: SparkSession, data_dir: str, passes: int = 20) ->
     observed routes in proportion to their previous estimates. Trips are read once; the passes work
     on one row per route.
     """
-    counts = read_trips(spark, data_dir, [FHV]).groupBy(*ROUTE).agg(F.count("*").alias("observed"))
+    trips = read_trips(spark, data_dir, ROUTE, [FHV])
+    counts = trips.groupBy(*ROUTE).agg(F.count("*").alias("observed"))
     routes = join_zones(counts, read_zones(spark, data_dir), *_ENDS)
     for end, other in (_ENDS, _ENDS[::-1]):
         half_known = F.when(F.isnull(f"{other}_listed"), F.col("observed")).otherwise(0)
@@ -92,7 +115,8 @@ def estimate_fhv_flows(spark: SparkSession, data_dir: str, passes: int = 20) ->
     for number in range(passes):
         if number % _PASSES_PER_CHECKPOINT == 0:
             routes = checkpoint(routes)
-        # Starting at the end that the last pass finished with saves every second shuffle.
+            routes = gather_if_small(routes, routes.count())
+        # Starting at the end that the last pass finished with saves every second shuffle and sort.
         first, second = _ENDS if number % 2 else _ENDS[::-1]
         routes = _with_rate(_with_rate(routes, first), second).withColumn(
             "estimated", F.expr("observed + estimated * (pickup_rate + dropoff_rate)")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import trip_seconds
 from ridemill.functions.labels import day_period
 from ridemill.operators.clipping import sigma_clip
+from ridemill.schemas import TIMES
 from ridemill.services import METERED
 from ridemill.sources.warehouse import read_trips
 
@@ -17,7 +18,7 @@ def clip_speed_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0)
     deviations from it are discarded again and again until none is.
     """
     speeds = (
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, [*TIMES, "distance"], METERED)
         .where("dropoff_time > pickup_time")
         .select(
             "service",

@@ -10,13 +10,14 @@ from ridemill.functions.money import sum_or_zero
 from ridemill.operators.graph import follow_to_components, page_rank, shortest_paths
 from ridemill.operators.quantiles import exact_quantiles
 from ridemill.operators.zones import join_zones
-from ridemill.schemas import ROUTE
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.sources.warehouse import read_trips, read_zones
 from ridemill.sources.workspace import checkpoint
 
 
-def _crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trips(spark, data_dir).where("pickup_location_id != dropoff_location_id")
+def _crossings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    trips = read_trips(spark, data_dir, [*ROUTE, *columns])
+    return trips.where("pickup_location_id != dropoff_location_id")
 
 
 def _listed_edges(routes: DataFrame, zones: DataFrame, measure: str) -> DataFrame:
@@ -52,7 +53,7 @@ def zone_fastest_paths(
     A route is known once it has ``min_trips`` trips that last at least ``min_seconds``.
     """
     timed = (
-        _crossings(spark, data_dir)
+        _crossings(spark, data_dir, *TIMES)
         .withColumn("seconds", F.floor(trip_seconds()))
         .where(F.col("seconds") >= min_seconds)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import SECOND
 from ridemill.operators.cleaning import normalise, restore_raw_names
 from ridemill.operators.spells import join_slots, summarise_slots
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import METERED, Service
 from ridemill.sources.raw import write_per_service
 from ridemill.sources.tables import write_table
@@ -13,22 +14,19 @@ from ridemill.sources.warehouse import read_trips
 from ridemill.sources.workspace import new_folder
 
 # What a trip that is sent again has in common with the first attempt.
-_RETRY_KEY = (
-    "service",
-    "vendor_id",
-    "pickup_location_id",
-    "dropoff_location_id",
-    "distance",
-    "fare",
-)
+_RETRY_KEY = ("vendor_id", *ROUTE, "distance", "fare")
 
 
 def merge_across_files(raw: DataFrame, service: Service) -> DataFrame:
-    """Each record once, with its ``first_file`` by name, its number of ``files`` and ``copies``."""
-    records = normalise(raw, service)
+    """Each record once, with its ``first_file`` by name, its number of ``files`` and ``copies``.
+
+    A distinct count would shuffle all records twice. The set of a record's files takes one shuffle,
+    and is never longer than the list of delivered files, however many copies there are.
+    """
+    records, files = normalise(raw, service), F.collect_set("source_file")
     return records.groupBy(*records.drop("source_file").columns).agg(
-        F.min("source_file").alias("first_file"),
-        F.count_distinct("source_file").alias("files"),
+        F.array_min(files).alias("first_file"),
+        F.size(files).cast("long").alias("files"),
         F.count("*").alias("copies"),
     )
 
@@ -45,14 +43,7 @@ def dedupe_across_files(spark: SparkSession, data_dir: str, target: str | None =
     """
     target = target or new_folder(spark, "records")
     return write_per_service(spark, data_dir, target, _write_records).select(
-        "service",
-        "pickup_time",
-        "dropoff_time",
-        "pickup_location_id",
-        "dropoff_location_id",
-        "first_file",
-        "files",
-        "copies",
+        "service", *TIMES, *ROUTE, "first_file", "files", "copies"
     )
 
 
@@ -64,6 +55,6 @@ def group_near_duplicate_trips(
     Trips with the same vendor, route, distance and fare are chained together as long as each
     pickup follows the last by at most ``max_gap_seconds``. No pairs are formed.
     """
-    gap = max_gap_seconds * SECOND
-    slots = summarise_slots(read_trips(spark, data_dir, METERED), _RETRY_KEY, gap)
-    return join_slots(slots, _RETRY_KEY, gap).where("trips > 1")
+    trips = read_trips(spark, data_dir, [*_RETRY_KEY, "pickup_time"], METERED)
+    keys, gap = ["service", *_RETRY_KEY], max_gap_seconds * SECOND
+    return join_slots(summarise_slots(trips, keys, gap), keys, gap).where("trips > 1")

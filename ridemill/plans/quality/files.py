@@ -1,18 +1,24 @@
 """Audits with one row per delivered file."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridemill import schemas
+from ridemill.functions.clock import MINUTE, in_year, to_micros, trip_seconds
 from ridemill.functions.money import sum_or_zero
-from ridemill.operators.cleaning import count_copies, is_trip, normalise
-from ridemill.operators.frames import union_all
+from ridemill.operators.cleaning import is_trip, normalise
+from ridemill.operators.frames import broadcast_if_small, union_all
+from ridemill.operators.repeats import count_copies, digest_records, drop_repeats
+from ridemill.operators.sampling import draw_lowest_lots
+from ridemill.schemas import FILE, TIMES
 from ridemill.services import DEFAULT_YEAR, METERED, SERVICES, Service
-from ridemill.sources.raw import input_path, read_bucket_listing, read_services
+from ridemill.session import run_together
+from ridemill.sources.raw import input_path, read_bucket_listing, read_raw, read_services
 from ridemill.sources.tables import read_table, write_table
-from ridemill.sources.workspace import new_folder
+from ridemill.sources.warehouse import read_raw_trips
+from ridemill.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,28 +27,23 @@ _MONTH_IN_NAME = r"\d{4}-(0[1-9]|1[0-2])"
 
 
 def preview_raw_files(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show each raw file's column names and a few of its records, as JSON.
+    """Show each raw file's column names and a few of its records, picked at random, as JSON."""
 
-    Records are picked by a hash of their values, so the preview does not depend on row order. Each
-    task passes on only its own best few records of a file.
-    """
-
-    def preview(raw: DataFrame, _: Service) -> DataFrame:
+    def preview(service: Service) -> DataFrame:
+        raw = read_raw(spark, data_dir, service)
+        files = checkpoint(raw.groupBy("source_file").agg(F.count("*").alias("raw_rows")))
+        sized = raw.join(broadcast_if_small(files, files.count()), "source_file")
+        drawn = draw_lowest_lots(sized.withColumn("lot", F.rand(0)), FILE.names, "raw_rows", rows)
         columns = raw.drop("source_file").columns
-        order = Window.partitionBy("source_file").orderBy(F.xxhash64("*"))
-        record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-        return (
-            raw.withColumn("position", F.row_number().over(order))
-            .where(F.col("position") <= rows)
-            .select(
-                "source_file",
-                F.lit(", ".join(columns)).alias("column_names"),
-                "position",
-                record.alias("record"),
-            )
+        return drawn.select(
+            F.lit(service.name).alias("service"),
+            "source_file",
+            F.lit(", ".join(columns)).alias("column_names"),
+            "position",
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"),
         )
 
-    return read_services(spark, data_dir, preview)
+    return union_all(run_together(spark, (partial(preview, service) for service in SERVICES)))
 
 
 def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -56,14 +57,15 @@ def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None =
     log.info("column names and previews of the raw files are in %s", target)
 
     def account(raw: DataFrame, service: Service) -> DataFrame:
+        records = normalise(raw, service).withColumn("is_trip", is_trip(service))
         return (
-            count_copies(raw, service)
+            count_copies(digest_records(records, ["source_file", "is_trip"]))
             .groupBy("source_file")
             .agg(
                 F.sum("copies").alias("raw_rows"),
                 F.sum(F.col("copies") - 1).alias("repeated_rows"),
-                F.count_if(~is_trip(service)).alias("filtered_rows"),
-                F.count_if(is_trip(service)).alias("loaded_rows"),
+                F.count_if(~F.col("is_trip")).alias("filtered_rows"),
+                F.count_if("is_trip").alias("loaded_rows"),
                 F.lit(len(service.table_schema)).alias("table_columns"),
             )
         )
@@ -81,6 +83,32 @@ def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+def audit_trip_times(
+    spark: SparkSession, data_dir: str, max_hours: int = 6, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Count each file's trips with doubtful times, all of which the loads keep.
+
+    A time may be missing, the dropoff may not follow the pickup or follow it by more than
+    ``max_hours``, the pickup may lie in another year, or both times may be cut to whole minutes.
+    A trip counts for each fault that it has.
+    """
+    seconds = trip_seconds()
+    pickup_is_cut, dropoff_is_cut = (to_micros(time) % MINUTE == 0 for time in TIMES)
+    faults = {
+        "missing_time": seconds.isNull(),
+        "no_duration": seconds <= 0,
+        "too_long": seconds > max_hours * 3600,
+        "other_year": ~in_year("pickup_time", year),
+        "whole_minutes": pickup_is_cut & dropoff_is_cut,
+    }
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    return (
+        read_raw_trips(spark, data_dir, ["source_file", *TIMES])
+        .groupBy("service", "source_file")
+        .agg(F.count("*").alias("trips"), *counts)
+    )
+
+
 def reconcile_bucket_listing(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -90,11 +118,11 @@ def reconcile_bucket_listing(
     """
     tables = [*(service.raw_table for service in SERVICES), "yellow_retyped"]
     read = (
-        union_all(read_table(spark, input_path(data_dir, name), schemas.FILE) for name in tables)
+        union_all(read_table(spark, input_path(data_dir, name), FILE) for name in tables)
         .groupBy("source_file")
         .agg(F.count("*").alias("raw_rows"))
     )
-    prefixes = "|".join(f"{service.name}/{year}" for service in SERVICES)
+    prefixes = "|".join(service.prefix(year) for service in SERVICES)
     expected = F.isnotnull("arrived_at") & F.col("source_file").rlike(rf"\A({prefixes})")
     has_rows = F.col("raw_rows") > 0
     status = F.when(~expected, "unexpected").when(has_rows, "ok").otherwise("no_rows")
@@ -125,13 +153,11 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         "later": offset > 0,
         "undated": offset.isNull(),
     }
+    counts = (sum_or_zero(F.when(it, F.col("rows"))).alias(name) for name, it in placements.items())
     files = (
         days.withColumn("file_month", named_month.try_cast("date"))
         .groupBy("service", "source_file", "file_month")
-        .agg(
-            *(sum_or_zero(F.when(it, F.col("rows"))).alias(name) for name, it in placements.items()),
-            F.min("pickup_date").alias("first_date"),
-        )
+        .agg(*counts, F.min("pickup_date").alias("first_date"))
     )
     return files.join(read_bucket_listing(spark, data_dir), "source_file", "left").select(
         "service",
@@ -146,11 +172,11 @@ def rate_code_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rate code fills each file's gaps, how clear the choice is, and what it changes."""
 
     def count_codes(raw: DataFrame, service: Service) -> DataFrame:
+        records = normalise(raw, service).withColumn("is_trip", is_trip(service))
         return (
-            normalise(raw, service)
-            .distinct()
+            drop_repeats(records, ["source_file", "rate_code_id", "is_trip"])
             .groupBy("source_file", "rate_code_id")
-            .agg(F.count("*").alias("rows"), F.count_if(is_trip(service)).alias("trips"))
+            .agg(F.count("*").alias("rows"), F.count_if("is_trip").alias("trips"))
         )
 
     missing = F.isnull("rate_code_id")

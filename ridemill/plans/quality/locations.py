@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions.money import from_cents, sum_cents
-from ridemill.operators.cleaning import distinct_trips
 from ridemill.operators.frames import one_row_each
 from ridemill.operators.zones import join_zones
+from ridemill.schemas import ROUTE
 from ridemill.services import FHV
-from ridemill.sources.raw import read_raw
-from ridemill.sources.warehouse import read_trips, read_zone_lookup, read_zones
+from ridemill.sources.warehouse import read_raw_trips, read_trips, read_zone_lookup, read_zones
 
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trips and money at missing or unlisted locations, and zones without a pickup."""
-    ends = read_trips(spark, data_dir).select(
+    pickup, dropoff = map(F.col, ROUTE)
+    ends = read_trips(spark, data_dir, [*ROUTE, "total_amount"]).select(
         one_row_each(
-            {"id": F.col("pickup_location_id"), "starts": F.lit(True), "paid": F.col("total_amount")},
-            {"id": F.col("dropoff_location_id"), "starts": F.lit(False), "paid": F.lit(0.0)},
+            {"id": pickup, "starts": F.lit(True), "paid": F.col("total_amount")},
+            {"id": dropoff, "starts": F.lit(False), "paid": F.lit(0.0)},
         )
     )
     visited = ends.groupBy("id").agg(
@@ -48,8 +48,8 @@ def fhv_base_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Base codes are compared without surrounding spaces and in upper case; a blank one is null.
     """
-    trips = distinct_trips(read_raw(spark, data_dir, FHV), FHV)
     codes = {"base": "dispatching_base_num", "affiliate": "affiliated_base_number"}
+    trips = read_raw_trips(spark, data_dir, [*codes.values(), *ROUTE], [FHV])
     pairs = (
         join_zones(trips, read_zone_lookup(spark, data_dir), "pickup", "dropoff")
         .groupBy(

@@ -1,25 +1,29 @@
 """What cleaning drops: the rows that the loads reject, and what stricter rules would leave."""
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill import schemas
-from ridemill.operators.cleaning import (
-    count_copies,
-    fill_rate_codes,
-    is_positive,
-    normalise,
-    restore_raw_names,
-)
+from ridemill.operators.cleaning import fill_rate_codes, is_positive, normalise, restore_raw_names
 from ridemill.operators.conforming import conform
-from ridemill.operators.frames import cached, one_row_each, repeat_rows
+from ridemill.operators.frames import repeat_rows, shared
+from ridemill.operators.repeats import count_copies, digest_records
 from ridemill.services import METERED, Service
-from ridemill.sources.files import child
 from ridemill.sources.raw import write_per_service
 from ridemill.sources.tables import write_table
-from ridemill.sources.workspace import new_folder
+from ridemill.sources.workspace import checkpoint, new_folder
+
+# The strict rules in order, under the name of the count that each leaves. The rate code is not
+# part of the last one, because it is filled in afterwards wherever a file has any.
+_STRICT_RULES = {
+    "with_distance": "distance > 0",
+    "with_fare": "fare > 0",
+    "with_total": "total_amount > 0",
+    "with_surcharge": "improvement_surcharge > 0",
+    "complete_rows": " AND ".join(
+        f"{name} IS NOT NULL" for name in schemas.METERED_TRIP.names if name != "rate_code_id"
+    ),
+}
 
 
 def judge_records(raw: DataFrame, service: Service) -> DataFrame:
@@ -30,20 +34,16 @@ def judge_records(raw: DataFrame, service: Service) -> DataFrame:
     fault = F.lit(None).cast("string")
     if service.metered:
         fault = F.when(~is_positive("distance"), "distance").when(~is_positive("fare"), "fare")
-    verdicts = count_copies(raw, service).select(
-        "*",
-        one_row_each(
-            {"reason": fault, "rows": F.lit(1).cast("long")},
-            {"reason": F.lit("repeat"), "rows": F.col("copies") - 1},
-        ),
-    )
-    return repeat_rows(verdicts.drop("copies"), "rows")
+    records = shared(count_copies(normalise(raw, service)))
+    repeats = repeat_rows(records.withColumn("copies", F.col("copies") - 1), "copies")
+    firsts = records.drop("copies").withColumn("reason", fault)
+    return firsts.unionByName(repeats.withColumn("reason", F.lit("repeat")))
 
 
 def _write_quarantine(raw: DataFrame, service: Service, folder: str) -> DataFrame:
-    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-    judged = restore_raw_names(judge_records(raw, service), service).withColumn("outcome", outcome)
-    return normalise(write_table(judged, folder, "outcome").where("outcome = 'rejected'"), service)
+    judged = restore_raw_names(judge_records(raw, service), service)
+    stored = write_table(judged.withColumn("accepted", F.isnull("reason")), folder, "accepted")
+    return normalise(stored.where("NOT accepted"), service)
 
 
 def quarantine_rejected_trips(
@@ -51,8 +51,8 @@ def quarantine_rejected_trips(
 ) -> DataFrame:
     """Keep every raw row that the loads drop, with the reason, so that none disappears unseen.
 
-    One pass writes ``<service>/outcome=rejected`` and ``<service>/outcome=accepted``, both with
-    all raw columns. Returns the main columns of the rejected rows.
+    One scan writes ``<service>/accepted=false`` and ``<service>/accepted=true``, both with all raw
+    columns. Returns the main columns of the rejected rows.
     """
     target = target or new_folder(spark, "quarantine")
     return write_per_service(spark, data_dir, target, _write_quarantine).select(
@@ -68,35 +68,30 @@ def quarantine_rejected_trips(
     )
 
 
-def _strict_stages() -> dict[str, Column]:
-    """Whether a filled record passes each strict rule and all rules before it."""
-    rules = {
-        "with_distance": is_positive("distance"),
-        "with_fare": is_positive("fare"),
-        "with_total": is_positive("total_amount"),
-        "with_surcharge": is_positive("improvement_surcharge"),
-        "complete_rows": F.expr(
-            " AND ".join(f"{name} IS NOT NULL" for name in schemas.METERED_TRIP.names)
-        ),
-    }
-    return dict(zip(rules, accumulate(rules.values(), lambda a, b: a & b), strict=True))
-
-
-def _write_strict_table(raw: DataFrame, service: Service, folder: str) -> DataFrame:
-    stages = _strict_stages()
-    with cached(count_copies(raw, service)) as records:
-        filled = fill_rate_codes(records, files=records.select("source_file").distinct().count())
-        complete = conform(
-            filled.where(stages["complete_rows"]),
-            schemas.declare(schemas.FILE, service.trip_schema),
-        )
-        funnel = filled.groupBy("source_file").agg(
+def _count_by_rate_code(records: DataFrame) -> DataFrame:
+    """Per file and rate code: the raw and distinct rows, and those that each rule leaves."""
+    failures = (F.expr(f"if({rule}, NULL, {n})") for n, rule in enumerate(_STRICT_RULES.values()))
+    judged = records.withColumn("passed", F.coalesce(*failures, F.lit(len(_STRICT_RULES))))
+    return (
+        count_copies(digest_records(judged, ["source_file", "rate_code_id", "passed"]))
+        .groupBy("source_file", "rate_code_id")
+        .agg(
             F.sum("copies").alias("raw_rows"),
             F.count("*").alias("distinct_rows"),
-            *(F.count_if(passed).alias(stage) for stage, passed in stages.items()),
+            *(F.count_if(F.col("passed") > n).alias(name) for n, name in enumerate(_STRICT_RULES)),
         )
-        write_table(complete, child(folder, "trips"))
-        return write_table(funnel, child(folder, "funnel"))
+    )
+
+
+def _write_strict_table(raw: DataFrame, service: Service, folder: str) -> DataFrame:
+    records = normalise(raw, service)
+    counts = checkpoint(_count_by_rate_code(records))
+    passing = records.where(" AND ".join(_STRICT_RULES.values())).distinct()
+    complete = fill_rate_codes(passing, counts, counts.count()).where("rate_code_id IS NOT NULL")
+    write_table(conform(complete, schemas.declare(schemas.FILE, service.trip_schema)), folder)
+    totals = {name: F.sum(name) for name in ("raw_rows", "distinct_rows", *_STRICT_RULES)}
+    totals["complete_rows"] = F.expr("if(count(rate_code_id) > 0, sum(complete_rows), 0)")
+    return counts.groupBy("source_file").agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def strict_cleaning_funnel(
@@ -105,7 +100,7 @@ def strict_cleaning_funnel(
     """Clean the metered files by stricter rules than the loads, and count what each rule leaves.
 
     A trip also needs a positive total and improvement surcharge, and no missing value once rate
-    codes are filled. Such trips go to ``<service>/trips``, and the counts to ``<service>/funnel``.
+    codes are filled. Such trips are written to one table per service below ``target``.
     """
     target = target or new_folder(spark, "strict")
     return write_per_service(spark, data_dir, target, _write_strict_table, METERED)

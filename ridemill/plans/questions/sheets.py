@@ -5,7 +5,7 @@ labels, which differ between services, and rows of the zone table in place of tr
 ``answer_questions_as_asked`` is the one to use for new work.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.labels import (
@@ -20,12 +20,31 @@ from ridemill.operators.ranking import count_labels, rank_by, winners
 from ridemill.operators.zones import join_zones
 from ridemill.plans.warehouse.refresh import combined_table
 from ridemill.services import DEFAULT_YEAR, YELLOW
-from ridemill.sources.warehouse import read_trips, read_zones
+from ridemill.sources.warehouse import read_labelled_trips, read_trips, read_zones
 
 # The stored-label sheet has always counted the yellow table twice, and green not at all.
 _YELLOW_PAYMENT_WEIGHT = 2
 
 
+def _count_stored_labels(combined: DataFrame) -> DataFrame:
+    stored = {"season": "season", "period": "pickup_period", "weekday": "day_of_week"}
+    return count_labels(combined, {question: F.col(label) for question, label in stored.items()})
+
+
+def rides_by_stored_label(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Give the rides, share and rank of every stored season, period and weekday, not just the top.
+
+    This shows how close the sheet's answers are, and how differently spelt labels split the count.
+    """
+    counts = _count_stored_labels(read_labelled_trips(spark, data_dir, year))
+    share = F.col("rides") / F.sum("rides").over(Window.partitionBy("question"))
+    return counts.withColumnRenamed("amount", "rides").withColumns(
+        {"share": share, "rides_rank": rank_by("rides", "question")}
+    )
+
+
 def answer_stored_label_sheet(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -34,13 +53,9 @@ def answer_stored_label_sheet(
     ``zone`` is the name that most locations share; ``paid`` is twice a zone's yellow takings.
     """
     zones = read_zones(spark, data_dir)
-    stored = {"season": "season", "period": "pickup_period", "weekday": "day_of_week"}
-    rides = count_labels(
-        combined_table(spark, data_dir, year),
-        {question: F.col(label) for question, label in stored.items()},
-    )
+    rides = _count_stored_labels(combined_table(spark, data_dir, year))
     takings = (
-        read_trips(spark, data_dir, [YELLOW])
+        read_trips(spark, data_dir, ["pickup_location_id", "total_amount"], [YELLOW])
         .where("total_amount IS NOT NULL")
         .groupBy("pickup_location_id")
         .agg(F.sum(cents("total_amount")).alias("cents"))
@@ -91,7 +106,7 @@ def answer_questions_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labels = calendar_labels("pickup_time")
     totals = (
-        read_trips(spark, data_dir)
+        read_trips(spark, data_dir, ["pickup_time", "pickup_location_id", "total_amount"])
         .groupBy("pickup_location_id", *(label.alias(name) for name, label in labels.items()))
         .agg(
             F.count("*").cast("double").alias("rides"), F.sum(cents("total_amount")).alias("cents")

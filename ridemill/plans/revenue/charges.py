@@ -2,43 +2,37 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemill.functions.money import cents, from_cents, sum_or_zero, whole_cents
-from ridemill.operators.cleaning import distinct_trips, normalise
+from ridemill.functions.money import (
+    CHARGES,
+    cents,
+    from_cents,
+    sum_or_zero,
+    unexplained_cents,
+    whole_cents,
+)
+from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small
 from ridemill.operators.quantiles import exact_quantiles
-from ridemill.schemas import ROUTE
+from ridemill.operators.repeats import drop_repeats
+from ridemill.schemas import ROUTE, TIMES
 from ridemill.services import METERED, Service
 from ridemill.sources.raw import read_services
-from ridemill.sources.warehouse import read_trips
+from ridemill.sources.warehouse import read_raw_trips, read_trips
 from ridemill.sources.workspace import checkpoint, stage
 
-# The parts of a total that both metered services report and store.
-CHARGES = (
-    "fare",
-    "extra",
-    "mta_tax",
-    "tip",
-    "tolls_amount",
-    "improvement_surcharge",
-    "congestion_surcharge",
-)
-
-
-def unexplained_cents(*charges: str) -> Column:
-    """Whole cents by which ``total_amount`` exceeds the charges, of which missing ones are 0."""
-    explained = " + ".join(f"coalesce({charge}, 0)" for charge in charges)
-    return whole_cents(F.expr(f"total_amount - ({explained})"))
+# What a reversal has in common with its charge, apart from the amounts.
+_SAME_TRIP = ("vendor_id", *TIMES, *ROUTE, "distance")
 
 
 def reconcile_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each vendor whether the amount paid equals the sum of the charges, to the cent."""
-    gap = F.col("gap")
+    charges, gap = (*CHARGES, "ehail_fee"), F.col("gap")
     return (
-        read_services(spark, data_dir, distinct_trips, METERED)
-        .withColumn("gap", unexplained_cents(*CHARGES, "ehail_fee"))
+        read_raw_trips(spark, data_dir, ["vendor_id", "total_amount", *charges], METERED)
+        .withColumn("gap", unexplained_cents(*charges))
         .groupBy("service", "vendor_id")
         .agg(
             F.count("*").alias("trips"),
@@ -52,7 +46,8 @@ def reconcile_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _charges_and_reversals(raw: DataFrame, service: Service) -> DataFrame:
-    return normalise(raw, service).where("distance > 0 AND fare != 0").distinct()
+    records = normalise(raw, service).where("distance > 0 AND fare != 0")
+    return drop_repeats(records, [*_SAME_TRIP, "fare", "total_amount"])
 
 
 def paid_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +60,7 @@ def paid_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (
         read_services(spark, data_dir, _charges_and_reversals, METERED)
         .withColumns({"amount": sign * F.col("total_amount"), "price": F.abs("fare")})
-        .groupBy(
-            "service", "vendor_id", "pickup_time", "dropoff_time", *ROUTE, "distance", "price", "amount"
-        )
+        .groupBy("service", *_SAME_TRIP, "price", "amount")
         .agg(F.count_if(sign > 0).alias("charges"), F.count_if(sign < 0).alias("reversals"))
     )
     charges, cancelled = F.col("charges"), F.least("charges", "reversals")
@@ -88,8 +81,7 @@ def route_fare_outliers(
     That is more than ``spreads`` times the distance between the route's exact quartiles beyond one
     of them, in whole cents. Routes with fewer than ``min_trips`` trips are not judged.
     """
-    trips = read_trips(spark, data_dir, METERED).select("service", "pickup_time", *ROUTE, "fare")
-    trips = stage(trips, "fares")
+    trips = stage(read_trips(spark, data_dir, ["pickup_time", *ROUTE, "fare"], METERED), "fares")
     quartiles = exact_quantiles(trips, ROUTE, "fare", q1=Fraction(1, 4), q3=Fraction(3, 4))
     routes = checkpoint(quartiles.where(F.col("size") >= min_trips))
     fare, q1, q3 = (whole_cents(F.col(name)) for name in ("fare", "q1", "q3"))

@@ -14,7 +14,7 @@ from ridemill.sources.warehouse import read_trips, read_zones
 def _takings_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and listed pickup location: its zone, ``trips``, ``priced`` trips, ``cents``."""
     return (
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, ["pickup_location_id", "total_amount"], METERED)
         .groupBy("service", F.col("pickup_location_id").alias("locationid"))
         .agg(
             F.count("*").alias("trips"),
@@ -76,7 +76,7 @@ def tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     period = stored_period(METERED_LABELS, "pickup_time")
     fares_with_known_tip = F.sum(F.when(F.isnotnull("tip"), cents("fare")))
     return (
-        read_trips(spark, data_dir, METERED)
+        read_trips(spark, data_dir, ["payment_type", "pickup_time", "fare", "tip"], METERED)
         .groupBy("service", "payment_type", period.alias("pickup_period"))
         .agg(
             F.count("*").alias("trips"),

@@ -1,14 +1,18 @@
 """Publishing trips in folders that let a reader fetch one month of one service alone."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.functions.clock import in_month
 from ridemill.operators.zones import join_zones
-from ridemill.schemas import DOUBLE, INT, TEXT, TIME, declare
+from ridemill.schemas import DOUBLE, INT, ROUTE, TEXT, TIME, TIMES, declare
 from ridemill.sources.tables import read_table, replace_partitions
 from ridemill.sources.warehouse import read_trips, read_zone_lookup
 from ridemill.sources.workspace import new_folder
 
+_TRIP = (*TIMES, *ROUTE, "total_amount")
 FOLDERS = ("service", "pickup_year", "pickup_month")
 PUBLISHED = declare(
     service=TEXT,
@@ -35,11 +39,7 @@ def publish_trips(trips: DataFrame, zones: DataFrame, target: str) -> None:
         "service",
         F.year("pickup_time").alias("pickup_year"),
         F.month("pickup_time").alias("pickup_month"),
-        "pickup_time",
-        "dropoff_time",
-        "pickup_location_id",
-        "dropoff_location_id",
-        "total_amount",
+        *_TRIP,
     ).hint("rebalance", *FOLDERS)
     named = join_zones(dated, zones, "pickup", "dropoff")
     replace_partitions(named.select(*PUBLISHED.names), target, *FOLDERS)
@@ -51,9 +51,15 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 
 
 def publish_monthly_folders(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, month: str | None = None
 ) -> DataFrame:
-    """Publish all trips with their zone names, in folders by service, year and month of pickup."""
+    """Publish all trips with their zone names, in folders by service, year and month of pickup.
+
+    With a ``month``, such as 2019-03, only the folders of that month are written or replaced.
+    """
     target = target or new_folder(spark, "published")
-    publish_trips(read_trips(spark, data_dir), read_zone_lookup(spark, data_dir), target)
+    trips = read_trips(spark, data_dir, _TRIP)
+    if month:
+        trips = trips.where(in_month("pickup_time", date.fromisoformat(f"{month}-01")))
+    publish_trips(trips, read_zone_lookup(spark, data_dir), target)
     return read_published(spark, target)

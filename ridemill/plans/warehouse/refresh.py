@@ -1,5 +1,6 @@
 """From raw files to a finished warehouse: service tables, zones and the combined table."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 
 from ridemill import schemas
 from ridemill.operators.frames import union_all
+from ridemill.operators.zones import parse_zone_lines
 from ridemill.plans.warehouse.service_tables import load_service
+from ridemill.plans.warehouse.zone_table import read_zone_file
 from ridemill.services import DEFAULT_YEAR, SERVICES
 from ridemill.session import run_together
+from ridemill.sources.files import child
 from ridemill.sources.raw import input_path
-from ridemill.sources.tables import require_absent, write_table
+from ridemill.sources.tables import require_absent, save_rows, write_table
 from ridemill.sources.warehouse import TABLE_SCHEMAS, Warehouse, read_labelled_trips, read_zones
 from ridemill.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def create_combined_table(warehouse: Warehouse) -> DataFrame:
     """Stack the pickup time and labels of the three service tables; stop if the result exists."""
@@ -45,7 +51,7 @@ def build_warehouse(
         partial(load_service, spark, one, sources[one.name], warehouse.path(one.name), year)
         for one in SERVICES
     ]
-    run_together(spark, [*loads, partial(write_table, zones, warehouse.path("zones"))])
+    run_together(spark, [*loads, partial(save_rows, zones, warehouse.path("zones"))])
     create_combined_table(warehouse)
     return warehouse
 
@@ -67,6 +73,20 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     return union_all(map(measure, TABLE_SCHEMAS))
 
 
+def load_bucket(
+    spark: SparkSession, bucket: str, zone_file: str, target: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Build a new warehouse from the files in a landing bucket and the zone CSV, and audit it.
+
+    A service's files are the Parquet files whose names start with ``<service>/<year>``.
+    """
+    sources = {service.name: child(bucket, f"{service.prefix(year)}*") for service in SERVICES}
+    zones, invalid = parse_zone_lines(read_zone_file(spark, zone_file))
+    if skipped := invalid.where("line_no > 1").count():
+        log.warning("left out %d invalid lines of %s", skipped, zone_file)
+    return audit_warehouse(build_warehouse(spark, sources, zones, target, year))
+
+
 def _build_from_data_folder(
     spark: SparkSession, data_dir: str, target: str | None, year: int
 ) -> Warehouse:

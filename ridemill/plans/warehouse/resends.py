@@ -7,8 +7,9 @@ from ridemill import schemas
 from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small, one_row_each
 from ridemill.services import YELLOW
+from ridemill.sources.deliveries import with_delivery_time
 from ridemill.sources.raw import read_raw, read_resent
-from ridemill.sources.tracked import TrackedTable, with_delivery_time
+from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.workspace import checkpoint, new_folder
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.operators.cleaning import clean_files
 from ridemill.operators.frames import union_all
-from ridemill.services import DEFAULT_YEAR, FHV, GREEN, YELLOW, Service
+from ridemill.services import DEFAULT_YEAR, FHV, GREEN, YELLOW, Service, service_named
 from ridemill.sources.raw import input_path, read_delivered_files
 from ridemill.sources.tables import append_rows, create_table, read_table
 from ridemill.sources.workspace import new_folder
@@ -42,12 +42,21 @@ def load_service(
     return report
 
 
+def load_service_files(
+    spark: SparkSession, service: str, source: str, target: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Load the Parquet files below a path or pattern into a new yellow, green or fhv table."""
+    chosen = service_named(service)
+    load_service(spark, chosen, source, target, year)
+    return read_table(spark, target, chosen.table_schema)
+
+
 def _load_from_data_folder(
     spark: SparkSession, service: Service, data_dir: str, target: str | None, year: int
 ) -> DataFrame:
+    source = input_path(data_dir, service.raw_table)
     target = target or new_folder(spark, service.name)
-    load_service(spark, service, input_path(data_dir, service.raw_table), target, year)
-    return read_table(spark, target, service.table_schema)
+    return load_service_files(spark, service.name, source, target, year)
 
 
 def load_yellow_trips(

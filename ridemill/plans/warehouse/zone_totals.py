@@ -1,18 +1,27 @@
 """Totals per pickup location that are corrected, not rebuilt, when a file is resent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions.money import from_cents, sum_cents
-from ridemill.operators.cleaning import distinct_trips
-from ridemill.operators.frames import broadcast_if_small, union_all
-from ridemill.schemas import DELIVERY, DOUBLE, FILE, LONG, declare
+from ridemill.operators.cleaning import trip_records
+from ridemill.operators.frames import literal_frame, union_all
+from ridemill.operators.repeats import drop_repeats
+from ridemill.schemas import DELIVERY, DOUBLE, LONG, declare
 from ridemill.services import YELLOW, Service
+from ridemill.sources.deliveries import (
+    LEDGER,
+    Delivery,
+    delivery_lookup,
+    pending_deliveries,
+    rows_of_deliveries,
+)
 from ridemill.sources.files import child
 from ridemill.sources.raw import read_raw, read_resent
-from ridemill.sources.tracked import newer_deliveries, rows_of_deliveries
 from ridemill.sources.versioned import VersionedTable
-from ridemill.sources.workspace import checkpoint, new_folder
+from ridemill.sources.workspace import new_folder
 
 _TOTALS = declare(location_id=LONG, trips=LONG, cents=DOUBLE)
 
@@ -29,12 +38,12 @@ class ZoneTotals:
 
     Applying deliveries writes one journal version, which withdraws the files' earlier shares and
     books their new ones, and then a totals version, which is the previous one plus those entries.
-    Only the new deliveries' rows are read. If a run stops between the two, the next catches up.
+    Only the new deliveries' rows are cleaned. If a run stops between the two, the next catches up.
     """
 
     def __init__(self, spark: SparkSession, path: str, service: Service = YELLOW):
         self.service = service
-        self._journal = VersionedTable(spark, child(path, "journal"), declare(DELIVERY, _TOTALS))
+        self._journal = VersionedTable(spark, child(path, "journal"), declare(LEDGER, _TOTALS))
         self._totals = VersionedTable(spark, child(path, "totals"), _TOTALS)
 
     def read(self) -> DataFrame:
@@ -43,28 +52,27 @@ class ZoneTotals:
 
     def apply(self, raw: DataFrame) -> None:
         """Account for the deliveries in ``raw`` that are newer than those already booked."""
-        deliveries = checkpoint(newer_deliveries(raw, self._journal.read()).drop("raw_rows"))
-        if count := deliveries.count():
-            entries = self._entries(raw, deliveries, count)
-            self._journal.write(entries, self._journal.next_version())
+        if pending := pending_deliveries(raw, self._journal.read().where("raw_rows IS NOT NULL")):
+            self._journal.write(self._entries(raw, pending), self._journal.next_version())
         merged, booked = self._totals.next_version(), self._journal.next_version()
         if merged < booked:
             changes = self._journal.read(start=merged)
             self._totals.write(_add_up(union_all([self.read(), changes])), booked - 1)
 
-    def _entries(self, raw: DataFrame, deliveries: DataFrame, count: int) -> DataFrame:
-        lookup = broadcast_if_small(deliveries, count)
+    def _entries(self, raw: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+        lookup = delivery_lookup(raw.sparkSession, deliveries)
+        records = trip_records(rows_of_deliveries(raw, lookup), self.service)
         added = (
-            distinct_trips(rows_of_deliveries(raw, lookup), self.service)
+            drop_repeats(records, [*DELIVERY.names, "pickup_location_id", "total_amount"])
             .groupBy(*DELIVERY.names, F.col("pickup_location_id").alias("location_id"))
             .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("cents"))
         )
-        replaced = self._journal.read().drop("delivered_at").join(lookup, FILE.names)
+        replaced = self._journal.read().drop("delivered_at").join(lookup, "source_file")
         withdrawn = _add_up(replaced, *DELIVERY.names).withColumns(
             {"trips": -F.col("trips"), "cents": -F.col("cents")}
         )
-        # The bare deliveries make sure that one without any trip is on record too.
-        return union_all([added, withdrawn, deliveries])
+        # Each delivery also gets an entry of its own, so that one without trips is on record too.
+        return union_all([added, withdrawn, literal_frame(raw.sparkSession, deliveries, LEDGER)])
 
 
 def maintain_zone_totals(

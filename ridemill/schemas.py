@@ -25,6 +25,7 @@ def declare(*bases: StructType, **types: DataType) -> StructType:
 
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
+TIMES = ("pickup_time", "dropoff_time")
 
 FILE = declare(source_file=TEXT)
 DELIVERY = declare(FILE, delivered_at=TIME)

@@ -40,6 +40,10 @@ class Service:
         """Columns of the service's warehouse table."""
         return schemas.declare(self.trip_schema, schemas.LABELS)
 
+    def prefix(self, year: int) -> str:
+        """What the names of a year's files start with in the landing bucket."""
+        return f"{self.name}/{year}"
+
     def column_name(self, raw_name: str) -> str:
         """The name that a raw column, in any letter case, has after reading."""
         return self.renames.get(raw_name.lower(), raw_name.lower())
@@ -100,3 +104,10 @@ FHV = Service(
 METERED = (YELLOW, GREEN)
 SERVICES = (YELLOW, GREEN, FHV)
 SERVICE_NAMES = tuple(service.name for service in SERVICES)
+
+
+def service_named(name: str) -> Service:
+    """The service with a name."""
+    if name not in SERVICE_NAMES:
+        raise ValueError(f"there is no service {name!r}; choose from {', '.join(SERVICE_NAMES)}")
+    return SERVICES[SERVICE_NAMES.index(name)]

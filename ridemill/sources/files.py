@@ -20,8 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return 0
     return file_system.getContentSummary(location).getLength()
 
 

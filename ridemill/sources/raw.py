@@ -75,13 +75,14 @@ def read_bucket_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_delivered_files(spark: SparkSession, source: str, service: Service) -> list[DataFrame]:
-    """Everything below a path or pattern, as one frame per physical schema.
+    """The Parquet files below a path or pattern, as one frame per physical schema.
 
     Spark cannot read a column that is an integer in one file and a double in the next in a single
     scan, so files are grouped by the schema in their footers. Each row gets its file's path as
     ``source_file``. A source that already has that column is one table and is read as such.
     """
-    found = spark.read.option("recursiveFileLookup", True).parquet(source)
+    names = "*" if source.endswith(".parquet") else "*.parquet"
+    found = spark.read.parquet(source, recursiveFileLookup=True, pathGlobFilter=names)
     if "source_file" in found.columns:
         kinds = [found]
     else:

@@ -1,10 +1,14 @@
 """Plain tables: folders of Parquet files with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.operators.frames import literal_frame
-from ridemill.sources.files import exists
+from ridemill.sources.files import child, exists, size_in_bytes
+
+# The largest table, on disk, that is broadcast without counting its rows.
+BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -12,6 +16,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def broadcast_if_stored_small(frame: DataFrame, path: str) -> DataFrame:
+    """Mark a frame that is no larger than the table at ``path`` for broadcast if that is small.
+
+    Beyond that the join stays a shuffle join, whose hot keys adaptive execution splits.
+    """
+    small = size_in_bytes(frame.sparkSession, path) <= BROADCAST_BYTES
+    return F.broadcast(frame) if small else frame
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_table`` has finished a table at ``path``."""
+    return exists(spark, child(path, "_SUCCESS"))
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Stop before anything is written if one of the tables is already there."""
     taken = [path for path in paths if exists(spark, path)]
@@ -19,9 +37,16 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
         raise FileExistsError(f"table already exists: {', '.join(taken)}")
 
 
+def save_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows to a new folder, which is marked with ``_SUCCESS`` once all of them are in."""
+    require_absent(rows.sparkSession, path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table with the declared columns; stop if it exists."""
-    write_table(literal_frame(spark, [], schema), path)
+    save_rows(literal_frame(spark, [], schema), path)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
@@ -31,8 +56,7 @@ def append_rows(rows: DataFrame, path: str) -> None:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Create a table from rows and return it as stored; stop if it exists."""
-    require_absent(rows.sparkSession, path)
-    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    save_rows(rows, path, *partition_by)
     return read_table(rows.sparkSession, path, rows.schema).selectExpr(*rows.columns)
 
 

@@ -9,62 +9,28 @@ repeated micro-batches: load what is newer than the ledger says. A table takes o
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill import schemas
 from ridemill.operators.cleaning import clean_files
-from ridemill.operators.frames import broadcast_if_small, literal_frame
+from ridemill.operators.frames import literal_frame
 from ridemill.services import DEFAULT_YEAR, Service
+from ridemill.sources.deliveries import (
+    LEDGER,
+    Delivery,
+    delivery_lookup,
+    pending_deliveries,
+    rows_of_deliveries,
+)
 from ridemill.sources.files import child, exists
-from ridemill.sources.tables import read_table, replace_partitions
+from ridemill.sources.tables import broadcast_if_stored_small, read_table, replace_partitions
 from ridemill.sources.versioned import VersionedTable
 
 # Files that are cleaned and committed together. This bounds the work lost to a stop and the
 # number of files that each task writes.
 FILES_PER_COMMIT = 32
 
-_LEDGER = schemas.declare(schemas.DELIVERY, raw_rows=schemas.LONG)
-
-
-def with_delivery_time(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``delivered_at``, which is null for the first delivery of a file."""
-    if "delivered_at" in raw.columns:
-        return raw
-    return raw.withColumn("delivered_at", F.lit(None).cast(schemas.TIME))
-
-
-def _recency() -> Column:
-    # Inside a struct, null compares equal to null and sorts before every time.
-    return F.struct("delivered_at")
-
-
-def newer_deliveries(raw: DataFrame, known: DataFrame) -> DataFrame:
-    """Each file's latest delivery in ``raw``, if it is newer than all of the file's ``known`` ones.
-
-    Returns ``source_file``, ``delivered_at`` and ``raw_rows``.
-    """
-    offered = (
-        with_delivery_time(raw)
-        .groupBy("source_file", "delivered_at")
-        .agg(F.count("*").alias("raw_rows"))
-        .groupBy("source_file")
-        .agg(F.max(_recency()).alias("offered"), F.max_by("raw_rows", _recency()).alias("raw_rows"))
-    )
-    held = known.groupBy("source_file").agg(F.max(_recency()).alias("held"))
-    return (
-        offered.join(held, "source_file", "left")
-        .where("held IS NULL OR offered > held")
-        .select("source_file", "offered.delivered_at", "raw_rows")
-    )
-
-
-def rows_of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` and ``delivered_at`` are among ``deliveries``."""
-    wanted = deliveries.selectExpr("source_file AS _file", "delivered_at AS _time")
-    same_delivery = F.expr("source_file = _file AND delivered_at <=> _time")
-    return with_delivery_time(rows).join(wanted, same_delivery, "left_semi")
-
 
 class TrackedTable:
     """The cleaned rows of one service's files, each file in its latest delivery exactly once."""
@@ -74,10 +40,11 @@ class TrackedTable:
         self.service = service
         self.year = year
         self._trips = child(path, "trips")
-        self._ledger = VersionedTable(spark, child(path, "ledger"), _LEDGER)
+        self._ledger = VersionedTable(spark, child(path, "ledger"), LEDGER)
 
     def deliveries(self) -> DataFrame:
         """The delivery held for each file: ``source_file``, ``delivered_at``, ``raw_rows``."""
+        # Inside a struct, the null of a first delivery sorts before every time.
         newest = F.max(F.struct("delivered_at", "raw_rows")).alias("newest")
         by_file = self._ledger.read().groupBy("source_file").agg(newest)
         return by_file.select("source_file", "newest.*")
@@ -87,31 +54,31 @@ class TrackedTable:
         schema = schemas.declare(schemas.DELIVERY, self.service.table_schema)
         if not exists(self.spark, self._trips):
             return literal_frame(self.spark, [], schema)
-        stored = read_table(self.spark, self._trips, schemas.declare(schema, file_key=schemas.TEXT))
-        held = broadcast_if_small(self.deliveries(), self._ledger.read().count())
+        stored = read_table(self.spark, self._trips, schemas.declare(schema, file_key=schemas.LONG))
+        held = broadcast_if_stored_small(self.deliveries(), self._ledger.path)
         return rows_of_deliveries(stored, held).drop("file_key")
 
-    def pending(self, raw: DataFrame) -> list[Row]:
+    def pending(self, raw: DataFrame) -> list[Delivery]:
         """The deliveries in ``raw`` that are still to be loaded: one entry per file, by name."""
-        return sorted(newer_deliveries(raw, self._ledger.read()).collect())
+        return pending_deliveries(raw, self._ledger.read())
 
-    def write(self, raw: DataFrame, deliveries: Sequence[Row]) -> None:
+    def write(self, raw: DataFrame, deliveries: Sequence[Delivery]) -> None:
         """Replace the files' partitions. The new rows stay hidden until they are committed."""
-        chosen = broadcast_if_small(literal_frame(self.spark, deliveries, _LEDGER), len(deliveries))
+        chosen = delivery_lookup(self.spark, deliveries)
         # Naming the files lets the scan skip the row groups of all others.
         named = raw.where(F.col("source_file").isin([entry.source_file for entry in deliveries]))
         content = rows_of_deliveries(named, chosen).drop("delivered_at")
+        trips = clean_files(content, self.service, self.year, files=len(deliveries))
         # File names may be too long, or too odd, to be folder names.
-        keyed = chosen.drop("raw_rows").withColumn("file_key", F.sha1("source_file"))
-        trips = clean_files(content, self.service, self.year).join(keyed, "source_file")
-        replace_partitions(trips, self._trips, "file_key")
+        keyed = chosen.drop("raw_rows").withColumn("file_key", F.xxhash64("source_file"))
+        replace_partitions(trips.join(keyed, "source_file"), self._trips, "file_key")
 
-    def commit(self, deliveries: Sequence[Row]) -> None:
+    def commit(self, deliveries: Sequence[Delivery]) -> None:
         """Record written deliveries as complete."""
-        entries = literal_frame(self.spark, deliveries, _LEDGER).coalesce(1)
+        entries = literal_frame(self.spark, deliveries, LEDGER).coalesce(1)
         self._ledger.write(entries, self._ledger.next_version())
 
-    def load(self, raw: DataFrame) -> list[Row]:
+    def load(self, raw: DataFrame) -> list[Delivery]:
         """Load the pending deliveries, each of which must be in ``raw`` whole; return them."""
         pending = self.pending(raw)
         for deliveries in batched(pending, FILES_PER_COMMIT):

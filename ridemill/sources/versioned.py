@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ridemill.operators.frames import literal_frame, union_all
 from ridemill.sources.files import child, glob
+from ridemill.sources.tables import save_rows
 
 # A keyed table is written whole at every version that is a multiple of this.
 SNAPSHOT_INTERVAL = 16
@@ -48,9 +49,8 @@ class VersionedTable:
             # A stream commits its state only if the repeated batch is read to the end.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rows.selectExpr(*self.schema.names).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(child(self.path, f"v{version:010d}-{uuid.uuid4().hex}"))
+        folder = child(self.path, f"v{version:010d}-{uuid.uuid4().hex}")
+        save_rows(rows.selectExpr(*self.schema.names), folder)
 
     def read(self, start: int = 0, stop: float = float("inf")) -> DataFrame:
         """The rows of all versions from ``start`` up to, but not including, ``stop``."""

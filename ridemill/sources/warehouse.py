@@ -1,32 +1,30 @@
 """The layout of a warehouse, and the trips and zones that reports start from.
 
 Most reports accept either a data folder or a finished warehouse. On a data folder they must first
-shuffle every record to drop repeats. On a warehouse that work is already done, and they scan just
-the two or three columns that they need, so at scale it pays to load once and report from there.
+read every column and shuffle every record to drop repeats. On a warehouse that is already done, and
+they scan just the columns that they need, so at scale it pays to load once and report from there.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridemill import schemas
 from ridemill.functions.labels import stored_labels
-from ridemill.operators.cleaning import distinct_trips
+from ridemill.operators.cleaning import trip_records
 from ridemill.operators.frames import union_all
+from ridemill.operators.repeats import drop_repeats
 from ridemill.services import DEFAULT_YEAR, SERVICES, Service
-from ridemill.sources.files import child, exists, size_in_bytes
+from ridemill.sources.files import child
 from ridemill.sources.raw import input_path, read_services
-from ridemill.sources.tables import read_table
+from ridemill.sources.tables import broadcast_if_stored_small, is_complete, read_table
 
 TABLE_SCHEMAS = {
     **{service.name: service.table_schema for service in SERVICES},
     "combined": schemas.COMBINED,
     "zones": schemas.ZONES,
 }
-# The largest zone table, on disk, that is broadcast to every task.
-_BROADCAST_ZONE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,8 +43,8 @@ class Warehouse:
         return read_table(self.spark, self.path(table), TABLE_SCHEMAS[table])
 
     def is_loaded(self) -> bool:
-        """Whether all loads have finished; the combined table is only begun after them."""
-        return exists(self.spark, self.path("combined"))
+        """Whether all tables are there; the combined one is written last."""
+        return is_complete(self.spark, self.path("combined"))
 
     def trips(self, services: Iterable[Service] = SERVICES) -> DataFrame:
         """The service tables stacked, with a ``service`` column."""
@@ -55,25 +53,51 @@ class Warehouse:
             for service in services
         )
 
+    def create_views(self) -> None:
+        """Make each table available to ``spark.sql`` under its name."""
+        for table in TABLE_SCHEMAS:
+            self.read(table).createOrReplaceTempView(table)
+
+
+def read_raw_trips(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    services: Iterable[Service] = SERVICES,
+) -> DataFrame:
+    """One row per trip of a data folder, with ``service`` and the named columns as they were sent.
+
+    A column that a service does not report is null for its trips.
+    """
+
+    def trips(raw: DataFrame, service: Service) -> DataFrame:
+        return drop_repeats(trip_records(raw, service), columns)
+
+    return read_services(spark, data_dir, trips, services)
+
 
 def read_trips(
-    spark: SparkSession, data_dir: str, services: Iterable[Service] = SERVICES
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    services: Iterable[Service] = SERVICES,
 ) -> DataFrame:
-    """The trips of a warehouse or data folder: ``service`` and the services' trip columns."""
+    """As ``read_raw_trips``, but from the service tables if the folder is a warehouse."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.is_loaded():
-        return warehouse.trips(services)
-    return read_services(spark, data_dir, distinct_trips, services)
+        return warehouse.trips(services).select("service", *columns)
+    return read_raw_trips(spark, data_dir, columns, services)
 
 
 def read_labelled_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """As ``read_trips``, with the labels that each service's load stores."""
+    """The ``service`` and the times of each trip, with the labels that its load stores."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.is_loaded():
-        return warehouse.trips()
+        return warehouse.trips().select("service", *schemas.TIMES, *schemas.LABELS.names)
 
     def labelled(raw: DataFrame, service: Service) -> DataFrame:
-        return distinct_trips(raw, service).withColumns(stored_labels(service.labels, year))
+        trips = drop_repeats(trip_records(raw, service), schemas.TIMES)
+        return trips.withColumns(stored_labels(service.labels, year))
 
     return read_services(spark, data_dir, labelled)
 
@@ -89,10 +113,6 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone table for joining to individual trips: marked for broadcast if its files are small.
-
-    A larger one is joined by shuffle, where adaptive execution splits the busy locations.
-    """
+    """The zone table for joining to single trips: marked for broadcast if its files are small."""
     path = _zones_path(spark, data_dir)
-    zones = read_table(spark, path, schemas.ZONES)
-    return F.broadcast(zones) if size_in_bytes(spark, path) <= _BROADCAST_ZONE_BYTES else zones
+    return broadcast_if_stored_small(read_table(spark, path, schemas.ZONES), path)

@@ -1,15 +1,17 @@
 """Streams that pass each arriving record on exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemill.operators.cleaning import normalise
+from ridemill.operators.repeats import unseen_records
 from ridemill.schemas import DELIVERY
 from ridemill.services import DEFAULT_YEAR, FHV, YELLOW
 from ridemill.sources.files import child
 from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.workspace import new_folder
-from ridemill.streaming.runtime import catch_up, first_copies, stream_raw
+from ridemill.streaming.runtime import catch_up, stream_raw
 
 
 def stream_load_yellow_files(
@@ -37,10 +39,18 @@ def stream_dedupe_fhv(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Pass each for-hire record on once, even if a copy arrives months later in another file."""
+    """Pass each for-hire record on once, even if a copy arrives months later in another file.
+
+    The output table is also the memory of what has been passed on. A batch is compared only with
+    the stored records of the pickup dates that it touches.
+    """
     target = target or new_folder(spark, "fhv-records")
-    raw = stream_raw(spark, data_dir, FHV, files_per_batch)
-    records = first_copies(normalise(raw, FHV).drop("source_file"))
+    raw = stream_raw(spark, data_dir, FHV, files_per_batch).drop("source_file")
+    records = normalise(raw, FHV).withColumn("pickup_date", F.to_date("pickup_time"))
     table = VersionedTable(spark, child(target, "table"), records.schema)
-    catch_up(records, table.write, target)
-    return table.read()
+
+    def append_new(arrived: DataFrame, batch: int) -> None:
+        table.write(unseen_records(arrived, table.read(), "pickup_date"), batch)
+
+    catch_up(records, append_new, target)
+    return table.read().drop("pickup_date")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.operators.cleaning import normalise
-from ridemill.operators.frames import repeat_rows
+from ridemill.operators.frames import broadcast_if_small, repeat_rows
+from ridemill.operators.repeats import count_copies
 from ridemill.schemas import DOUBLE, FILE, LONG, TEXT, TIME, declare
 from ridemill.services import YELLOW
 from ridemill.sources.files import child
@@ -12,28 +13,29 @@ from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.workspace import new_folder
 from ridemill.streaming.runtime import catch_up, stream_raw
 
-_TRIP = declare(
+# What a reversal has in common with its charge, once its fare is turned back.
+_SHARED = declare(
     vendor_id=LONG,
     pickup_time=TIME,
     dropoff_time=TIME,
     pickup_location_id=LONG,
     dropoff_location_id=LONG,
+    fare=DOUBLE,
 )
-_BOOKINGS = declare(_TRIP, FILE, fare=DOUBLE, copies=LONG)
-_PAIRS = declare(_TRIP, fare=DOUBLE, charge_file=TEXT, reversal_file=TEXT)
+_CHARGES = declare(_SHARED, FILE)
+_REVERSALS = declare(_CHARGES, copies=LONG)
+_PAIRS = declare(_SHARED, charge_file=TEXT, reversal_file=TEXT)
 
 
-def _match(charged: DataFrame, reversed_: DataFrame) -> DataFrame:
-    """Pair the charges of some bookings with the reversals of others, multiplying ``copies``."""
-    charges = charged.where("fare > 0").alias("charge")
-    reversals = reversed_.where("fare < 0").alias("reversal")
-    same_trip = " AND ".join(f"charge.{name} <=> reversal.{name}" for name in _TRIP.names)
-    return charges.join(reversals, F.expr(f"{same_trip} AND charge.fare = -reversal.fare")).selectExpr(
-        *(f"charge.{name}" for name in _TRIP.names),
-        "charge.fare",
+def _match(charges: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Each charge with each file that reverses it, and the ``copies`` of the reversal there."""
+    same = F.expr(" AND ".join(f"charge.{name} <=> reversal.{name}" for name in _SHARED.names))
+    matches = charges.alias("charge").join(reversals.alias("reversal"), same)
+    return matches.selectExpr(
+        *(f"charge.{name}" for name in _SHARED.names),
         "charge.source_file AS charge_file",
         "reversal.source_file AS reversal_file",
-        "charge.copies * reversal.copies AS copies",
+        "copies",
     )
 
 
@@ -46,23 +48,26 @@ def stream_match_reversals(
     """Pair yellow reversals with the charges that they cancel, whichever of the two comes first.
 
     Any charge may be reversed at any time, so a stream-stream join would hold every row in state
-    for good, with all copies of a row in one task. Instead each batch is counted into a Parquet log
-    of bookings, and appends the pairs in which it supplies the later partner.
+    for good, with all copies of a row in one task. Instead both sides are kept in narrow tables,
+    and each batch appends the pairs in which it supplies the later partner. As long as the
+    reversals are few enough to broadcast, the charges are only scanned and never shuffled.
     """
     target = target or new_folder(spark, "reversals")
-    bookings = VersionedTable(spark, child(target, "bookings"), _BOOKINGS)
+    charges = VersionedTable(spark, child(target, "charges"), _CHARGES)
+    reversals = VersionedTable(spark, child(target, "reversals"), _REVERSALS)
     pairs = VersionedTable(spark, child(target, "pairs"), _PAIRS)
 
     def match_batch(records: DataFrame, batch: int) -> None:
-        alike = records.groupBy(*_TRIP.names, "source_file", "fare")
-        bookings.write(alike.agg(F.count("*").alias("copies")), batch)
-        new = bookings.read(batch, batch + 1)
-        found = _match(new, bookings.read(stop=batch + 1)).unionByName(
-            _match(bookings.read(stop=batch), new)
+        charges.write(records.where("fare > 0"), batch)
+        turned_back = records.where("fare < 0").withColumn("fare", -F.col("fare"))
+        reversals.write(count_copies(turned_back), batch)
+        known = reversals.read()
+        size = known.count()
+        found = _match(charges.read(start=batch), broadcast_if_small(known, size)).unionByName(
+            _match(charges.read(stop=batch), broadcast_if_small(reversals.read(start=batch), size))
         )
         pairs.write(repeat_rows(found, "copies"), batch)
 
     raw = stream_raw(spark, data_dir, YELLOW, files_per_batch)
-    records = normalise(raw, YELLOW).where("fare != 0").select(*_TRIP.names, "source_file", "fare")
-    catch_up(records, match_batch, target)
+    catch_up(normalise(raw, YELLOW).select(*_CHARGES.names), match_batch, target)
     return pairs.read()

@@ -4,13 +4,13 @@ A job reads the raw tables of a data folder as streams, works through the files
 yet, and stops. Its progress and state are kept below its ``target``, so calling it again with the
 same target, from a scheduler or after a crash, continues where it left off.
 
-There are no watermarks: rows arrive months late and must still count. State is therefore kept in
-RocksDB, off the heap, unless the session names a state store of its own.
+There are no watermarks: rows arrive months late and must still count. Spark's state store holds
+only aggregates, whose number is bounded by the calendar and the zones. What has to be remembered of
+every single record is kept in tables, which cost far less per row and outlive any executor.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,6 @@ from ridemill.sources.files import child
 from ridemill.sources.raw import input_path
 from ridemill.sources.versioned import KeyedTable
 
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_raw(
     spark: SparkSession, data_dir: str, service: Service, files_per_batch: int | None = None
@@ -59,47 +52,18 @@ def stream_services(
     )
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """Each distinct record of a stream, in the batch that first brings it. Needs update mode.
-
-    ``dropDuplicates`` would send every copy of a record to one task. An aggregation merges them
-    before the shuffle, and a record is new as long as all its copies bear one batch's time.
-    """
-    return (
-        records.withColumn("_batch", F.current_timestamp())
-        .groupBy(*records.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be taken back at once."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], object], target: str) -> None:
     """Hand each micro-batch and its number to ``store`` until all present files have been seen.
 
     After a crash the last batch is handed over again, so ``store`` must be safe to repeat.
     """
-    writer = (
+    query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", child(target, "checkpoint"))
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_store_defaults(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

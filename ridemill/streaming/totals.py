@@ -8,15 +8,17 @@ from ridemill.functions.labels import calendar_labels
 from ridemill.functions.money import from_cents, sum_cents
 from ridemill.operators.cleaning import trip_records
 from ridemill.operators.ranking import count_labels, rank_by
+from ridemill.operators.repeats import digest_records, unseen_records
 from ridemill.operators.spells import join_slots, summarise_slots
+from ridemill.operators.trips import count_each_service
 from ridemill.operators.zones import join_zones
 from ridemill.schemas import LONG, TEXT, declare
-from ridemill.services import METERED, SERVICE_NAMES, SERVICES, YELLOW
+from ridemill.services import METERED, SERVICES, SERVICE_NAMES, YELLOW, Service
 from ridemill.sources.files import child
 from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.warehouse import read_zone_lookup
 from ridemill.sources.workspace import new_folder
-from ridemill.streaming.runtime import catch_up, first_copies, keep_table_current, stream_services
+from ridemill.streaming.runtime import catch_up, keep_table_current, stream_services
 
 _LABEL_COUNTS = declare(question=TEXT, label=TEXT, rides=LONG)
 
@@ -29,18 +31,26 @@ def stream_combined_label_counts(
 ) -> DataFrame:
     """Keep the rides per calendar season, period and weekday current, and mark the top labels.
 
-    Equal rows of a file count once, also if they arrive in different batches.
+    Equal rows of a file count once, also if they arrive in different batches. For that, a digest of
+    each trip is stored, and read again only by a batch that brings more rows of the same file.
     """
     target = target or new_folder(spark, "label-counts")
+
+    def digests(raw: DataFrame, service: Service) -> DataFrame:
+        dated = trip_records(raw, service).where("pickup_time IS NOT NULL")
+        return digest_records(dated, ["source_file", "pickup_time"])
+
+    records = stream_services(spark, data_dir, digests, SERVICES, files_per_batch)
+    counted = VersionedTable(spark, child(target, "counted"), records.schema)
     table = VersionedTable(spark, child(target, "table"), _LABEL_COUNTS)
 
-    def add(trips: DataFrame, batch: int) -> None:
-        new = count_labels(trips, calendar_labels("pickup_time")).toDF(*_LABEL_COUNTS.names)
-        both = new.unionByName(table.latest())
+    def add(arrived: DataFrame, batch: int) -> None:
+        counted.write(unseen_records(arrived, counted.read(), "source_file"), batch)
+        new = count_labels(counted.read(start=batch), calendar_labels("pickup_time"))
+        both = new.toDF(*_LABEL_COUNTS.names).unionByName(table.latest())
         table.write(both.groupBy("question", "label").agg(F.sum("rides").alias("rides")), batch)
 
-    records = stream_services(spark, data_dir, trip_records, SERVICES, files_per_batch)
-    catch_up(first_copies(records.where("pickup_time IS NOT NULL")), add, target)
+    catch_up(records, add, target)
     return table.latest().withColumn("is_top", rank_by("rides", "question") == 1)
 
 
@@ -51,11 +61,10 @@ def stream_hourly_zone_pickups(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count each service's pickups per clock hour and location, repeats included."""
-    counts = [F.count_if(F.col("service") == name).alias(name) for name in SERVICE_NAMES]
     hours = (
         stream_services(spark, data_dir, trip_records, SERVICES, files_per_batch)
         .groupBy(F.window("pickup_time", "1 hour"), "pickup_location_id")
-        .agg(*counts)
+        .agg(*count_each_service())
         .selectExpr(
             "window.start AS hour_start", "pickup_location_id AS location_id", *SERVICE_NAMES
         )

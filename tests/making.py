@@ -144,7 +144,8 @@ def _awkward_records(service: Service, draw: random.Random, count: int) -> list[
     rows = []
     while len(rows) < count:
         pickup = draw.choice(_MOMENTS) + timedelta(seconds=draw.choice(_OFFSET_SECONDS))
-        fare, tip = draw.choice([0, 0.01, 7.5, 10, 10, 10, 10.1, 12, 900]), draw.choice([0, -0.0, 2])
+        fare = draw.choice([0, 0.01, 7.5, 10, 10, 10, 10.1, 12, 900])
+        tip = draw.choice([0, -0.0, 2])
         trip = {
             "source_file": draw.choice(files),
             "vendor_id": draw.choice([1, 2]),
