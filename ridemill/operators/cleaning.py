@@ -20,10 +20,10 @@ def normalise(raw: DataFrame, service: Service) -> DataFrame:
     """Rename the raw columns, and give equal values one form: NaN is null, and -0.0 is 0.0."""
     columns = []
     for field in raw.schema:
-        value = quoted(field.name)
+        value, name = quoted(field.name), quoted(service.column_name(field.name))
         if isinstance(field.dataType, DoubleType | FloatType):
             value = f"nanvl({value}, NULL) + 0D"
-        columns.append(f"{value} AS {quoted(service.column_name(field.name))}")
+        columns.append(name if value == name else f"{value} AS {name}")
     return raw.selectExpr(*columns)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridemill.functions.conversion import quoted
+
 # The most rows of a few short columns that are ever broadcast.
 BROADCAST_ROWS = 500_000
 # The most rows that one task works through faster than a shuffle could be scheduled.
@@ -48,9 +50,10 @@ def shared(frame: DataFrame) -> DataFrame:
     """Let all uses of a frame within one query read the same shuffle.
 
     Spark reuses a shuffle only for identical plans, and pushing each use's own filters and columns
-    down makes them differ. It pushes nothing below an observation, so one is placed on top.
+    down makes them differ. Neither gets past an observation that looks at every column.
     """
-    return frame.observe(f"shared-{uuid.uuid4().hex}", F.count("*").alias("rows"))
+    complete_rows = F.expr(f"count({', '.join(map(quoted, frame.columns))}) AS complete_rows")
+    return frame.observe(f"shared-{uuid.uuid4().hex}", complete_rows)
 
 
 @contextmanager

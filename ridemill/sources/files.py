@@ -1,5 +1,8 @@
 """Questions about paths, on any file system that Spark can read."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,11 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def exact_pattern(uri: str) -> str:
+    """The pattern that matches just the file with a URI, whatever characters its name has."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)

@@ -17,7 +17,7 @@ from ridemill import schemas
 from ridemill.operators.frames import union_all
 from ridemill.services import SERVICES, Service
 from ridemill.session import run_together
-from ridemill.sources.files import child
+from ridemill.sources.files import child, exact_pattern
 from ridemill.sources.tables import read_table, require_absent
 
 
@@ -86,7 +86,7 @@ def read_delivered_files(spark: SparkSession, source: str, service: Service) ->
     if "source_file" in found.columns:
         kinds = [found]
     else:
-        paths = sorted(found.inputFiles())
+        paths = sorted(map(exact_pattern, found.inputFiles()))
         footers = run_together(spark, (partial(_footer_schema, spark, path) for path in paths))
         paths_by_schema = defaultdict(list)
         for path, footer in zip(paths, footers, strict=True):

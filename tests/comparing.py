@@ -61,3 +61,8 @@ def assert_as_defined(actual: DataFrame, job: Callable, data_dir: str) -> None:
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert_same_rows(found, rows_of(wanted))
+
+
+def stored_files(folder: str) -> set[tuple[Path, int]]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
