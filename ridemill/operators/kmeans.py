@@ -5,8 +5,10 @@ only the centres are collected.
 """
 
 import json
+from collections.abc import Mapping
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 Centres = list[list[float]]
@@ -17,25 +19,44 @@ _DIGITS = 12
 _SAME_POINT = 1e-20
 
 
-def _assign(points: DataFrame, attempts: dict[int, Centres]) -> DataFrame:
+def _assign(points: DataFrame, attempts: Mapping[int, Centres]) -> DataFrame:
     """One row per point and ``attempt``, with its ``cluster_id`` and ``squared_distance``."""
     as_rows = [{"attempt": attempt, "centres": centres} for attempt, centres in attempts.items()]
     constant = F.from_json(
         F.lit(json.dumps(as_rows)), "array<struct<attempt: int, centres: array<array<double>>>>"
     )
     squares = "zip_with(vector, centre, (a, b) -> (a - b) * (a - b))"
-    return (
-        points.select("*", F.inline(constant))
-        .selectExpr(
-            "* EXCEPT (centres)",
-            f"transform(centres, centre -> aggregate({squares}, 0D, (a, b) -> a + b)) AS distances",
-        )
-        .selectExpr(
-            "* EXCEPT (distances)",
-            "int(array_position(distances, array_min(distances)) - 1) AS cluster_id",
-            "array_min(distances) AS squared_distance",
+    distance = f"aggregate({squares}, 0D, (a, b) -> a + b)"
+    choice = f"(centre, n) -> struct({distance} AS squared_distance, n AS cluster_id)"
+    nearest = f"inline(array(array_min(transform(centres, {choice}))))"
+    return points.select("*", F.inline(constant)).selectExpr("*", nearest)
+
+
+def _summarise(points: DataFrame, attempts: Mapping[int, Centres]) -> dict[int, list[list[Row]]]:
+    """For each attempt its clusters, and for each cluster one row per axis.
+
+    A row has the ``mean`` of the cluster's points, their total ``cost``, and the coordinate of the
+    point ``drawn`` by the lowest ``lot``. Lots favour points in proportion to squared distance.
+    """
+    uniform = "xxhash64(vector, attempt, centres) / pow(2, 64) + 0.5"
+    lot = f"if(squared_distance > {_SAME_POINT}D, -ln({uniform}) / squared_distance, NULL)"
+    rows = (
+        _assign(points, attempts)
+        .selectExpr("attempt", "cluster_id", "squared_distance", "vector", f"{lot} AS lot")
+        .selectExpr("*", "posexplode(vector) AS (axis, coordinate)")
+        .groupBy("attempt", "cluster_id", "axis")
+        .agg(
+            F.expr(f"round(avg(coordinate), {_DIGITS}) AS mean"),
+            F.expr("sum(squared_distance) AS cost"),
+            F.expr("min(lot) AS lot"),
+            F.expr("min_by(coordinate, lot) AS drawn"),
         )
+        .collect()
     )
+    clusters = {attempt: [] for attempt in attempts}
+    for (attempt, _), axes in groupby(sorted(rows), key=lambda row: row[:2]):
+        clusters[attempt].append(list(axes))
+    return clusters
 
 
 def k_means(
@@ -44,37 +65,24 @@ def k_means(
     """Cluster rows by their ``vector``; return them with their cluster, and the centres.
 
     Each step moves the centres to the means of their points. While there are fewer than ``k``, at
-    the start or because a cluster ran empty, it also adds a point drawn in proportion to its
-    squared distance, as in k-means++. The seeding with the least total squared distance wins.
+    the start or because a cluster ran empty, it also adds a drawn point, as in k-means++. The
+    seeding with the least total squared distance wins.
     """
-    mean = ", ".join(f"round(avg(vector[{n}]), {_DIGITS})" for n in range(dimensions))
     moving = {attempt: [[0.0] * dimensions] for attempt in range(seedings)}
     settled = []
-    for step in range(max_steps):
-        uniform = f"(pmod(xxhash64(vector, attempt, {step}), 1000000007) + 1) / 1000000008"
-        lot = f"if(squared_distance > {_SAME_POINT}D, -ln({uniform}) / squared_distance, NULL)"
-        clusters = (
-            _assign(points, moving)
-            .groupBy("attempt", "cluster_id")
-            .agg(
-                F.expr(f"array({mean}) AS mean"),
-                F.expr("sum(squared_distance) AS cost"),
-                F.expr(f"min({lot}) AS lot"),
-                F.expr(f"min_by(vector, {lot}) AS drawn"),
-            )
-            .collect()
-        )
-        for attempt, previous in list(moving.items()):
-            own = [cluster for cluster in clusters if cluster.attempt == attempt]
-            centres = [cluster.mean for cluster in own]
-            draws = [(cluster.lot, cluster.drawn) for cluster in own if cluster.drawn]
+    for _ in range(max_steps):
+        for attempt, clusters in _summarise(points, moving).items():
+            centres = [[row.mean for row in axes] for axes in clusters]
+            draws = [(axes[0].lot, axes) for axes in clusters if axes[0].lot is not None]
             if len(centres) < k and draws:
-                centres.append(min(draws)[1])
-            moving[attempt] = sorted(centres)
-            if moving[attempt] == previous:
-                cost = round(sum(cluster.cost for cluster in own), _DIGITS)
+                centres.append([row.drawn for row in min(draws)[1]])
+            if sorted(centres) == moving[attempt]:
+                cost = round(sum(axes[0].cost for axes in clusters), _DIGITS)
                 settled.append((cost, moving.pop(attempt)))
+            else:
+                moving[attempt] = sorted(centres)
         if not moving:
             _, best = min(settled)
-            return _assign(points, {0: best}).drop("attempt"), best
+            clustered = _assign(points, {0: best})
+            return clustered.select(*points.columns, "cluster_id", "squared_distance"), best
     raise RuntimeError(f"k-means did not settle within {max_steps} steps")
