@@ -75,12 +75,12 @@ def impute_rate_code(
     trips = stage(trips.withColumn("rate_code_id", F.col("rate_code_id").try_cast("long")), "rates")
     trains = before_holdout(year) & F.isnotnull("rate_code_id")
     training, others = trips.where(trains), trips.where(~trains)
-    (usual,) = training.agg(F.mode("rate_code_id", deterministic=True)).first()
-    if usual is None:
-        scored = others.withColumn("predicted_code", F.lit(None).cast("long"))
-    else:
-        scored = predict_rate_codes(training, others, read_zone_lookup(spark, data_dir))
     known = F.col("rate_code_id")
+    usual, varies = training.agg(F.mode(known, True), F.min(known) < F.max(known)).first()
+    if varies:
+        scored = predict_rate_codes(training, others, read_zone_lookup(spark, data_dir))
+    else:
+        scored = others.withColumn("predicted_code", F.lit(usual).cast("long"))
     quality = measured(
         error_rate=F.avg((known != F.col("predicted_code")).cast("int")),
         baseline_error=F.avg((known != F.lit(usual)).cast("int")),

@@ -6,17 +6,22 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from ridemill.definitions import sql_definition, with_shared_tables
+from tests.making import TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, with a view for each table of a data folder."""
+    """Run a statement in DuckDB, with a view for each table of a data folder.
+
+    The tables go through Arrow, since DuckDB can mistake NaN when it relies on Parquet statistics.
+    """
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(path.stem)
+            if path.stem in TABLES:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(statement).to_arrow_table()
 
 

@@ -90,6 +90,13 @@ def test_every_other_yellow_trip_gets_a_code_seen_in_training(spark, awkward):
     assert {row.predicted_code for row in predictions.collect()} <= {1, 2, 99}
 
 
+@pytest.mark.parametrize("code", [3, None])
+def test_rate_code_with_one_training_trip_or_none(spark, tmp_path, code):
+    rows = [record(YELLOW, rate_code_id=code), record(YELLOW, rate_code_id=None)]
+    predictions = impute_rate_code(spark, data_folder(tmp_path, yellow_trips=rows))
+    assert rows_of(predictions.select("predicted_code")) == [(code,)]
+
+
 def test_forecast_beats_a_flat_one(spark, large_sample, target):
     found = forecast_zone_demand(spark, large_sample, target).toArrow().to_pandas()
     past = """
