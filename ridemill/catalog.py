@@ -122,4 +122,11 @@ STREAMS = (
 # Everything that can be called as job(spark, data_dir).
 JOBS = (*LOADS, *AUDITS, *REPORTS, *STREAMS)
 # Jobs with other arguments.
-TOOLS = (refresh.load_bucket, service_tables.load_service_files, ad_hoc.query_warehouse)
+TOOLS = (
+    refresh.load_bucket,
+    service_tables.load_service_files,
+    zone_table.load_zone_file,
+    refresh.combine_service_tables,
+    restart.load_unfinished_files,
+    ad_hoc.query_warehouse,
+)

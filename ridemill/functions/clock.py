@@ -34,6 +34,11 @@ def midnight_micros(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+def day_number(time: str) -> Column:
+    """The days from 1970-01-01 to the date of the named time column."""
+    return F.unix_date(F.to_date(time))
+
+
 def floor_to(micros: Column, width: int) -> Column:
     """The start of the aligned span of ``width`` microseconds that holds an instant."""
     return micros - F.pmod(micros, F.lit(width))

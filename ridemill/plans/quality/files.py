@@ -46,15 +46,22 @@ def preview_raw_files(spark: SparkSession, data_dir: str, rows: int = PREVIEW_RO
     return union_all(run_together(spark, (partial(preview, service) for service in SERVICES)))
 
 
+def _log_previews(previews: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        for row in previews.orderBy("service", "source_file", "position").toLocalIterator():
+            if row.position == 1:
+                log.info("%s has the columns %s", row.source_file, row.column_names)
+            log.info("  %s", row.record)
+
+
 def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Account for every raw row of every file as repeated, filtered or loaded.
 
     ``table_rows`` is the size of the service table once the files up to this one, by name, are
-    in. Each file's column names and a preview of it are written to ``target``.
+    in. Each file's column names and a preview of it are logged and written to ``target``.
     """
     target = target or new_folder(spark, "previews")
-    write_table(preview_raw_files(spark, data_dir), target)
-    log.info("column names and previews of the raw files are in %s", target)
+    _log_previews(write_table(preview_raw_files(spark, data_dir), target))
 
     def account(raw: DataFrame, service: Service) -> DataFrame:
         records = normalise(raw, service).withColumn("is_trip", is_trip(service))

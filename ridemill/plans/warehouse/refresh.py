@@ -1,6 +1,5 @@
 """From raw files to a finished warehouse: service tables, zones and the combined table."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -12,7 +11,7 @@ from ridemill.operators.frames import union_all
 from ridemill.operators.zones import parse_zone_lines
 from ridemill.plans.warehouse.service_tables import load_service
 from ridemill.plans.warehouse.zone_table import read_zone_file
-from ridemill.services import DEFAULT_YEAR, SERVICES
+from ridemill.services import DEFAULT_YEAR, SERVICES, Service
 from ridemill.session import run_together
 from ridemill.sources.files import child
 from ridemill.sources.raw import input_path
@@ -20,14 +19,16 @@ from ridemill.sources.tables import require_absent, save_rows, write_table
 from ridemill.sources.warehouse import TABLE_SCHEMAS, Warehouse, read_labelled_trips, read_zones
 from ridemill.sources.workspace import new_folder
 
-log = logging.getLogger(__name__)
 
+def combine_service_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Create the combined table beside the loaded tables yellow, green and fhv; stop if it exists.
 
-def create_combined_table(warehouse: Warehouse) -> DataFrame:
-    """Stack the pickup time and labels of the three service tables; stop if the result exists."""
-    parts = warehouse.trips().select(*schemas.COMBINED.names)
-    combined = write_table(parts, warehouse.path("combined"))
-    expected, written = run_together(warehouse.spark, [parts.count, combined.count])
+    It holds the pickup time and three stored labels of every trip.
+    """
+    tables = Warehouse(spark, warehouse)
+    parts = tables.trips().select(*schemas.COMBINED.names)
+    combined = write_table(parts, tables.path("combined"))
+    expected, written = run_together(spark, [parts.count, combined.count])
     if written != expected:
         raise RuntimeError(f"combined table has {written} rows, the service tables {expected}")
     return combined
@@ -35,12 +36,12 @@ def create_combined_table(warehouse: Warehouse) -> DataFrame:
 
 def build_warehouse(
     spark: SparkSession,
-    sources: Mapping[str, str],
-    zones: DataFrame,
+    sources: Mapping[Service, str],
+    zones: DataFrame | None,
     target: str,
     year: int = DEFAULT_YEAR,
 ) -> Warehouse:
-    """Write all five tables to ``target``, given the path of each service's files by its name.
+    """Load each service from the path of its files, store the zones if given, and combine.
 
     Changes nothing if any of the tables exists. The loads run side by side, and the combined
     table is built only after all of them have succeeded.
@@ -48,11 +49,13 @@ def build_warehouse(
     warehouse = Warehouse(spark, target)
     require_absent(spark, *map(warehouse.path, TABLE_SCHEMAS))
     loads = [
-        partial(load_service, spark, one, sources[one.name], warehouse.path(one.name), year)
-        for one in SERVICES
+        partial(load_service, spark, service, source, warehouse.path(service.name), year)
+        for service, source in sources.items()
     ]
-    run_together(spark, [*loads, partial(save_rows, zones, warehouse.path("zones"))])
-    create_combined_table(warehouse)
+    if zones is not None:
+        loads.append(partial(save_rows, zones, warehouse.path("zones")))
+    run_together(spark, loads)
+    combine_service_tables(spark, target)
     return warehouse
 
 
@@ -78,35 +81,35 @@ def load_bucket(
 ) -> DataFrame:
     """Build a new warehouse from the files in a landing bucket and the zone CSV, and audit it.
 
-    A service's files are the Parquet files whose names start with ``<service>/<year>``.
+    A service's files are the Parquet files whose names start with ``<service>/<year>``. Lines of
+    the zone file that are no zone, such as its header, are kept in the table ``invalid_lines``.
     """
-    sources = {service.name: child(bucket, f"{service.prefix(year)}*") for service in SERVICES}
+    sources = {service: child(bucket, f"{service.prefix(year)}*") for service in SERVICES}
     zones, invalid = parse_zone_lines(read_zone_file(spark, zone_file))
-    if skipped := invalid.where("line_no > 1").count():
-        log.warning("left out %d invalid lines of %s", skipped, zone_file)
-    return audit_warehouse(build_warehouse(spark, sources, zones, target, year))
+    warehouse = build_warehouse(spark, sources, zones, target, year)
+    save_rows(invalid, warehouse.path("invalid_lines"))
+    return audit_warehouse(warehouse)
 
 
-def _build_from_data_folder(
-    spark: SparkSession, data_dir: str, target: str | None, year: int
-) -> Warehouse:
-    sources = {service.name: input_path(data_dir, service.raw_table) for service in SERVICES}
-    target = target or new_folder(spark, "warehouse")
-    return build_warehouse(spark, sources, read_zones(spark, data_dir), target, year)
+def _raw_tables(data_dir: str) -> dict[Service, str]:
+    return {service: input_path(data_dir, service.raw_table) for service in SERVICES}
 
 
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Build a new warehouse from a data folder and audit its five tables."""
-    return audit_warehouse(_build_from_data_folder(spark, data_dir, target, year))
+    target = target or new_folder(spark, "warehouse")
+    zones = read_zones(spark, data_dir)
+    return audit_warehouse(build_warehouse(spark, _raw_tables(data_dir), zones, target, year))
 
 
 def build_combined_trips(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Load the three services and return the combined table that the questions run on."""
-    return _build_from_data_folder(spark, data_dir, target, year).read("combined")
+    target = target or new_folder(spark, "warehouse")
+    return build_warehouse(spark, _raw_tables(data_dir), None, target, year).read("combined")
 
 
 def combined_table(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

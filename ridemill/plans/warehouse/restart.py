@@ -1,22 +1,22 @@
 """Service loads that can be stopped at any point and started again."""
 
-import logging
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions.money import cents, from_cents
-from ridemill.operators.frames import union_all
+from ridemill.operators.frames import literal_frame, union_all
+from ridemill.schemas import TEXT, declare
 from ridemill.services import DEFAULT_YEAR, SERVICES
 from ridemill.session import run_together
+from ridemill.sources.deliveries import LEDGER
 from ridemill.sources.files import child
 from ridemill.sources.raw import read_raw
 from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 
 def _tables(spark: SparkSession, target: str, year: int) -> list[TrackedTable]:
     return [TrackedTable(spark, child(target, service.name), service, year) for service in SERVICES]
@@ -44,15 +44,18 @@ def _file_totals(table: TrackedTable) -> DataFrame:
 
 def load_unfinished_files(
     spark: SparkSession, data_dir: str, target: str, year: int = DEFAULT_YEAR
-) -> int:
-    """Load the files that the three tables below ``target`` still lack; return their number."""
-    loads = [
-        partial(table.load, read_raw(spark, data_dir, table.service))
-        for table in _tables(spark, target, year)
-    ]
-    files = sum(map(len, run_together(spark, loads)))
-    log.info("loaded %d files into %s", files, target)
-    return files
+) -> DataFrame:
+    """Load the files that the three tables below ``target`` still lack, and list them.
+
+    Unlike the plain loads, this can be run again: after a stop, or whenever new files have come.
+    """
+
+    def load(table: TrackedTable) -> list[tuple]:
+        loaded = table.load(read_raw(spark, data_dir, table.service))
+        return [(table.service.name, *delivery) for delivery in loaded]
+
+    loads = run_together(spark, (partial(load, table) for table in _tables(spark, target, year)))
+    return literal_frame(spark, chain(*loads), declare(declare(service=TEXT), LEDGER))
 
 
 def _stop_halfway(table: TrackedTable, raw: DataFrame) -> None:
@@ -79,6 +82,6 @@ def resume_interrupted_load(
         (partial(_stop_halfway, one, read_raw(spark, data_dir, one.service)) for one in tables),
     )
     load_unfinished_files(spark, data_dir, target, year)
-    if load_unfinished_files(spark, data_dir, target, year):
+    if not load_unfinished_files(spark, data_dir, target, year).isEmpty():
         raise RuntimeError(f"the restart left files unfinished in {target}")
     return union_all(run_together(spark, (partial(_file_totals, table) for table in tables)))

@@ -40,8 +40,13 @@ def load_zone_lines(lines: DataFrame, target: str) -> DataFrame:
     return zones
 
 
+def load_zone_file(spark: SparkSession, zone_file: str, warehouse: str) -> DataFrame:
+    """Parse a zone CSV file into a warehouse's zone table, setting invalid lines aside."""
+    return load_zone_lines(read_zone_file(spark, zone_file), warehouse)
+
+
 def load_zone_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Parse the zone file into a zone table, setting invalid lines aside with their numbers."""
+    """Parse a data folder's zone lines into a zone table, setting invalid ones aside."""
     return load_zone_lines(_read_zone_lines(spark, data_dir), target or new_folder(spark, "zones"))
 
 

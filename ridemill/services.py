@@ -49,6 +49,7 @@ class Service:
         return self.renames.get(raw_name.lower(), raw_name.lower())
 
 
+# Column names in the delivered files, and the names that the tables give them.
 _LOCATION_RENAMES = {"pulocationid": "pickup_location_id", "dolocationid": "dropoff_location_id"}
 _METER_RENAMES = {
     "vendorid": "vendor_id",

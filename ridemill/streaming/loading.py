@@ -1,8 +1,8 @@
 """Streams that pass each arriving record on exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ridemill.functions.clock import day_number
 from ridemill.operators.cleaning import normalise
 from ridemill.operators.repeats import unseen_records
 from ridemill.schemas import DELIVERY
@@ -46,11 +46,11 @@ def stream_dedupe_fhv(
     """
     target = target or new_folder(spark, "fhv-records")
     raw = stream_raw(spark, data_dir, FHV, files_per_batch).drop("source_file")
-    records = normalise(raw, FHV).withColumn("pickup_date", F.to_date("pickup_time"))
+    records = normalise(raw, FHV).withColumn("pickup_day", day_number("pickup_time"))
     table = VersionedTable(spark, child(target, "table"), records.schema)
 
     def append_new(arrived: DataFrame, batch: int) -> None:
-        table.write(unseen_records(arrived, table.read(), "pickup_date"), batch)
+        table.write(unseen_records(arrived, table.read(), "pickup_day"), batch)
 
     catch_up(records, append_new, target)
-    return table.read().drop("pickup_date")
+    return table.read().drop("pickup_day")

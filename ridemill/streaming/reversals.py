@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.functions.clock import day_number
 from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small, repeat_rows
-from ridemill.operators.repeats import count_copies
-from ridemill.schemas import DOUBLE, FILE, LONG, TEXT, TIME, declare
+from ridemill.operators.repeats import count_copies, within_scope
+from ridemill.schemas import DOUBLE, FILE, INT, LONG, TEXT, TIME, declare
 from ridemill.services import YELLOW
 from ridemill.sources.files import child
 from ridemill.sources.versioned import VersionedTable
@@ -22,7 +23,7 @@ _SHARED = declare(
     dropoff_location_id=LONG,
     fare=DOUBLE,
 )
-_CHARGES = declare(_SHARED, FILE)
+_CHARGES = declare(_SHARED, FILE, pickup_day=INT)
 _REVERSALS = declare(_CHARGES, copies=LONG)
 _PAIRS = declare(_SHARED, charge_file=TEXT, reversal_file=TEXT)
 
@@ -49,8 +50,9 @@ def stream_match_reversals(
 
     Any charge may be reversed at any time, so a stream-stream join would hold every row in state
     for good, with all copies of a row in one task. Instead both sides are kept in narrow tables,
-    and each batch appends the pairs in which it supplies the later partner. As long as the
-    reversals are few enough to broadcast, the charges are only scanned and never shuffled.
+    and each batch appends the pairs in which it supplies the later partner. Earlier charges are
+    read only for the days that new reversals name, and no charge is shuffled as long as the
+    reversals are few enough to broadcast.
     """
     target = target or new_folder(spark, "reversals")
     charges = VersionedTable(spark, child(target, "charges"), _CHARGES)
@@ -61,13 +63,14 @@ def stream_match_reversals(
         charges.write(records.where("fare > 0"), batch)
         turned_back = records.where("fare < 0").withColumn("fare", -F.col("fare"))
         reversals.write(count_copies(turned_back), batch)
-        known = reversals.read()
+        known, new = reversals.read(), reversals.read(start=batch)
+        earlier = within_scope(charges.read(stop=batch), new, "pickup_day")
         size = known.count()
-        found = _match(charges.read(start=batch), broadcast_if_small(known, size)).unionByName(
-            _match(charges.read(stop=batch), broadcast_if_small(reversals.read(start=batch), size))
-        )
+        found = _match(charges.read(start=batch), broadcast_if_small(known, size))
+        found = found.unionByName(_match(earlier, broadcast_if_small(new, size)))
         pairs.write(repeat_rows(found, "copies"), batch)
 
-    raw = stream_raw(spark, data_dir, YELLOW, files_per_batch)
-    catch_up(normalise(raw, YELLOW).select(*_CHARGES.names), match_batch, target)
+    records = normalise(stream_raw(spark, data_dir, YELLOW, files_per_batch), YELLOW)
+    dated = records.withColumn("pickup_day", day_number("pickup_time"))
+    catch_up(dated.select(*_CHARGES.names), match_batch, target)
     return pairs.read()

@@ -5,7 +5,11 @@ from pathlib import Path
 from ridemill.catalog import JOBS, TOOLS
 from ridemill.cli import build_parser, main
 from ridemill.plans.demand.by_zone import top_zones_by_season_period
+from ridemill.plans.questions.sheets import answer_questions_as_asked
+from ridemill.services import SERVICES
+from ridemill.sources.raw import input_path
 from tests.comparing import rows_of
+from tests.making import ZONE_LINES, deliver, record
 
 
 def test_every_job_is_a_command_and_is_in_the_readme():
@@ -26,3 +30,14 @@ def test_options_reach_the_job_and_the_result_is_stored(spark, awkward, target):
 def test_result_is_printed_without_an_output(spark, warehouse, capsys):
     main(["query_warehouse", warehouse, "SELECT zone_name FROM zones WHERE locationid = 8"])
     assert "Nobody starts here" in capsys.readouterr().out
+
+
+def test_warehouse_can_be_built_step_by_step(spark, tmp_path, target):
+    for service in SERVICES:
+        data_dir = deliver(tmp_path, **{service.raw_table: [record(service)]})
+        source = input_path(data_dir, service.raw_table)
+        main(["load_service_files", service.name, source, f"{target}/{service.name}"])
+    (tmp_path / "zones.csv").write_text("\n".join(ZONE_LINES), encoding="utf-8")
+    main(["load_zone_file", str(tmp_path / "zones.csv"), target])
+    main(["combine_service_tables", target])
+    assert ("zone", "Harbour", 3) in rows_of(answer_questions_as_asked(spark, target))

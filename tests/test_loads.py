@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 
 from ridemill.plans.questions.ad_hoc import query_warehouse
 from ridemill.plans.warehouse.alignment import align_mixed_type_files
-from ridemill.plans.warehouse.refresh import create_combined_table, load_bucket, refresh_warehouse
+from ridemill.plans.warehouse.refresh import combine_service_tables, load_bucket, refresh_warehouse
 from ridemill.plans.warehouse.service_tables import LoadReport, load_service, load_yellow_trips
 from ridemill.plans.warehouse.zone_table import load_zone_csv
 from ridemill.services import GREEN, SERVICES, SERVICE_NAMES, YELLOW
@@ -82,7 +82,7 @@ def test_second_refresh_stops_and_changes_nothing(spark, awkward, warehouse):
     with pytest.raises(FileExistsError):
         refresh_warehouse(spark, awkward, warehouse)
     with pytest.raises(FileExistsError):
-        create_combined_table(Warehouse(spark, warehouse))
+        combine_service_tables(spark, warehouse)
     assert stored_files(warehouse) == before
 
 
