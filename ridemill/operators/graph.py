@@ -11,6 +11,7 @@ from ridemill.operators.frames import broadcast_if_small, gather_if_small, sprea
 from ridemill.sources.workspace import checkpoint
 
 _STEPS_PER_CHECK = 8
+_MAX_CHECKS = 500
 
 
 def page_rank(
@@ -33,9 +34,11 @@ def page_rank(
     moves = checkpoint(followed.unionByName(landings))
     work, size = moves.agg(F.count("*"), F.count_if(F.col("own") > 0)).first()
     scores = moves.where("own > 0").select("id", (F.col("own") / size).alias("score"))
+    if not size:
+        return scores
     jumping = 1 - damping
     step = [F.expr("sum(score * chance + jump) AS score"), F.expr("sum(score * own) AS previous")]
-    while size:
+    for _ in range(_MAX_CHECKS):
         lookup = broadcast_if_small(moves.withColumn("jump", F.col("own") * (jumping / size)), work)
         scores = gather_if_small(scores, work)
         for _ in range(_STEPS_PER_CHECK):
@@ -46,10 +49,10 @@ def page_rank(
         ).first()
         scores = scores.select("id", (F.col("score") / total).alias("score"))
         if 2 * change / total * damping / (1 - damping) <= tolerance:
-            break
+            return scores
         # Let the jumps make up what the last step did not pass along, so the total stays at 1.
         jumping = 1 - (total - jumping) / previous
-    return scores
+    raise RuntimeError(f"the scores did not come within {tolerance} of their limit")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

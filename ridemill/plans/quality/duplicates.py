@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import SECOND
 from ridemill.operators.cleaning import normalise, restore_raw_names
+from ridemill.operators.frames import broadcast_if_small, literal_frame
 from ridemill.operators.spells import join_slots, summarise_slots
-from ridemill.schemas import ROUTE, TIMES
+from ridemill.schemas import INT, ROUTE, TEXT, TIMES, declare
 from ridemill.services import METERED, Service
 from ridemill.sources.raw import write_per_service
 from ridemill.sources.tables import write_table
@@ -15,20 +16,33 @@ from ridemill.sources.workspace import new_folder
 
 # What a trip that is sent again has in common with the first attempt.
 _RETRY_KEY = ("vendor_id", *ROUTE, "distance", "fare")
+_FILES_PER_MASK = 64
+_NUMBERED_FILES = declare(file_number=INT, source_file=TEXT)
 
 
 def merge_across_files(raw: DataFrame, service: Service) -> DataFrame:
     """Each record once, with its ``first_file`` by name, its number of ``files`` and ``copies``.
 
-    A distinct count would shuffle all records twice. The set of a record's files takes one shuffle,
-    and is never longer than the list of delivered files, however many copies there are.
+    A distinct count of files would shuffle all records twice. Instead the files are numbered, and
+    each sets one bit of a mask, so a second shuffle is needed only for more files than fit in one.
     """
-    records, files = normalise(raw, service), F.collect_set("source_file")
-    return records.groupBy(*records.drop("source_file").columns).agg(
-        F.array_min(files).alias("first_file"),
-        F.size(files).cast("long").alias("files"),
-        F.count("*").alias("copies"),
+    names = sorted(name for (name,) in raw.select("source_file").distinct().collect())
+    numbered = literal_frame(raw.sparkSession, enumerate(names), _NUMBERED_FILES)
+    numbered = broadcast_if_small(numbered, len(names))
+    records = normalise(raw, service)
+    values = records.drop("source_file").columns
+    mask = f"bit_or(shiftleft(1L, file_number % {_FILES_PER_MASK}))"
+    first = F.min("file_number").alias("file_number")
+    merged = (
+        records.join(numbered, "source_file")
+        .groupBy(*values, F.expr(f"file_number div {_FILES_PER_MASK}"))
+        .agg(first, F.expr(f"bigint(bit_count({mask})) AS files"), F.count("*").alias("copies"))
     )
+    if len(names) > _FILES_PER_MASK:
+        totals = (F.sum(name).alias(name) for name in ("files", "copies"))
+        merged = merged.groupBy(*values).agg(first, *totals)
+    named = merged.join(numbered, "file_number")
+    return named.selectExpr(*values, "source_file AS first_file", "files", "copies")
 
 
 def _write_records(raw: DataFrame, service: Service, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Questions about paths, on any file system that Spark can read."""
+"""Working with paths, on any file system that Spark can read."""
 
 import re
 from urllib.parse import unquote
@@ -39,3 +39,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order of name."""
     file_system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path on the same file system; stop if that is taken."""
+    file_system, source = _resolve(spark, path)
+    _, destination = _resolve(spark, new_path)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"could not move {path} to {new_path}")

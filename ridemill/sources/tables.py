@@ -1,11 +1,14 @@
 """Plain tables: folders of Parquet files with a declared schema."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.operators.frames import literal_frame
-from ridemill.sources.files import child, exists, size_in_bytes
+from ridemill.sources.files import child, exists, glob, move, size_in_bytes
 
 # The largest table, on disk, that is broadcast without counting its rows.
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -26,7 +29,7 @@ def broadcast_if_stored_small(frame: DataFrame, path: str) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_table`` has finished a table at ``path``."""
+    """Whether ``save_rows`` has finished a table at ``path``."""
     return exists(spark, child(path, "_SUCCESS"))
 
 
@@ -61,6 +64,20 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace those partitions of a table in which ``rows`` fall, and leave all others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Replace those partitions of a table in which ``rows`` fall, and leave all others alone.
+
+    Unlike a dynamic overwrite, this deletes nothing. Once all new partitions are written, each old
+    one goes to ``_history/<run>/replaced``, which readers skip, so a bad delivery can be undone.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        save_rows(rows, path, *partition_by)
+        return
+    run = child(path, f"_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    save_rows(rows, child(run, "new"), *partition_by)
+    partitions = "/".join(f"{name}=*" for name in partition_by)
+    for written in glob(spark, child(run, f"new/{partitions}")):
+        partition = "/".join(written.split("/")[-len(partition_by) :])
+        if exists(spark, child(path, partition)):
+            move(spark, child(path, partition), child(run, f"replaced/{partition}"))
+        move(spark, written, child(path, partition))

@@ -32,8 +32,12 @@ def select(data_dir: str, query: str) -> list[tuple]:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return _in_order(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
+    columns = (column.to_pylist() for column in _collected(table).columns)
+    return _in_order(zip(*columns, strict=True))
+
+
+def _collected(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -60,9 +64,9 @@ def assert_same_rows(
     assert len(found_rows) == len(wanted_rows)
 
 
-def assert_as_defined(actual: DataFrame, job: Callable, data_dir: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, job: Callable, data_dir: str) -> None:
     """A result has the columns, types and rows that the job's SQL definition gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql_definition(job))
+    found, wanted = _collected(actual), run_sql(data_dir, sql_definition(job))
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert_same_rows(found, rows_of(wanted))

@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from ridemill.operators.cleaning import normalise
 from ridemill.plans.quality.duplicates import dedupe_across_files
 from ridemill.plans.quality.files import audit_load_by_file
@@ -12,7 +14,7 @@ from ridemill.plans.quality.rejects import quarantine_rejected_trips, strict_cle
 from ridemill.schemas import RAW_FHV
 from ridemill.services import FHV, SERVICES, YELLOW
 from ridemill.sources.raw import read_raw
-from tests.comparing import assert_same_rows, rows_of, select
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of, select
 from tests.making import data_folder, record
 
 
@@ -43,6 +45,17 @@ def test_records_are_stored_once_with_all_raw_columns(spark, awkward, target):
         assert_same_rows(normalise(stored, service), set(rows_of(normalise(raw, service))))
 
 
+@pytest.mark.parametrize("files", [64, 150])
+def test_record_is_traced_through_many_files(spark, tmp_path, files):
+    rows = [
+        record(FHV, source_file=f"file {n}", pickup_location_id=location)
+        for n in range(files)
+        for location in (-1, -1, n % 7)
+    ]
+    data_dir = data_folder(tmp_path, fhv_trips=rows)
+    assert_as_defined(dedupe_across_files(spark, data_dir), dedupe_across_files, data_dir)
+
+
 def test_audit_writes_a_preview_of_every_file(spark, tmp_path, target):
     rows = [record(FHV, source_file="long", pickup_location_id=n) for n in range(3000)]
     rows += [record(FHV, source_file="short", pickup_location_id=-1)] * 2

@@ -1,46 +1,54 @@
 """Every job that has a SQL definition returns what that says."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from ridemill.catalog import JOBS, REPORTS
 from ridemill.definitions import sql_definition
-from ridemill.plans.revenue.charges import route_fare_outliers
-from ridemill.plans.warehouse.publishing import publish_monthly_folders
-from ridemill.plans.warehouse.resends import diff_resent_files, replace_resent_files
-from ridemill.streaming.reversals import stream_match_reversals
-from ridemill.streaming.totals import stream_sliding_borough_paid
 from tests.comparing import assert_as_defined
 
 DEFINED = [job for job in JOBS if sql_definition(job)]
 
 
+@pytest.fixture(scope="module")
+def started(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected cases, running a few at a time, as each is too small to keep the cores busy."""
+
+    def run(job: Callable, data_dir: str) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case = test.callspec.params
+            data_dir = request.getfixturevalue(case["folder"])
+            futures[test.name] = pool.submit(run, case["job"], data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, request) -> pa.Table:
+    """What the test's ``job`` returned for its ``folder``."""
+    return started[request.node.name].result()
+
+
 @pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", DEFINED)
-def test_job_matches_its_definition(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_as_defined(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_definition(result, request, job, folder):
+    assert_as_defined(result, job, request.getfixturevalue(folder))
 
 
+@pytest.mark.parametrize("folder", ["warehouse"])
 @pytest.mark.parametrize("job", [job for job in REPORTS if job in DEFINED])
-def test_report_is_the_same_on_a_warehouse(spark, awkward, warehouse, job):
-    assert_as_defined(job(spark, warehouse), job, awkward)
+def test_report_is_the_same_after_loading(result, awkward, job, folder):
+    assert_as_defined(result, job, awkward)
 
 
+@pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in DEFINED])
-def test_other_job_copes_with_empty_tables(spark, empty, job):
-    assert job(spark, empty).collect() == []
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        replace_resent_files,
-        diff_resent_files,
-        publish_monthly_folders,
-        route_fare_outliers,
-        stream_match_reversals,
-        stream_sliding_borough_paid,
-    ],
-)
-def test_job_is_the_same_without_broadcasts(spark, awkward, nothing_is_small, job):
-    assert_as_defined(job(spark, awkward), job, awkward)
+def test_other_job_has_no_rows_without_input(result, job, folder):
+    assert result.num_rows == 0

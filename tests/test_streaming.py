@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridemill.catalog import STREAMS
@@ -13,7 +14,7 @@ from ridemill.streaming.lateness import stream_split_late_trips
 from ridemill.streaming.loading import stream_load_yellow_files
 from ridemill.streaming.totals import stream_zone_sessions
 from tests.comparing import assert_as_defined, rows_of, stored_files
-from tests.making import NOON, awkward_tables, deliver, record
+from tests.making import NOON, as_arrow, awkward_tables, deliver, record
 
 TRIP_TABLES = [service.raw_table for service in SERVICES]
 WHOLE_FILE_STREAMS = (stream_load_yellow_files, stream_split_late_trips)
@@ -64,6 +65,16 @@ def test_whole_files_in_order_of_arrival_with_a_crash_after_each(spark, tmp_path
     assert stored_files(target) == before
 
 
+def test_files_as_delivered_are_cleaned_each_on_its_own(spark, tmp_path, target):
+    delivered = as_arrow("yellow_trips", [record(YELLOW)] * 3).drop_columns("source_file")
+    folder = tmp_path / "yellow_trips.parquet"
+    folder.mkdir()
+    for name in ("march.parquet", "march again.parquet"):
+        pq.write_table(delivered.rename_columns({"vendorid": "VendorID"}), folder / name)
+    table = stream_load_yellow_files(spark, str(tmp_path), target, files_per_batch=1)
+    assert rows_of(table.select("vendor_id")) == [(1,), (1,)]
+
+
 def test_late_row_joins_two_spells(spark, tmp_path, target):
     start, middle, end = (NOON + timedelta(minutes=n) for n in (0, 15, 30))
     data_dir = deliver(tmp_path, yellow_trips=[record(YELLOW, pickup_time=t) for t in (start, end)])

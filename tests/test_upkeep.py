@@ -119,3 +119,5 @@ def test_month_is_read_and_published_again_on_its_own(spark, tmp_path, target):
     published = publish_monthly_folders(spark, data_dir, target, month="2019-03")
     assert rows_of(published.where("pickup_month = 3").select("total_amount")) == [(13.3,), (20,)]
     assert april_file.read_text() == "unreadable"
+    (replaced,) = Path(target).glob("_history/*/replaced")
+    assert rows_of(spark.read.parquet(str(replaced)).select("total_amount")) == [(13.3,)]
