@@ -83,15 +83,6 @@ def gather_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return frame.coalesce(1) if rows <= SINGLE_TASK_ROWS else frame
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition a frame over the session's full number of shuffle tasks, however small it is.
-
-    Adaptive execution would merge few rows into one task, even if each is about to be multiplied.
-    """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(tasks, *keys)
-
-
 def repeat_rows(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo a count: emit each row ``copies`` times, without that column.
 
@@ -102,4 +93,6 @@ def repeat_rows(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) ->
         "*", f"explode(sequence(0, {copies} - 1, {chunk})) AS _offset"
     )
     each_copy = F.expr(f"explode(array_repeat(true, int(least({copies} - _offset, {chunk}))))")
-    return spread(chunks).withColumn("_copy", each_copy).drop("_copy", "_offset", copies)
+    # Without a number, adaptive execution would merge the few chunks into one task.
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks).withColumn("_copy", each_copy).drop("_copy", "_offset", copies)

@@ -7,11 +7,13 @@ lost executor costs one step, not the scan of the trips behind the graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.frames import broadcast_if_small, gather_if_small, spread, union_all
+from ridemill.operators.frames import broadcast_if_small, gather_if_small, union_all
 from ridemill.sources.workspace import checkpoint
 
 _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 500
+# Few, because each path is about to be extended to every node that it can reach.
+_PATHS_PER_TASK = 4000
 
 
 def page_rank(
@@ -67,8 +69,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         known, extendable = paths.agg(F.count("*"), F.count_if(F.col("hops") == reach)).first()
         if not extendable:
             return paths
-        heads = spread(paths.where(F.col("hops") == reach), "src").selectExpr(
-            "src AS origin", "dst AS src", "cost AS spent"
+        heads = (
+            paths.where(F.col("hops") == reach)
+            .repartition(1 + extendable // _PATHS_PER_TASK, "src")
+            .selectExpr("src AS origin", "dst AS src", "cost AS spent")
         )
         longer = (
             heads.join(broadcast_if_small(paths, known), "src")

@@ -6,7 +6,6 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemill.operators.frames import spread
 from ridemill.operators.zones import join_zones
 from ridemill.plans.models.training import before_holdout, measured, publish_predictions
 from ridemill.schemas import ROUTE
@@ -26,6 +25,7 @@ _CATEGORIES = {
     "origin": "concat_ws('/', 'from', pickup_borough, pickup_service_zone)",
     "destination": "concat_ws('/', 'to', dropoff_borough, dropoff_service_zone)",
 }
+_EXAMPLE_PARTITIONS = 8
 
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def predict_rate_codes(training: DataFrame, trips: DataFrame, zones: DataFrame)
     examples = _with_features(training, zones).groupBy(*features, "rate_code_id").count()
     examples = examples.withColumnRenamed("rate_code_id", "code")
     # The tree samples its split points by position, so a fixed order makes it repeatable.
-    examples = checkpoint(spread(examples, *features).sortWithinPartitions(*features, "code"))
+    examples = examples.repartition(_EXAMPLE_PARTITIONS, *features)
+    examples = checkpoint(examples.sortWithinPartitions(*features, "code"))
     indexes = [f"{name}_index" for name in _CATEGORIES]
     flags = [f"{name}_flags" for name in _CATEGORIES]
     codes = StringIndexer(inputCol="code", outputCol="label").fit(examples)

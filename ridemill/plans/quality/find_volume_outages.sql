@@ -8,11 +8,14 @@ WITH days AS (
 ),
 runs AS (
     SELECT *, rides < usual / 2 AND usual - rides > 3 * sqrt(usual) AS is_short,
-        count(*) FILTER (NOT is_short) OVER (PARTITION BY service ORDER BY pickup_date) AS run
+        count(*) FILTER (NOT is_short) OVER (PARTITION BY service ORDER BY pickup_date) AS run,
+        sum(rides) OVER (PARTITION BY pickup_date) - rides AS other_rides,
+        sum(usual) OVER (PARTITION BY pickup_date) - usual AS other_usual
     FROM days
 )
 SELECT service, min(pickup_date) AS first_date, max(pickup_date) AS last_date,
-    sum(rides)::BIGINT AS rides, sum(usual) AS usual_rides
+    sum(rides)::BIGINT AS rides, sum(usual) AS usual_rides,
+    sum(other_rides) / nullif(sum(other_usual), 0) AS others_share
 FROM runs
 WHERE is_short
 GROUP BY service, run

@@ -33,12 +33,19 @@ def find_volume_outages(
 
     The usual number is the median of the same weekday from four weeks before to four weeks after.
     A day counts if it has less than ``max_share`` of that, and chance cannot explain the shortfall.
+    ``others_share`` is how much of their usual rides the other services had on those days: near 1
+    it points to lost data, well below to a storm or a holiday.
     """
+
+    def of_others(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("pickup_date")) - F.col(name)
+
     same_weekday = Window.partitionBy("service", F.dayofweek("pickup_date")).orderBy("pickup_date")
     usual = F.percentile("rides", 0.5).over(same_weekday.rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND))
     short_days = (
         count_daily_rides(spark, data_dir, year)
         .withColumn("usual", usual)
+        .withColumns({"other_rides": of_others("rides"), "other_usual": of_others("usual")})
         .where(F.col("rides") < max_share * F.col("usual"))
         .where(f"usual - rides > {_MIN_DEVIATIONS} * sqrt(usual)")
     )
@@ -52,6 +59,7 @@ def find_volume_outages(
             F.max("pickup_date").alias("last_date"),
             F.sum("rides").alias("rides"),
             F.sum("usual").alias("usual_rides"),
+            F.try_divide(F.sum("other_rides"), F.sum("other_usual")).alias("others_share"),
         )
         .drop("run")
     )

@@ -76,8 +76,9 @@ def test_outage_is_found_but_quiet_sundays_are_not(spark, tmp_path):
         for day in days
         for n in range(lost.get(day, 3 if day.weekday() == 6 else 30))
     ]
-    outages = find_volume_outages(spark, data_folder(tmp_path, fhv_trips=rows))
-    assert rows_of(outages) == [("fhv", date(2019, 7, 9), date(2019, 7, 10), 2, 60)]
+    steady = [record(YELLOW, pickup_time=day) for day in days]
+    outages = find_volume_outages(spark, data_folder(tmp_path, fhv_trips=rows, yellow_trips=steady))
+    assert rows_of(outages) == [("fhv", date(2019, 7, 9), date(2019, 7, 10), 2, 60, 1)]
 
 
 def test_drift_points_at_the_value_that_sets_a_file_apart(spark, tmp_path):
