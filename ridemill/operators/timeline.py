@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import DAY, HOUR, floor_to, to_micros
+from ridemill.operators.frames import shared
 
 
 def _with_hour(instants: DataFrame) -> DataFrame:
@@ -126,12 +127,11 @@ def next_occurrence(events: DataFrame, keys: Sequence[str], is_sought: str) -> D
     Returns one row per key and ``instant`` at which other events happen, with their number,
     ``events``, and ``next_instant``, which is strictly later or null. Keys must not be null.
     """
-    instants = _with_hour(
-        events.groupBy(*keys, "instant").agg(
-            F.count_if(~F.col(is_sought)).alias("events"),
-            F.when(F.bool_or(is_sought), F.col("instant")).alias("sought"),
-        )
+    instants = events.groupBy(*keys, "instant").agg(
+        F.count_if(~F.col(is_sought)).alias("events"),
+        F.when(F.bool_or(is_sought), F.col("instant")).alias("sought"),
     )
+    instants = _with_hour(shared(instants))
 
     def next_sought(order: str, *within: str) -> Column:
         later = Window.partitionBy(*keys, *within).orderBy(F.desc(order))

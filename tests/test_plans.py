@@ -25,7 +25,7 @@ from ridemill.plans.revenue.takings import paid_by_zone
 from ridemill.plans.warehouse.publishing import publish_monthly_folders
 from ridemill.plans.warehouse.resends import diff_resent_files, replace_resent_files
 from ridemill.schemas import METERED_TRIP
-from ridemill.services import YELLOW
+from ridemill.services import METERED, YELLOW
 from ridemill.sources.raw import read_raw
 from ridemill.streaming.reversals import stream_match_reversals
 from ridemill.streaming.totals import stream_sliding_borough_paid
@@ -70,6 +70,10 @@ def test_cleaning_shuffles_records_once_and_never_by_file(spark, sample, execute
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
+def test_as_of_join_counts_its_events_once(spark, warehouse, executed_plan):
+    assert executed_plan(wait_for_next_pickup(spark, warehouse)).count("FileScan") == len(METERED)
+
+
 def test_quarantine_scans_its_input_once(spark, sample, executed_plan):
     plan = executed_plan(judge_records(read_raw(spark, sample, YELLOW), YELLOW))
     assert plan.count("FileScan") == 1
