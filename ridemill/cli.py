@@ -14,7 +14,10 @@ from ridemill.sources.tables import save_rows
 def _add_command(commands, job: Callable) -> None:
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(
-        job.__name__, help=description.splitlines()[0], description=description
+        job.__name__,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()

@@ -29,7 +29,11 @@ def _count_rides(trips: DataFrame, *labels: Column | str) -> DataFrame:
 def rides_by_season_label(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Count rides by stored season against calendar season, to show which ones are mislabelled."""
+    """Count rides by stored season against calendar season, to show which ones are mislabelled.
+
+    The two differ for trips that cross a season's end, fall on its last day or lie in another year,
+    and for most of fhv's year.
+    """
     return _count_rides(
         read_labelled_trips(spark, data_dir, year),
         "service",
@@ -39,7 +43,11 @@ def rides_by_season_label(
 
 
 def rides_by_period_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each service's rides by stored pickup and dropoff period, with shares per pickup."""
+    """Count each service's rides by stored pickup and dropoff period, with shares per pickup.
+
+    ``share`` is of the service's rides with the same pickup period, and so shows how many run on
+    into the next one.
+    """
     trips = read_labelled_trips(spark, data_dir)
     same_start = Window.partitionBy("service", "pickup_period")
     return _count_rides(trips, "service", "pickup_period", "dropoff_period").withColumn(
@@ -48,7 +56,10 @@ def rides_by_period_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_by_canonical_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rides after merging the spellings of stored periods, and mark all that tie for top."""
+    """Count rides after merging the spellings of stored periods, and mark all that tie for top.
+
+    Trips without a stored period are left out; labels without a canonical spelling count as null.
+    """
     trips = read_labelled_trips(spark, data_dir).where("pickup_period IS NOT NULL")
     return (
         _count_rides(trips, "pickup_period")
@@ -113,7 +124,11 @@ def count_daily_rides(spark: SparkSession, data_dir: str, year: int) -> DataFram
 
 
 def daily_ride_trend(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Give each service's rides for every day of a year, with weekly mean, change and total."""
+    """Give each service's rides for every day of a year, with weekly mean, change and total.
+
+    ``mean_7_days`` covers the day and up to six before it, ``week_change`` compares it with the
+    same weekday a week earlier, and ``year_to_date`` runs from January 1.
+    """
     so_far = Window.partitionBy("service").orderBy("pickup_date")
     return count_daily_rides(spark, data_dir, year).withColumns(
         {

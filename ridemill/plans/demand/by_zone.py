@@ -19,7 +19,11 @@ def _pickups(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all zone names by pickups, with each service's count and the service that leads."""
+    """Rank all zone names by pickups, with each service's count and the service that leads.
+
+    Locations with exactly the same name count together, and zones without a pickup appear too. A
+    tie for the lead goes to yellow, then green.
+    """
     locations = _pickups(spark, data_dir).groupBy("locationid")
     counts = locations.agg(*count_each_service(), F.count("*").alias("rides"))
     most = F.nullif(F.greatest(*SERVICE_NAMES), F.lit(0))
@@ -34,7 +38,10 @@ def pickups_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_zones_by_season_period(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Name the busiest pickup zones of each calendar season and period of the day, keeping ties."""
+    """Name the busiest pickup zones of each calendar season and period of the day, keeping ties.
+
+    Every zone whose rank is at most ``top`` is listed, so a tie can give more than that many.
+    """
     return (
         _pickups(spark, data_dir, "pickup_time")
         .where("pickup_time IS NOT NULL")
@@ -53,7 +60,11 @@ def top_zones_by_season_period(spark: SparkSession, data_dir: str, top: int = 3)
 
 
 def monthly_zone_growth(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Track each listed location's pickups, growth and rank through the months of a year."""
+    """Track each listed location's pickups, growth and rank through the months of a year.
+
+    ``growth`` is relative to the month before, and null if that had no rides. ``rank_gain`` is the
+    number of places climbed since then.
+    """
     counts = (
         _pickups(spark, data_dir, "pickup_time")
         .where(in_year("pickup_time", year))
@@ -80,7 +91,10 @@ def monthly_zone_growth(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 
 
 def zone_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where vehicles pile up or drain away: dropoffs less pickups per location and day."""
+    """Show where vehicles pile up or drain away: dropoffs less pickups per location and day.
+
+    Each end of a trip counts on its own date. ``running_net`` adds up the location's days so far.
+    """
     so_far = Window.partitionBy("location_id").orderBy("trip_date")
     return (
         trip_ends(read_trips(spark, data_dir, [*TIMES, *ROUTE]))

@@ -76,7 +76,11 @@ def peak_concurrent_trips(
 
 
 def zone_pickup_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Measure how long each location goes without a pickup, to find thin service and lost data."""
+    """Measure how long each location goes without a pickup, to find thin service and lost data.
+
+    A gap runs from one pickup time of the year to the next different one, of any service. Of
+    equally long gaps, ``longest_from`` names the first.
+    """
     trips = read_trips(spark, data_dir, _PICKUP).where(in_year("pickup_time", year))
     return summarise_gaps(_pickup_instants(trips), _LOCATION).select(
         "location_id",
@@ -89,7 +93,11 @@ def zone_pickup_gaps(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
 
 
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every metered dropoff, find the service's next pickup there and the wait until then."""
+    """For every metered dropoff, find the service's next pickup there and the wait until then.
+
+    This stands in for how long a vehicle waits for its next fare. The pickup must be strictly
+    later, by however much; both columns are null if there is none.
+    """
     trips = read_trips(spark, data_dir, [*TIMES, *ROUTE], METERED)
     ends = trip_ends(trips).withColumn("instant", to_micros("time"))
     waits = next_occurrence(ends, ["service", "location_id"], "is_pickup").select(
@@ -104,7 +112,11 @@ def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each location's busiest 60 minutes, from any pickup on, beside its best clock hour."""
+    """Find each location's busiest 60 minutes, from any pickup on, beside its best clock hour.
+
+    A rush that straddles the hour is split by counts per clock hour, so ``clock_hour_pickups`` can
+    be well below ``pickups``. Of equally full windows, the first is given.
+    """
     instants = _pickup_instants(read_trips(spark, data_dir, _PICKUP))
     windows = count_nearby(instants, _LOCATION, pickups=(0, HOUR - 1))
     clock_hours = windows.groupBy("location_id", floor_to(F.col("instant"), HOUR)).agg(

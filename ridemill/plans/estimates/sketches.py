@@ -68,7 +68,11 @@ def approx_distinct_counts(
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the fare per service and pickup location."""
+    """Estimate the median and upper percentiles of the fare per service and pickup location.
+
+    Repeats are not dropped, so no record is shuffled. Each estimate is a fare that occurs, and the
+    count and the extremes are exact.
+    """
     quantiles = F.percentile_approx("fare", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         read_services(spark, data_dir, trip_records, METERED)

@@ -22,7 +22,11 @@ _PASSES_PER_CHECKPOINT = 10
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate all routes: their trips, exact travel time percentiles, mean distance and fare."""
+    """Tabulate all routes: their trips, exact travel time percentiles, mean distance and fare.
+
+    The percentiles are of the ``timed_trips``, whose dropoff follows their pickup. The means are of
+    metered trips only.
+    """
     trips = shared(
         read_trips(spark, data_dir, [*ROUTE, *TIMES, "distance", "fare"])
         .where(has_route())

@@ -36,7 +36,11 @@ def _flow_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Score locations by where a vehicle that keeps following trips would spend its time."""
+    """Score locations by where a vehicle that keeps following trips would spend its time.
+
+    At each step it takes one of the trips from its location with probability ``damping``, and
+    otherwise starts anew anywhere. The scores add up to 1.
+    """
     nodes, edges = _flow_graph(spark, data_dir)
     ranked = page_rank(nodes, edges, damping)
     for end, name in (("src", "trips_out"), ("dst", "trips_in")):
@@ -75,7 +79,12 @@ def zone_fastest_paths(
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group locations into catchment areas by following each one's most frequent destination."""
+    """Group locations into catchment areas by following each one's most frequent destination.
+
+    Locations that such links join, in either direction and through any others, form one area. It
+    goes by its smallest id, and ``catchment_trips`` counts the trips that leave any of its
+    locations for another listed one.
+    """
     nodes, edges = _flow_graph(spark, data_dir)
     departures = edges.groupBy(F.col("src").alias("id")).agg(
         F.min_by("dst", F.struct(-F.col("weight"), "dst")).alias("top_destination"),

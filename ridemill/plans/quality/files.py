@@ -176,7 +176,12 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_code_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rate code fills each file's gaps, how clear the choice is, and what it changes."""
+    """Show which rate code fills each file's gaps, how clear the choice is, and what it changes.
+
+    ``fill_code_rows`` of the file's distinct rows already have the code, and ``tied_codes`` is
+    above 1 if others are as frequent. ``filled_trips`` are the filled rows that the load goes on to
+    keep.
+    """
 
     def count_codes(raw: DataFrame, service: Service) -> DataFrame:
         records = normalise(raw, service).withColumn("is_trip", is_trip(service))

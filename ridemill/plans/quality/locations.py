@@ -12,7 +12,11 @@ from ridemill.sources.warehouse import read_raw_trips, read_trips, read_zone_loo
 
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trips and money at missing or unlisted locations, and zones without a pickup."""
+    """Find the trips and money at missing or unlisted locations, and zones without a pickup.
+
+    Reports by zone leave out trips whose location is ``missing`` or ``unlisted``; ``lost_paid`` is
+    what they paid. A listed location at which no trip starts has the problem ``no_pickups``.
+    """
     pickup, dropoff = map(F.col, ROUTE)
     ends = read_trips(spark, data_dir, [*ROUTE, "total_amount"]).select(
         one_row_each(

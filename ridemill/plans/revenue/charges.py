@@ -28,7 +28,11 @@ _SAME_TRIP = ("vendor_id", *TIMES, *ROUTE, "distance")
 
 
 def reconcile_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for each vendor whether the amount paid equals the sum of the charges, to the cent."""
+    """Check for each vendor whether the amount paid equals the sum of the charges, to the cent.
+
+    A trip is ``overpaid`` if its total exceeds its charges and ``underpaid`` if it falls short;
+    ``absolute_gap`` adds up the differences of both kinds.
+    """
     charges, gap = (*CHARGES, "ehail_fee"), F.col("gap")
     return (
         read_raw_trips(spark, data_dir, ["vendor_id", "total_amount", *charges], METERED)

@@ -26,7 +26,11 @@ def _takings_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank pickup zones by the amount paid for yellow and green trips, each counted once."""
+    """Rank pickup zones by the amount paid for yellow and green trips, each counted once.
+
+    Locations with exactly the same name count together, and trips from unlisted ones are left out.
+    ``mean_paid`` ignores trips without a total.
+    """
     per_service = {
         f"{service.name}_paid": F.when(F.col("service") == service.name, F.col("cents"))
         for service in METERED
@@ -45,7 +49,11 @@ def paid_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_rollup_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll trips and amounts paid up from zone to borough to city, with shares of the parent."""
+    """Roll trips and amounts paid up from zone to borough to city, with shares of the parent.
+
+    ``area_level`` tells a subtotal from a zone or borough that has no name. Trips from unlisted
+    locations are left out.
+    """
     nothing = spark.sql("SELECT 0L AS trips, 0D AS cents")
     depth = F.lit(2) - F.grouping("borough") - F.grouping("zone_name")
     # The empty entry keeps the city's row when there are no trips at all.

@@ -98,7 +98,10 @@ def _raw_tables(data_dir: str) -> dict[Service, str]:
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Build a new warehouse from a data folder and audit its five tables."""
+    """Build a new warehouse from a data folder and audit its five tables.
+
+    Returns each table's rows, columns and first and last pickup, measured on what was written.
+    """
     target = target or new_folder(spark, "warehouse")
     zones = read_zones(spark, data_dir)
     return audit_warehouse(build_warehouse(spark, _raw_tables(data_dir), zones, target, year))
@@ -107,7 +110,11 @@ def refresh_warehouse(
 def build_combined_trips(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Load the three services and return the combined table that the questions run on."""
+    """Load the three services and return the combined table that the questions run on.
+
+    It has one row per trip: the pickup time, and the season, period and weekday as its own service
+    labels them. The service tables are kept beside it below ``target``.
+    """
     target = target or new_folder(spark, "warehouse")
     return build_warehouse(spark, _raw_tables(data_dir), None, target, year).read("combined")
 

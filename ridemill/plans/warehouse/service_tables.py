@@ -62,7 +62,10 @@ def _load_from_data_folder(
 def load_yellow_trips(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Load the yellow files into a new 22-column table, cleaned file by file and labelled."""
+    """Load the yellow files into a new 22-column table, cleaned file by file and labelled.
+
+    Stops if ``target`` exists, and logs the table's size. Returns the stored rows.
+    """
     return _load_from_data_folder(spark, YELLOW, data_dir, target, year)
 
 
@@ -79,5 +82,9 @@ def load_green_trips(
 def load_fhv_trips(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Load the for-hire files into a new 8-column table, without repeats and with fhv's labels."""
+    """Load the for-hire files into a new 8-column table, without repeats and with fhv's labels.
+
+    The base columns tell records apart when repeats are dropped, but are not stored. Nothing else
+    is dropped, since for-hire records have no distance or fare to check.
+    """
     return _load_from_data_folder(spark, FHV, data_dir, target, year)

@@ -46,7 +46,10 @@ def load_zone_file(spark: SparkSession, zone_file: str, warehouse: str) -> DataF
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Parse a data folder's zone lines into a zone table, setting invalid ones aside."""
+    """Parse a data folder's zone lines into a zone table, setting invalid ones aside.
+
+    Below ``target`` go ``zones``, with the last valid line of each id, and ``invalid_lines``.
+    """
     return load_zone_lines(_read_zone_lines(spark, data_dir), target or new_folder(spark, "zones"))
 
 

@@ -78,7 +78,10 @@ class ZoneTotals:
 def maintain_zone_totals(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store yellow totals per pickup location, merge in the resent files, and show both states."""
+    """Store yellow totals per pickup location, merge in the resent files, and show both states.
+
+    The totals afterwards equal those of a full rebuild, at the cost of the resent files alone.
+    """
     totals = ZoneTotals(spark, target or new_folder(spark, "zone-totals"))
     totals.apply(read_raw(spark, data_dir, YELLOW))
     before = totals.read().toDF("location_id", "trips_before", "cents_before")

@@ -50,6 +50,8 @@ def stream_split_late_trips(
     comes from the bucket listing, with unlisted files last, so catching up on many files at once
     judges them just as taking them one by one would have. Rows go to the table ``on_time``, or to
     ``set_aside`` with a ``reason``. Returns each file's cutoff and its rows per verdict.
+
+    Verdicts are final: a file that reaches the stream after later arrivals changes none of theirs.
     """
     target = target or new_folder(spark, "late-trips")
     stream = normalise(stream_raw(spark, data_dir, YELLOW, files_per_batch), YELLOW)

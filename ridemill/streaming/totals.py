@@ -60,7 +60,10 @@ def stream_hourly_zone_pickups(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Count each service's pickups per clock hour and location, repeats included."""
+    """Count each service's pickups per clock hour and location, repeats included.
+
+    A late row updates the stored count of its hour, however long ago that was.
+    """
     hours = (
         stream_services(spark, data_dir, trip_records, SERVICES, files_per_batch)
         .groupBy(F.window("pickup_time", "1 hour"), "pickup_location_id")
@@ -79,7 +82,11 @@ def stream_sliding_borough_paid(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the amount paid per pickup borough over an hour that slides by quarters."""
+    """Follow the amount paid per pickup borough over an hour that slides by quarters.
+
+    Each record, repeats included, counts in four windows. A batch writes only the windows that it
+    changed.
+    """
     records = stream_services(spark, data_dir, trip_records, METERED, files_per_batch)
     windows = (
         join_zones(records, read_zone_lookup(spark, data_dir), "pickup", how="inner")
