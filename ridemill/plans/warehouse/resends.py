@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridemill import schemas
 from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small, one_row_each
-from ridemill.services import YELLOW
+from ridemill.services import DEFAULT_YEAR, YELLOW
 from ridemill.sources.deliveries import with_delivery_time
 from ridemill.sources.raw import read_raw, read_resent
 from ridemill.sources.tracked import TrackedTable
@@ -14,13 +14,13 @@ from ridemill.sources.workspace import checkpoint, new_folder
 
 
 def replace_resent_files(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Load the yellow files, then replace each resent one as a whole by its latest delivery.
 
     Running it again on the same target rewrites only files that have a newer delivery by then.
     """
-    table = TrackedTable(spark, target or new_folder(spark, "tracked"), YELLOW)
+    table = TrackedTable(spark, target or new_folder(spark, "tracked"), YELLOW, year)
     table.load(read_raw(spark, data_dir, YELLOW))
     table.load(read_resent(spark, data_dir))
     return table.read().drop(*schemas.LABELS.names)

@@ -6,8 +6,7 @@ readers only see rows that the ledger vouches for. One rule then covers restarts
 repeated micro-batches: load what is newer than the ledger says. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,28 @@ from ridemill.sources.files import child, exists
 from ridemill.sources.tables import broadcast_if_stored_small, read_table, replace_partitions
 from ridemill.sources.versioned import VersionedTable
 
-# Files that are cleaned and committed together. This bounds the work lost to a stop and the
-# number of files that each task writes.
-FILES_PER_COMMIT = 32
+# A load commits whenever this many rows are in, which bounds the work lost to a stop. Each commit
+# may have to scan all raw rows for its own, so a very large load is cut into larger steps.
+ROWS_PER_COMMIT = 200_000_000
+MAX_COMMITS = 16
+# Every task writes to every file's partition. For more files, rows are first grouped by file.
+MAX_FILES_PER_TASK = 32
+
+
+def _in_commits(pending: Sequence[Delivery]) -> Iterator[list[Delivery]]:
+    enough = max(ROWS_PER_COMMIT, sum(delivery.raw_rows for delivery in pending) / MAX_COMMITS)
+    commit, rows = [], 0
+    for delivery in pending:
+        commit.append(delivery)
+        rows += delivery.raw_rows
+        if rows >= enough or delivery is pending[-1]:
+            yield commit
+            commit, rows = [], 0
+
+
+def has_ledger(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is a tracked one."""
+    return exists(spark, child(path, "ledger"))
 
 
 class TrackedTable:
@@ -71,7 +89,10 @@ class TrackedTable:
         trips = clean_files(content, self.service, self.year, files=len(deliveries))
         # File names may be too long, or too odd, to be folder names.
         keyed = chosen.drop("raw_rows").withColumn("file_key", F.xxhash64("source_file"))
-        replace_partitions(trips.join(keyed, "source_file"), self._trips, "file_key")
+        trips = trips.join(keyed, "source_file")
+        if len(deliveries) > MAX_FILES_PER_TASK:
+            trips = trips.hint("rebalance", "file_key")
+        replace_partitions(trips, self._trips, "file_key")
 
     def commit(self, deliveries: Sequence[Delivery]) -> None:
         """Record written deliveries as complete."""
@@ -81,7 +102,7 @@ class TrackedTable:
     def load(self, raw: DataFrame) -> list[Delivery]:
         """Load the pending deliveries, each of which must be in ``raw`` whole; return them."""
         pending = self.pending(raw)
-        for deliveries in batched(pending, FILES_PER_COMMIT):
+        for deliveries in _in_commits(pending):
             self.write(raw, deliveries)
             self.commit(deliveries)
         return pending

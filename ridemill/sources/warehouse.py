@@ -15,10 +15,11 @@ from ridemill.functions.labels import stored_labels
 from ridemill.operators.cleaning import trip_records
 from ridemill.operators.frames import union_all
 from ridemill.operators.repeats import drop_repeats
-from ridemill.services import DEFAULT_YEAR, SERVICES, Service
+from ridemill.services import DEFAULT_YEAR, SERVICES, SERVICE_NAMES, Service, service_named
 from ridemill.sources.files import child
 from ridemill.sources.raw import input_path, read_services
 from ridemill.sources.tables import broadcast_if_stored_small, is_complete, read_table
+from ridemill.sources.tracked import TrackedTable, has_ledger
 
 TABLE_SCHEMAS = {
     **{service.name: service.table_schema for service in SERVICES},
@@ -29,7 +30,11 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one subfolder for each table of ``TABLE_SCHEMAS``."""
+    """A folder with one subfolder for each table of ``TABLE_SCHEMAS``.
+
+    If the service tables are tracked ones, which keep changing, the combined table is not stored
+    but derived from them on reading.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,11 +45,20 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A table, with its declared schema."""
-        return read_table(self.spark, self.path(table), TABLE_SCHEMAS[table])
+        schema, path = TABLE_SCHEMAS[table], self.path(table)
+        if table == "zones" or not self.is_tracked():
+            return read_table(self.spark, path, schema)
+        if table == "combined":
+            return self.trips().select(*schema.names)
+        return TrackedTable(self.spark, path, service_named(table)).read().select(*schema.names)
+
+    def is_tracked(self) -> bool:
+        """Whether the service tables are loaded file by file."""
+        return any(has_ledger(self.spark, self.path(name)) for name in SERVICE_NAMES)
 
     def is_loaded(self) -> bool:
-        """Whether all tables are there; the combined one is written last."""
-        return is_complete(self.spark, self.path("combined"))
+        """Whether the trips can be read. A load all at once writes the combined table last."""
+        return is_complete(self.spark, self.path("combined")) or self.is_tracked()
 
     def trips(self, services: Iterable[Service] = SERVICES) -> DataFrame:
         """The service tables stacked, with a ``service`` column."""

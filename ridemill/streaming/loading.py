@@ -27,7 +27,7 @@ def stream_load_yellow_files(
     ``files_per_batch`` only if no ``source_file`` is spread over several Parquet files.
     """
     target = target or new_folder(spark, "yellow-stream")
-    table = TrackedTable(spark, child(target, "table"), YELLOW, year)
+    table = TrackedTable(spark, target, YELLOW, year)
     files = stream_raw(spark, data_dir, YELLOW, files_per_batch)
     catch_up(files, lambda batch, _: table.load(batch), target)
     return table.read().drop(*DELIVERY.names)

@@ -4,19 +4,29 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemill import schemas
+from ridemill.operators.frames import literal_frame
+from ridemill.plans.questions.sheets import answer_stored_label_sheet
+from ridemill.plans.revenue.takings import paid_by_zone
 from ridemill.plans.warehouse.publishing import publish_monthly_folders
+from ridemill.plans.warehouse.resends import replace_resent_files
+from ridemill.plans.warehouse.restart import load_unfinished_files
 from ridemill.plans.warehouse.zone_table import merge_zone_edition
 from ridemill.plans.warehouse.zone_totals import ZoneTotals
 from ridemill.schemas import RAW_YELLOW_RESENT
-from ridemill.services import YELLOW
+from ridemill.services import FHV, YELLOW
 from ridemill.sources import tracked
+from ridemill.sources.deliveries import Delivery
+from ridemill.sources.tables import save_rows
 from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.versioned import VersionedTable
+from ridemill.streaming.loading import stream_load_yellow_files
 from tests.comparing import rows_of, stored_files
-from tests.making import as_arrow, data_folder, deliver, record
+from tests.making import ZONES, as_arrow, data_folder, deliver, record
 
 FIRST_RESEND, SECOND_RESEND = datetime(2020, 1, 1), datetime(2020, 2, 1)
 
@@ -36,7 +46,7 @@ def held(table: TrackedTable) -> list[tuple]:
 
 
 def test_restart_loads_only_unfinished_files(spark, target, monkeypatch):
-    monkeypatch.setattr(tracked, "FILES_PER_COMMIT", 1)
+    monkeypatch.setattr(tracked, "MAX_FILES_PER_TASK", 1)
     table, raw = TrackedTable(spark, target, YELLOW), delivery(spark, None, a=[1], b=[2, 3], c=[4])
     a, b, c = table.pending(raw)
     table.write(raw.where("fare_amount != 3"), [a, b])
@@ -52,6 +62,15 @@ def test_restart_loads_only_unfinished_files(spark, target, monkeypatch):
     assert stored_files(target) == before
 
 
+def test_failed_load_keeps_the_files_committed_before(spark, target, monkeypatch):
+    monkeypatch.setattr(tracked, "ROWS_PER_COMMIT", 2)
+    table, raw = TrackedTable(spark, target, YELLOW), delivery(spark, None, a=[1], b=[2], c=[3])
+    with pytest.raises(SparkRuntimeException, match="passengers does not fit"):
+        table.load(raw.withColumn("passenger_count", F.expr("if(source_file = 'c', 0.5D, 1D)")))
+    assert held(table) == [("a", 1), ("b", 2)]
+    assert table.load(raw) == [Delivery("c", None, 1)]
+
+
 def test_resent_file_replaces_only_itself_and_is_never_undone(spark, target):
     table = TrackedTable(spark, target, YELLOW)
     table.load(delivery(spark, None, kept=[1]))
@@ -73,6 +92,23 @@ def test_file_that_grew_without_being_resent_is_not_skipped_silently(spark, targ
         table.load(delivery(spark, None, a=[1, 2]))
 
 
+def test_reports_follow_a_warehouse_that_is_loaded_file_by_file(spark, tmp_path, target):
+    data_dir = data_folder(tmp_path, yellow_trips=[record(YELLOW)], fhv_trips=[record(FHV)])
+    save_rows(literal_frame(spark, ZONES, schemas.ZONES), f"{target}/zones")
+    assert load_unfinished_files(spark, data_dir, target).count() == 2
+    assert rows_of(paid_by_zone(spark, target).select("total_paid")) == [(13.3,)]
+
+    deliver(
+        tmp_path,
+        yellow_trips=[record(YELLOW, source_file="april", total_amount=100.0)],
+        yellow_resent=[record(YELLOW, delivered_at=FIRST_RESEND, total_amount=20.0)],
+    )
+    stream_load_yellow_files(spark, data_dir, f"{target}/yellow")
+    replace_resent_files(spark, data_dir, f"{target}/yellow")
+    assert rows_of(paid_by_zone(spark, target).select("total_paid")) == [(120,)]
+    assert ("weekday", "Tuesday", 3) in rows_of(answer_stored_label_sheet(spark, target))
+
+
 def test_zone_totals_withdraw_a_replaced_file_once(spark, target):
     totals = ZoneTotals(spark, target)
     totals.apply(delivery(spark, None, a=[1, 1, 2], b=[4]))
