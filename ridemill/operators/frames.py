@@ -15,8 +15,6 @@ from ridemill.functions.conversion import quoted
 
 # The most rows of a few short columns that are ever broadcast.
 BROADCAST_ROWS = 500_000
-# The most rows that one task works through faster than a shuffle could be scheduled.
-SINGLE_TASK_ROWS = 100_000
 # The most copies of one row that are generated in one piece.
 COPIES_PER_CHUNK = 50_000
 
@@ -74,25 +72,18 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
-def gather_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Put the state of a loop in one partition if ``rows``, the counted size of a step, is small.
-
-    Its aggregations and windows then need no shuffle, so that many steps make one job. A larger
-    state stays spread over the cluster, and the same steps shuffle it.
-    """
-    return frame.coalesce(1) if rows <= SINGLE_TASK_ROWS else frame
-
-
 def repeat_rows(frame: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo a count: emit each row ``copies`` times, without that column.
 
-    The count is first cut into chunks that are spread over the cluster, so that no task has to
-    produce all copies of a very frequent row.
+    Up to ``chunk`` copies are made where the row is. Only further chunks are shuffled, so that no
+    task has to produce all copies of a very frequent row.
     """
-    chunks = frame.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0, {copies} - 1, {chunk})) AS _offset"
+    counted = shared(frame)
+    further = counted.where(f"{copies} > {chunk}").selectExpr(
+        "*", f"explode(sequence({chunk}, {copies} - 1, {chunk})) AS _offset"
     )
-    each_copy = F.expr(f"explode(array_repeat(true, int(least({copies} - _offset, {chunk}))))")
     # Without a number, adaptive execution would merge the few chunks into one task.
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(tasks).withColumn("_copy", each_copy).drop("_copy", "_offset", copies)
+    chunks = counted.withColumn("_offset", F.lit(0)).unionByName(further.repartition(tasks))
+    each_copy = F.expr(f"explode(array_repeat(true, int(least({copies} - _offset, {chunk}))))")
+    return chunks.withColumn("_copy", each_copy).drop("_copy", "_offset", copies)

@@ -16,13 +16,12 @@ from ridemill.sources.warehouse import read_trips, read_zone_lookup
 from ridemill.sources.workspace import checkpoint, new_folder, stage
 
 MIN_SECONDS, MAX_SECONDS = 60.0, 10_800.0
-# A longer distance is a fault of the meter and says nothing about the trip.
-_MAX_MILES = 100
+MAX_MILES = 100.0
 _FEATURES = {
     # Half a mile stands for the time that even the shortest trip takes. In steps of 2%.
-    "log_miles": f"if(distance <= {_MAX_MILES}, rint(ln(distance + 0.5) * 50) / 50, 0)",
+    "log_miles": "if(distance <= max_miles, rint(ln(distance + 0.5) * 50) / 50, 0)",
     "log_miles_squared": "log_miles * log_miles",
-    "faulty_distance": f"double(distance > {_MAX_MILES})",
+    "faulty_distance": "double(distance > max_miles)",
     "hour": "string(hour(pickup_time))",
     "weekend": "double(weekday(pickup_time) >= 5)",
     "fleet": "service",
@@ -31,12 +30,15 @@ _FEATURES = {
 }
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _with_features(trips: DataFrame, zones: DataFrame, max_miles: float) -> DataFrame:
     features = (f"{value} AS {name}" for name, value in _FEATURES.items())
-    return join_zones(trips, zones, "pickup", "dropoff").selectExpr("*", *features)
+    located = join_zones(trips, zones, "pickup", "dropoff")
+    return located.withColumn("max_miles", F.lit(max_miles)).selectExpr("*", *features)
 
 
-def train_duration_model(trips: DataFrame, zones: DataFrame) -> PipelineModel:
+def train_duration_model(
+    trips: DataFrame, zones: DataFrame, max_miles: float = MAX_MILES
+) -> PipelineModel:
     """Fit a linear model of the logarithm of ``actual_seconds``.
 
     Rush hours and boroughs scale a trip's time rather than add to it, and a fit of the logarithm
@@ -44,7 +46,7 @@ def train_duration_model(trips: DataFrame, zones: DataFrame) -> PipelineModel:
     merged into one weighted example, which gives the same fit from a table of bounded size.
     """
     examples = checkpoint(
-        _with_features(trips, zones)
+        _with_features(trips, zones, max_miles)
         .groupBy(*_FEATURES)
         .agg(F.avg(F.log("actual_seconds")).alias("label"), F.count("*").alias("trips"))
     )
@@ -53,21 +55,28 @@ def train_duration_model(trips: DataFrame, zones: DataFrame) -> PipelineModel:
     return Pipeline(stages=[hasher, fit]).fit(examples)
 
 
-def predict_durations(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
+def predict_durations(
+    model: PipelineModel, trips: DataFrame, zones: DataFrame, max_miles: float = MAX_MILES
+) -> DataFrame:
     """Add ``predicted_seconds`` to trips with a service, pickup time, locations and distance."""
     seconds = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_SECONDS)), F.lit(MAX_SECONDS))
-    scored = model.transform(_with_features(trips, zones))
+    scored = model.transform(_with_features(trips, zones, max_miles))
     return scored.select(*trips.columns, seconds.alias("predicted_seconds"))
 
 
 def predict_trip_duration(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    year: int = DEFAULT_YEAR,
+    max_miles: float = MAX_MILES,
 ) -> DataFrame:
     """Learn trip durations from the first ten months of a year, and predict the last two.
 
     Below ``target`` go the ``model``, the ``predictions``, and their ``quality`` beside that of
     always predicting the median. Without training trips there is no model, and every prediction
-    is the shortest duration considered.
+    is the shortest duration considered. A distance above ``max_miles`` is taken for a fault of the
+    meter: the trip is still predicted, from its time and places alone.
     """
     target = target or new_folder(spark, "duration-model")
     trips = stage(
@@ -83,9 +92,9 @@ def predict_trip_duration(
         predictions = held_out.withColumn("predicted_seconds", F.lit(MIN_SECONDS))
     else:
         zones = read_zone_lookup(spark, data_dir)
-        model = train_duration_model(training, zones)
+        model = train_duration_model(training, zones, max_miles)
         model.save(child(target, "model"))
-        predictions = predict_durations(model, held_out, zones)
+        predictions = predict_durations(model, held_out, zones, max_miles)
     actual = F.col("actual_seconds")
     quality = measured(
         mean_absolute_error=F.avg(F.abs(actual - F.col("predicted_seconds"))),

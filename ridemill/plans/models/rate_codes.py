@@ -14,10 +14,10 @@ from ridemill.sources.warehouse import read_raw_trips, read_zone_lookup
 from ridemill.sources.workspace import checkpoint, new_folder, stage
 
 _SHOWN = ("source_file", "pickup_time", *ROUTE, "fare", "rate_code_id")
-# Rounded and capped, so that there are only so many different examples.
+# Amounts are in logarithmic bands, 1% and 9% wide, so that examples of any size are few.
 _NUMBERS = {
-    "price": "rint(least(fare, 120) * 2)",
-    "miles": "rint(least(distance, 40))",
+    "price": "floor(log2(fare + 1) * 64)",
+    "miles": "floor(log2(distance + 1) * 8)",
     "taxed": "coalesce(signum(mta_tax), 0.5)",
     "tolled": "coalesce(signum(tolls_amount), 0)",
 }
@@ -25,7 +25,6 @@ _CATEGORIES = {
     "origin": "concat_ws('/', 'from', pickup_borough, pickup_service_zone)",
     "destination": "concat_ws('/', 'to', dropoff_borough, dropoff_service_zone)",
 }
-_EXAMPLE_PARTITIONS = 8
 
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -43,7 +42,8 @@ def predict_rate_codes(training: DataFrame, trips: DataFrame, zones: DataFrame)
     examples = _with_features(training, zones).groupBy(*features, "rate_code_id").count()
     examples = examples.withColumnRenamed("rate_code_id", "code")
     # The tree samples its split points by position, so a fixed order makes it repeatable.
-    examples = examples.repartition(_EXAMPLE_PARTITIONS, *features)
+    tasks = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = examples.repartition(tasks, *features)
     examples = checkpoint(examples.sortWithinPartitions(*features, "code"))
     indexes = [f"{name}_index" for name in _CATEGORIES]
     flags = [f"{name}_flags" for name in _CATEGORIES]

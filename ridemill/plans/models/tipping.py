@@ -15,6 +15,7 @@ from ridemill.services import DEFAULT_YEAR, METERED
 from ridemill.sources.warehouse import read_trips, read_zone_lookup
 from ridemill.sources.workspace import checkpoint, new_folder, stage
 
+MAX_FARE = 150.0
 _CARD = 1
 _SHOWN = ("service", "pickup_time", "pickup_location_id", "fare", "tipped")
 _FEATURES = ["service", "vendor", "location", "borough", "period", "price"]
@@ -22,27 +23,28 @@ _FEATURES = ["service", "vendor", "location", "borough", "period", "price"]
 _SCORE_DIGITS = 4
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _with_features(trips: DataFrame, zones: DataFrame, max_fare: float) -> DataFrame:
     return join_zones(trips, zones, "pickup").withColumns(
         {
             "vendor": F.col("vendor_id").cast("string"),
             "location": F.col("pickup_location_id").cast("string"),
             "borough": F.col("pickup_borough"),
             "period": day_period("pickup_time"),
-            # In steps of 2 up to 150, so that a faulty fare cannot bend the fit.
-            "price": F.expr("rint(least(fare, 150) / 2) / 10"),
+            "price": F.rint(F.least("fare", F.lit(max_fare)) / 2) / 10,
         }
     )
 
 
-def train_tipping_model(trips: DataFrame, zones: DataFrame, size: int) -> PipelineModel:
+def train_tipping_model(
+    trips: DataFrame, zones: DataFrame, size: int, max_fare: float = MAX_FARE
+) -> PipelineModel:
     """Fit a logistic model of ``tipped`` on ``size`` trips.
 
     Trips with equal features are merged into one weighted example, so the optimiser's passes read a
     table that stops growing with the data. The penalty draws rare locations toward their borough.
     """
     examples = checkpoint(
-        _with_features(trips, zones)
+        _with_features(trips, zones, max_fare)
         .groupBy(*_FEATURES, F.col("tipped").cast("double").alias("label"))
         .count()
     )
@@ -73,12 +75,17 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
 
 
 def predict_card_tipping(
-    spark: SparkSession, data_dir: str, target: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    year: int = DEFAULT_YEAR,
+    max_fare: float = MAX_FARE,
 ) -> DataFrame:
     """Learn from a year's first ten months which card payers tip, and score the last two.
 
     Below ``target`` go the ``predictions`` and their ``quality``. If the training trips are all of
-    one kind, every trip gets the same probability.
+    one kind, every trip gets the same probability. The model takes a fare above ``max_fare`` for
+    that much, so that a faulty meter cannot bend the fit.
     """
     columns = ["vendor_id", "pickup_time", "pickup_location_id", "payment_type", "fare", "tip"]
     trips = stage(
@@ -94,8 +101,8 @@ def predict_card_tipping(
     probability = F.lit((tipped + 1) / (size + 2))
     if 0 < tipped < size:
         zones = read_zone_lookup(spark, data_dir)
-        model = train_tipping_model(training, zones, size)
-        held_out = model.transform(_with_features(held_out, zones))
+        model = train_tipping_model(training, zones, size, max_fare)
+        held_out = model.transform(_with_features(held_out, zones, max_fare))
         probability = vector_to_array(F.col("probability"))[1]
     predictions = held_out.select(*_SHOWN, probability.alias("tip_probability"))
     return publish_predictions(predictions, ranking_quality, target or new_folder(spark, "tipping"))
