@@ -31,8 +31,11 @@ def find_volume_outages(
 ) -> DataFrame:
     """Find runs of days on which a service has far fewer rides than usual, as when data is lost.
 
-    The usual number is the median of the same weekday from four weeks before to four weeks after.
-    A day counts if it has less than ``max_share`` of that, and chance cannot explain the shortfall.
+    A day is healthy if it has at least ``max_share`` of the year's median for its weekday. The usual
+    number is the median of the healthy days of that weekday from four weeks before to four weeks
+    after or, deep in a long outage, the year's. A run of days below ``max_share`` of the usual is
+    reported if chance cannot explain its shortfall; a weekday without service does not end it.
+
     ``others_share`` is how much of their usual rides the other services had on those days: near 1
     it points to lost data, well below to a storm or a holiday.
     """
@@ -40,19 +43,19 @@ def find_volume_outages(
     def of_others(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("pickup_date")) - F.col(name)
 
-    same_weekday = Window.partitionBy("service", F.dayofweek("pickup_date")).orderBy("pickup_date")
-    usual = F.percentile("rides", 0.5).over(same_weekday.rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND))
-    short_days = (
+    rides, weekday = F.col("rides"), Window.partitionBy("service", F.dayofweek("pickup_date"))
+    nearby = weekday.orderBy("pickup_date").rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND)
+    healthy_rides = F.when(rides >= max_share * F.col("typical"), rides)
+    full_days_so_far = F.count_if(~F.col("is_short"))
+    return (
         count_daily_rides(spark, data_dir, year)
-        .withColumn("usual", usual)
+        .withColumn("typical", F.percentile(rides, 0.5).over(weekday))
+        .withColumn("usual", F.coalesce(F.percentile(healthy_rides, 0.5).over(nearby), "typical"))
         .withColumns({"other_rides": of_others("rides"), "other_usual": of_others("usual")})
-        .where(F.col("rides") < max_share * F.col("usual"))
-        .where(f"usual - rides > {_MIN_DEVIATIONS} * sqrt(usual)")
-    )
-    # Days in a row are all equally far ahead of their place in the list.
-    place = F.row_number().over(Window.partitionBy("service").orderBy("pickup_date"))
-    return (
-        short_days.withColumn("run", F.date_sub("pickup_date", place))
+        .where("usual > 0")
+        .withColumn("is_short", rides < max_share * F.col("usual"))
+        .withColumn("run", full_days_so_far.over(Window.partitionBy("service").orderBy("pickup_date")))
+        .where("is_short")
         .groupBy("service", "run")
         .agg(
             F.min("pickup_date").alias("first_date"),
@@ -61,6 +64,7 @@ def find_volume_outages(
             F.sum("usual").alias("usual_rides"),
             F.try_divide(F.sum("other_rides"), F.sum("other_usual")).alias("others_share"),
         )
+        .where(f"usual_rides - rides > {_MIN_DEVIATIONS} * sqrt(usual_rides)")
         .drop("run")
     )
 
