@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.functions.clock import DAY, HOUR, floor_to, to_micros
+from ridemill.functions.clock import DAY, HOUR, MINUTE, floor_to, to_micros
 from ridemill.operators.frames import shared
 
 
@@ -100,25 +100,38 @@ def summarise_gaps(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
 def daily_peaks(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``day``, the ``peak`` of a level that moves by ``change`` at each ``instant``.
 
-    The peak holds the ``height`` and the first ``instant`` with it. The level is only looked at
-    where there is a row, so callers add a change of 0 at each midnight.
+    The result's ``instant`` is the first with that level. The level is only looked at where there
+    is a row, so callers add a change of 0 at each midnight. No task orders more than the instants
+    of one minute, the minutes of one day, or the days of one key.
     """
-    within_hour = Window.partitionBy(*keys, "_hour").orderBy("instant")
-    hours = (
-        _with_hour(changes.groupBy(*keys, "instant").agg(F.sum("change").alias("change")))
-        .withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy(*keys, "_hour")
+
+    def running_sum(order: str, *within: str) -> Column:
+        in_order = Window.partitionBy(*keys, *within).orderBy(order)
+        return F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    # One number that orders by rise and then by earliness keeps this a hash aggregation.
+    rank = F.expr(f"rise * {MINUTE} - (instant - minute)")
+    minutes = (
+        changes.groupBy(*keys, "instant")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("minute", floor_to(F.col("instant"), MINUTE))
+        .withColumn("rise", running_sum("instant", "minute"))
+        .groupBy(*keys, "minute")
+        .agg(F.sum("change").alias("change"), F.max(rank).alias("best"))
+        .withColumns({"day": floor_to(F.col("minute"), DAY), "delay": F.pmod(-F.col("best"), MINUTE)})
+    )
+    above_closing = F.expr(f"(best + delay) div {MINUTE} - change")
+    days = (
+        minutes.withColumn("rise", running_sum("minute", "day") + above_closing)
+        .withColumn("top", F.max("rise").over(Window.partitionBy(*keys, "day")))
+        .groupBy(*keys, "day", "top")
         .agg(
             F.sum("change").alias("change"),
-            F.max(earliest_peak(F.col("rise"), F.col("instant"))).alias("peak"),
+            F.expr("min(if(rise = top, minute + delay, NULL)) AS instant"),
         )
     )
-    opening = F.sum("change").over(Window.partitionBy(*keys).orderBy("_hour")) - F.col("change")
-    return (
-        hours.withColumn("height", opening + F.col("peak.height"))
-        .groupBy(*keys, floor_to(F.col("_hour"), DAY).alias("day"))
-        .agg(F.max(earliest_peak(F.col("height"), F.col("peak.instant"))).alias("peak"))
-    )
+    peak = running_sum("day") - F.col("change") + F.col("top")
+    return days.select(*keys, "day", peak.alias("peak"), "instant")
 
 
 def next_occurrence(events: DataFrame, keys: Sequence[str], is_sought: str) -> DataFrame:

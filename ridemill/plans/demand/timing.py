@@ -70,8 +70,8 @@ def peak_concurrent_trips(
     return daily_peaks(changes.unionByName(midnights), ["service"]).select(
         "service",
         F.to_date(from_micros(F.col("day"))).alias("trip_date"),
-        F.col("peak.height").alias("peak"),
-        from_micros(F.col("peak.instant")).alias("peak_time"),
+        "peak",
+        from_micros(F.col("instant")).alias("peak_time"),
     )
 
 
