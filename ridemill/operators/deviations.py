@@ -1,5 +1,6 @@
 """Robust standard scores of rows among their peers."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -35,15 +36,16 @@ def _norms(observations: DataFrame, min_peers: int) -> DataFrame:
     quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
     return (
         observations.where("step IS NOT NULL AND abs(step) < double('inf')")
-        .groupBy("group", "step")
+        .groupBy("grouping", "group", "step")
         .count()
-        .groupBy("group")
+        .groupBy("grouping", "group")
         .agg(F.sum("count").alias("size"), quartiles.alias("quartiles"))
         .where(F.col("size") >= min_peers)
         .selectExpr(
-            "group AS _group",
-            "quartiles[1] AS _centre",
-            f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}, {1 / _STEP}) AS _spread",
+            "grouping",
+            "group",
+            "quartiles[1] AS centre",
+            f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE}, {1 / _STEP}) AS spread",
         )
     )
 
@@ -53,20 +55,25 @@ def add_deviations(rows: DataFrame, signals: Mapping[str, Signal], min_peers: in
 
     Medians and quartiles are hardly moved by the very outliers that are being looked for. One pass
     gathers a histogram for every group of every signal, and a second looks the results up. Values
-    should be on a logarithmic scale, which bounds the length of each histogram.
+    should be on a logarithmic scale, which bounds the length of each histogram. The norms of each
+    grouping are sized apart, so those of a few large groups are broadcast however many others are.
     """
     steps = {name: F.expr(s.value) / (_STEP * s.min_spread) for name, s in signals.items()}
     groupings = [(name, peers) for name, s in signals.items() for peers in s.peers]
     groups = [(name, fingerprint(*peers, seed=n)) for n, (name, peers) in enumerate(groupings)]
-    observations = one_row_each(*({"group": g, "step": F.rint(steps[name])} for name, g in groups))
-    norms = checkpoint(_norms(rows.select(observations), min_peers))
-    norms = broadcast_if_small(norms, norms.count())
-    rows = rows.withColumns({f"{name}_deviation": F.lit(None).cast("double") for name in signals})
-    for name, group in groups:
-        deviation = F.nanvl((steps[name] - F.col("_centre")) / F.col("_spread"), F.lit(None))
-        rows = (
-            rows.join(norms, group == F.col("_group"), "left")
-            .withColumn(f"{name}_deviation", F.coalesce(f"{name}_deviation", deviation))
-            .drop(*norms.columns)
-        )
-    return rows
+    observations = (
+        {"grouping": F.lit(number), "group": group, "step": F.rint(steps[name])}
+        for number, (name, group) in enumerate(groups)
+    )
+    norms = checkpoint(_norms(rows.select(one_row_each(*observations)), min_peers))
+    sizes = dict(norms.groupBy("grouping").count().collect())
+    candidates = defaultdict(list)
+    scored = rows
+    for number, (name, group) in enumerate(groups):
+        key, centre, spread = (f"_{part}_{number}" for part in ("group", "centre", "spread"))
+        own = norms.where(F.col("grouping") == number).drop("grouping").toDF(key, centre, spread)
+        own = broadcast_if_small(own, sizes.get(number, 0))
+        scored = scored.join(own, group == F.col(key), "left")
+        candidates[name].append(F.nanvl((steps[name] - F.col(centre)) / F.col(spread), F.lit(None)))
+    deviations = (F.coalesce(*candidates[name]).alias(f"{name}_deviation") for name in signals)
+    return scored.select(*rows.columns, *deviations)

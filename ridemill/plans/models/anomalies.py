@@ -35,6 +35,8 @@ SIGNALS = {
     "total": Signal(value="asinh(unexplained / fare)", peers=(("service",),), min_spread=0.15),
 }
 _SHOWN = ("vendor_id", *TIMES, *ROUTE, "rate_code_id", "payment_type", "distance", "total_amount")
+# Only green's raw files have the last of these; a warehouse does not store it.
+_CHARGES = (*CHARGES, "ehail_fee")
 
 
 def detect_anomalous_trips(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
@@ -46,13 +48,11 @@ def detect_anomalous_trips(spark: SparkSession, data_dir: str, threshold: float
     several mild oddities add up; ``main_reason`` names the largest, and ``needs_review`` is true
     above ``threshold``. A deviation that cannot be measured is null and adds nothing.
     """
-    unexplained = from_cents(unexplained_cents(*CHARGES)).alias("unexplained")
-    trips = stage(
-        read_trips(spark, data_dir, [*_SHOWN, *CHARGES], METERED)
-        .withColumn("rate_code_id", F.col("rate_code_id").try_cast("long"))
-        .select("service", *_SHOWN, "fare", "tip", unexplained),
-        "metered-trips",
-    )
+    trips = read_trips(spark, data_dir, [*_SHOWN, *_CHARGES], METERED)
+    charges = (name for name in _CHARGES if name in trips.columns)
+    unexplained = from_cents(unexplained_cents(*charges)).alias("unexplained")
+    trips = trips.withColumn("rate_code_id", F.col("rate_code_id").try_cast("long"))
+    trips = stage(trips.select("service", *_SHOWN, "fare", "tip", unexplained), "metered-trips")
     zones = read_zone_lookup(spark, data_dir)
     described = join_zones(trips, zones, "pickup", "dropoff").withColumns(
         {

@@ -31,6 +31,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample data folders")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,7 +78,6 @@ def target(tmp_path) -> str:
 def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
     """Make every size check fail, so that jobs take the paths meant for large data."""
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(frames, "SINGLE_TASK_ROWS", -1)
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield

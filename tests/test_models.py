@@ -17,7 +17,7 @@ from ridemill.plans.models.profiles import cluster_zone_profiles
 from ridemill.plans.models.rate_codes import impute_rate_code
 from ridemill.plans.models.tipping import predict_card_tipping
 from ridemill.schemas import ROUTE
-from ridemill.services import YELLOW
+from ridemill.services import GREEN, YELLOW
 from ridemill.sources.warehouse import read_zone_lookup
 from tests.comparing import assert_same_rows, rows_of, select
 from tests.making import NOON, awkward_tables, data_folder, deliver, record
@@ -97,6 +97,16 @@ def test_rate_code_with_one_training_trip_or_none(spark, tmp_path, code):
     assert rows_of(predictions.select("predicted_code")) == [(code,)]
 
 
+def test_rate_codes_tell_dear_trips_apart(spark, tmp_path):
+    rows = [
+        record(YELLOW, fare=fare, rate_code_id=code if n else None, passengers=n)
+        for fare, code in ((150.0, 4), (400.0, 5))
+        for n in range(20)
+    ]
+    predictions = impute_rate_code(spark, data_folder(tmp_path, yellow_trips=rows))
+    assert rows_of(predictions.select("fare", "predicted_code")) == [(150, 4), (400, 5)]
+
+
 def test_forecast_beats_a_flat_one(spark, large_sample, target):
     found = forecast_zone_demand(spark, large_sample, target).toArrow().to_pandas()
     past = """
@@ -183,6 +193,11 @@ def test_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
     assert rows_of(flagged) == list(enumerate(faults, 10))
 
 
+def test_green_hailing_fee_explains_part_of_the_total(spark, tmp_path):
+    data_dir = data_folder(tmp_path, green_trips=[record(GREEN, ehail_fee=1.95, total_amount=15.25)])
+    assert rows_of(detect_anomalous_trips(spark, data_dir).select("unexplained")) == [(0,)]
+
+
 def test_every_metered_trip_gets_a_finite_score(spark, data_dir):
     scored = detect_anomalous_trips(spark, data_dir)
     trips = select(data_dir, "SELECT service, pickup_time, fare, true FROM metered_trips")

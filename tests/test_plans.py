@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from ridemill.operators import frames
 from ridemill.operators.cleaning import clean_files
 from ridemill.operators.repeats import DIGEST
 from ridemill.plans.demand.by_calendar import daily_ride_trend
@@ -15,6 +16,7 @@ from ridemill.plans.demand.timing import (
     wait_for_next_pickup,
 )
 from ridemill.plans.estimates.sampling import sample_trips_by_stratum
+from ridemill.plans.models.anomalies import detect_anomalous_trips
 from ridemill.plans.network.routes import poolable_trips, route_statistics
 from ridemill.plans.quality.columns import profile_raw_columns
 from ridemill.plans.quality.duplicates import dedupe_across_files
@@ -74,6 +76,24 @@ def test_as_of_join_counts_its_events_once(spark, warehouse, executed_plan):
     assert executed_plan(wait_for_next_pickup(spark, warehouse)).count("FileScan") == len(METERED)
 
 
+def test_waits_that_occur_once_are_not_shuffled_again(spark, warehouse, executed_plan):
+    assert "RoundRobin" not in executed_plan(wait_for_next_pickup(spark, warehouse))
+
+
+def test_peaks_are_ordered_by_minute_and_aggregated_by_hash(spark, warehouse, executed_plan):
+    plan = executed_plan(peak_concurrent_trips(spark, warehouse))
+    assert re.search(r"hashpartitioning\(service#\d+, minute#", plan)
+    assert "SortAggregate" not in plan
+
+
+def test_many_route_norms_do_not_shuffle_trips_by_service(spark, sample, executed_plan, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles = re.findall("hashpartitioning.*", executed_plan(detect_anomalous_trips(session, sample)))
+    assert len(shuffles) == 2 and not any("service" in shuffle for shuffle in shuffles)
+
+
 def test_quarantine_scans_its_input_once(spark, sample, executed_plan):
     plan = executed_plan(judge_records(read_raw(spark, sample, YELLOW), YELLOW))
     assert plan.count("FileScan") == 1
