@@ -12,16 +12,26 @@ from ridemill.plans.models import (
     tipping,
 )
 from ridemill.plans.network import routes, speeds, zone_graph
-from ridemill.plans.quality import columns, duplicates, files, locations, monitoring, rejects
+from ridemill.plans.quality import (
+    columns,
+    delivered,
+    duplicates,
+    files,
+    locations,
+    monitoring,
+    rejects,
+)
 from ridemill.plans.questions import ad_hoc, sheets
 from ridemill.plans.revenue import charges, takings
 from ridemill.plans.warehouse import (
     alignment,
+    bucket,
     publishing,
     refresh,
     resends,
     restart,
     service_tables,
+    update,
     zone_table,
     zone_totals,
 )
@@ -40,6 +50,7 @@ LOADS = (
     resends.replace_resent_files,
     zone_totals.maintain_zone_totals,
     zone_table.merge_zone_edition,
+    update.update_warehouse,
 )
 # Jobs that need the records as they were sent, and so a data folder.
 AUDITS = (
@@ -123,7 +134,10 @@ STREAMS = (
 JOBS = (*LOADS, *AUDITS, *REPORTS, *STREAMS)
 # Jobs with other arguments.
 TOOLS = (
+    delivered.check_delivered_schemas,
     refresh.load_bucket,
+    bucket.load_new_bucket_files,
+    update.apply_changes,
     service_tables.load_service_files,
     zone_table.load_zone_file,
     refresh.combine_service_tables,

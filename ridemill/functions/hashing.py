@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridemill.functions.conversion import quoted
+
 
 def fingerprint(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash of the named columns; different seeds give independent hashes.
@@ -10,5 +12,5 @@ def fingerprint(*columns: str, seed: int = 0) -> Column:
     Spark's hash functions skip nulls, so ``(null, 1)`` and ``(1, null)`` would always collide.
     Whether each column is null is therefore hashed as well.
     """
-    parts = "".join(f", isnull({name}), {name}" for name in columns)
+    parts = "".join(f", isnull({name}), {name}" for name in map(quoted, columns))
     return F.expr(f"xxhash64({seed:d}{parts})")

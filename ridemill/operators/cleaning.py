@@ -11,10 +11,12 @@ from pyspark.sql.types import DoubleType, FloatType
 from ridemill import schemas
 from ridemill.functions.conversion import quoted
 from ridemill.functions.labels import stored_labels
-from ridemill.operators.conforming import conform
+from ridemill.operators.conforming import conform, first_unconvertible
 from ridemill.operators.frames import broadcast_if_small, shared
 from ridemill.services import DEFAULT_YEAR, Service
 
+REJECTED = schemas.declare(schemas.FILE, failing_column=schemas.TEXT, raw_values=schemas.TEXT)
+
 
 def normalise(raw: DataFrame, service: Service) -> DataFrame:
     """Rename the raw columns, and give equal values one form: NaN is null, and -0.0 is 0.0."""
@@ -27,6 +29,18 @@ def normalise(raw: DataFrame, service: Service) -> DataFrame:
     return raw.selectExpr(*columns)
 
 
+def mark_unconvertible(raw: DataFrame, service: Service) -> DataFrame:
+    """Normalised records with the columns of ``REJECTED``, which are null if all values convert.
+
+    Otherwise they name the first ``failing_column`` and hold the ``raw_values`` of the whole row in
+    JSON, so that rows of any physical schema fit in one quarantine table.
+    """
+    records = normalise(raw.withColumn("raw_values", F.struct("*")), service)
+    as_json = F.to_json("raw_values", {"ignoreNullFields": "false"})
+    marked = records.withColumn("failing_column", first_unconvertible(records, service.trip_schema))
+    return marked.withColumn("raw_values", F.when(F.isnotnull("failing_column"), as_json))
+
+
 def restore_raw_names(records: DataFrame, service: Service) -> DataFrame:
     """Give normalised records the column names of the service's raw files again."""
     return records.withColumnsRenamed({name: raw for raw, name in service.renames.items()})
@@ -85,7 +99,7 @@ def clean_files(
     """
     trips = normalise(raw, service).distinct()
     if service.metered:
-        files = files or raw.select("source_file").distinct().count()
+        files = raw.select("source_file").distinct().count() if files is None else files
         trips = shared(trips)
         codes = trips.groupBy("source_file", "rate_code_id").agg(F.expr("count(*) distinct_rows"))
         trips = fill_rate_codes(trips, codes, files).where(is_trip(service))

@@ -23,11 +23,14 @@ def _conversions(
             yield field, converted, value.isNotNull() & converted.isNull()
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the declared columns and types; a value that does not convert fails the job."""
+def conform(rows: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
+    """Exactly the declared columns and types.
+
+    A value that does not convert fails the job or, if not ``strict``, becomes null.
+    """
     changes = {}
     for field, converted, lost in _conversions(rows, schema):
-        if lost is not None:
+        if strict and lost is not None:
             complaint = F.concat(
                 F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "),
                 F.col(field.name).cast("string"),

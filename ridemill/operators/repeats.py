@@ -35,21 +35,7 @@ def count_copies(records: DataFrame) -> DataFrame:
     return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
 
 
-def within_scope(stored: DataFrame, arrived: DataFrame, scope: str) -> DataFrame:
-    """The stored rows whose value in the column ``scope`` occurs among the arrived ones.
-
-    That column must have few values, as files and days do. They are collected, so that the scan of
-    the stored rows can skip all others.
-    """
-    if stored.isEmpty():
-        return stored
-    values = [value for (value,) in arrived.select(scope).distinct().collect()]
-    listed = F.col(scope).isin([value for value in values if value is not None])
-    return stored.where(listed | F.isnull(scope) if None in values else listed)
-
-
-def unseen_records(records: DataFrame, seen: DataFrame, scope: str) -> DataFrame:
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
     """Each different one of ``records`` that is not among ``seen``; null equals null."""
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in records.columns))
-    old = within_scope(seen, records, scope).alias("old")
-    return records.distinct().alias("new").join(old, same, "left_anti")
+    return records.distinct().alias("new").join(seen.alias("old"), same, "left_anti")

@@ -2,51 +2,66 @@
 
 import logging
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import MINUTE, in_year, to_micros, trip_seconds
+from ridemill.functions.conversion import quoted
 from ridemill.functions.money import sum_or_zero
 from ridemill.operators.cleaning import is_trip, normalise
-from ridemill.operators.frames import broadcast_if_small, union_all
+from ridemill.operators.frames import broadcast_if_small, literal_frame, union_all
 from ridemill.operators.repeats import count_copies, digest_records, drop_repeats
 from ridemill.operators.sampling import draw_lowest_lots
-from ridemill.schemas import FILE, TIMES
+from ridemill.schemas import FILE, INT, TEXT, TIMES, declare
 from ridemill.services import DEFAULT_YEAR, METERED, SERVICES, Service
 from ridemill.session import run_together
-from ridemill.sources.raw import input_path, read_bucket_listing, read_raw, read_services
+from ridemill.sources.landing import list_objects, open_objects, read_delivered_files
+from ridemill.sources.raw import input_path, read_bucket_listing, read_services
 from ridemill.sources.tables import read_table, write_table
 from ridemill.sources.warehouse import read_raw_trips
 from ridemill.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
+PREVIEW = declare(service=TEXT, source_file=TEXT, column_names=TEXT, position=INT, record=TEXT)
 PREVIEW_ROWS = 5
 _MONTH_IN_NAME = r"\d{4}-(0[1-9]|1[0-2])"
 
 
+def as_preview(rows: DataFrame, service: Service) -> DataFrame:
+    """Delivered rows that are numbered by ``_position``, in the columns of ``PREVIEW``."""
+    columns = rows.drop("source_file", "_position").columns
+    return rows.select(
+        F.lit(service.name),
+        "source_file",
+        F.lit(", ".join(columns)),
+        "_position",
+        F.to_json(F.struct(*map(quoted, columns)), {"ignoreNullFields": "false"}),
+    ).toDF(*PREVIEW.names)
+
+
 def preview_raw_files(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show each raw file's column names and a few of its records, picked at random, as JSON."""
-
-    def preview(service: Service) -> DataFrame:
-        raw = read_raw(spark, data_dir, service)
-        files = checkpoint(raw.groupBy("source_file").agg(F.count("*").alias("raw_rows")))
-        sized = raw.join(broadcast_if_small(files, files.count()), "source_file")
-        drawn = draw_lowest_lots(sized.withColumn("lot", F.rand(0)), FILE.names, "raw_rows", rows)
-        columns = raw.drop("source_file").columns
-        return drawn.select(
-            F.lit(service.name).alias("service"),
-            "source_file",
-            F.lit(", ".join(columns)).alias("column_names"),
-            "position",
-            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"),
-        )
+    """Show each raw file's own column names and a few of its records, picked at random, as JSON."""
 
-    return union_all(run_together(spark, (partial(preview, service) for service in SERVICES)))
+    def preview(kind: DataFrame, service: Service) -> DataFrame:
+        files = checkpoint(kind.groupBy("source_file").agg(F.count("*").alias("raw_rows")))
+        packed = kind.select("source_file", F.struct("*").alias("row"), F.rand(0).alias("lot"))
+        sized = packed.join(broadcast_if_small(files, files.count()), "source_file")
+        drawn = draw_lowest_lots(sized, FILE.names, "raw_rows", rows)
+        return as_preview(drawn.selectExpr("row.*", "position AS _position"), service)
 
+    def previews(service: Service) -> list[DataFrame]:
+        objects = list_objects(spark, input_path(data_dir, service.raw_table), service)
+        return [preview(kind, service) for kind in open_objects(spark, objects).kinds]
 
-def _log_previews(previews: DataFrame) -> None:
+    found = run_together(spark, (partial(previews, service) for service in SERVICES))
+    return union_all([literal_frame(spark, [], PREVIEW), *chain(*found)])
+
+
+def log_previews(previews: DataFrame) -> None:
+    """Write each file's column names and previewed records to the log."""
     if log.isEnabledFor(logging.INFO):
         for row in previews.orderBy("service", "source_file", "position").toLocalIterator():
             if row.position == 1:
@@ -61,13 +76,15 @@ def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None =
     in. Each file's column names and a preview of it are logged and written to ``target``.
     """
     target = target or new_folder(spark, "previews")
-    _log_previews(write_table(preview_raw_files(spark, data_dir), target))
+    log_previews(write_table(preview_raw_files(spark, data_dir), target))
 
-    def account(raw: DataFrame, service: Service) -> DataFrame:
-        records = normalise(raw, service).withColumn("is_trip", is_trip(service))
+    def account(service: Service) -> DataFrame:
+        kinds = read_delivered_files(spark, input_path(data_dir, service.raw_table), service).kinds
+        judged = (normalise(kind, service).withColumn("is_trip", is_trip(service)) for kind in kinds)
+        digests = union_all(digest_records(rows, ["source_file", "is_trip"]) for rows in judged)
         return (
-            count_copies(digest_records(records, ["source_file", "is_trip"]))
-            .groupBy("source_file")
+            count_copies(digests)
+            .groupBy(F.lit(service.name).alias("service"), "source_file")
             .agg(
                 F.sum("copies").alias("raw_rows"),
                 F.sum(F.col("copies") - 1).alias("repeated_rows"),
@@ -78,7 +95,7 @@ def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None =
         )
 
     files_so_far = Window.partitionBy("service").orderBy("source_file")
-    return read_services(spark, data_dir, account).select(
+    return union_all(map(account, SERVICES)).select(
         "service",
         "source_file",
         "raw_rows",

@@ -19,7 +19,7 @@ from ridemill.operators.frames import one_row_each, union_all
 from ridemill.operators.ranking import count_labels, rank_by, winners
 from ridemill.operators.zones import join_zones
 from ridemill.plans.warehouse.refresh import combined_table
-from ridemill.services import DEFAULT_YEAR, YELLOW
+from ridemill.services import DEFAULT_YEAR, FHV, YELLOW
 from ridemill.sources.warehouse import read_labelled_trips, read_trips, read_zones
 
 # The stored-label sheet has always counted the yellow table twice, and green not at all.
@@ -99,33 +99,45 @@ def answer_calendar_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.withColumnRenamed("amount", "group_size")
 
 
-def answer_questions_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the season, period, weekday and zone with most pickups, and the zone that paid most.
+def question_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``label``'s ``amount`` for each ``question``: rides, or for ``paid`` the takings.
 
     All services count once and under the same calendar. One pass over the trips serves all five.
+    The takings are null for a zone none of whose metered trips has a total.
     """
     labels = calendar_labels("pickup_time")
     totals = (
         read_trips(spark, data_dir, ["pickup_time", "pickup_location_id", "total_amount"])
         .groupBy("pickup_location_id", *(label.alias(name) for name, label in labels.items()))
         .agg(
-            F.count("*").cast("double").alias("rides"), F.sum(cents("total_amount")).alias("cents")
+            F.count("*").cast("double").alias("rides"),
+            F.sum(cents("total_amount")).alias("cents"),
+            F.some(F.col("service") != FHV.name).alias("is_metered"),
         )
     )
     measures = {question: (question, "rides") for question in labels}
-    measures |= {"zone": ("pickup_zone", "rides"), "paid": ("pickup_zone", "cents")}
+    measures["zone"] = ("pickup_zone", "rides")
+    measures["paid"] = ("if(is_metered, pickup_zone, NULL)", "cents")
     contributions = one_row_each(
         *(
-            {"question": F.lit(question), "label": F.col(label), "amount": F.col(amount)}
+            {"question": F.lit(question), "label": F.expr(label), "amount": F.col(amount)}
             for question, (label, amount) in measures.items()
         )
     )
-    candidates = (
+    amount = F.when(F.col("question") == "paid", from_cents("amount")).otherwise(F.col("amount"))
+    return (
         join_zones(totals, read_zones(spark, data_dir), "pickup")
         .select(contributions)
-        .where("label IS NOT NULL AND amount IS NOT NULL")
+        .where("label IS NOT NULL")
         .groupBy("question", "label")
         .agg(F.sum("amount").alias("amount"))
+        .withColumn("amount", amount)
     )
-    amount = F.when(F.col("question") == "paid", from_cents("amount")).otherwise(F.col("amount"))
-    return winners(candidates).withColumn("amount", amount)
+
+
+def answer_questions_as_asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the season, period, weekday and zone with most pickups, and the zone that paid most.
+
+    All services count once and under the same calendar.
+    """
+    return winners(question_amounts(spark, data_dir).where("amount IS NOT NULL"))

@@ -1,54 +1,36 @@
 """Bringing files of different physical types to one schema without failing on bad values."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridemill import schemas
-from ridemill.operators.cleaning import normalise
-from ridemill.operators.conforming import conform, first_unconvertible
+from ridemill.operators.cleaning import REJECTED, mark_unconvertible
+from ridemill.operators.conforming import conform
 from ridemill.operators.frames import union_all
 from ridemill.services import YELLOW, Service
-from ridemill.session import run_together
-from ridemill.sources.files import child
-from ridemill.sources.raw import input_path, read_delivered_files
-from ridemill.sources.tables import require_absent, write_table
+from ridemill.sources.landing import read_delivered_files
+from ridemill.sources.raw import input_path
+from ridemill.sources.tables import write_table
 from ridemill.sources.workspace import new_folder
 
 
-def split_convertible(raw: DataFrame, service: Service) -> tuple[DataFrame, DataFrame]:
-    """The rows that convert to the service's declared columns, converted, and those that do not.
-
-    The latter come as ``source_file``, the first ``failing_column``, and the ``raw_values`` of the
-    whole row in JSON, so that rows of any physical schema fit in one table.
-    """
-    schema = schemas.declare(schemas.FILE, service.trip_schema)
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    records = normalise(raw.withColumn("raw_values", as_json), service)
-    records = records.withColumn("failing_column", first_unconvertible(records, schema))
-    rejected = records.where("failing_column IS NOT NULL")
-    return (
-        conform(records.where("failing_column IS NULL"), schema),
-        rejected.select("source_file", "failing_column", "raw_values"),
-    )
-
-
 def align_files(
     spark: SparkSession, service: Service, sources: Iterable[str], target: str
 ) -> DataFrame:
-    """Write the tables ``aligned`` and ``quarantine`` below ``target``, and return the first."""
-    paths = [child(target, "aligned"), child(target, "quarantine")]
-    require_absent(spark, *paths)
-    splits = [
-        split_convertible(files, service)
+    """Write ``verdict=aligned`` and ``verdict=quarantined`` below ``target``; return the first.
+
+    One scan fills both. A quarantined row has its first ``failing_column`` and its ``raw_values``.
+    """
+    schema = schemas.declare(REJECTED, service.trip_schema)
+    rows = union_all(
+        conform(mark_unconvertible(kind, service), schema, strict=False)
         for source in sources
-        for files in read_delivered_files(spark, source, service)
-    ]
-    tables = zip(map(union_all, zip(*splits, strict=True)), paths, strict=True)
-    aligned, _ = run_together(spark, (partial(write_table, rows, path) for rows, path in tables))
-    return aligned
+        for kind in read_delivered_files(spark, source, service).kinds
+    )
+    judged = rows.selectExpr("*", "nvl2(failing_column, 'quarantined', 'aligned') AS verdict")
+    aligned = write_table(judged, target, "verdict").where("verdict = 'aligned'")
+    return aligned.select("source_file", *service.trip_schema.names)
 
 
 def align_mixed_type_files(

@@ -28,11 +28,18 @@ PUBLISHED = declare(
 )
 
 
-def publish_trips(trips: DataFrame, zones: DataFrame, target: str) -> None:
-    """Replace the folders of the months that ``trips`` covers, and no others.
+def publish_trips(
+    trips: DataFrame, zones: DataFrame, target: str, month: date | None = None
+) -> None:
+    """Replace the folders in which ``trips`` fall, and no others.
 
-    To publish one month again, pass all trips of that month.
+    With the first day of a ``month``, only its trips are published and all its folders replaced,
+    also that of a service which no longer has trips in it.
     """
+    covering = None
+    if month:
+        trips = trips.where(in_month("pickup_time", month))
+        covering = f"service=*/pickup_year={month.year}/pickup_month={month.month}"
     # Rebalancing gives a small month one file and cuts a large one into many. It comes before the
     # join so that the shuffle carries location ids, not names.
     dated = trips.select(
@@ -42,7 +49,7 @@ def publish_trips(trips: DataFrame, zones: DataFrame, target: str) -> None:
         *_TRIP,
     ).hint("rebalance", *FOLDERS)
     named = join_zones(dated, zones, "pickup", "dropoff")
-    replace_partitions(named.select(*PUBLISHED.names), target, *FOLDERS)
+    replace_partitions(named.select(*PUBLISHED.names), target, *FOLDERS, covering=covering)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
@@ -58,8 +65,6 @@ def publish_monthly_folders(
     With a ``month``, such as 2019-03, only the folders of that month are written or replaced.
     """
     target = target or new_folder(spark, "published")
-    trips = read_trips(spark, data_dir, _TRIP)
-    if month:
-        trips = trips.where(in_month("pickup_time", date.fromisoformat(f"{month}-01")))
-    publish_trips(trips, read_zone_lookup(spark, data_dir), target)
+    trips, zones = read_trips(spark, data_dir, _TRIP), read_zone_lookup(spark, data_dir)
+    publish_trips(trips, zones, target, date.fromisoformat(f"{month}-01") if month else None)
     return read_published(spark, target)

@@ -13,9 +13,9 @@ from ridemill.plans.warehouse.service_tables import load_service
 from ridemill.plans.warehouse.zone_table import read_zone_file
 from ridemill.services import DEFAULT_YEAR, SERVICES, Service
 from ridemill.session import run_together
-from ridemill.sources.files import child
+from ridemill.sources.landing import bucket_source
 from ridemill.sources.raw import input_path
-from ridemill.sources.tables import require_absent, save_rows, write_table
+from ridemill.sources.tables import require_absent, write_table
 from ridemill.sources.warehouse import TABLE_SCHEMAS, Warehouse, read_labelled_trips, read_zones
 from ridemill.sources.workspace import new_folder
 
@@ -23,11 +23,15 @@ from ridemill.sources.workspace import new_folder
 def combine_service_tables(spark: SparkSession, warehouse: str) -> DataFrame:
     """Create the combined table beside the loaded tables yellow, green and fhv; stop if it exists.
 
-    It holds the pickup time and three stored labels of every trip.
+    It holds the pickup time and three stored labels of every trip, and can be created again once
+    more files are loaded. A service table whose load did not finish is an error.
     """
     tables = Warehouse(spark, warehouse)
+    if tables.is_combined():
+        raise FileExistsError(f"table already exists: {tables.path('combined')}")
     parts = tables.trips().select(*schemas.COMBINED.names)
-    combined = write_table(parts, tables.path("combined"))
+    tables.versions("combined").write(parts, tables.committed_loads())
+    combined = tables.read("combined")
     expected, written = run_together(spark, [parts.count, combined.count])
     if written != expected:
         raise RuntimeError(f"combined table has {written} rows, the service tables {expected}")
@@ -53,7 +57,7 @@ def build_warehouse(
         for service, source in sources.items()
     ]
     if zones is not None:
-        loads.append(partial(save_rows, zones, warehouse.path("zones")))
+        loads.append(partial(warehouse.versions("zones").write, zones, 0))
     run_together(spark, loads)
     combine_service_tables(spark, target)
     return warehouse
@@ -81,17 +85,19 @@ def load_bucket(
 ) -> DataFrame:
     """Build a new warehouse from the files in a landing bucket and the zone CSV, and audit it.
 
-    A service's files are the Parquet files whose names start with ``<service>/<year>``. Lines of
-    the zone file that are no zone, such as its header, are kept in the table ``invalid_lines``.
+    A service's files are all objects whose names start with ``<service>/<year>``; those that are not
+    Parquet are logged and listed beside its trips. Lines of the zone file that are no zone, such as
+    its header, are kept in the table ``invalid_lines``.
     """
-    sources = {service: child(bucket, f"{service.prefix(year)}*") for service in SERVICES}
+    sources = {service: bucket_source(bucket, service, year) for service in SERVICES}
     zones, invalid = parse_zone_lines(read_zone_file(spark, zone_file))
     warehouse = build_warehouse(spark, sources, zones, target, year)
-    save_rows(invalid, warehouse.path("invalid_lines"))
+    warehouse.versions("invalid_lines").write(invalid, 0)
     return audit_warehouse(warehouse)
 
 
-def _raw_tables(data_dir: str) -> dict[Service, str]:
+def raw_tables(data_dir: str) -> dict[Service, str]:
+    """Where a data folder keeps each service's raw records."""
     return {service: input_path(data_dir, service.raw_table) for service in SERVICES}
 
 
@@ -104,7 +110,7 @@ def refresh_warehouse(
     """
     target = target or new_folder(spark, "warehouse")
     zones = read_zones(spark, data_dir)
-    return audit_warehouse(build_warehouse(spark, _raw_tables(data_dir), zones, target, year))
+    return audit_warehouse(build_warehouse(spark, raw_tables(data_dir), zones, target, year))
 
 
 def build_combined_trips(
@@ -116,7 +122,7 @@ def build_combined_trips(
     labels them. The service tables are kept beside it below ``target``.
     """
     target = target or new_folder(spark, "warehouse")
-    return build_warehouse(spark, _raw_tables(data_dir), None, target, year).read("combined")
+    return build_warehouse(spark, raw_tables(data_dir), None, target, year).read("combined")
 
 
 def combined_table(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -125,7 +131,7 @@ def combined_table(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     In the second case the wide service tables are not stored, since nothing would read them.
     """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.is_loaded():
+    if warehouse.exists():
         return warehouse.read("combined")
     trips = read_labelled_trips(spark, data_dir, year)
     return write_table(trips.select(*schemas.COMBINED.names), new_folder(spark, "combined"))

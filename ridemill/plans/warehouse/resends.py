@@ -8,7 +8,8 @@ from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small, one_row_each
 from ridemill.services import DEFAULT_YEAR, YELLOW
 from ridemill.sources.deliveries import with_delivery_time
-from ridemill.sources.raw import read_raw, read_resent
+from ridemill.sources.landing import read_delivered_files
+from ridemill.sources.raw import input_path, read_raw, read_resent
 from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.workspace import checkpoint, new_folder
 
@@ -21,7 +22,7 @@ def replace_resent_files(
     Running it again on the same target rewrites only files that have a newer delivery by then.
     """
     table = TrackedTable(spark, target or new_folder(spark, "tracked"), YELLOW, year)
-    table.load(read_raw(spark, data_dir, YELLOW))
+    table.load(*read_delivered_files(spark, input_path(data_dir, YELLOW.raw_table), YELLOW).kinds)
     table.load(read_resent(spark, data_dir))
     return table.read().drop(*schemas.LABELS.names)
 

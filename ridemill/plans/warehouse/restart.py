@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 from ridemill.functions.money import cents, from_cents
 from ridemill.operators.frames import literal_frame, union_all
 from ridemill.schemas import TEXT, declare
-from ridemill.services import DEFAULT_YEAR, SERVICES
+from ridemill.services import DEFAULT_YEAR
 from ridemill.session import run_together
 from ridemill.sources.deliveries import LEDGER
-from ridemill.sources.files import child
-from ridemill.sources.raw import read_raw
+from ridemill.sources.landing import read_delivered_files
+from ridemill.sources.raw import input_path
 from ridemill.sources.tracked import TrackedTable
+from ridemill.sources.warehouse import Warehouse
 from ridemill.sources.workspace import new_folder
 
 
-def _tables(spark: SparkSession, target: str, year: int) -> list[TrackedTable]:
-    return [TrackedTable(spark, child(target, service.name), service, year) for service in SERVICES]
-
-
-def _file_totals(table: TrackedTable) -> DataFrame:
+def file_totals(table: TrackedTable) -> DataFrame:
+    """Each held file's ``raw_rows``, its ``loaded_rows`` in the table, and what was ``paid``."""
     paid = from_cents(F.sum(cents("total_amount"))) if table.service.metered else F.lit(None)
     loaded = (
         table.read()
@@ -51,20 +49,28 @@ def load_unfinished_files(
     """
 
     def load(table: TrackedTable) -> list[tuple]:
-        loaded = table.load(read_raw(spark, data_dir, table.service))
-        return [(table.service.name, *delivery) for delivery in loaded]
+        loaded = table.load(*_raw_files(table, data_dir))
+        return [(table.service.name, *delivery[:3]) for delivery in loaded]
+
+    tables = Warehouse(spark, target).service_tables(year)
+    loads = run_together(spark, (partial(load, table) for table in tables))
+    return literal_frame(spark, chain(*loads), declare(declare(service=TEXT), LEDGER[:3]))
 
-    loads = run_together(spark, (partial(load, table) for table in _tables(spark, target, year)))
-    return literal_frame(spark, chain(*loads), declare(declare(service=TEXT), LEDGER))
 
+def _raw_files(table: TrackedTable, data_dir: str) -> list[DataFrame]:
+    source = input_path(data_dir, table.service.raw_table)
+    return read_delivered_files(table.spark, source, table.service).kinds
 
-def _stop_halfway(table: TrackedTable, raw: DataFrame) -> None:
-    """Leave a table as a crash would: half of its files written, the last of them not committed."""
-    pending = table.pending(raw)
-    begun = pending[: (len(pending) + 1) // 2]
-    if begun:
-        table.write(raw, begun)
-        table.commit(begun[:-1])
+
+def _stop_halfway(table: TrackedTable, data_dir: str) -> None:
+    """Leave a table as a crash would: half of its files in, and one more written but uncommitted."""
+    kinds = _raw_files(table, data_dir)
+    pending = table.pending(*kinds)
+    half = len(pending) // 2
+    steps = [step for step in (pending[:half], pending[half : half + 1]) if step]
+    loads = run_together(table.spark, (partial(table.write, step, *kinds) for step in steps))
+    if half:
+        table.commit(loads[0], steps[0])
 
 
 def resume_interrupted_load(
@@ -76,12 +82,9 @@ def resume_interrupted_load(
     rows, its rows in the service table, and the amount paid for them.
     """
     target = target or new_folder(spark, "tracked")
-    tables = _tables(spark, target, year)
-    run_together(
-        spark,
-        (partial(_stop_halfway, one, read_raw(spark, data_dir, one.service)) for one in tables),
-    )
+    tables = Warehouse(spark, target).service_tables(year)
+    run_together(spark, (partial(_stop_halfway, table, data_dir) for table in tables))
     load_unfinished_files(spark, data_dir, target, year)
     if not load_unfinished_files(spark, data_dir, target, year).isEmpty():
         raise RuntimeError(f"the restart left files unfinished in {target}")
-    return union_all(run_together(spark, (partial(_file_totals, table) for table in tables)))
+    return union_all(run_together(spark, (partial(file_totals, table) for table in tables)))

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemill.operators.cleaning import clean_files
-from ridemill.operators.frames import union_all
+from ridemill.schemas import DELIVERY
 from ridemill.services import DEFAULT_YEAR, FHV, GREEN, YELLOW, Service, service_named
-from ridemill.sources.raw import input_path, read_delivered_files
-from ridemill.sources.tables import append_rows, create_table, read_table
+from ridemill.sources.landing import read_delivered_files
+from ridemill.sources.raw import input_path
+from ridemill.sources.tables import save_rows
+from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,20 @@ def load_service(
 ) -> LoadReport:
     """Create the service's table at ``target`` and append the cleaned files found at ``source``.
 
-    Stops before writing if the table exists or a required column is missing, and appends nothing
-    if a value does not fit its declared type.
+    Stops before writing if the table exists, or a file is damaged or lacks a required column. All
+    files are committed together: if a value does not fit its declared type, the table stays
+    unreadable. Objects that are not Parquet files are logged and listed beside the trips.
     """
-    kinds = read_delivered_files(spark, source, service)
-    create_table(spark, target, service.table_schema)
-    trips = union_all(clean_files(files, service, year) for files in kinds)
-    append_rows(trips.drop("source_file"), target)
-    table = read_table(spark, target, service.table_schema)
-    report = LoadReport(target, table.count(), len(table.columns))
+    landing = read_delivered_files(spark, source, service)
+    table = TrackedTable(spark, target, service, year)
+    table.create()
+    deliveries = table.pending(*landing.kinds, stamps=landing.stamps)
+    load = table.write(deliveries, *landing.kinds)
+    if landing.unreadable:
+        save_rows(landing.unreadable_objects(spark), table.part(load, "unreadable"))
+    table.commit(load, deliveries)
+    stored = table.read().drop(*DELIVERY.names)
+    report = LoadReport(target, stored.count(), len(stored.columns))
     log.info("table %s has %d rows and %d columns", report.table, report.rows, report.columns)
     return report
 
@@ -48,7 +54,7 @@ def load_service_files(
     """Load the Parquet files below a path or pattern into a new yellow, green or fhv table."""
     chosen = service_named(service)
     load_service(spark, chosen, source, target, year)
-    return read_table(spark, target, chosen.table_schema)
+    return TrackedTable(spark, target, chosen).read().drop(*DELIVERY.names)
 
 
 def _load_from_data_folder(

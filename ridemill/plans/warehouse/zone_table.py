@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from ridemill import schemas
 from ridemill.operators.zones import merge_zones, parse_zone_lines
 from ridemill.session import run_together
-from ridemill.sources.files import child
 from ridemill.sources.raw import input_path
-from ridemill.sources.tables import read_table, require_absent, write_table
-from ridemill.sources.versioned import VersionedTable
-from ridemill.sources.warehouse import read_zones
+from ridemill.sources.tables import read_table, require_absent
+from ridemill.sources.warehouse import Warehouse, read_zones
 from ridemill.sources.workspace import new_folder
 
 
@@ -26,18 +24,19 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of a data folder's zone file."""
     return read_table(spark, input_path(data_dir, "zone_csv_lines"), schemas.TEXT_LINES)
 
 
 def load_zone_lines(lines: DataFrame, target: str) -> DataFrame:
     """Write the tables ``zones`` and ``invalid_lines`` below ``target``, and return the first."""
-    spark = lines.sparkSession
-    paths = [child(target, "zones"), child(target, "invalid_lines")]
-    require_absent(spark, *paths)
-    tables = zip(parse_zone_lines(lines), paths, strict=True)
-    zones, _ = run_together(spark, (partial(write_table, rows, path) for rows, path in tables))
-    return zones
+    warehouse = Warehouse(lines.sparkSession, target)
+    tables = [warehouse.versions("zones"), warehouse.versions("invalid_lines")]
+    require_absent(warehouse.spark, *(table.path for table in tables))
+    contents = zip(tables, parse_zone_lines(lines), strict=True)
+    run_together(warehouse.spark, (partial(table.write, rows, 0) for table, rows in contents))
+    return warehouse.read("zones")
 
 
 def load_zone_file(spark: SparkSession, zone_file: str, warehouse: str) -> DataFrame:
@@ -50,23 +49,33 @@ def load_zone_csv(spark: SparkSession, data_dir: str, target: str | None = None)
 
     Below ``target`` go ``zones``, with the last valid line of each id, and ``invalid_lines``.
     """
-    return load_zone_lines(_read_zone_lines(spark, data_dir), target or new_folder(spark, "zones"))
+    return load_zone_lines(read_zone_lines(spark, data_dir), target or new_folder(spark, "zones"))
 
 
-def merge_zone_edition(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge a later edition of the zone file into the zone table and say what befell each zone.
+def merge_zone_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Merge an edition into the zone table that the warehouse's reports read.
 
-    The table at ``target`` starts as the data folder's zones and gets a new version whenever an
-    edition changes something. The invalid lines of each run are kept beside it.
+    The table gets a new version only if the edition changes something, and ``invalid_lines`` only
+    for lines that were not set aside before.
     """
-    target = target or new_folder(spark, "zone-editions")
-    table = VersionedTable(spark, child(target, "zones"), schemas.ZONES)
-    set_aside = VersionedTable(spark, child(target, "invalid_lines"), schemas.TEXT_LINES)
-    if table.next_version() == 0:
-        table.write(read_zones(spark, data_dir), 0)
-    edition, invalid = parse_zone_lines(_read_zone_lines(spark, data_dir))
-    set_aside.write(invalid, set_aside.next_version())
-    merged = merge_zones(table.latest(), edition)
+    table, set_aside = warehouse.versions("zones"), warehouse.versions("invalid_lines")
+    edition, invalid = parse_zone_lines(lines)
+    unseen = invalid.subtract(set_aside.read())
+    if not unseen.isEmpty():
+        set_aside.write(unseen, set_aside.next_version())
+    merged = merge_zones(warehouse.read("zones"), edition)
     if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
         table.write(merged, table.next_version())
     return merged
+
+
+def merge_zone_edition(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge a later edition of the zone file into the zone table and say what befell each zone.
+
+    ``target`` is a warehouse, whose reports then see the new zones. If it has no zone table yet,
+    that starts as the data folder's zones.
+    """
+    warehouse = Warehouse(spark, target or new_folder(spark, "zone-editions"))
+    if not warehouse.versions("zones").next_version():
+        warehouse.versions("zones").write(read_zones(spark, data_dir), 0)
+    return merge_zone_lines(warehouse, read_zone_lines(spark, data_dir))

@@ -50,9 +50,13 @@ class ZoneTotals:
         """The totals as they are now: ``location_id``, ``trips``, ``cents``."""
         return self._totals.latest()
 
+    def original(self) -> DataFrame:
+        """The totals of the files' first deliveries, whatever has replaced them since."""
+        return _add_up(self._journal.read().where("delivered_at IS NULL"))
+
     def apply(self, raw: DataFrame) -> None:
         """Account for the deliveries in ``raw`` that are newer than those already booked."""
-        if pending := pending_deliveries(raw, self._journal.read().where("raw_rows IS NOT NULL")):
+        if pending := pending_deliveries([raw], self._journal.read().where("raw_rows IS NOT NULL")):
             self._journal.write(self._entries(raw, pending), self._journal.next_version())
         merged, booked = self._totals.next_version(), self._journal.next_version()
         if merged < booked:
@@ -84,7 +88,7 @@ def maintain_zone_totals(
     """
     totals = ZoneTotals(spark, target or new_folder(spark, "zone-totals"))
     totals.apply(read_raw(spark, data_dir, YELLOW))
-    before = totals.read().toDF("location_id", "trips_before", "cents_before")
+    before = totals.original().toDF("location_id", "trips_before", "cents_before")
     totals.apply(read_resent(spark, data_dir))
     after = totals.read().toDF("location_after", "trips_after", "cents_after")
     return (

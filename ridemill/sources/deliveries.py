@@ -7,22 +7,30 @@ has no such time, and each later one replaces the whole file.
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.functions.conversion import quoted
 from ridemill.operators.frames import broadcast_if_small, literal_frame, union_all
-from ridemill.schemas import DELIVERY, LONG, TIME, declare
+from ridemill.schemas import DELIVERY, LONG, TEXT, TIME, declare
 
-LEDGER = declare(DELIVERY, raw_rows=LONG)
+LEDGER = declare(DELIVERY, raw_rows=LONG, digest=LONG, stamp=TEXT)
 
 
 class Delivery(NamedTuple):
-    """One row of a ``LEDGER``."""
+    """One row of a ``LEDGER``.
+
+    The ``digest`` covers the values of all rows, in any order. The ``stamp`` is that of the stored
+    object, if the delivery was one; while it stays the same, the object need not be read again.
+    """
 
     source_file: str
     delivered_at: datetime | None
     raw_rows: int
+    digest: int
+    stamp: str | None = None
 
 
 def with_delivery_time(raw: DataFrame) -> DataFrame:
@@ -32,34 +40,48 @@ def with_delivery_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("delivered_at", F.lit(None).cast(TIME))
 
 
-def pending_deliveries(raw: DataFrame, ledger: DataFrame) -> list[Delivery]:
-    """Each file's latest delivery in ``raw``, if it is newer than all in the ledger, by name.
+def _row_hashes(raw: DataFrame) -> DataFrame:
+    """Each row's hash, which neither the order and case of names nor all-null columns change."""
+    values = ", ".join(
+        f"nvl2({quoted(name)}, {crc32(name.lower().encode())}L, NULL), {quoted(name)}"
+        for name in sorted(set(raw.columns) - set(DELIVERY.names), key=str.lower)
+    )
+    return with_delivery_time(raw).selectExpr(*DELIVERY.names, f"xxhash64({values}) AS hash")
+
+
+def pending_deliveries(kinds: Sequence[DataFrame], ledger: DataFrame) -> list[Delivery]:
+    """Each file's latest delivery among raw rows, if it is newer than all in the ledger, by name.
 
-    One row per delivery is collected. A file's current delivery that comes again with another
-    number of rows was either cut in two or changed in place; skipping it would lose rows unseen,
-    so it is an error.
+    One row per delivery is collected. A file's current delivery that comes again with other rows
+    was either cut in two or changed in place; skipping it would lose rows unseen, so it is an error.
     """
-    offered = with_delivery_time(raw).select(*DELIVERY.names)
-    sizes = (
-        union_all([offered, ledger.select(*LEDGER.names)])
+    if not kinds:
+        return []
+    # The halves of the hashes are summed apart, so that billions of rows cannot overflow a sum.
+    digest = "xxhash64(sum(shiftright(hash, 32)), sum(shiftright(shiftleft(hash, 32), 32)))"
+    entries = (
+        union_all([*map(_row_hashes, kinds), ledger.select(*LEDGER.names)])
         .groupBy(*DELIVERY.names)
-        .agg(F.count_if(F.isnull("raw_rows")).alias("offered"), F.max("raw_rows").alias("held"))
+        .agg(F.count("hash"), F.expr(digest), F.max("raw_rows"), F.max("digest"))
         .collect()
     )
-    sizes.sort(key=lambda entry: (entry.source_file, entry.delivered_at or datetime.min))
-    latest = {entry.source_file: entry for entry in sizes}.values()
-    for name, _, rows, held in latest:
-        if held is not None and rows not in (0, held):
+    entries.sort(key=lambda entry: (entry.source_file, entry.delivered_at or datetime.min))
+    pending = []
+    for name, time, rows, digest, held_rows, held_digest in {e[0]: e for e in entries}.values():
+        if held_rows is None:
+            pending.append(Delivery(name, time, rows, digest))
+        elif rows and (rows, digest) != (held_rows, held_digest):
             raise ValueError(
-                f"{name} was loaded with {held} rows and now comes with {rows};"
-                " a changed file must be delivered whole, with a later delivered_at"
+                f"{name} was loaded with {held_rows} rows and now comes with {rows} of other"
+                " content; a changed file must be delivered whole, with a later delivered_at"
             )
-    return [Delivery(name, time, rows) for name, time, rows, held in latest if held is None]
+    return pending
 
 
 def delivery_lookup(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Deliveries as a frame with the columns of a ``LEDGER``, for joining to their rows."""
-    return broadcast_if_small(literal_frame(spark, deliveries, LEDGER), len(deliveries))
+    """The ``source_file`` and ``delivered_at`` of some deliveries, for joining to their rows."""
+    keys = literal_frame(spark, (delivery[:2] for delivery in deliveries), DELIVERY)
+    return broadcast_if_small(keys, len(deliveries))
 
 
 def rows_of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Working with paths, on any file system that Spark can read."""
 
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +17,15 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def exact_pattern(uri: str) -> str:
-    """The pattern that matches just the file with a URI, whatever characters its name has."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+def exact_pattern(path: str) -> str:
+    """The pattern that matches just one path, whatever characters it has."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as listings give it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +48,45 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, str]]:
+    """Each file at or below what a pattern matches: its path, and its size and time as a stamp."""
+    file_system, location = _resolve(spark, pattern)
+    waiting = list(file_system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(file_system.listStatus(status.getPath()))
+        else:
+            yield status.getPath().toString(), f"{status.getLen()}@{status.getModificationTime()}"
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def parquet_schema_text(spark: SparkSession, path: str) -> str | None:
+    """The schema in a Parquet file's footer, read without a Spark job; None if it has no footer."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    try:
+        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, path)[1])
+    except Py4JJavaError:
+        return None
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file, also from one file system to another."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    utilities.copy(*_resolve(spark, path), *_resolve(spark, new_path), False, False, settings)
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a new path on the same file system; stop if that is taken."""
     file_system, source = _resolve(spark, path)

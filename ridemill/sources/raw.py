@@ -1,23 +1,20 @@
 """Reading raw trip records.
 
 A *data folder* holds one Parquet table per kind of input, such as ``yellow_trips.parquet``. A trip
-table there has the rows of many delivered files, and its ``source_file`` column says which. The
-loads can also read the delivered files themselves, whatever their physical types.
+table there has the rows of many delivered files, and its ``source_file`` column says which. Here
+such tables are read with their declared types; ``landing`` reads files with whatever they have.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ridemill import schemas
 from ridemill.operators.frames import union_all
 from ridemill.services import SERVICES, Service
 from ridemill.session import run_together
-from ridemill.sources.files import child, exact_pattern
+from ridemill.sources.files import child
 from ridemill.sources.tables import read_table, require_absent
 
 
@@ -72,37 +69,3 @@ def read_resent(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_bucket_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and first arrival of each object in the landing bucket."""
     return read_table(spark, input_path(data_dir, "bucket_files"), schemas.BUCKET_LISTING)
-
-
-def read_delivered_files(spark: SparkSession, source: str, service: Service) -> list[DataFrame]:
-    """The Parquet files below a path or pattern, as one frame per physical schema.
-
-    Spark cannot read a column that is an integer in one file and a double in the next in a single
-    scan, so files are grouped by the schema in their footers. Each row gets its file's path as
-    ``source_file``. A source that already has that column is one table and is read as such.
-    """
-    names = "*" if source.endswith(".parquet") else "*.parquet"
-    found = spark.read.parquet(source, recursiveFileLookup=True, pathGlobFilter=names)
-    if "source_file" in found.columns:
-        kinds = [found]
-    else:
-        paths = sorted(map(exact_pattern, found.inputFiles()))
-        footers = run_together(spark, (partial(_footer_schema, spark, path) for path in paths))
-        paths_by_schema = defaultdict(list)
-        for path, footer in zip(paths, footers, strict=True):
-            paths_by_schema[footer].append(path)
-        kinds = [
-            spark.read.schema(footer)
-            .parquet(*alike)
-            .select(F.col("_metadata.file_path").alias("source_file"), "*")
-            for footer, alike in paths_by_schema.items()
-        ]
-    for kind in kinds:
-        missing = set(service.required) - {service.column_name(name) for name in kind.columns}
-        if missing:
-            raise ValueError(f"{service.name} files in {source} lack {', '.join(sorted(missing))}")
-    return kinds
-
-
-def _footer_schema(spark: SparkSession, path: str) -> StructType:
-    return spark.read.parquet(path).schema

@@ -1,12 +1,14 @@
 """Plain tables: folders of Parquet files with a declared schema."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridemill.functions.conversion import quoted
 from ridemill.operators.frames import literal_frame
 from ridemill.sources.files import child, exists, glob, move, size_in_bytes
 
@@ -19,20 +21,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def broadcast_if_stored_small(frame: DataFrame, path: str) -> DataFrame:
-    """Mark a frame that is no larger than the table at ``path`` for broadcast if that is small.
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """As ``read_table``, for a table in any number of folders, even none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_frame(spark, [], schema)
+
+
+def broadcast_if_stored_small(frame: DataFrame, *paths: str) -> DataFrame:
+    """Mark a frame that is no larger than the files at ``paths`` for broadcast if those are small.
 
     Beyond that the join stays a shuffle join, whose hot keys adaptive execution splits.
     """
-    small = size_in_bytes(frame.sparkSession, path) <= BROADCAST_BYTES
+    small = sum(size_in_bytes(frame.sparkSession, path) for path in paths) <= BROADCAST_BYTES
     return F.broadcast(frame) if small else frame
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``save_rows`` has finished a table at ``path``."""
-    return exists(spark, child(path, "_SUCCESS"))
-
-
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Stop before anything is written if one of the tables is already there."""
     taken = [path for path in paths if exists(spark, path)]
@@ -52,32 +54,35 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     save_rows(literal_frame(spark, [], schema), path)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Add rows to a table."""
-    rows.write.mode("append").parquet(path)
-
-
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Create a table from rows and return it as stored; stop if it exists."""
     save_rows(rows, path, *partition_by)
-    return read_table(rows.sparkSession, path, rows.schema).selectExpr(*rows.columns)
+    return read_table(rows.sparkSession, path, rows.schema).select(*map(quoted, rows.columns))
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, covering: str | None = None
+) -> None:
     """Replace those partitions of a table in which ``rows`` fall, and leave all others alone.
 
-    Unlike a dynamic overwrite, this deletes nothing. Once all new partitions are written, each old
-    one goes to ``_history/<run>/replaced``, which readers skip, so a bad delivery can be undone.
+    Partitions that match the pattern ``covering`` are replaced even if no row falls in them. Unlike
+    a dynamic overwrite, this deletes nothing. Once all new partitions are written, each old one
+    goes to ``_history/<run>/replaced``, which readers skip, so a bad delivery can be undone.
     """
     spark = rows.sparkSession
     if not exists(spark, path):
         save_rows(rows, path, *partition_by)
         return
+
+    def partitions(folder: str, pattern: str) -> set[str]:
+        found = glob(spark, child(folder, pattern))
+        return {"/".join(one.split("/")[-len(partition_by) :]) for one in found}
+
     run = child(path, f"_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
     save_rows(rows, child(run, "new"), *partition_by)
-    partitions = "/".join(f"{name}=*" for name in partition_by)
-    for written in glob(spark, child(run, f"new/{partitions}")):
-        partition = "/".join(written.split("/")[-len(partition_by) :])
+    written = partitions(child(run, "new"), "/".join(f"{name}=*" for name in partition_by))
+    for partition in sorted(written | (partitions(path, covering) if covering else set())):
         if exists(spark, child(path, partition)):
             move(spark, child(path, partition), child(run, f"replaced/{partition}"))
-        move(spark, written, child(path, partition))
+        if partition in written:
+            move(spark, child(run, f"new/{partition}"), child(path, partition))

@@ -1,20 +1,26 @@
-"""A service table that knows which delivered files it holds.
+"""The service table, which knows which delivered files it holds. Every kind of load writes it.
 
-Each file's cleaned rows are one partition of ``trips``, and a ``ledger`` lists the deliveries that
-are completely written. A load first replaces the partitions and then adds to the ledger, and
-readers only see rows that the ledger vouches for. One rule then covers restarts, resent files and
-repeated micro-batches: load what is newer than the ledger says. A table takes one writer at a time.
+Each load writes a new folder below ``loads``: first the cleaned ``trips``, then a ``ledger`` of the
+deliveries that they come from. The finished ledger is the commit, and readers take each file from
+its newest committed delivery. Nothing is ever moved or overwritten, so a file that is being
+replaced stays readable throughout.
+
+One rule then covers first loads, restarts, resent files and repeated micro-batches: load what is
+newer than the ledgers say. A table takes one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemill import schemas
-from ridemill.operators.cleaning import clean_files
-from ridemill.operators.frames import literal_frame
+from ridemill.operators.cleaning import REJECTED, clean_files, mark_unconvertible
+from ridemill.operators.frames import literal_frame, union_all
 from ridemill.services import DEFAULT_YEAR, Service
+from ridemill.session import run_together
 from ridemill.sources.deliveries import (
     LEDGER,
     Delivery,
@@ -22,16 +28,21 @@ from ridemill.sources.deliveries import (
     pending_deliveries,
     rows_of_deliveries,
 )
-from ridemill.sources.files import child, exists
-from ridemill.sources.tables import broadcast_if_stored_small, read_table, replace_partitions
-from ridemill.sources.versioned import VersionedTable
+from ridemill.sources.files import child, glob
+from ridemill.sources.tables import (
+    broadcast_if_stored_small,
+    create_table,
+    read_folders,
+    require_absent,
+    save_rows,
+)
 
 # A load commits whenever this many rows are in, which bounds the work lost to a stop. Each commit
 # may have to scan all raw rows for its own, so a very large load is cut into larger steps.
 ROWS_PER_COMMIT = 200_000_000
 MAX_COMMITS = 16
-# Every task writes to every file's partition. For more files, rows are first grouped by file.
-MAX_FILES_PER_TASK = 32
+# All that a table's folder may hold; a stream that feeds the table keeps its checkpoint there.
+_CONTENTS = {"schema", "loads", "checkpoint"}
 
 
 def _in_commits(pending: Sequence[Delivery]) -> Iterator[list[Delivery]]:
@@ -45,64 +56,130 @@ def _in_commits(pending: Sequence[Delivery]) -> Iterator[list[Delivery]]:
             commit, rows = [], 0
 
 
-def has_ledger(spark: SparkSession, path: str) -> bool:
-    """Whether the table at ``path`` is a tracked one."""
-    return exists(spark, child(path, "ledger"))
-
-
 class TrackedTable:
     """The cleaned rows of one service's files, each file in its latest delivery exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, service: Service, year: int = DEFAULT_YEAR):
         self.spark = spark
+        self.path = path
         self.service = service
         self.year = year
-        self._trips = child(path, "trips")
-        self._ledger = VersionedTable(spark, child(path, "ledger"), LEDGER)
+        self.schema = schemas.declare(schemas.DELIVERY, service.table_schema)
+
+    def exists(self) -> bool:
+        """Whether the table was created or a load begun, with or without success."""
+        return bool(glob(self.spark, child(self.path, "{schema,loads}")))
+
+    def loads(self) -> list[str]:
+        """The names of the committed loads."""
+        marks = glob(self.spark, child(self.path, "loads/*/ledger/_SUCCESS"))
+        return [mark.split("/")[-3] for mark in marks]
+
+    def part(self, load: str, name: str) -> str:
+        """Where a load keeps its ``trips``, its ``ledger`` or a side table."""
+        return child(self.path, f"loads/{load}/{name}")
+
+    def _ledger(self, loads: Sequence[str]) -> DataFrame:
+        folders = [self.part(load, "ledger") for load in loads]
+        return read_folders(self.spark, folders, schemas.declare(LEDGER, load=schemas.TEXT))
+
+    def _history(self, loads: Sequence[str]) -> DataFrame:
+        newest = F.max("delivered_at").over(Window.partitionBy("source_file"))
+        return self._ledger(loads).withColumn("is_held", newest.eqNullSafe(F.col("delivered_at")))
 
     def deliveries(self) -> DataFrame:
-        """The delivery held for each file: ``source_file``, ``delivered_at``, ``raw_rows``."""
-        # Inside a struct, the null of a first delivery sorts before every time.
-        newest = F.max(F.struct("delivered_at", "raw_rows")).alias("newest")
-        by_file = self._ledger.read().groupBy("source_file").agg(newest)
-        return by_file.select("source_file", "newest.*")
+        """The delivery held for each file, with the columns of a ``LEDGER``."""
+        return self._history(self.loads()).where("is_held").select(*LEDGER.names)
+
+    def stamps(self) -> dict[str, str | None]:
+        """Each held file, with the stamp of the stored object that it was first loaded from."""
+        return dict(self._ledger(self.loads()).groupBy("source_file").agg(F.max("stamp")).collect())
 
     def read(self) -> DataFrame:
-        """The service table's columns, with ``source_file`` and ``delivered_at`` in front."""
-        schema = schemas.declare(schemas.DELIVERY, self.service.table_schema)
-        if not exists(self.spark, self._trips):
-            return literal_frame(self.spark, [], schema)
-        stored = read_table(self.spark, self._trips, schemas.declare(schema, file_key=schemas.LONG))
-        held = broadcast_if_stored_small(self.deliveries(), self._ledger.path)
-        return rows_of_deliveries(stored, held).drop("file_key")
-
-    def pending(self, raw: DataFrame) -> list[Delivery]:
-        """The deliveries in ``raw`` that are still to be loaded: one entry per file, by name."""
-        return pending_deliveries(raw, self._ledger.read())
-
-    def write(self, raw: DataFrame, deliveries: Sequence[Delivery]) -> None:
-        """Replace the files' partitions. The new rows stay hidden until they are committed."""
-        chosen = delivery_lookup(self.spark, deliveries)
-        # Naming the files lets the scan skip the row groups of all others.
-        named = raw.where(F.col("source_file").isin([entry.source_file for entry in deliveries]))
-        content = rows_of_deliveries(named, chosen).drop("delivered_at")
-        trips = clean_files(content, self.service, self.year, files=len(deliveries))
-        # File names may be too long, or too odd, to be folder names.
-        keyed = chosen.drop("raw_rows").withColumn("file_key", F.xxhash64("source_file"))
-        trips = trips.join(keyed, "source_file")
-        if len(deliveries) > MAX_FILES_PER_TASK:
-            trips = trips.hint("rebalance", "file_key")
-        replace_partitions(trips, self._trips, "file_key")
-
-    def commit(self, deliveries: Sequence[Delivery]) -> None:
-        """Record written deliveries as complete."""
-        entries = literal_frame(self.spark, deliveries, LEDGER).coalesce(1)
-        self._ledger.write(entries, self._ledger.next_version())
-
-    def load(self, raw: DataFrame) -> list[Delivery]:
-        """Load the pending deliveries, each of which must be in ``raw`` whole; return them."""
-        pending = self.pending(raw)
-        for deliveries in _in_commits(pending):
-            self.write(raw, deliveries)
-            self.commit(deliveries)
+        """The service table's columns, with ``source_file`` and ``delivered_at`` in front.
+
+        A folder in which no load has finished is an error, never an empty table.
+        """
+
+        def trips(loads: Sequence[str]) -> DataFrame:
+            return read_folders(self.spark, [self.part(one, "trips") for one in loads], self.schema)
+
+        loads = self.loads()
+        if not loads:
+            raise FileNotFoundError(f"no {self.service.name} load has finished in {self.path}")
+        if len(loads) == 1:
+            return trips(loads)
+        history = self._history(loads)
+        states = history.groupBy("load").agg(F.every("is_held"), F.some("is_held")).collect()
+        whole = trips([load for load, all_held, _ in states if all_held])
+        partly = [load for load, all_held, some_held in states if some_held and not all_held]
+        ledgers = (self.part(load, "ledger") for load in loads)
+        held = broadcast_if_stored_small(history.where("is_held"), *ledgers)
+        return whole.unionByName(rows_of_deliveries(trips(partly), held))
+
+    def rejected(self) -> DataFrame:
+        """The raw rows that committed loads put in quarantine."""
+        loads = set(self.loads())
+        folders = glob(self.spark, self.part("*", "rejected"))
+        committed = [folder for folder in folders if folder.split("/")[-2] in loads]
+        return read_folders(self.spark, committed, REJECTED)
+
+    def create(self) -> None:
+        """Declare a new table's columns; stop if it exists. It can be read once a load finishes."""
+        require_absent(self.spark, self.path)
+        create_table(self.spark, child(self.path, "schema"), self.service.table_schema)
+
+    def pending(self, *kinds: DataFrame, stamps: Mapping[str, str] | None = None) -> list[Delivery]:
+        """The deliveries among raw rows that are still to be loaded: one per file, by name."""
+        found = {path.split("/")[-1] for path in glob(self.spark, child(self.path, "*"))}
+        if found - _CONTENTS:
+            raise ValueError(f"{self.path} holds something other than a service table")
+        pending = pending_deliveries(kinds, self._ledger(self.loads()))
+        return [one._replace(stamp=(stamps or {}).get(one.source_file)) for one in pending]
+
+    def write(
+        self, deliveries: Sequence[Delivery], *kinds: DataFrame, quarantine: bool = False
+    ) -> str:
+        """Store the deliveries' trips as a new load, hidden until committed, and return its name.
+
+        A value that does not fit its declared type fails the load or, with ``quarantine``, sets its
+        row aside.
+        """
+        load, chosen = uuid.uuid4().hex, delivery_lookup(self.spark, deliveries)
+        # Naming the files lets the scan skip all other files and row groups.
+        named = F.col("source_file").isin([entry.source_file for entry in deliveries])
+        contents = [
+            rows_of_deliveries(rows, chosen).drop("delivered_at")
+            if "delivered_at" in rows.columns
+            else rows
+            for rows in (kind.where(named) for kind in kinds)
+        ]
+        parts = {}
+        if quarantine and contents:
+            marked = [mark_unconvertible(rows, self.service) for rows in contents]
+            rejected = union_all(rows.select(*REJECTED.names) for rows in marked)
+            parts["rejected"] = rejected.where("failing_column IS NOT NULL")
+            marks = REJECTED.names[1:]
+            contents = [rows.where("failing_column IS NULL").drop(*marks) for rows in marked]
+        cleaned = [clean_files(rows, self.service, self.year, len(deliveries)) for rows in contents]
+        if any(entry.delivered_at for entry in deliveries):
+            cleaned = [trips.join(chosen, "source_file") for trips in cleaned]
+        parts["trips"] = union_all([literal_frame(self.spark, [], self.schema), *cleaned])
+        writes = (partial(save_rows, rows, self.part(load, name)) for name, rows in parts.items())
+        run_together(self.spark, writes)
+        return load
+
+    def commit(self, load: str, deliveries: Sequence[Delivery]) -> None:
+        """Switch readers over to all deliveries of a written load at once."""
+        entries = literal_frame(self.spark, deliveries, LEDGER).withColumn("load", F.lit(load))
+        save_rows(entries.coalesce(1), self.part(load, "ledger"))
+
+    def load(
+        self, *kinds: DataFrame, stamps: Mapping[str, str] | None = None, quarantine: bool = False
+    ) -> list[Delivery]:
+        """Load the pending deliveries, each of which must be among the rows whole; return them."""
+        pending = self.pending(*kinds, stamps=stamps)
+        # A first load is committed even without files, since it makes the table readable.
+        for deliveries in _in_commits(pending) if pending or self.loads() else [[]]:
+            self.commit(self.write(deliveries, *kinds, quarantine=quarantine), deliveries)
         return pending

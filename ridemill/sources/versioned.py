@@ -9,13 +9,13 @@ one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridemill.operators.frames import literal_frame, union_all
+from ridemill.operators.frames import union_all
 from ridemill.sources.files import child, glob
-from ridemill.sources.tables import save_rows
+from ridemill.sources.tables import read_folders, save_rows
 
 # A keyed table is written whole at every version that is a multiple of this.
 SNAPSHOT_INTERVAL = 16
@@ -35,9 +35,10 @@ class VersionedTable:
         return {int(name[1:].split("-")[0]): child(self.path, name) for name in names}
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_folders(self.spark, folders, self.schema)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        save_rows(rows, folder)
 
     def next_version(self) -> int:
         """The number after the latest version; 0 for a new table."""
@@ -50,7 +51,7 @@ class VersionedTable:
             rows.write.format("noop").mode("append").save()
             return
         folder = child(self.path, f"v{version:010d}-{uuid.uuid4().hex}")
-        save_rows(rows.selectExpr(*self.schema.names), folder)
+        self._save(rows.selectExpr(*self.schema.names), folder)
 
     def read(self, start: int = 0, stop: float = float("inf")) -> DataFrame:
         """The rows of all versions from ``start`` up to, but not including, ``stop``."""
@@ -61,6 +62,42 @@ class VersionedTable:
         return self._read(list(self._folders().values())[-1:])
 
 
+class ScopedLog(VersionedTable):
+    """A growing log of which a reader needs only the rows with certain values of one column.
+
+    That column, the ``scope``, must have few values, as days and files do. Each version has one
+    folder for each value of ``part``, a whole number that follows from the scope, such as the month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, scope: str, part: Column):
+        super().__init__(spark, path, schema)
+        self.scope = scope
+        self._part = F.coalesce(part.cast("string"), F.lit("none")).alias("part")
+
+    def _parts(self, folders: Sequence[str]) -> list[str]:
+        return [part for one in folders for part in glob(self.spark, child(one, "part=*"))]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return super()._read(self._parts(folders))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        parted = rows.select("*", self._part).hint("rebalance", "part")
+        save_rows(parted.sortWithinPartitions("part", self.scope), folder, "part")
+
+    def read_for(self, arrived: DataFrame, stop: float = float("inf")) -> DataFrame:
+        """The rows before version ``stop`` whose scope occurs in ``arrived``; null is one too.
+
+        The different values are collected, so that no folder of another part is opened.
+        """
+        folders = [path for n, path in self._folders().items() if n < stop]
+        wanted = arrived.select(self.scope, self._part).distinct().collect() if folders else []
+        names = {f"part={part}" for _, part in wanted}
+        stored = super()._read([one for one in self._parts(folders) if one.split("/")[-1] in names])
+        values = [value for value, _ in wanted]
+        listed = F.col(self.scope).isin([value for value in values if value is not None])
+        return stored.where(listed | F.isnull(self.scope) if None in values else listed)
+
+
 class KeyedTable(VersionedTable):
     """One row per key. Most versions hold only the rows that changed; readers take the newest."""
 

@@ -18,8 +18,9 @@ from ridemill.operators.repeats import drop_repeats
 from ridemill.services import DEFAULT_YEAR, SERVICES, SERVICE_NAMES, Service, service_named
 from ridemill.sources.files import child
 from ridemill.sources.raw import input_path, read_services
-from ridemill.sources.tables import broadcast_if_stored_small, is_complete, read_table
-from ridemill.sources.tracked import TrackedTable, has_ledger
+from ridemill.sources.tables import broadcast_if_stored_small, read_table
+from ridemill.sources.tracked import TrackedTable
+from ridemill.sources.versioned import VersionedTable
 
 TABLE_SCHEMAS = {
     **{service.name: service.table_schema for service in SERVICES},
@@ -32,8 +33,9 @@ TABLE_SCHEMAS = {
 class Warehouse:
     """A folder with one subfolder for each table of ``TABLE_SCHEMAS``.
 
-    If the service tables are tracked ones, which keep changing, the combined table is not stored
-    but derived from them on reading.
+    The combined table is stored under the number of service loads that it covers. Once another load
+    is committed, readers derive it from the service tables until it is stored again, so it never
+    differs from them.
     """
 
     spark: SparkSession
@@ -43,22 +45,41 @@ class Warehouse:
         """Where a table is kept."""
         return child(self.folder, table)
 
+    def service_table(self, service: Service, year: int = DEFAULT_YEAR) -> TrackedTable:
+        """One service's table; the year matters only for loading."""
+        return TrackedTable(self.spark, self.path(service.name), service, year)
+
+    def service_tables(self, year: int = DEFAULT_YEAR) -> list[TrackedTable]:
+        """The tables of all services."""
+        return [self.service_table(service, year) for service in SERVICES]
+
+    def versions(self, table: str) -> VersionedTable:
+        """The stored versions of ``combined``, ``zones`` or the zone file's ``invalid_lines``."""
+        schema = schemas.TEXT_LINES if table == "invalid_lines" else TABLE_SCHEMAS[table]
+        return VersionedTable(self.spark, self.path(table), schema)
+
+    def exists(self) -> bool:
+        """Whether the folder is a warehouse, finished or not, rather than a data folder."""
+        return any(table.exists() for table in self.service_tables())
+
+    def committed_loads(self) -> int:
+        """How many loads the service tables have had, together."""
+        return sum(len(table.loads()) for table in self.service_tables())
+
+    def is_combined(self) -> bool:
+        """Whether the stored combined table covers every load."""
+        return self.versions("combined").next_version() > self.committed_loads()
+
     def read(self, table: str) -> DataFrame:
-        """A table, with its declared schema."""
-        schema, path = TABLE_SCHEMAS[table], self.path(table)
-        if table == "zones" or not self.is_tracked():
-            return read_table(self.spark, path, schema)
-        if table == "combined":
-            return self.trips().select(*schema.names)
-        return TrackedTable(self.spark, path, service_named(table)).read().select(*schema.names)
-
-    def is_tracked(self) -> bool:
-        """Whether the service tables are loaded file by file."""
-        return any(has_ledger(self.spark, self.path(name)) for name in SERVICE_NAMES)
-
-    def is_loaded(self) -> bool:
-        """Whether the trips can be read. A load all at once writes the combined table last."""
-        return is_complete(self.spark, self.path("combined")) or self.is_tracked()
+        """A table, with its declared schema. One that was never loaded is an error."""
+        columns = TABLE_SCHEMAS[table].names
+        if table in SERVICE_NAMES:
+            return self.service_table(service_named(table)).read().select(*columns)
+        if table == "combined" and not self.is_combined():
+            return self.trips().select(*columns)
+        if not self.versions(table).next_version():
+            raise FileNotFoundError(f"no {table} were loaded into {self.folder}")
+        return self.versions(table).latest()
 
     def trips(self, services: Iterable[Service] = SERVICES) -> DataFrame:
         """The service tables stacked, with a ``service`` column."""
@@ -96,17 +117,21 @@ def read_trips(
     columns: Sequence[str],
     services: Iterable[Service] = SERVICES,
 ) -> DataFrame:
-    """As ``read_raw_trips``, but from the service tables if the folder is a warehouse."""
+    """As ``read_raw_trips``, but from the service tables if the folder is a warehouse.
+
+    Columns that the service tables do not store are then left out.
+    """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.is_loaded():
-        return warehouse.trips(services).select("service", *columns)
+    if warehouse.exists():
+        trips = warehouse.trips(services)
+        return trips.select("service", *(name for name in columns if name in trips.columns))
     return read_raw_trips(spark, data_dir, columns, services)
 
 
 def read_labelled_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The ``service`` and the times of each trip, with the labels that its load stores."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.is_loaded():
+    if warehouse.exists():
         return warehouse.trips().select("service", *schemas.TIMES, *schemas.LABELS.names)
 
     def labelled(raw: DataFrame, service: Service) -> DataFrame:
@@ -116,17 +141,15 @@ def read_labelled_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_
     return read_services(spark, data_dir, labelled)
 
 
-def _zones_path(spark: SparkSession, data_dir: str) -> str:
-    warehouse = Warehouse(spark, data_dir)
-    return warehouse.path("zones") if warehouse.is_loaded() else input_path(data_dir, "zone_lookup")
-
-
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table of a warehouse or data folder."""
-    return read_table(spark, _zones_path(spark, data_dir), schemas.ZONES)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return warehouse.read("zones")
+    return read_table(spark, input_path(data_dir, "zone_lookup"), schemas.ZONES)
 
 
 def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone table for joining to single trips: marked for broadcast if its files are small."""
-    path = _zones_path(spark, data_dir)
-    return broadcast_if_stored_small(read_table(spark, path, schemas.ZONES), path)
+    places = Warehouse(spark, data_dir).path("zones"), input_path(data_dir, "zone_lookup")
+    return broadcast_if_stored_small(read_zones(spark, data_dir), *places)

@@ -8,13 +8,17 @@ from ridemill.operators.frames import broadcast_if_small, union_all
 from ridemill.schemas import BUCKET_LISTING, TEXT, TIME, declare
 from ridemill.services import YELLOW
 from ridemill.sources.files import child
-from ridemill.sources.raw import read_bucket_listing
+from ridemill.sources.raw import read_bucket_listing, read_raw
 from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.workspace import new_folder
-from ridemill.streaming.runtime import catch_up, stream_raw
+from ridemill.streaming.runtime import catch_up, named_by_path, stream_raw
 
 VERDICTS = ("on_time", "late", "future", "undated")
-_ARRIVALS = declare(BUCKET_LISTING, latest_pickup=TIME, cutoff=TIME)
+_ARRIVALS = declare(BUCKET_LISTING, path=TEXT, latest_pickup=TIME, cutoff=TIME)
+
+
+def _with_path(raw: DataFrame) -> DataFrame:
+    return normalise(raw.withColumn("path", F.col("_metadata.file_path")), YELLOW)
 
 
 def _arrivals(records: DataFrame, listing: DataFrame, earlier: DataFrame, days: int) -> DataFrame:
@@ -22,7 +26,7 @@ def _arrivals(records: DataFrame, listing: DataFrame, earlier: DataFrame, days:
     believable = F.expr("if(pickup_time > arrived_at, NULL, pickup_time)")
     new = (
         records.join(listing, "source_file", "left")
-        .groupBy("source_file", "arrived_at")
+        .groupBy("source_file", "path", "arrived_at")
         .agg(F.max(believable).alias("latest_pickup"), F.lit(True).alias("is_new"))
     )
     turn = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("arrived_at")))
@@ -47,17 +51,19 @@ def stream_split_late_trips(
 
     A file's cutoff lies ``allowed_delay_days`` before the latest pickup of the files that arrived
     before it; a pickup after its own file's arrival is from the future and moves no cutoff. Order
-    comes from the bucket listing, with unlisted files last, so catching up on many files at once
-    judges them just as taking them one by one would have. Rows go to the table ``on_time``, or to
-    ``set_aside`` with a ``reason``. Returns each file's cutoff and its rows per verdict.
+    comes from the bucket listing, with unlisted files last. The cutoffs of all files in the folder
+    are settled before any of their rows is judged, so batch size and order do not matter. Rows go
+    to the table ``on_time``, or to ``set_aside`` with a ``reason``. Returns each file's cutoff and
+    its rows per verdict.
 
-    Verdicts are final: a file that reaches the stream after later arrivals changes none of theirs.
+    Verdicts are final: a file put in the folder after later arrivals changes none of theirs.
     """
     target = target or new_folder(spark, "late-trips")
-    stream = normalise(stream_raw(spark, data_dir, YELLOW, files_per_batch), YELLOW)
+    stream = _with_path(stream_raw(spark, data_dir, YELLOW, files_per_batch))
+    schema = stream.drop("path").schema
     arrivals = VersionedTable(spark, child(target, "arrivals"), _ARRIVALS)
-    on_time = VersionedTable(spark, child(target, "on_time"), stream.schema)
-    aside = VersionedTable(spark, child(target, "set_aside"), declare(stream.schema, reason=TEXT))
+    on_time = VersionedTable(spark, child(target, "on_time"), schema)
+    aside = VersionedTable(spark, child(target, "set_aside"), declare(schema, reason=TEXT))
     pickup = F.col("pickup_time")
     reason = (
         F.when(pickup.isNull(), "undated")
@@ -69,9 +75,12 @@ def stream_split_late_trips(
         listing = read_bucket_listing(spark, data_dir)
         listing = broadcast_if_small(listing, listing.count())
         earlier = arrivals.read(stop=batch)
-        arrivals.write(_arrivals(records, listing, earlier, allowed_delay_days), batch)
-        files = arrivals.read(batch, batch + 1)
-        judged = records.join(broadcast_if_small(files, files.count()), "source_file")
+        settled = [path for (path,) in earlier.select("path").distinct().collect()]
+        present = _with_path(named_by_path(read_raw(spark, data_dir, YELLOW)))
+        unsettled = present.where(~F.col("path").isin(settled))
+        arrivals.write(_arrivals(unsettled, listing, earlier, allowed_delay_days), batch)
+        files = arrivals.read()
+        judged = records.join(broadcast_if_small(files, files.count()), ["source_file", "path"])
         judged = judged.withColumn("reason", reason)
         on_time.write(judged.where("reason IS NULL"), batch)
         aside.write(judged.where("reason IS NOT NULL"), batch)

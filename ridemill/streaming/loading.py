@@ -7,11 +7,12 @@ from ridemill.operators.cleaning import normalise
 from ridemill.operators.repeats import unseen_records
 from ridemill.schemas import DELIVERY
 from ridemill.services import DEFAULT_YEAR, FHV, YELLOW
-from ridemill.sources.files import child
+from ridemill.sources.files import child, exact_pattern
+from ridemill.sources.landing import list_objects, open_objects
+from ridemill.sources.raw import input_path
 from ridemill.sources.tracked import TrackedTable
-from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.workspace import new_folder
-from ridemill.streaming.runtime import catch_up, stream_raw
+from ridemill.streaming.runtime import catch_up, log_by_day, stream_paths, stream_raw
 
 
 def stream_load_yellow_files(
@@ -23,13 +24,19 @@ def stream_load_yellow_files(
 ) -> DataFrame:
     """Load yellow files as they arrive, each once, ending with the same rows as the batch load.
 
-    A delivered file is cleaned as a whole, so all its rows must come in one micro-batch. Set
-    ``files_per_batch`` only if no ``source_file`` is spread over several Parquet files.
+    Each file is read with its own types and cleaned as a whole, so all its rows must come in one
+    micro-batch. If ``files_per_batch`` tears a ``source_file`` apart, the stream fails.
     """
     target = target or new_folder(spark, "yellow-stream")
     table = TrackedTable(spark, target, YELLOW, year)
-    files = stream_raw(spark, data_dir, YELLOW, files_per_batch)
-    catch_up(files, lambda batch, _: table.load(batch), target)
+    source = input_path(data_dir, YELLOW.raw_table)
+
+    def load(arrived: DataFrame, _: int) -> None:
+        patterns = [exact_pattern(path) for (path,) in arrived.collect()]
+        landing = open_objects(spark, list_objects(spark, source, YELLOW, patterns))
+        table.load(*landing.require_intact().require_columns(YELLOW).kinds, stamps=landing.stamps)
+
+    catch_up(stream_paths(spark, source, files_per_batch), load, target)
     return table.read().drop(*DELIVERY.names)
 
 
@@ -42,15 +49,15 @@ def stream_dedupe_fhv(
     """Pass each for-hire record on once, even if a copy arrives months later in another file.
 
     The output table is also the memory of what has been passed on. A batch is compared only with
-    the stored records of the pickup dates that it touches.
+    the stored records of the pickup dates that it touches, and opens no other month's files.
     """
     target = target or new_folder(spark, "fhv-records")
     raw = stream_raw(spark, data_dir, FHV, files_per_batch).drop("source_file")
     records = normalise(raw, FHV).withColumn("pickup_day", day_number("pickup_time"))
-    table = VersionedTable(spark, child(target, "table"), records.schema)
+    table = log_by_day(spark, child(target, "table"), records.schema)
 
     def append_new(arrived: DataFrame, batch: int) -> None:
-        table.write(unseen_records(arrived, table.read(), "pickup_day"), batch)
+        table.write(unseen_records(arrived, table.read_for(arrived)), batch)
 
     catch_up(records, append_new, target)
     return table.read().drop("pickup_day")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import day_number
 from ridemill.operators.cleaning import normalise
 from ridemill.operators.frames import broadcast_if_small, repeat_rows
-from ridemill.operators.repeats import count_copies, within_scope
+from ridemill.operators.repeats import count_copies
 from ridemill.schemas import DOUBLE, FILE, INT, LONG, TEXT, TIME, declare
 from ridemill.services import YELLOW
 from ridemill.sources.files import child
 from ridemill.sources.versioned import VersionedTable
 from ridemill.sources.workspace import new_folder
-from ridemill.streaming.runtime import catch_up, stream_raw
+from ridemill.streaming.runtime import catch_up, log_by_day, stream_raw
 
 # What a reversal has in common with its charge, once its fare is turned back.
 _SHARED = declare(
@@ -31,6 +31,7 @@ _PAIRS = declare(_SHARED, charge_file=TEXT, reversal_file=TEXT)
 def _match(charges: DataFrame, reversals: DataFrame) -> DataFrame:
     """Each charge with each file that reverses it, and the ``copies`` of the reversal there."""
     same = F.expr(" AND ".join(f"charge.{name} <=> reversal.{name}" for name in _SHARED.names))
+    reversals = broadcast_if_small(reversals, reversals.count())
     matches = charges.alias("charge").join(reversals.alias("reversal"), same)
     return matches.selectExpr(
         *(f"charge.{name}" for name in _SHARED.names),
@@ -50,24 +51,22 @@ def stream_match_reversals(
 
     Any charge may be reversed at any time, so a stream-stream join would hold every row in state
     for good, with all copies of a row in one task. Instead both sides are kept in narrow tables,
-    and each batch appends the pairs in which it supplies the later partner. Earlier charges are
-    read only for the days that new reversals name, and no charge is shuffled as long as the
+    and each batch appends the pairs in which it supplies the later partner. Either table is read
+    only for the days that the other's new rows name, and no charge is shuffled as long as the
     reversals are few enough to broadcast.
     """
     target = target or new_folder(spark, "reversals")
-    charges = VersionedTable(spark, child(target, "charges"), _CHARGES)
-    reversals = VersionedTable(spark, child(target, "reversals"), _REVERSALS)
+    charges = log_by_day(spark, child(target, "charges"), _CHARGES)
+    reversals = log_by_day(spark, child(target, "reversals"), _REVERSALS)
     pairs = VersionedTable(spark, child(target, "pairs"), _PAIRS)
 
     def match_batch(records: DataFrame, batch: int) -> None:
         charges.write(records.where("fare > 0"), batch)
         turned_back = records.where("fare < 0").withColumn("fare", -F.col("fare"))
         reversals.write(count_copies(turned_back), batch)
-        known, new = reversals.read(), reversals.read(start=batch)
-        earlier = within_scope(charges.read(stop=batch), new, "pickup_day")
-        size = known.count()
-        found = _match(charges.read(start=batch), broadcast_if_small(known, size))
-        found = found.unionByName(_match(earlier, broadcast_if_small(new, size)))
+        new_charges, new_reversals = charges.read(start=batch), reversals.read(start=batch)
+        found = _match(new_charges, reversals.read_for(new_charges))
+        found = found.unionByName(_match(charges.read_for(new_reversals, batch), new_reversals))
         pairs.write(repeat_rows(found, "copies"), batch)
 
     records = normalise(stream_raw(spark, data_dir, YELLOW, files_per_batch), YELLOW)

@@ -14,26 +14,41 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ridemill.operators.frames import union_all
 from ridemill.services import Service
 from ridemill.sources.files import child
 from ridemill.sources.raw import input_path
-from ridemill.sources.versioned import KeyedTable
+from ridemill.sources.versioned import KeyedTable, ScopedLog
 
 
-def stream_raw(
-    spark: SparkSession, data_dir: str, service: Service, files_per_batch: int | None = None
-) -> DataFrame:
-    """A service's raw table as a stream. Files without ``source_file`` go by their own path."""
-    reader = spark.readStream.schema(service.raw_schema)
+def _follow(reader: DataStreamReader, source: str, files_per_batch: int | None) -> DataFrame:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path for a folder; as a pattern it may also match a single file.
-    pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", input_path(data_dir, service.raw_table))
-    return reader.parquet(pattern).withColumn(
-        "source_file", F.coalesce("source_file", "_metadata.file_path")
-    )
+    return reader.load(re.sub(r"[^/]+\Z", r"{\g<0>}", source))
+
+
+def named_by_path(raw: DataFrame) -> DataFrame:
+    """Let the rows of files that have no ``source_file`` go by their file's own path."""
+    return raw.withColumn("source_file", F.coalesce("source_file", "_metadata.file_path"))
+
+
+def stream_raw(
+    spark: SparkSession, data_dir: str, service: Service, files_per_batch: int | None = None
+) -> DataFrame:
+    """A service's raw table as a stream, with its declared types."""
+    reader = spark.readStream.format("parquet").schema(service.raw_schema)
+    return named_by_path(_follow(reader, input_path(data_dir, service.raw_table), files_per_batch))
+
+
+def stream_paths(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file as it arrives, for jobs that read each with its own types."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing)
+    return _follow(reader.option("recursiveFileLookup", True), source, files_per_batch).select("path")
 
 
 def stream_services(
@@ -52,6 +67,12 @@ def stream_services(
     )
 
 
+def log_by_day(spark: SparkSession, path: str, schema: StructType) -> ScopedLog:
+    """A log of records with a ``pickup_day``, in one folder per month and one for undated ones."""
+    day = F.date_from_unix_date("pickup_day")
+    return ScopedLog(spark, path, schema, "pickup_day", F.year(day) * 100 + F.month(day))
+
+
 def catch_up(stream: DataFrame, store: Callable[[DataFrame, int], object], target: str) -> None:
     """Hand each micro-batch and its number to ``store`` until all present files have been seen.
 

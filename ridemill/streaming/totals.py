@@ -15,7 +15,7 @@ from ridemill.operators.zones import join_zones
 from ridemill.schemas import LONG, TEXT, declare
 from ridemill.services import METERED, SERVICES, SERVICE_NAMES, YELLOW, Service
 from ridemill.sources.files import child
-from ridemill.sources.versioned import VersionedTable
+from ridemill.sources.versioned import ScopedLog, VersionedTable
 from ridemill.sources.warehouse import read_zone_lookup
 from ridemill.sources.workspace import new_folder
 from ridemill.streaming.runtime import catch_up, keep_table_current, stream_services
@@ -41,11 +41,12 @@ def stream_combined_label_counts(
         return digest_records(dated, ["source_file", "pickup_time"])
 
     records = stream_services(spark, data_dir, digests, SERVICES, files_per_batch)
-    counted = VersionedTable(spark, child(target, "counted"), records.schema)
+    per_file = F.xxhash64("source_file")
+    counted = ScopedLog(spark, child(target, "counted"), records.schema, "source_file", per_file)
     table = VersionedTable(spark, child(target, "table"), _LABEL_COUNTS)
 
     def add(arrived: DataFrame, batch: int) -> None:
-        counted.write(unseen_records(arrived, counted.read(), "source_file"), batch)
+        counted.write(unseen_records(arrived, counted.read_for(arrived)), batch)
         new = count_labels(counted.read(start=batch), calendar_labels("pickup_time"))
         both = new.toDF(*_LABEL_COUNTS.names).unionByName(table.latest())
         table.write(both.groupBy("question", "label").agg(F.sum("rides").alias("rides")), batch)

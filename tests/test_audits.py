@@ -8,14 +8,14 @@ import pytest
 
 from ridemill.operators.cleaning import normalise
 from ridemill.plans.quality.duplicates import dedupe_across_files
-from ridemill.plans.quality.files import audit_load_by_file
+from ridemill.plans.quality.files import audit_load_by_file, preview_raw_files
 from ridemill.plans.quality.monitoring import find_volume_outages, measure_file_drift
 from ridemill.plans.quality.rejects import quarantine_rejected_trips, strict_cleaning_funnel
 from ridemill.schemas import RAW_FHV
 from ridemill.services import FHV, SERVICES, YELLOW
 from ridemill.sources.raw import read_raw
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of, select
-from tests.making import data_folder, record
+from tests.making import data_folder, record, write_file
 
 
 def test_accepted_and_rejected_rows_together_are_the_raw_rows(spark, awkward, target):
@@ -68,6 +68,37 @@ def test_audit_writes_a_preview_of_every_file(spark, tmp_path, target):
         assert (values["pulocationid"] == -1) == (row.source_file == "short")
 
 
+def test_previews_show_the_columns_as_delivered(spark, tmp_path, target):
+    data_dir = data_folder(tmp_path)
+    row = {"pickup_datetime": "2019-03-05 12:00:00", "dropOff_datetime": "", "Airport.Fee": 1.5}
+    write_file(tmp_path / "fhv_trips.parquet/april", [row])
+    assert rows_of(audit_load_by_file(spark, data_dir, target).select("raw_rows")) == [(1,)]
+    for previews in (preview_raw_files(spark, data_dir), spark.read.parquet(target)):
+        ((names, values),) = rows_of(previews.select("column_names", "record"))
+        assert names == "pickup_datetime, dropOff_datetime, Airport.Fee"
+        assert json.loads(values) == row
+
+
+@pytest.mark.parametrize(
+    "gaps",
+    [
+        [("01-01", "01-02", 60), ("03-01", "03-31", 795), ("11-01", "12-31", 1587)],
+        [("01-01", "01-31", 822), ("03-01", "04-30", 1587), ("12-30", "12-31", 60)],
+        [("01-01", "03-02", 1614), ("12-01", "12-31", 795)],
+    ],
+)
+def test_each_outage_is_one_run_however_long(spark, tmp_path, gaps):
+    days = [datetime(2019, 1, 1, 12) + timedelta(days=n) for n in range(365)]
+    rows = [
+        record(FHV, pickup_time=day, pickup_location_id=n)
+        for day in days
+        if not any(first <= f"{day:%m-%d}" <= last for first, last, _ in gaps)
+        for n in range(3 if day.weekday() == 6 else 30)
+    ]
+    found = rows_of(find_volume_outages(spark, data_folder(tmp_path, fhv_trips=rows)))
+    assert [(f"{row[1]:%m-%d}", f"{row[2]:%m-%d}", row[4]) for row in found] == gaps
+
+
 def test_outage_is_found_but_quiet_sundays_are_not(spark, tmp_path):
     days = [datetime(2019, 1, 1, 12) + timedelta(days=n) for n in range(365)]
     lost = {datetime(2019, 7, 9, 12): 0, datetime(2019, 7, 10, 12): 2}

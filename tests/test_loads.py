@@ -19,15 +19,7 @@ from ridemill.services import GREEN, SERVICES, SERVICE_NAMES, YELLOW
 from ridemill.sources.raw import input_path
 from ridemill.sources.warehouse import Warehouse
 from tests.comparing import rows_of, stored_files
-from tests.making import NOON, ZONE_LINES, as_arrow, data_folder, deliver, record
-
-
-def write_file(path: Path, rows: list[dict]) -> None:
-    """A delivered file: no ``source_file`` column, and whatever types its values have."""
-    path.parent.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist(rows)
-    added = {"source_file", "delivered_at"} & set(table.column_names)
-    pq.write_table(table.drop_columns(list(added)), path)
+from tests.making import NOON, ZONE_LINES, as_arrow, data_folder, deliver, record, write_file
 
 
 def test_rate_code_is_chosen_after_dropping_repeats_but_before_filtering(spark, tmp_path):
@@ -52,7 +44,7 @@ def test_load_creates_the_declared_table_once_and_reports_it(spark, tmp_path, ta
     source = input_path(deliver(tmp_path, **{service.raw_table: rows}), service.raw_table)
     report = load_service(spark, service, source, target)
     assert report == LoadReport(target, rows=2, columns=22 if service.metered else 8)
-    assert spark.read.parquet(target).schema == service.table_schema
+    assert spark.read.parquet(f"{target}/schema").schema == service.table_schema
 
     before = stored_files(target)
     with pytest.raises(FileExistsError):
@@ -64,7 +56,11 @@ def test_a_value_that_does_not_fit_fails_the_load_and_adds_no_rows(spark, tmp_pa
     data_dir = data_folder(tmp_path, yellow_trips=[record(YELLOW), record(YELLOW, passengers=1.5)])
     with pytest.raises(SparkRuntimeException, match="passengers does not fit bigint: 1.5"):
         refresh_warehouse(spark, data_dir, target)
-    assert Warehouse(spark, target).read("yellow").isEmpty()
+    assert not list(Path(target).glob("yellow/loads/*/trips/*.parquet"))
+    with pytest.raises(FileNotFoundError, match="no yellow load has finished"):
+        Warehouse(spark, target).read("yellow")
+    with pytest.raises(FileNotFoundError, match="no yellow load has finished"):
+        combine_service_tables(spark, target)
     assert not Path(target, "combined").exists()
 
 
@@ -117,7 +113,7 @@ def test_alignment_quarantines_raw_values_with_the_failing_column(spark, tmp_pat
     rows = [good, good | {"payment_type": 1.5}, good | {"tpep_dropoff_datetime": "soon"}]
     aligned = align_mixed_type_files(spark, data_folder(tmp_path, yellow_retyped=rows), target)
     assert rows_of(aligned.select("pickup_time")) == [(datetime(2019, 3, 10, 2, 30),)]
-    quarantine = spark.read.parquet(f"{target}/quarantine").collect()
+    quarantine = spark.read.parquet(f"{target}/verdict=quarantined").collect()
     values = {row.failing_column: json.loads(row.raw_values) for row in quarantine}
     assert values.keys() == {"payment_type", "dropoff_time"}
     assert values["payment_type"]["payment_type"] == 1.5
@@ -132,4 +128,4 @@ def test_zone_file_sets_invalid_lines_aside(spark, awkward, target):
         (5, None, "NULL", "Outer"),
     ]
     invalid = [(n, ZONE_LINES[n - 1]) for n in (1, 5, 6, 8, 9, 10, 11, 12, 13, 14)]
-    assert rows_of(spark.read.parquet(f"{target}/invalid_lines")) == invalid
+    assert rows_of(spark.read.parquet(f"{target}/invalid_lines/*")) == invalid

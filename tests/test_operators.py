@@ -17,6 +17,7 @@ from ridemill.operators.regression import fit_planes
 from ridemill.operators.repeats import unseen_records
 from ridemill.operators.timeline import count_nearby
 from ridemill.schemas import DOUBLE, LONG, TEXT, declare
+from ridemill.sources.versioned import ScopedLog
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -29,11 +30,14 @@ def test_repeat_rows_spreads_a_frequent_row_over_tasks(spark):
     assert max(Counter(placed).values()) < 200
 
 
-def test_unseen_records_treats_null_as_a_value(spark):
+def test_unseen_records_treats_null_as_a_value(spark, target):
     schema = declare(day=LONG, name=TEXT)
-    seen = literal_frame(spark, [(1, "a"), (1, None), (None, "a"), (3, "b")], schema)
-    arrived = [(1, "a"), (1, None), (None, "a"), (None, None), (1, "b"), (1, "b")]
-    found = unseen_records(literal_frame(spark, arrived, schema), seen, "day")
+    seen = ScopedLog(spark, target, schema, "day", F.col("day") % 2)
+    seen.write(literal_frame(spark, [(1, "a"), (1, None), (None, "a"), (3, "b")], schema), 0)
+    rows = [(1, "a"), (1, None), (None, "a"), (None, None), (1, "b"), (1, "b")]
+    arrived = literal_frame(spark, rows, schema)
+    assert seen.read_for(arrived).count() == 3
+    found = unseen_records(arrived, seen.read_for(arrived))
     assert_same_rows(found, [(1, "b"), (None, None)])
 
 

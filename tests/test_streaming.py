@@ -1,5 +1,6 @@
 """Streams end with the same result however rows are batched, stopped and delivered again."""
 
+import os
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -7,14 +8,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ridemill.catalog import STREAMS
-from ridemill.services import SERVICES, YELLOW
+from ridemill.services import FHV, SERVICES, YELLOW
 from ridemill.streaming.lateness import stream_split_late_trips
-from ridemill.streaming.loading import stream_load_yellow_files
+from ridemill.streaming.loading import stream_dedupe_fhv, stream_load_yellow_files
+from ridemill.streaming.reversals import stream_match_reversals
 from ridemill.streaming.totals import stream_zone_sessions
 from tests.comparing import assert_as_defined, rows_of, stored_files
-from tests.making import NOON, as_arrow, awkward_tables, deliver, record
+from tests.making import NOON, as_arrow, awkward_tables, deliver, record, write_file
 
 TRIP_TABLES = [service.raw_table for service in SERVICES]
 WHOLE_FILE_STREAMS = (stream_load_yellow_files, stream_split_late_trips)
@@ -75,6 +78,54 @@ def test_files_as_delivered_are_cleaned_each_on_its_own(spark, tmp_path, target)
     assert rows_of(table.select("vendor_id")) == [(1,), (1,)]
 
 
+def test_stream_reads_each_file_with_its_own_types(spark, tmp_path, target):
+    folder = tmp_path / "yellow_trips.parquet"
+    write_file(folder / "whole [1] 50%.parquet", [record(YELLOW, passengers=1)])
+    stream_load_yellow_files(spark, str(tmp_path), target)
+    write_file(folder / "text", [record(YELLOW, passengers=2.0, pickup_time=str(NOON))])
+    table = stream_load_yellow_files(spark, str(tmp_path), target)
+    assert rows_of(table.select("passengers", "pickup_time")) == [(1, NOON), (2, NOON)]
+
+
+def test_file_torn_into_equal_halves_fails_the_stream(spark, tmp_path, target):
+    for fares in ((1.0, 2.0), (3.0, 4.0)):
+        deliver(tmp_path, yellow_trips=[record(YELLOW, fare=fare) for fare in fares])
+    with pytest.raises(StreamingQueryException, match="comes with 2 of other content"):
+        stream_load_yellow_files(spark, str(tmp_path), target, files_per_batch=1)
+
+
+@pytest.mark.parametrize("job", [stream_dedupe_fhv, stream_match_reversals])
+def test_batch_opens_no_other_month_of_the_history(spark, tmp_path, target, job):
+    def deliver_month(month: int) -> str:
+        time = NOON.replace(month=month)
+        yellow = [record(YELLOW, pickup_time=time, fare=fare) for fare in (10.0, -10.0)]
+        return deliver(tmp_path, yellow_trips=yellow, fhv_trips=[record(FHV, pickup_time=time)])
+
+    job(spark, deliver_month(3), target)
+    march = {file: file.read_bytes() for file in Path(target).glob("*/*/part=201903/*.parquet")}
+    # Made-up damage, which only a batch that touches March would notice.
+    for file in march:
+        file.write_text("unreadable")
+    data_dir = deliver_month(4)
+    job(spark, data_dir, target)
+    for file, content in march.items():
+        file.write_bytes(content)
+    assert march and job(spark, data_dir, target).count() == 2
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_lateness_follows_arrival_and_not_file_times(spark, tmp_path, target, files_per_batch):
+    straggler = record(YELLOW, source_file="april", pickup_time=datetime(2019, 1, 1))
+    deliver(tmp_path, yellow_trips=[straggler])
+    os.utime(next(tmp_path.glob("yellow_trips.parquet/*")), (1e9, 1e9))
+    arrivals = [("march", datetime(2019, 4, 1)), ("april", datetime(2019, 5, 1))]
+    data_dir = deliver(tmp_path, yellow_trips=[record(YELLOW)], bucket_files=arrivals)
+    assert rows_of(stream_split_late_trips(spark, data_dir, target, files_per_batch)) == [
+        ("april", datetime(2019, 2, 26, 12), 0, 1, 0, 0),
+        ("march", None, 1, 0, 0, 0),
+    ]
+
+
 def test_late_row_joins_two_spells(spark, tmp_path, target):
     start, middle, end = (NOON + timedelta(minutes=n) for n in (0, 15, 30))
     data_dir = deliver(tmp_path, yellow_trips=[record(YELLOW, pickup_time=t) for t in (start, end)])

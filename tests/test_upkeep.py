@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 
 from ridemill import schemas
 from ridemill.operators.frames import literal_frame
+from ridemill.plans.demand.by_zone import pickups_by_zone
 from ridemill.plans.questions.sheets import answer_stored_label_sheet
 from ridemill.plans.revenue.takings import paid_by_zone
 from ridemill.plans.warehouse.publishing import publish_monthly_folders
+from ridemill.plans.warehouse.refresh import refresh_warehouse
 from ridemill.plans.warehouse.resends import replace_resent_files
 from ridemill.plans.warehouse.restart import load_unfinished_files
+from ridemill.plans.warehouse.update import apply_changes, update_warehouse
 from ridemill.plans.warehouse.zone_table import merge_zone_edition
-from ridemill.plans.warehouse.zone_totals import ZoneTotals
+from ridemill.plans.warehouse.zone_totals import ZoneTotals, maintain_zone_totals
 from ridemill.schemas import RAW_YELLOW_RESENT
-from ridemill.services import FHV, YELLOW
+from ridemill.services import FHV, GREEN, YELLOW
 from ridemill.sources import tracked
-from ridemill.sources.deliveries import Delivery
 from ridemill.sources.tables import save_rows
 from ridemill.sources.tracked import TrackedTable
 from ridemill.sources.versioned import VersionedTable
+from ridemill.sources.warehouse import Warehouse
 from ridemill.streaming.loading import stream_load_yellow_files
 from tests.comparing import rows_of, stored_files
 from tests.making import ZONES, as_arrow, data_folder, deliver, record
@@ -45,17 +48,16 @@ def held(table: TrackedTable) -> list[tuple]:
     return rows_of(table.read().select("source_file", "fare"))
 
 
-def test_restart_loads_only_unfinished_files(spark, target, monkeypatch):
-    monkeypatch.setattr(tracked, "MAX_FILES_PER_TASK", 1)
+def test_restart_loads_only_unfinished_files(spark, target):
     table, raw = TrackedTable(spark, target, YELLOW), delivery(spark, None, a=[1], b=[2, 3], c=[4])
     a, b, c = table.pending(raw)
-    table.write(raw.where("fare_amount != 3"), [a, b])
-    table.commit([a])
+    table.commit(table.write([a], raw), [a])
+    table.write([b], raw.where("fare_amount != 3"))
     assert held(table) == [("a", 1)]
 
     assert table.load(raw) == [b, c]
     assert held(table) == [("a", 1), ("b", 2), ("b", 3), ("c", 4)]
-    assert spark.read.parquet(f"{target}/trips").count() == 4
+    assert spark.read.parquet(*(table.part(load, "trips") for load in table.loads())).count() == 4
 
     before = stored_files(target)
     assert table.load(raw) == []
@@ -68,7 +70,7 @@ def test_failed_load_keeps_the_files_committed_before(spark, target, monkeypatch
     with pytest.raises(SparkRuntimeException, match="passengers does not fit"):
         table.load(raw.withColumn("passenger_count", F.expr("if(source_file = 'c', 0.5D, 1D)")))
     assert held(table) == [("a", 1), ("b", 2)]
-    assert table.load(raw) == [Delivery("c", None, 1)]
+    assert [delivery[:3] for delivery in table.load(raw)] == [("c", None, 1)]
 
 
 def test_resent_file_replaces_only_itself_and_is_never_undone(spark, target):
@@ -92,9 +94,110 @@ def test_file_that_grew_without_being_resent_is_not_skipped_silently(spark, targ
         table.load(delivery(spark, None, a=[1, 2]))
 
 
+def test_file_corrected_in_place_is_not_skipped_silently(spark, target):
+    table = TrackedTable(spark, target, YELLOW)
+    table.load(delivery(spark, None, a=[1, 1, 2]))
+    assert table.load(delivery(spark, None, a=[2, 1, 1])) == []
+    with pytest.raises(ValueError, match="comes with 3 of other content"):
+        table.load(delivery(spark, None, a=[3, 3, 2]))
+
+
+def test_old_delivery_stays_readable_until_the_new_one_is_committed(spark, target):
+    table, resent = TrackedTable(spark, target, YELLOW), delivery(spark, FIRST_RESEND, a=[9])
+    table.load(delivery(spark, None, a=[1, 2], b=[3]))
+    pending = table.pending(resent)
+    load = table.write(pending, resent)
+    assert held(table) == [("a", 1), ("a", 2), ("b", 3)]
+    table.commit(load, pending)
+    assert held(table) == [("a", 9), ("b", 3)]
+
+
+def test_folder_of_another_kind_is_neither_read_nor_loaded(spark, target):
+    table, raw = TrackedTable(spark, target, YELLOW), delivery(spark, None, a=[1])
+    save_rows(raw, target)
+    with pytest.raises(FileNotFoundError, match="no yellow load"):
+        table.read()
+    with pytest.raises(ValueError, match="other than a service table"):
+        table.load(raw)
+
+
+def test_number_of_stored_files_follows_neither_tasks_nor_deliveries(spark, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    raw = delivery(session, None, **{f"file {n}": list(range(1, 50)) for n in range(20)})
+    TrackedTable(session, target, YELLOW).load(raw)
+    assert len(list(Path(target).glob("loads/*/trips/*.parquet"))) <= 2
+
+
+def test_every_kind_of_load_adds_to_a_refreshed_warehouse(spark, tmp_path, target):
+    def sizes() -> list[int]:
+        tables = ("yellow", "green", "fhv", "combined")
+        return [Warehouse(spark, target).read(table).count() for table in tables]
+
+    trips = {service.raw_table: [record(service)] for service in (YELLOW, GREEN, FHV)}
+    data_dir = data_folder(tmp_path, **trips)
+    refresh_warehouse(spark, data_dir, target)
+    resent = [record(YELLOW, delivered_at=FIRST_RESEND, fare=fare) for fare in (1.0, 2.0)]
+    replace_resent_files(spark, deliver(tmp_path, yellow_resent=resent), f"{target}/yellow")
+    assert sizes() == [2, 1, 1, 4]
+    deliver(tmp_path, yellow_trips=[record(YELLOW, source_file="april")])
+    load_unfinished_files(spark, data_dir, target)
+    assert sizes() == [3, 1, 1, 5]
+    deliver(tmp_path, yellow_trips=[record(YELLOW, source_file="may")])
+    stream_load_yellow_files(spark, data_dir, f"{target}/yellow")
+    assert sizes() == [4, 1, 1, 6]
+
+
+def test_update_moves_the_answers_once(spark, tmp_path, target):
+    data_dir = data_folder(
+        tmp_path,
+        yellow_trips=[record(YELLOW)],
+        fhv_trips=[record(FHV)],
+        yellow_resent=[record(YELLOW, delivered_at=FIRST_RESEND, total_amount=n) for n in (4, 5)],
+        zone_lookup=ZONES,
+        zone_csv_lines=[(1, "header"), (2, "1,North,Marina,Inner")],
+    )
+    assert rows_of(update_warehouse(spark, data_dir, target)) == [
+        ("paid", "Harbour", 13.3, 0),
+        ("paid", "Marina", 0, 9),
+        ("period", "afternoon", 2, 3),
+        ("season", "Spring", 2, 3),
+        ("weekday", "Tuesday", 2, 3),
+        ("zone", "Harbour", 2, 0),
+        ("zone", "Marina", 0, 3),
+    ]
+    assert Warehouse(spark, target).versions("combined").latest().count() == 3
+    before = stored_files(target)
+    assert apply_changes(spark, data_dir, target).where("amount_before != amount_after").isEmpty()
+    assert stored_files(target) == before
+
+
+def test_reports_see_a_merged_zone_edition(spark, tmp_path, target):
+    zones = {"zone_lookup": ZONES[:1], "zone_csv_lines": [(1, "1,North,Marina,Inner")]}
+    data_dir = data_folder(tmp_path, fhv_trips=[record(FHV)], **zones)
+    refresh_warehouse(spark, data_dir, target)
+    merge_zone_edition(spark, data_dir, target)
+    assert rows_of(pickups_by_zone(spark, target).select("zone_name")) == [("Marina",)]
+
+
+def test_zone_totals_report_the_same_on_a_second_run(spark, tmp_path, target):
+    resent = [record(YELLOW, delivered_at=FIRST_RESEND, total_amount=n) for n in (4, 5)]
+    data_dir = data_folder(tmp_path, yellow_trips=[record(YELLOW)], yellow_resent=resent)
+    for _ in range(2):
+        assert rows_of(maintain_zone_totals(spark, data_dir, target)) == [(1, 1, 2, 13.3, 9)]
+
+
+def test_month_published_again_leaves_no_stale_folder(spark, tmp_path, target):
+    green = [record(GREEN), record(GREEN, pickup_time=datetime(2019, 4, 1))]
+    publish_monthly_folders(spark, data_folder(tmp_path / "old", green_trips=green), target)
+    data_dir = data_folder(tmp_path / "new", yellow_trips=[record(YELLOW)])
+    published = publish_monthly_folders(spark, data_dir, target, month="2019-03")
+    assert rows_of(published.select("service", "pickup_month")) == [("green", 4), ("yellow", 3)]
+
+
 def test_reports_follow_a_warehouse_that_is_loaded_file_by_file(spark, tmp_path, target):
     data_dir = data_folder(tmp_path, yellow_trips=[record(YELLOW)], fhv_trips=[record(FHV)])
-    save_rows(literal_frame(spark, ZONES, schemas.ZONES), f"{target}/zones")
+    Warehouse(spark, target).versions("zones").write(literal_frame(spark, ZONES, schemas.ZONES), 0)
     assert load_unfinished_files(spark, data_dir, target).count() == 2
     assert rows_of(paid_by_zone(spark, target).select("total_paid")) == [(13.3,)]
 
