@@ -7,11 +7,14 @@ judged mostly by its neighbours, and one with many by itself.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemill.llm.batches import array_function
 from ridemill.llm.shuffling import look_up, settle
 
 # Common public suffixes of two labels. Pass the full public list where it matters.
@@ -24,6 +27,7 @@ CONFIDENCE = 0.95
 LEVELS = ("site", "domain", "suffix", "web")
 # A prior is worth between this few and this many pages, and the third where the data cannot tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
+_WELL_KNOWN = 50
 
 
 def with_ancestors(hosts: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
@@ -52,22 +56,20 @@ def with_ancestors(hosts: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES)
 def prior_strength(members: DataFrame, parent: str) -> float:
     """The beta-binomial prior's weight in pages, by the moments of members around their parents.
 
-    Pearson's statistic would equal its degrees of freedom if siblings had one rate. Its excess
-    over that measures how much their true rates differ.
+    If siblings had one rate, their spread would be that of sampling alone; its excess over that
+    measures how much their true rates differ (Kleinman, 1973). A member's weight in the spread
+    stops growing once its rate is fairly well known, so one huge host does not set the result.
     """
-    families = members.groupBy(parent).agg(
-        F.count("*").alias("size"),
-        F.sum("pages").alias("n"),
-        F.expr("sum(bad) / sum(pages) AS rate"),
-        F.expr("sum(bad * bad / pages) AS squares"),
-        F.expr("sum(pages * pages) AS square_sizes"),
+    weighted = members.selectExpr("*", "bad / pages AS p", f"least(pages, {_WELL_KNOWN}) AS w")
+    families = weighted.groupBy(parent).agg(
+        F.expr("sum(w * p) / sum(w) AS rate"),
+        F.expr("sum(w * p * p) - pow(sum(w * p), 2) / sum(w) AS spread"),
+        F.expr("sum(w / pages) - sum(w * w / pages) / sum(w) AS by_sampling"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS at_most"),
     )
     excess, scale = (
-        families.where("size > 1 AND rate > 0 AND rate < 1")
-        .selectExpr(
-            "sum((squares - n * rate * rate) / (rate * (1 - rate)) - (size - 1))",
-            "sum(n - square_sizes / n - (size - 1))",
-        )
+        families.where("rate > 0 AND rate < 1")
+        .selectExpr("sum(spread / rate / (1 - rate) - by_sampling)", "sum(at_most - by_sampling)")
         .first()
     )
     if scale is None or scale < 1:
@@ -75,17 +77,21 @@ def prior_strength(members: DataFrame, parent: str) -> float:
     return min(MAX_STRENGTH, max(MIN_STRENGTH, scale / excess - 1)) if excess > 0 else MAX_STRENGTH
 
 
-def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
-    """The rate that a beta(a, b) variable exceeds with that confidence, for a and b from 1 on.
+def _beta_quantiles(a: pa.Array, b: pa.Array, share: float) -> np.ndarray:
+    """Integrates over the log-odds, where the density is one smooth hump of known place and width."""
+    a, b = a.to_numpy()[:, None], b.to_numpy()[:, None]
+    step = np.sqrt(1 / a + 1 / b) / 8
+    log_odds = np.log(a / b) + step * np.arange(-80, 81)
+    log_density = a * log_odds - (a + b) * np.logaddexp(0, log_odds)
+    mass = np.exp(log_density - log_density[:, 80:81])
+    wanted = share * mass.sum(axis=1, keepdims=True) - (mass.cumsum(axis=1) - mass)
+    cells = np.clip(wanted / mass, 0, 1).sum(axis=1)
+    return 1 / (1 + np.exp(-log_odds[:, 0] - (cells - 0.5) * step[:, 0]))
 
-    This is formula 26.5.22 of Abramowitz and Stegun.
-    """
-    z = NormalDist().inv_cdf(confidence)
-    bend = (z * z - 3) / 6
-    by_a, by_b = 1 / (2 * a - 1), 1 / (2 * b - 1)
-    h = 2 / (by_a + by_b)
-    w = z * F.sqrt(h + bend) / h - (by_b - by_a) * (bend + 5 / 6 - 2 / (3 * h))
-    return a / (a + b * F.exp(2 * w))
+
+def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
+    """The rate that a beta(a, b) variable exceeds with that confidence, for a and b from 1 on."""
+    return array_function(partial(_beta_quantiles, share=1 - confidence), "double")(a, b)
 
 
 def host_reputation(
