@@ -118,7 +118,8 @@ def daily_peaks(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("rise", running_sum("instant", "minute"))
         .groupBy(*keys, "minute")
         .agg(F.sum("change").alias("change"), F.max(rank).alias("best"))
-        .withColumns({"day": floor_to(F.col("minute"), DAY), "delay": F.pmod(-F.col("best"), MINUTE)})
+        .withColumn("delay", F.pmod(-F.col("best"), MINUTE))
+        .withColumn("day", floor_to(F.col("minute"), DAY))
     )
     above_closing = F.expr(f"(best + delay) div {MINUTE} - change")
     days = (

@@ -80,7 +80,7 @@ def audit_load_by_file(spark: SparkSession, data_dir: str, target: str | None =
 
     def account(service: Service) -> DataFrame:
         kinds = read_delivered_files(spark, input_path(data_dir, service.raw_table), service).kinds
-        judged = (normalise(kind, service).withColumn("is_trip", is_trip(service)) for kind in kinds)
+        judged = (normalise(raw, service).withColumn("is_trip", is_trip(service)) for raw in kinds)
         digests = union_all(digest_records(rows, ["source_file", "is_trip"]) for rows in judged)
         return (
             count_copies(digests)

@@ -31,7 +31,7 @@ def find_volume_outages(
 ) -> DataFrame:
     """Find runs of days on which a service has far fewer rides than usual, as when data is lost.
 
-    A day is healthy if it has at least ``max_share`` of the year's median for its weekday. The usual
+    A healthy day has at least ``max_share`` of the year's median for its weekday. The usual
     number is the median of the healthy days of that weekday from four weeks before to four weeks
     after or, deep in a long outage, the year's. A run of days below ``max_share`` of the usual is
     reported if chance cannot explain its shortfall; a weekday without service does not end it.
@@ -46,7 +46,7 @@ def find_volume_outages(
     rides, weekday = F.col("rides"), Window.partitionBy("service", F.dayofweek("pickup_date"))
     nearby = weekday.orderBy("pickup_date").rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND)
     healthy_rides = F.when(rides >= max_share * F.col("typical"), rides)
-    full_days_so_far = F.count_if(~F.col("is_short"))
+    so_far = Window.partitionBy("service").orderBy("pickup_date")
     return (
         count_daily_rides(spark, data_dir, year)
         .withColumn("typical", F.percentile(rides, 0.5).over(weekday))
@@ -54,7 +54,7 @@ def find_volume_outages(
         .withColumns({"other_rides": of_others("rides"), "other_usual": of_others("usual")})
         .where("usual > 0")
         .withColumn("is_short", rides < max_share * F.col("usual"))
-        .withColumn("run", full_days_so_far.over(Window.partitionBy("service").orderBy("pickup_date")))
+        .withColumn("run", F.count_if(~F.col("is_short")).over(so_far))
         .where("is_short")
         .groupBy("service", "run")
         .agg(

@@ -85,7 +85,7 @@ def load_bucket(
 ) -> DataFrame:
     """Build a new warehouse from the files in a landing bucket and the zone CSV, and audit it.
 
-    A service's files are all objects whose names start with ``<service>/<year>``; those that are not
+    A service's files are all objects whose names start with ``<service>/<year>``; any that are not
     Parquet are logged and listed beside its trips. Lines of the zone file that are no zone, such as
     its header, are kept in the table ``invalid_lines``.
     """

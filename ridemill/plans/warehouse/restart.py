@@ -63,7 +63,7 @@ def _raw_files(table: TrackedTable, data_dir: str) -> list[DataFrame]:
 
 
 def _stop_halfway(table: TrackedTable, data_dir: str) -> None:
-    """Leave a table as a crash would: half of its files in, and one more written but uncommitted."""
+    """Leave a table as a crash would: half of its files in, one more written but uncommitted."""
     kinds = _raw_files(table, data_dir)
     pending = table.pending(*kinds)
     half = len(pending) // 2

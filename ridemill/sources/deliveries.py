@@ -53,7 +53,7 @@ def pending_deliveries(kinds: Sequence[DataFrame], ledger: DataFrame) -> list[De
     """Each file's latest delivery among raw rows, if it is newer than all in the ledger, by name.
 
     One row per delivery is collected. A file's current delivery that comes again with other rows
-    was either cut in two or changed in place; skipping it would lose rows unseen, so it is an error.
+    was either cut in two or changed in place; skipping it would lose rows unseen, so this raises.
     """
     if not kinds:
         return []

@@ -66,10 +66,12 @@ class ScopedLog(VersionedTable):
     """A growing log of which a reader needs only the rows with certain values of one column.
 
     That column, the ``scope``, must have few values, as days and files do. Each version has one
-    folder for each value of ``part``, a whole number that follows from the scope, such as the month.
+    folder for each value of ``part``, a number that follows from the scope, such as the month.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, scope: str, part: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, scope: str, part: Column
+    ):
         super().__init__(spark, path, schema)
         self.scope = scope
         self._part = F.coalesce(part.cast("string"), F.lit("none")).alias("part")

@@ -47,8 +47,8 @@ def stream_raw(
 def stream_paths(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``path`` of each file as it arrives, for jobs that read each with its own types."""
     listing = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.readStream.format("binaryFile").schema(listing)
-    return _follow(reader.option("recursiveFileLookup", True), source, files_per_batch).select("path")
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    return _follow(reader.schema(listing), source, files_per_batch).select("path")
 
 
 def stream_services(

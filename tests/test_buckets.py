@@ -94,7 +94,7 @@ def test_unconvertible_rows_are_quarantined_and_a_changed_file_fails(spark, tmp_
     write_file(file, rows[::-1])
     load_new_bucket_files(spark, bucket, target)
     write_file(file, [retyped(tip=3.0), *rows[1:]])
-    with pytest.raises(ValueError, match="loaded with 3 rows and now comes with 3 of other content"):
+    with pytest.raises(ValueError, match="3 rows and now comes with 3 of other content"):
         load_new_bucket_files(spark, bucket, target)
 
 

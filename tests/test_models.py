@@ -194,7 +194,8 @@ def test_anomalies_are_flagged_for_the_right_reason(spark, tmp_path):
 
 
 def test_green_hailing_fee_explains_part_of_the_total(spark, tmp_path):
-    data_dir = data_folder(tmp_path, green_trips=[record(GREEN, ehail_fee=1.95, total_amount=15.25)])
+    trip = record(GREEN, ehail_fee=1.95, total_amount=15.25)
+    data_dir = data_folder(tmp_path, green_trips=[trip])
     assert rows_of(detect_anomalous_trips(spark, data_dir).select("unexplained")) == [(0,)]
 
 

@@ -86,11 +86,12 @@ def test_peaks_are_ordered_by_minute_and_aggregated_by_hash(spark, warehouse, ex
     assert "SortAggregate" not in plan
 
 
-def test_many_route_norms_do_not_shuffle_trips_by_service(spark, sample, executed_plan, monkeypatch):
+def test_many_norms_do_not_shuffle_trips_by_service(spark, sample, executed_plan, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    shuffles = re.findall("hashpartitioning.*", executed_plan(detect_anomalous_trips(session, sample)))
+    plan = executed_plan(detect_anomalous_trips(session, sample))
+    shuffles = re.findall("hashpartitioning.*", plan)
     assert len(shuffles) == 2 and not any("service" in shuffle for shuffle in shuffles)
 
 
