@@ -29,7 +29,7 @@ FILTER_BITS, FEATURES_PER_FILTER, BITS_PER_FEATURE = 2048, 160, 5
 NOISE_MARGIN = 4
 
 _UNRANKED = ENTROPY_LEVELS
-# n * log2(n) for each count that a byte can have in a window, in fixed point so that sums are exact.
+# n * log2(n) for each count that a byte can have in a window, in fixed point for exact sums.
 _COUNTS = np.arange(WINDOW_BYTES + 1)
 _ORDERLINESS = np.rint(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * 4096).astype(np.int32)
 
@@ -163,18 +163,17 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 def fingerprint_documents(
     documents: DataFrame, ranks: np.ndarray | None = None, **versions: str
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``text`` and ``fingerprint``, by the documents' own ranks if none given.
+    """Each row's ``doc_id``, ``text`` and ``fingerprint``; ranks default to the documents' own.
 
     ``versions`` name columns with other texts to compare with. ``draft="old_text"`` adds the
     columns ``draft_text``, ``draft_fingerprint`` and ``near_draft``, the likeness of the two.
     """
     ranks = rank_entropies(documents) if ranks is None else ranks
     others = (F.col(column).alias(f"{name}_text") for name, column in versions.items())
+    digests = {f"{name}_fingerprint": fingerprint(f"{name}_text", ranks) for name in versions}
+    scores = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions}
     return (
         documents.select(document_id(), whole_text(), *others)
-        .withColumn("fingerprint", fingerprint("text", ranks))
-        .withColumns({f"{name}_fingerprint": fingerprint(f"{name}_text", ranks) for name in versions})
-        .withColumns(
-            {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions}
-        )
+        .withColumns({"fingerprint": fingerprint("text", ranks), **digests})
+        .withColumns(scores)
     )

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ridemill.llm.arrays import sliding_minimum
 from ridemill.llm.batches import text_function

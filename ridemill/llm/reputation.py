@@ -78,7 +78,7 @@ def prior_strength(members: DataFrame, parent: str) -> float:
 
 
 def _beta_quantiles(a: pa.Array, b: pa.Array, share: float) -> np.ndarray:
-    """Integrates over the log-odds, where the density is one smooth hump of known place and width."""
+    """Integrates over the log-odds, where the density is a smooth hump of known width."""
     a, b = a.to_numpy()[:, None], b.to_numpy()[:, None]
     step = np.sqrt(1 / a + 1 / b) / 8
     log_odds = np.log(a / b) + step * np.arange(-80, 81)

@@ -133,7 +133,7 @@ def _uses(texts: list[str], rows: pa.RecordBatch) -> Columns:
 
 
 def _count_uses(examples: DataFrame) -> DataFrame:
-    """For each ``word``, arrays of its ``toxic`` and ``ordinary`` uses outside each fold, and all."""
+    """Each ``word``'s ``toxic`` and ``ordinary`` uses: outside each fold, and then in all."""
     uses = map_texts(examples, _uses, "word string, context long, toxic boolean, fold int")
     different = uses.groupBy("word", "context", "toxic").agg(F.min("fold").alias("fold"))
     counts = (
@@ -170,7 +170,8 @@ def _train_dictionaries(counts: DataFrame, left_out: int) -> Dictionaries:
         chosen = windows.orderBy(F.desc(kind), "word").limit(DICTIONARY_WINDOWS).toArrow()
         return _train_dictionary(chosen["word"].to_pylist())
 
-    return Dictionaries(train(words.where("ordinary >= toxic"), "ordinary"), train(telling, "toxic"))
+    harmless = words.where("ordinary >= toxic")
+    return Dictionaries(train(harmless, "ordinary"), train(telling, "toxic"))
 
 
 def _unseen_features(texts: list[str], folds: pa.Array, trained: list[Dictionaries]) -> list:
@@ -200,10 +201,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic``. Null labels, and those of absent documents, are ignored;
+    ``labels`` has ``doc_id`` and ``toxic``. Null labels and those of absent documents are ignored;
     a document with several is toxic if one says so. Without any toxic example nothing is rejected.
     """
-    verdicts = labels.groupBy(document_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    verdicts = labels.groupBy(document_id()).agg(F.expr("max(boolean(toxic)) AS toxic"))
     present = verdicts.dropna().join(documents.select(document_id()), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     examples = (
@@ -223,7 +224,7 @@ def train_toxicity(
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic. Null and empty texts score as texts without any sign."""
+    """The probability that a text is toxic. Null and empty texts score as harmless ones."""
 
     def scores(texts: list[str]) -> np.ndarray:
         features = _features(texts, model.dictionaries, _REMEMBERED_WINDOWS)

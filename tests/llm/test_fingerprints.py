@@ -22,7 +22,8 @@ def entropy_level(window: bytes) -> float:
 def test_rolling_entropy_is_that_of_each_window():
     data = prose(200, 0).encode() + bytes(100) + bytes(range(256))
     expected = [entropy_level(data[n : n + 64]) for n in range(len(data) - 63)]
-    assert fingerprints._entropies(np.frombuffer(data, np.uint8)) == pytest.approx(expected, abs=1.01)
+    levels = fingerprints._entropies(np.frombuffer(data, np.uint8))
+    assert levels == pytest.approx(expected, abs=1.01)
 
 
 def test_features_are_the_windows_that_win_often_enough(spark):
@@ -47,7 +48,8 @@ def test_likeness_follows_the_shared_part(spark):
     frame = literal_frame(spark, rows, declare(DOCUMENTS, changed=TEXT))
     compared = fingerprint_documents(frame, new="changed")
     reverse = likeness("new_fingerprint", "fingerprint")
-    _, near, back, digests = zip(*rows_of(compared.select("doc_id", "near_new", reverse, "fingerprint")))
+    found = rows_of(compared.select("doc_id", "near_new", reverse, "fingerprint"))
+    _, near, back, digests = zip(*found)
     assert near == back
     assert near == pytest.approx([1, 0.95, 0.5, 0, 0, 0], abs=0.07)
     assert len(base64.b64decode(digests[0])) in (3 * 256, 4 * 256)

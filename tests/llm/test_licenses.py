@@ -40,7 +40,8 @@ def test_alignment_scores_as_the_plain_table_does(band):
 
 def test_every_template_is_found_as_itself(spark):
     texts = [f"é🙂 {prose(40, n)}\n{one.text}\n{prose(9, n)}" for n, one in enumerate(TEMPLATES)]
-    assert matches_in(spark, texts) == [[(one.license, 1, one.text.strip("."))] for one in TEMPLATES]
+    expected = [[(one.license, 1, one.text.strip("."))] for one in TEMPLATES]
+    assert matches_in(spark, texts) == expected
 
 
 def test_damaged_text_in_a_comment_is_found_with_its_coverage(spark):
@@ -56,7 +57,7 @@ def test_damaged_text_in_a_comment_is_found_with_its_coverage(spark):
 
 
 def test_each_occurrence_counts_and_other_licenses_do_not(spark):
-    texts = ["All rights reserved. " * 30, "Released under the Acme License.", "rights reserved all"]
+    texts = ["All rights reserved. " * 30, "Released under the Acme License.", "rights reserved"]
     assert [len(found) for found in matches_in(spark, texts)] == [30, 0, 0]
 
 

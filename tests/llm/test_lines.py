@@ -62,7 +62,7 @@ def test_documents_lose_the_lines_that_repeat_earlier_ones(spark, nothing_is_sma
     def repeats(line: str, earlier: str) -> bool:
         return edit_distance(line, earlier, 2 * (min(len(line), len(earlier)) >= 20)) is not None
 
-    stays = [not a.strip() or not any(repeats(a, b) for b in lines[:n]) for n, a in enumerate(lines)]
+    stays = [not (a.strip() and any(repeats(a, b) for b in lines[:n])) for n, a in enumerate(lines)]
     starts = range(0, len(lines), 6)
     rows = [(n, "\n".join(lines[n : n + 6])) for n in reversed(starts)]
     kept = {n: [lines[m] for m in range(n, n + 6) if stays[m]] for n in starts}
@@ -73,12 +73,13 @@ def test_documents_lose_the_lines_that_repeat_earlier_ones(spark, nothing_is_sma
 
 
 def test_removals_name_their_source_and_no_step_runs_python(spark, monkeypatch, capsys):
-    monkeypatch.setattr(shuffling, "stage", lambda frame, name: frame.explain() or stage(frame, name))
-    rows = [(1, "Title\nSubscribe to our newsletter"), (2, "Subscribe to your newsletter!\n\nTitle")]
+    monkeypatch.setattr(shuffling, "stage", lambda rows, name: rows.explain() or stage(rows, name))
+    rows = [(1, "Title\nSign up for our letters"), (2, "Sign up for your letters!\n\nTitle")]
     result = remove_repeated_lines(documents(spark, rows))
     result.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
-    assert rows_of(result.select("doc_id", F.inline("removed"))) == [(2, 0, 1, 1, 2), (2, 2, 1, 0, 0)]
+    removals = result.select("doc_id", F.inline("removed"))
+    assert rows_of(removals) == [(2, 0, 1, 1, 2), (2, 2, 1, 0, 0)]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
@@ -88,4 +89,5 @@ def test_odd_rows_and_no_rows(spark, rows):
         (doc_id, text.removesuffix(shared).removesuffix("\n") if (doc_id or 0) > 4 else text)
         for doc_id, text in rows
     ]
-    assert_same_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+    found = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text"), expected)

@@ -1,4 +1,4 @@
-"""Packed sequences hold exactly the documents' tokens, within every capacity and with little waste."""
+"""Packed sequences hold exactly the documents' tokens, within capacity and with little waste."""
 
 import os
 import random

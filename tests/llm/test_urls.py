@@ -19,7 +19,7 @@ OUTCOMES = declare(url=TEXT, is_bad=BooleanType())
 
 def test_longest_fitting_rule_decides_and_odd_urls_have_no_host(spark):
     cases = {
-        "http://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "x://WWW.Example.com/en/?b#c": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "https://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
