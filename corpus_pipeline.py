@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark. All but the last return the columns of ``docs``, extra ones included.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
+and the benchmark. All but the last return the columns of ``docs``, extra ones included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Texts without words are one group."""
+    """Keep the first document of each group of near duplicates. Wordless texts are one group."""
     return drop_near_duplicates(docs)
 
 
