@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.operators.frames import broadcast_if_small
 from ridemill.sources.raw import input_path
 
+# The number of longs in the bit filter of ``sift``.
+_FILTER_WORDS = 2**18
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
@@ -26,13 +30,31 @@ def row_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(row_key(), F.struct("*").alias("original"))
+
+
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join one row of ``findings`` per ``row_key`` to the documents.
 
     All columns of a document come packed in the struct ``original``, so none can clash.
     """
-    keyed = documents.select(row_key(), F.struct("*").alias("original"))
-    return keyed.join(findings, "row_key", how)
+    return _keyed(documents).join(findings, "row_key", how)
+
+
+def sift(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a ``row_key`` among the findings, and those that cannot.
+
+    Only the first need be shuffled for a join. The two are told apart by a bit filter of fixed
+    size; with tens of millions of findings it fills up, and then merely saves less.
+    """
+    slot = f"pmod(xxhash64(row_key), {64 * _FILTER_WORDS})"
+    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    words = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = _keyed(documents).withColumn("word", word)
+    marked = marked.join(broadcast_if_small(words, _FILTER_WORDS), "word", "left")
+    is_set = F.col("bits").bitwiseAND(bit).eqNullSafe(bit)
+    return marked.where(is_set).select("original.*"), marked.where(~is_set).select("original.*")
 
 
 def text_bytes(documents: DataFrame) -> int:

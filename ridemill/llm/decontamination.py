@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.batches import Columns, map_texts
-from ridemill.llm.corpus import row_key, whole_text, with_findings
+from ridemill.llm.corpus import row_key, sift, whole_text, with_findings
 from ridemill.llm.shuffling import settle
 from ridemill.llm.words import BASE, split_words
 
@@ -192,4 +192,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
     leaks = _leaks(documents, benchmark, rule).select("row_key")
-    return with_findings(documents, leaks, "left_anti").select("original.*")
+    suspects, others = sift(documents, leaks)
+    return with_findings(suspects, leaks, "left_anti").select("original.*").union(others)
