@@ -33,7 +33,7 @@ class _Wording(NamedTuple):
     license: str
     words: np.ndarray
     key_words: frozenset[int]
-    fingerprints: int
+    min_fingerprints: float
 
 
 class _Index(NamedTuple):
@@ -60,7 +60,9 @@ def winnow(hashes: np.ndarray, window: int = WINNOW_WINDOW) -> np.ndarray:
     return np.unique(order[sliding_minimum(np.argsort(order), min(window, len(hashes)))])
 
 
-def _build_index(templates: Sequence[Template]) -> _Index:
+def _build_index(templates: Sequence[Template], min_coverage: float) -> _Index:
+    # A changed word spoils the grams that hold it; allow for twice as many as is usual.
+    surviving = 1 - 2 * GRAM_WORDS * (1 - min_coverage)
     wordings, postings = [], defaultdict(list)
     for number, template in enumerate(templates):
         words = _word_hashes(template.text)
@@ -71,7 +73,7 @@ def _build_index(templates: Sequence[Template]) -> _Index:
         for position in kept:
             postings[int(grams[position])].append((number, position))
         key_words = frozenset(_word_hashes(template.key_words).tolist())
-        wordings.append(_Wording(template.license, words, key_words, len(kept)))
+        wordings.append(_Wording(template.license, words, key_words, surviving * len(kept)))
     if not 0 < sum(len(wording.words) for wording in wordings) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates must have between 1 and {MAX_TEMPLATE_WORDS} words")
     return _Index(wordings, dict(postings), np.array(sorted(postings), np.uint64))
@@ -113,16 +115,15 @@ def _occurrences(
     places, positions = np.array(hits).T
     diagonals, length = places - positions, len(wording.words)
     band = min(BAND, length // 2)
-    # A changed word spoils the grams that hold it; allow for twice as many as is usual.
-    enough = wording.fingerprints * (1 - 2 * GRAM_WORDS * (1 - min_coverage))
     free_from, tried = 0, set()
     for number, (place, diagonal) in enumerate(zip(places.tolist(), diagonals.tolist())):
         if place < free_from or diagonal in tried:
             continue
         tried.add(diagonal)
         start, stop = max(free_from, diagonal - band), diagonal + length + band
-        nearby = diagonals[number : np.searchsorted(places, stop)]
-        if (abs(nearby - diagonal) <= band).sum() < enough:
+        nearby = slice(number, np.searchsorted(places, stop))
+        in_band = positions[nearby][abs(diagonals[nearby] - diagonal) <= band]
+        if len(set(in_band.tolist())) < wording.min_fingerprints:
             continue
         region = words[start:stop]
         if not wording.key_words.issubset(region.tolist()):
@@ -143,6 +144,21 @@ def _best_of_overlapping(matches: list[_Match], n_words: int) -> list[_Match]:
     return sorted(kept, key=lambda one: one.first)
 
 
+def _matches(
+    words: np.ndarray, places_by_gram: dict[int, list[int]], index: _Index, min_coverage: float
+) -> Iterator[_Match]:
+    """All matches in one text. A template is tried only if the text has enough of it somewhere."""
+    shared, vocabulary = defaultdict(list), set(words.tolist())
+    for gram, places in places_by_gram.items():
+        for number, position in index.postings[gram]:
+            shared[number].append((places, position))
+    for number, found in shared.items():
+        wording = index.wordings[number]
+        if len(found) >= wording.min_fingerprints and wording.key_words <= vocabulary:
+            hits = sorted((place, position) for places, position in found for place in places)
+            yield from _occurrences(wording, words, hits, min_coverage)
+
+
 def _scan(texts: list[str], index: _Index, min_coverage: float) -> list[list[tuple]]:
     words = split_words(texts, folded=True)
     hashes = words.hashes()
@@ -151,16 +167,11 @@ def _scan(texts: list[str], index: _Index, min_coverage: float) -> list[list[tup
     places = np.flatnonzero(nearest == grams)
     hits = defaultdict(lambda: defaultdict(list))
     for place, owner in zip(places, np.searchsorted(words.bounds, places, "right") - 1):
-        for number, position in index.postings[int(grams[place])]:
-            hits[owner][number].append((place - words.bounds[owner], position))
+        hits[owner][int(grams[place])].append(int(place - words.bounds[owner]))
     results = [[] for _ in texts]
-    for owner, by_template in hits.items():
+    for owner, places_by_gram in hits.items():
         own = slice(*words.bounds[owner : owner + 2])
-        matches = [
-            match
-            for number, found in by_template.items()
-            for match in _occurrences(index.wordings[number], hashes[own], found, min_coverage)
-        ]
+        matches = list(_matches(hashes[own], places_by_gram, index, min_coverage))
         results[owner] = [
             (one.license, one.coverage, words.starts[own][one.first], words.ends[own][one.last])
             for one in _best_of_overlapping(matches, own.stop - own.start)
@@ -180,7 +191,7 @@ def license_matches(
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
-    scan = partial(_scan, index=_build_index(templates), min_coverage=min_coverage)
+    scan = partial(_scan, index=_build_index(templates, min_coverage), min_coverage=min_coverage)
     match = "struct<license string, coverage double, start long, end long>"
     return text_function(scan, f"array<{match}>")(text)
 

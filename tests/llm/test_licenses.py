@@ -61,6 +61,11 @@ def test_each_occurrence_counts_and_other_licenses_do_not(spark):
     assert [len(found) for found in matches_in(spark, texts)] == [30, 0, 0]
 
 
+def test_one_phrase_of_many_templates_over_and_over_is_no_match(spark):
+    texts = ["of the software " * 60_000, "licensed under the " * 60_000]
+    assert matches_in(spark, texts) == [[], []]
+
+
 def test_sample_notices_are_all_found(spark, sample):
     notices = {
         "All-Rights-Reserved": "All rights reserved.",
