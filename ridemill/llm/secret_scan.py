@@ -5,7 +5,9 @@ reported only if it decodes to something that parses as a key or a token, or tha
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,11 +35,13 @@ _DIGIT = "[A-Za-z0-9+/_-]"
 _BREAK = r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*)"
 _BASE64 = rf"(?:\\n)?({_DIGIT}{{24,}}(?:{_BREAK}{_DIGIT}+)*={{0,2}})"
 _HEX = r"(?:[0-9A-Fa-f]{2}){16,}"
-_TOKEN = r"\bey[\w-]{10,}\.[\w-]{3,}\.[\w-]+"
+_TOKEN = r"(?<![\w-])ey[\w-]{10,}\.[\w-]{3,}\.[\w-]+"
 _BASIC = r"(?i:basic) +([A-Za-z0-9+/]{8,}={0,2})"
 _ANY_CANDIDATE = "|".join([*(pattern for pattern, _ in _PLAIN.values()), _DIGIT + "{24}", _BASIC])
 # How many encodings deep a secret is still looked for.
 MAX_LAYERS = 3
+# How DER and OpenSSH keys begin in base64, and more digits than a 16,384-bit RSA key has.
+_KEY_OPENINGS, _LONGEST_KEY = ("M", "b3BlbnNzaC"), 2**14
 
 
 def _plain_spans(text: str) -> Iterator[Span]:
@@ -58,22 +62,20 @@ def _holds_secret(data: bytes, layers: int) -> bool:
 
 def _base64_spans(text: str, start: int, end: int, layers: int) -> Iterator[Span]:
     """The keys that begin on any line of a run of base64; failing that, the run if it wraps one."""
-    lines = [line.span(1) for line in re.compile(rf"\\[rn]|({_DIGIT}+)").finditer(text, start, end)]
-    lines = [(first, stop) for first, stop in lines if first >= 0]
-    digits = "".join(text[first:stop] for first, stop in lines)
-    found, skipped = False, 0
-    for number, (first, stop) in enumerate(lines):
-        # Both key encodings have fixed first bytes, and a key has at most 2**16 bytes.
-        begins_key = text.startswith(("M", "b3BlbnNzaC"), first)
-        if begins_key and (key := private_key(decode_base64(digits[skipped : skipped + 2**17]))):
-            left = -(-key[1] * 4 // 3)
-            for line_start, line_stop in lines[number:]:
-                if left <= line_stop - line_start:
-                    break
-                left -= line_stop - line_start
-            found = True
-            yield key[0], first, re.compile("=*").match(text, line_start + left, end).end()
-        skipped += stop - first
+    pieces = re.compile(rf"\\[rn]|({_DIGIT}+)").finditer(text, start, end)
+    lines = [piece for piece in pieces if piece[1]]
+    digits = "".join(line[1] for line in lines)
+    offsets = list(accumulate((len(line[1]) for line in lines), initial=0))
+    found = False
+    for line, offset in zip(lines, offsets):
+        if not line[1].startswith(_KEY_OPENINGS):
+            continue
+        if key := private_key(decode_base64(digits[offset : offset + _LONGEST_KEY])):
+            found, (kind, size) = True, key
+            stop = offset + (4 * size + 2) // 3
+            last = bisect_left(offsets, stop) - 1
+            padding = re.compile("=*").match(text, lines[last].start() + stop - offsets[last], end)
+            yield kind, line.start(), padding.end()
     if not found and _holds_secret(decode_base64(digits), layers):
         yield "encoded_secret", start, end
 
