@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,9 @@ def _read_alike(spark: SparkSession, alike: Sequence[LandedObject]) -> DataFrame
         rows, name = spark.read.parquet(visible), F.lit(first.name)
     else:
         rows = spark.read.parquet(*(files.exact_pattern(landed.path) for landed in alike))
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        path = F.col("_metadata.file_path")
+        if any(quote(landed.path, safe="/:=") != landed.path for landed in alike):
+            path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
         name = F.substr(path, F.lit(len(first.path) - len(first.name) + 1))
     return rows if "source_file" in rows.columns else rows.select(name.alias("source_file"), "*")
 
