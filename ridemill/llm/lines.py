@@ -7,7 +7,7 @@ segment with a different line are fetched as text for the edit join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.llm.corpus import row_key, whole_text, with_findings
+from ridemill.llm.corpus import row_key, sift, whole_text, with_findings
 from ridemill.llm.edit_join import CROWD_LIMIT, similar_lines, with_postings
 from ridemill.llm.shuffling import look_up, settle
 
@@ -56,8 +56,9 @@ def _suspects(different: DataFrame) -> DataFrame:
 
 def _fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted lines, each with its place as ``line_id``."""
+    holders, _ = sift(documents.select("doc_id", "text"), wanted)
     return (
-        with_findings(documents.select("doc_id", "text"), wanted, "inner")
+        with_findings(holders, wanted, "inner")
         .select("row_key", "numbers", F.split("original.text", "\n").alias("lines"))
         .selectExpr(
             """inline(transform(numbers, n -> named_struct(
@@ -73,7 +74,7 @@ def repeated_lines(
     min_near_length: int = MIN_NEAR_LENGTH,
     crowd_limit: int = CROWD_LIMIT,
 ) -> DataFrame:
-    """The ``place`` of each line that repeats an earlier one, its ``source`` and their ``distance``.
+    """The ``place`` of each line that repeats an earlier one, its ``source`` and ``distance``.
 
     The source is the first equal line or, for a line that is the first of its kind, the first
     similar one.
