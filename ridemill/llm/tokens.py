@@ -5,7 +5,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -18,6 +18,11 @@ REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
 # Byte-level BPE never merges across the point where ASCII white space follows something else.
 _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+# Most words are a run of Latin, Greek or Cyrillic letters, which it merges with nothing else.
+_PLAIN_WORD = re.compile(r"(\n(?! )|)( ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+)([.,]?)")
+# Its alphabet shows each byte that is not a visible Latin-1 character as a code point from 256 on.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_ALPHABET = [256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n for n in range(256)]
 
 
 def default_tokenizer_file() -> str:
@@ -27,15 +32,27 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class _WordIds(dict):
     """Packed ids by word, looked up on first use. Frequent words come early and so find room."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._encode = encode
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif plain[2] != word:
+            ids = b"".join(map(self.__getitem__, plain.groups()))
+        else:
+            # Letters alone need no further splitting, which is two thirds of the tokenizer's time.
+            spelt = word.encode().decode("latin-1").translate(_ALPHABET)
+            ids = array("I", [token.id for token in self._merge(spelt)]).tobytes()
         if len(self) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
@@ -51,7 +68,7 @@ def _works_word_by_word(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings["model"].get("dropout")
         and not any(
-            token["rstrip"] or re.search(r"\s", token["content"])
+            token["rstrip"] or re.search(r"\s|^[\w.,]+$", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )
@@ -62,13 +79,9 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     if not _works_word_by_word(json.loads(definition)):
-        return encode
-    ids_of = _WordIds(encode).__getitem__
+        return partial(_encode, tokenizer)
+    ids_of = _WordIds(tokenizer).__getitem__
     return lambda text: b"".join(map(ids_of, _WORD.findall(text)))
 
 
