@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.batches import Columns, map_groups
-from ridemill.llm.corpus import document_id, whole_text
-from ridemill.llm.tokens import ID_BYTES, default_tokenizer_file, token_pieces
+from ridemill.llm.corpus import whole_text
+from ridemill.llm.tokens import PIECES, default_tokenizer_file, token_pieces
 
 PIECES_PER_SHARD = 10_000
-_PLACED = (
-    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-)
+_PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
@@ -92,24 +90,12 @@ def pack_documents(
     ``offset`` of its place. A null or empty text is the end id alone. Every row is packed, also a
     repeated one or one without an id. Among equally good sequences the oldest is taken.
     """
-    texts = documents.select(document_id(), whole_text())
     # No token is shorter than a byte, so this bounds the number of pieces without tokenizing.
-    most_pieces = F.sum(F.floor(F.octet_length("text") / capacity.tokens) + 1)
-    shards = -(-(texts.agg(most_pieces).first()[0] or 1) // pieces_per_shard)
-    cut = token_pieces("text", tokenizer_file or default_tokenizer_file(), end_id, capacity.tokens)
-    pieces = (
-        texts.select("doc_id", cut.alias("pieces"))
-        .selectExpr("*", f"octet_length(pieces[0]) div {ID_BYTES} AS first_length")
-        .selectExpr("doc_id", "first_length", "posexplode_outer(pieces) AS (piece, ids)")
-        .selectExpr(
-            "doc_id",
-            "piece",
-            f"if(piece = 0, 0, first_length + (piece - 1L) * {capacity.tokens}) AS start",
-            f"octet_length(ids) div {ID_BYTES} AS length",
-            "ids",
-            f"pmod(xxhash64(doc_id, piece, ids), {shards}) AS shard",
-        )
-    )
+    most_pieces = F.sum(F.floor(F.octet_length(whole_text()) / capacity.tokens) + 1)
+    shards = -(-(documents.agg(most_pieces).first()[0] or 1) // pieces_per_shard)
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    pieces = token_pieces(documents, tokenizer_file, end_id, capacity.tokens)
+    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), shards))
     return map_groups(pieces, "shard", partial(_pack_shard, capacity=capacity), _PLACED)
 
 

@@ -6,12 +6,16 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache, partial
+from itertools import pairwise
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ridemill.llm.batches import text_function
+from ridemill.llm.batches import Columns, map_texts
+from ridemill.llm.corpus import document_id, whole_text
 
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
 # The most words whose ids one worker remembers.
 REMEMBERED_WORDS = 500_000
@@ -85,22 +89,27 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(ids_of, _WORD.findall(text)))
 
 
-def token_pieces(text: Column | str, tokenizer_file: str, end_id: int, max_tokens: int) -> Column:
-    """A text's ids and then ``end_id``, as pieces of ``max_tokens``; the first may be shorter.
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
+) -> DataFrame:
+    """Each text's ids and then ``end_id``, in ``PIECES`` of ``max_tokens``; the first may be less.
 
-    A piece is binary, with each id an unsigned 32-bit number in little-endian order. The file is
-    read on the driver and sent to the executors.
+    Each id is an unsigned 32-bit number in little-endian order. The file is read here and sent to
+    the executors, which need no copy of it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = SparkSession.active().sparkContext.broadcast(file.read())
-    end, size = end_id.to_bytes(ID_BYTES, "little"), max_tokens * ID_BYTES
-
-    def cut(ids: bytes) -> list[bytes]:
-        stops = range(len(ids) % size or size, len(ids) + 1, size)
-        return [ids[max(0, stop - size) : stop] for stop in stops]
-
-    def pieces(texts: list[str]) -> list[list[bytes]]:
-        encode = _encoder(definition.value)
-        return [cut(encode(one) + end) for one in texts]
-
-    return text_function(pieces, "array<binary>")(text)
+        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+    end = end_id.to_bytes(ID_BYTES, "little")
+
+    def cut(texts: list[str], rows: pa.RecordBatch) -> Columns:
+        encode, pieces = _encoder(definition.value), []
+        for doc_id, text in zip(rows["doc_id"].to_pylist(), texts):
+            ids = encode(text) + end
+            count = len(ids) // ID_BYTES
+            stops = range(count % max_tokens or max_tokens, count + 1, max_tokens)
+            for number, (start, stop) in enumerate(pairwise([0, *stops])):
+                part = ids[start * ID_BYTES : stop * ID_BYTES]
+                pieces.append((doc_id, number, start, stop - start, part))
+        return dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces)))
+
+    return map_texts(documents.select(document_id(), whole_text()), cut, PIECES)
