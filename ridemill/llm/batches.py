@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +18,36 @@ Columns = Mapping[str, Sequence]
 # Spark hands over tens of megabytes at once, and working arrays are many times the size of a text.
 SLICE_BYTES = 512 * 1024
 
+# The results that ``while_in_use`` keeps in a worker, and which of them the current batch has used.
+_kept: dict[tuple, object] = {}
+_used: set[tuple] = set()
+
+
+def while_in_use(build: Callable) -> Callable:
+    """Remember a function's results in a worker, until a batch goes by that does not ask for them.
+
+    Workers outlive operators, so plain caches would pile up over the stages of a pipeline.
+    """
+
+    @wraps(build)
+    def remembered(*arguments: object) -> object:
+        key = (build, *arguments)
+        if key not in _kept:
+            _kept[key] = build(*arguments)
+        _used.add(key)
+        return _kept[key]
+
+    return remembered
+
+
+def _end_batch() -> None:
+    """Forget what the batch did not use, and hand the allocators' free memory back."""
+    for key in _kept.keys() - _used:
+        del _kept[key]
+    _used.clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def _reach_local_workers() -> None:
     """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
@@ -44,7 +75,9 @@ def array_function(work: Callable[..., Sequence], returns: str) -> Callable[...,
     arrow_kind = to_arrow_type(kind)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(work(*columns), arrow_kind)
+        values = pa.array(work(*columns), arrow_kind)
+        _end_batch()
+        return values
 
     return F.arrow_udf(apply, kind)
 
@@ -74,6 +107,7 @@ def map_batches(
         for batch in batches:
             for columns in work(batch):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            _end_batch()
 
     return frame.mapInArrow(run, schema)
 
@@ -97,6 +131,8 @@ def map_groups(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(work(group), arrow_schema)
+        rows = pa.Table.from_pydict(work(group), arrow_schema)
+        _end_batch()
+        return rows
 
     return frame.groupBy(key).applyInArrow(run, schema)

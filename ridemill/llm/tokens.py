@@ -5,14 +5,14 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ridemill.llm.batches import Columns, map_texts
+from ridemill.llm.batches import Columns, map_texts, while_in_use
 from ridemill.llm.corpus import document_id, whole_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -78,7 +78,7 @@ def _works_word_by_word(settings: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=1)
+@while_in_use
 def _encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.llm.batches import Columns, map_texts, text_function
+from ridemill.llm.batches import Columns, map_texts, text_function, while_in_use
 from ridemill.llm.corpus import document_id, whole_text
 from ridemill.llm.shuffling import look_up, settle
 from ridemill.llm.words import rolling_hashes, split_words
@@ -87,7 +87,7 @@ def _sizer(dictionary: bytes) -> Callable[[bytes], int]:
     return lambda window: len(compress(b" " + window + _PADDING))
 
 
-@lru_cache(maxsize=FOLDS)
+@while_in_use
 def _closeness(dictionaries: Dictionaries, remembered: int) -> Callable[[str], float]:
     ordinary_size, toxic_size = map(_sizer, dictionaries)
     known = _window("anything")
