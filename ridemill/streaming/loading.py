@@ -25,7 +25,8 @@ def stream_load_yellow_files(
     """Load yellow files as they arrive, each once, ending with the same rows as the batch load.
 
     Each file is read with its own types and cleaned as a whole, so all its rows must come in one
-    micro-batch. If ``files_per_batch`` tears a ``source_file`` apart, the stream fails.
+    micro-batch. If ``files_per_batch`` tears a ``source_file`` apart, the stream fails. As in
+    any file stream, a name that starts with a dot or an underscore marks a file as not yet there.
     """
     target = target or new_folder(spark, "yellow-stream")
     table = TrackedTable(spark, target, YELLOW, year)
@@ -37,6 +38,8 @@ def stream_load_yellow_files(
         table.load(*landing.require_intact().require_columns(YELLOW).kinds, stamps=landing.stamps)
 
     catch_up(stream_paths(spark, source, files_per_batch), load, target)
+    # Before the first file has come, this commits an empty load so that the table can be read.
+    table.load()
     return table.read().drop(*DELIVERY.names)
 
 

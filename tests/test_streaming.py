@@ -80,6 +80,8 @@ def test_files_as_delivered_are_cleaned_each_on_its_own(spark, tmp_path, target)
 
 def test_stream_reads_each_file_with_its_own_types(spark, tmp_path, target):
     folder = tmp_path / "yellow_trips.parquet"
+    folder.mkdir()
+    assert stream_load_yellow_files(spark, str(tmp_path), target).isEmpty()
     write_file(folder / "whole [1] 50%.parquet", [record(YELLOW, passengers=1)])
     stream_load_yellow_files(spark, str(tmp_path), target)
     write_file(folder / "text", [record(YELLOW, passengers=2.0, pickup_time=str(NOON))])
