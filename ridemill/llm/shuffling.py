@@ -55,7 +55,7 @@ def to_parcels(records: np.ndarray, hashes: np.ndarray, buckets: int) -> Columns
     A row for each record would cost several times the record's own size. A parcel holds all first
     bytes, then all second bytes and so on, so that the shuffle's compression removes constant ones.
     """
-    bucket = ((hashes >> 16) % buckets).astype(np.min_scalar_type(buckets))
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts, lengths = runs_of(bucket[order])
     planes = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0).T

@@ -17,18 +17,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridemill.llm.arrays import minimum_by_key, scramble
+from ridemill.llm.arrays import minimum_by_key, runs_of
 from ridemill.llm.batches import Columns, map_batches, text_function
 from ridemill.llm.components import component_roots
 from ridemill.llm.corpus import row_key, whole_text, with_findings
 from ridemill.llm.shuffling import PARCELS, bucket_count, look_up, map_buckets, settle, to_parcels
+from ridemill.llm.words import BASE
 
 BITS = 64
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-# A variant travels as its fingerprint and the number of the mask that flips its bits.
-_VARIANT = np.dtype([("fingerprint", "u8"), ("mask", "u4")])
+# A variant travels as a key, which is the variant times an odd number and so can be undone, with
+# the number of the mask that leads back to its fingerprint.
+_VARIANT = np.dtype([("key", "u8"), ("mask", "u4")])
+_TO_KEY, _FROM_KEY = np.uint64(BASE), np.uint64(pow(BASE, -1, 2**BITS))
 _VARIANTS_AT_ONCE = 2_000_000
 
 
@@ -79,9 +82,12 @@ def _emit_variants(batch: pa.RecordBatch, radius: int, buckets: int) -> Iterator
         needed = (~some[:, None] & masks) == 0
         needed[:, :inner] = True
         rows, chosen = np.nonzero(needed)
+        keys = (some[rows] ^ masks[chosen]) * _TO_KEY
+        # In order, the keys' leading bytes compress away, however many buckets there are.
+        order = np.argsort(keys)
         variants = np.empty(len(rows), _VARIANT)
-        variants["fingerprint"], variants["mask"] = some[rows], chosen
-        yield to_parcels(variants, scramble(some[rows] ^ masks[chosen]), buckets)
+        variants["key"], variants["mask"] = keys[order], chosen[order]
+        yield to_parcels(variants, variants["key"], buckets)
 
 
 def _collisions(variants: np.ndarray, radius: int) -> Columns:
@@ -90,10 +96,13 @@ def _collisions(variants: np.ndarray, radius: int) -> Columns:
     That one is within the radius of all the others, so this star connects as much as all pairs do.
     """
     masks, inner = _masks(radius)
-    meeting_points = variants["fingerprint"] ^ masks[variants["mask"]]
-    different, member = np.unique(variants["fingerprint"].view(np.int64), return_inverse=True)
+    order = np.argsort(variants["key"])
+    _, sizes = runs_of(variants["key"][order])
+    met = variants[order[np.repeat(sizes > 1, sizes)]]
+    fingerprints = (met["key"] * _FROM_KEY) ^ masks[met["mask"]]
+    different, member = np.unique(fingerprints.view(np.int64), return_inverse=True)
     nobody = len(different)
-    centre = minimum_by_key(meeting_points, np.where(variants["mask"] < inner, member, nobody))
+    centre = minimum_by_key(met["key"], np.where(met["mask"] < inner, member, nobody))
     paired = (centre != nobody) & (centre != member)
     ends = different[member[paired]], different[centre[paired]]
     return {"high": np.maximum(*ends), "low": np.minimum(*ends)}
@@ -113,7 +122,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     buckets = bucket_count(spark, fingerprints.count() * each)
     emit = partial(_emit_variants, radius=max_distance, buckets=buckets)
     # Fingerprints are tiny and their variants are not, so file splits would make too few tasks.
-    parcels = map_batches(fingerprints.select("fingerprint").repartition(buckets // 2), emit, PARCELS)
+    spread = fingerprints.select("fingerprint").repartition(buckets // 2)
+    parcels = map_batches(spread, emit, PARCELS)
     collide = partial(_collisions, radius=max_distance)
     pairs = map_buckets(parcels, _VARIANT, collide, "high long, low long").distinct()
     return pairs.where(F.expr("bit_count(high ^ low)") <= max_distance)
