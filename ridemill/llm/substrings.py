@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridemill.llm.arrays import minimum_by_key, runs_of, scramble
 from ridemill.llm.batches import Columns, map_texts, text_function
@@ -54,23 +53,29 @@ def _emit_windows(texts: list[str], rows: pa.RecordBatch, length: int, buckets:
     return to_parcels(windows, route[sent], buckets)
 
 
-def _later_holders(windows: np.ndarray) -> Columns:
-    """For each document, its hashes in this bucket that a document with a smaller id holds too."""
+def _later_holders(windows: np.ndarray, buckets: int) -> Columns:
+    """A bucket's windows that a document with a smaller id holds too, in parcels by document."""
     hashes, doc_ids, is_repeat = windows["hash"], windows["doc_id"], windows["is_repeat"]
-    later = np.flatnonzero(is_repeat | (doc_ids > minimum_by_key(hashes, doc_ids)))
-    later = later[np.argsort(doc_ids[later])]
-    starts, _ = runs_of(doc_ids[later])
-    lists = pa.ListArray.from_arrays(np.append(starts, len(later)), hashes[later].view(np.int64))
-    return {"doc_id": doc_ids[later[starts]], "hashes": lists}
+    later = windows[is_repeat | (doc_ids > minimum_by_key(hashes, doc_ids))]
+    return to_parcels(later, scramble(later["doc_id"].view(np.uint64)), buckets)
+
+
+def _by_document(windows: np.ndarray) -> Columns:
+    order = np.argsort(windows["doc_id"])
+    doc_ids, hashes = windows["doc_id"][order], windows["hash"][order].view(np.int64)
+    starts, _ = runs_of(doc_ids)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)), hashes)
+    return {"doc_id": doc_ids[starts], "hashes": lists}
 
 
 def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each ``doc_id`` that repeats windows of earlier documents, with those windows' ``hashes``."""
     texts = documents.select(document_id(), whole_text()).where("doc_id IS NOT NULL")
     buckets = bucket_count(documents.sparkSession, text_bytes(texts) // _BYTES_PER_WORD)
-    parcels = map_texts(texts, partial(_emit_windows, length=window_words, buckets=buckets), PARCELS)
-    found = map_buckets(parcels, _WINDOW, _later_holders, "doc_id long, hashes array<long>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    emit = partial(_emit_windows, length=window_words, buckets=buckets)
+    parcels = map_texts(texts, emit, PARCELS)
+    repeats = map_buckets(parcels, _WINDOW, partial(_later_holders, buckets=buckets), PARCELS)
+    return map_buckets(repeats, _WINDOW, _by_document, "doc_id long, hashes array<long>")
 
 
 def _maximal_intervals(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,20 +85,19 @@ def _maximal_intervals(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.
 
 
 def _cut_windows(texts: list[str], repeated: pa.Array, length: int) -> list[tuple]:
-    words = split_words(texts)
+    # On bytes, split() knows only ASCII white space.
+    results = [(text, len(text.encode().split()), 0, []) for text in texts]
+    touched = [n for n in np.flatnonzero(repeated.is_valid()) if results[n][1] >= length]
+    words = split_words([texts[n] for n in touched])
     hashes = rolling_hashes(words.hashes(), length).view(np.int64)
-    results = []
-    for text, listed, first, stop in zip(texts, repeated, words.bounds, words.bounds[1:]):
-        if not listed.is_valid or stop - first < length:
-            results.append((text, stop - first, 0, []))
-            continue
-        is_repeat = np.isin(hashes[first : stop - length + 1], listed.values.to_numpy())
+    for n, first, stop in zip(touched, words.bounds, words.bounds[1:]):
+        is_repeat = np.isin(hashes[first : stop - length + 1], repeated[n].values.to_numpy())
         begins, ends = _maximal_intervals(np.flatnonzero(is_repeat), length)
         # A cut takes the white space after its last word along.
-        places = np.append(words.starts[first:stop], len(text))
-        kept = zip([0, *places[ends]], [*places[begins], len(text)])
-        rest = "".join(text[start:end] for start, end in kept)
-        results.append((rest, stop - first, (ends - begins).sum(), list(zip(begins, ends))))
+        places = np.append(words.starts[first:stop], len(texts[n]))
+        kept = zip([0, *places[ends]], [*places[begins], places[-1]])
+        rest = "".join(texts[n][start:end] for start, end in kept)
+        results[n] = (rest, stop - first, (ends - begins).sum(), list(zip(begins, ends)))
     return results
 
 
