@@ -4,15 +4,14 @@ After Li et al., "Pass-Join" (2011). Of ``k + 1`` segments of a line, ``k`` edit
 A line is therefore indexed under its segments, and probes the index with those of its substrings
 that could be such a segment of a line of the same or a slightly smaller length.
 
-Two changes suit that to a shuffle. Lines of nearly equal length are cut alike, which halves the
-probes. And where very many lines share a segment they are not paired: the segment is cut out of
-them, and what is left is split and indexed again.
+Three changes suit that to a shuffle. Lines of nearly equal length are cut alike, which halves the
+probes. Each line is first compared with the *heads* of its keys, the few earliest lines there;
+that settles a group of near copies with a few comparisons a line, and settled lines never meet.
+And where very many lines share a segment they are not paired: the segment is cut out of them, and
+what is left is split and indexed again.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.llm.shuffling import look_up, settle
@@ -22,6 +21,8 @@ from ridemill.operators.frames import union_all
 MOST_EDITS = 4
 # Up to this many lines under one segment, comparing sketches is cheaper than splitting again.
 CROWD_LIMIT = 10_000
+# How many lines of a key are heads. A line that they do not settle meets all the others too.
+HEADS = 16
 
 
 def bounded_edit_distance(one: str, other: str, max_edits: int) -> Column:
@@ -101,63 +102,150 @@ def _sketch(run: int) -> Column:
     )
 
 
-def _meet(postings: DataFrame, max_edits: int) -> DataFrame:
-    """The ids of the lines that meet under a key and that lengths and sketches do not rule out."""
-    segments = postings.where("is_segment").selectExpr("key", "about AS one")
-    probes = postings.selectExpr("key", "about AS other")
-    ruled_out = (
-        F.col("other.length") - F.col("one.length") > max_edits,
-        F.expr("bit_count(one.letters ^ other.letters)") > 2 * max_edits,
-        F.expr("bit_count(one.pairs ^ other.pairs)") > 4 * max_edits,
-        F.col("one") >= F.col("other"),
-    )
-    met = segments.join(probes, "key").where(~reduce(or_, ruled_out))
-    return met.selectExpr("one.line_id AS one_id", "other.line_id AS other_id")
-
-
-def _candidates(lines: DataFrame, max_edits: int, crowd_limit: int) -> DataFrame:
+def _sketched(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``line`` with its ``postings``, and what travels with them in ``about``."""
+    if not 0 <= max_edits <= MOST_EDITS:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
     about = F.struct(
         F.length("line").alias("length"),
         _sketch(1).alias("letters"),
         _sketch(2).alias("pairs"),
         "line_id",
     )
-    pending = lines.withColumn("characters", F.split("line", "")).select(
-        about.alias("about"), "line", F.lit(0).alias("scope"), F.lit(True).alias("is_indexed")
+    spelt = lines.where("line IS NOT NULL").withColumn("characters", F.split("line", ""))
+    return settle(with_postings(spelt.select(about.alias("about"), "line"), max_edits), "postings")
+
+
+def _may_be_similar(max_edits: int) -> str:
+    """Whether the lengths and sketches in ``one`` and ``other`` allow for so few edits."""
+    return f"""abs(one.length - other.length) <= {max_edits}
+        AND bit_count(one.letters ^ other.letters) <= {2 * max_edits}
+        AND bit_count(one.pairs ^ other.pairs) <= {4 * max_edits}"""
+
+
+def _meet(postings: DataFrame, max_edits: int) -> DataFrame:
+    """The ids of the lines that meet under a key, if one may be an earlier source of the other."""
+    segments = postings.where("is_segment").selectExpr(
+        "key", "is_open", "about AS one", "source AS one_source"
+    )
+    # An open probe meets all segments, a settled one only those that are open.
+    partners = "explode(if(is_open, array(true, false), array(true))) AS is_open"
+    probes = postings.selectExpr("key", partners, "about AS other", "source AS other_source")
+    is_earlier = """one.line_id < coalesce(other_source, other.line_id)
+        OR other.line_id < coalesce(one_source, one.line_id)"""
+    return (
+        segments.join(probes, ["key", "is_open"])
+        .where(f"{_may_be_similar(max_edits)} AND one < other AND ({is_earlier})")
+        .selectExpr("one.line_id AS one_id", "other.line_id AS other_id")
     )
+
+
+def _candidates(posted: DataFrame, max_edits: int, crowd_limit: int) -> DataFrame:
+    """The pairs left to verify, given each line's ``source`` so far and whether it ``is_open``."""
     found = []
+    posted = posted.withColumn("is_indexed", F.lit(True))
+    state = ("about", "source", "is_open")
+    is_crowded = (F.count_if("is_segment") > crowd_limit) & F.max("is_open")
     while True:
-        posted = settle(with_postings(pending, max_edits, "scope"), "line-postings")
-        postings = posted.select("about", "line", "is_indexed", F.inline("postings"))
+        postings = posted.select(*state, "line", "is_indexed", F.inline("postings"))
         postings = postings.withColumn("is_segment", F.expr("is_segment AND is_indexed"))
         # Lines too short to split have so few characters left that they cannot be many.
-        sizes = postings.where("is_segment AND width > 0").groupBy("key").count()
-        crowded = settle(sizes.where(F.col("count") > crowd_limit).select("key"), "crowded-keys")
+        keys = postings.where("width > 0").groupBy("key").agg(is_crowded.alias("is_crowded"))
+        crowded = settle(keys.where("is_crowded").select("key"), "crowded-keys")
         if crowded.isEmpty():
             return union_all([*found, _meet(postings, max_edits)]).distinct()
         found.append(_meet(look_up(postings, crowded, "key", "left_anti"), max_edits))
         rest = F.expr("concat(left(line, start), substr(line, start + width + 1))")
         pending = (
             look_up(postings, crowded, "key", "left_semi")
-            .groupBy("about", rest.alias("line"), F.col("key").alias("scope"))
+            .groupBy(*state, rest.alias("line"), F.col("key").alias("scope"))
             .agg(F.max("is_segment").alias("is_indexed"))
         )
+        posted = settle(with_postings(pending, max_edits, "scope"), "postings")
+
+
+def _distances(pairs: DataFrame, posted: DataFrame, max_edits: int) -> DataFrame:
+    """The rows whose lines ``one_id`` and ``other_id`` are similar, with their ``distance``."""
+    lines, spelt = posted.select("about.line_id", "line"), pairs
+    for side in ("one", "other"):
+        spelt = look_up(spelt, lines.toDF(f"{side}_id", side), f"{side}_id")
+    spelt = spelt.withColumns({side: F.split(side, "") for side in ("one", "other")})
+    # As a generator the distance is computed once; a filter on it would be given its own copy.
+    distance = F.array_compact(F.array(bounded_edit_distance("one", "other", max_edits)))
+    return spelt.select(*pairs.columns, F.explode(distance).alias("distance"))
+
+
+def _similar_heads(posted: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``line_id`` that is similar to a head: the first such ``source``, and the ``distance``.
+
+    Under each key, a line is verified against the first head that the sketches do not rule out. It
+    ``is_open`` if some line before its source has been neither ruled out nor found similar.
+    """
+    postings = posted.selectExpr("about AS other", "explode(array_distinct(postings.key)) AS key")
+    # Spark keeps only the first rows of a key in each task, before it shuffles them to the window.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("other.line_id"))
+    heads = (
+        postings.withColumn("rank", rank)
+        .where(F.col("rank") <= HEADS)
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(struct(rank, other))).other AS heads"))
+        .where("size(heads) > 1")
+    )
+    plausible = f"get(filter(heads, one -> {_may_be_similar(max_edits)}), 0).line_id"
+    pairs = (
+        look_up(postings, heads, "key", "inner")
+        .selectExpr(
+            "other.line_id AS other_id",
+            f"{plausible} AS head",
+            "element_at(heads, -1).line_id AS last_head",
+        )
+        .groupBy("other_id")
+        .agg(
+            F.expr("min(coalesce(head, last_head)) AS first_head"),
+            F.expr("collect_set(if(head < other_id, head, NULL)) AS heads"),
+        )
+        .select("other_id", "first_head", F.explode("heads").alias("one_id"))
+    )
+    match = F.expr("struct(one_id AS source, distance, one_id != first_head AS is_open)")
+    return (
+        _distances(pairs, posted, max_edits)
+        .groupBy(F.col("other_id").alias("line_id"))
+        .agg(F.min(match).alias("match"))
+        .select("line_id", "match.*")
+    )
+
+
+def first_similar_lines(
+    lines: DataFrame, max_edits: int, crowd_limit: int = CROWD_LIMIT
+) -> DataFrame:
+    """Each ``line_id`` that is similar to a smaller one: the least ``source`` and its ``distance``.
+
+    This is what ``similar_lines`` says about each line's earliest partner, but a group of near
+    copies costs work in proportion to its size, not to the number of its pairs.
+    """
+    posted = _sketched(lines, max_edits)
+    matched = settle(_similar_heads(posted, max_edits), "similar-heads")
+    judged = posted.withColumn("line_id", F.col("about.line_id")).join(matched, "line_id", "left")
+    pairs = _candidates(judged.fillna({"is_open": True}), max_edits, crowd_limit)
+    others = _distances(pairs, posted, max_edits).selectExpr(
+        "greatest(one_id, other_id) AS line_id", "least(one_id, other_id) AS source", "distance"
+    )
+    return (
+        union_all([matched, others])
+        .groupBy("line_id")
+        .agg(F.min(F.struct("source", "distance")).alias("match"))
+        .select("line_id", "match.*")
+    )
 
 
 def similar_lines(lines: DataFrame, max_edits: int, crowd_limit: int = CROWD_LIMIT) -> DataFrame:
     """Each pair of lines within ``max_edits``, once: ``one_id``, ``other_id`` and ``distance``.
 
-    ``lines`` has a unique ``line_id`` and a ``line``, and is read several times. Merge equal lines
-    first, since each pair of them would be a result. An edit inserts, deletes or replaces one code
-    point. ``crowd_limit`` changes only how the pairs are found, never which.
+    ``lines`` has a unique ``line_id`` and a ``line``; null lines are similar to none. Merge equal
+    lines first, since each pair of them would be a result. An edit inserts, deletes or replaces one
+    code point. ``crowd_limit`` changes only how the pairs are found, never which.
     """
-    if not 0 <= max_edits <= MOST_EDITS:
-        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
-    lines = lines.select("line_id", "line").where("line IS NOT NULL")
-    pairs = _candidates(lines, max_edits, crowd_limit)
-    for side in ("one", "other"):
-        pairs = look_up(pairs, lines.toDF(f"{side}_id", side), f"{side}_id")
-    pairs = pairs.withColumns({side: F.split(side, "") for side in ("one", "other")})
-    # As a generator the distance is computed once; a filter on it would be given its own copy.
-    distance = F.array_compact(F.array(bounded_edit_distance("one", "other", max_edits)))
-    return pairs.select("one_id", "other_id", F.explode(distance).alias("distance"))
+    posted = _sketched(lines, max_edits)
+    no_source = F.lit(None).cast(lines.schema["line_id"].dataType)
+    unjudged = posted.withColumns({"source": no_source, "is_open": F.lit(True)})
+    return _distances(_candidates(unjudged, max_edits, crowd_limit), posted, max_edits)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.corpus import row_key, sift, whole_text, with_findings
-from ridemill.llm.edit_join import CROWD_LIMIT, similar_lines, with_postings
+from ridemill.llm.edit_join import CROWD_LIMIT, first_similar_lines, with_postings
 from ridemill.llm.shuffling import look_up, settle
 
 MAX_EDITS = 2
@@ -82,16 +82,10 @@ def repeated_lines(
     occurrences = _occurrences(documents)
     different = settle(_different_lines(occurrences, max_edits, min_near_length), "lines")
     suspects = settle(_fetch(documents, settle(_suspects(different), "suspects")), "suspects")
-    earlier = F.struct(F.least("one_id", "other_id").alias("source"), "distance")
-    near = (
-        similar_lines(suspects, max_edits, crowd_limit)
-        .groupBy(F.greatest("one_id", "other_id").alias("place"))
-        .agg(F.min(earlier).alias("earliest"))
-        .select("place", "earliest.*")
-    )
+    near = first_similar_lines(suspects, max_edits, crowd_limit)
     copied = different.where("copies > 1").select("digest", F.col("first").alias("source"))
     equal = look_up(occurrences.drop("line"), copied, "digest", "inner").where("place != source")
-    return equal.select("place", "source", F.lit(0).alias("distance")).unionByName(near)
+    return equal.select("place", "source", F.lit(0).alias("distance")).union(near)
 
 
 def remove_repeated_lines(

@@ -7,15 +7,15 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from ridemill.llm import shuffling
-from ridemill.llm.edit_join import bounded_edit_distance, similar_lines
+from ridemill.llm import edit_join, shuffling
+from ridemill.llm.edit_join import bounded_edit_distance, first_similar_lines, similar_lines
 from ridemill.llm.lines import remove_repeated_lines
 from ridemill.operators.frames import literal_frame
 from ridemill.schemas import LONG, TEXT, declare
 from ridemill.sources.workspace import stage
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import edit_distance
-from tests.llm.making import documents, odd_rows
+from tests.llm.making import documents, odd_rows, prose
 
 
 def families(seed: int, lengths: list[int], size: int) -> list[str]:
@@ -55,6 +55,35 @@ def test_join_finds_every_pair_also_by_splitting_crowds(spark, max_edits, crowd_
     )
 
 
+@pytest.mark.parametrize(("crowd_limit", "lengths"), [(999, [0, 3, 17, 32, 63, 257]), (8, [9])])
+def test_each_line_gets_its_earliest_similar_one(spark, crowd_limit, lengths):
+    lines = sorted(set(families(7, lengths, 50)))
+    random.Random(1).shuffle(lines)
+    expected = {}
+    for (m, a), (n, b) in combinations(enumerate(lines), 2):
+        if (distance := edit_distance(a, b, 2)) is not None:
+            expected.setdefault(n, (n, m, distance))
+    frame = literal_frame(spark, enumerate([*lines, None]), declare(line_id=LONG, line=TEXT))
+    assert_same_rows(first_similar_lines(frame, 2, crowd_limit), list(expected.values()))
+
+
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base, compared, distances = prose(12, "crowd"), [], edit_join._distances
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return distances(pairs, *rest)
+
+    monkeypatch.setattr(edit_join, "_distances", counting)
+    copies = [base[:at] + digit + base[at + 1 :] for at in range(len(base)) for digit in "01234567"]
+    # The first line shares a segment with most copies, and is similar to none.
+    lines = [base[:-20] + "?" * 20, *copies]
+    frame = literal_frame(spark, enumerate(lines), declare(line_id=LONG, line=TEXT))
+    found = first_similar_lines(frame, 2).select("line_id", "source")
+    assert_same_rows(found, [(n, 1) for n in range(2, len(lines))])
+    assert sum(compared) <= 5 * len(lines)
+
+
 def test_documents_lose_the_lines_that_repeat_earlier_ones(spark, nothing_is_small):
     lines = families(5, [0, 4, 20, 21, 64, 300], 30)
     random.Random(0).shuffle(lines)
