@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.llm.shuffling import settle
 from ridemill.operators.frames import broadcast_if_small
 from ridemill.sources.raw import input_path
 
@@ -60,3 +61,20 @@ def sift(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFram
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts in UTF-8, from which operators work out how to divide their work."""
     return documents.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+
+
+def row_sizes(documents: DataFrame) -> DataFrame:
+    """Each different ``row_key`` with its number of ``copies`` and its text's ``n_bytes``."""
+    sizes = documents.groupBy(row_key(), F.octet_length(whole_text()).alias("n_bytes"))
+    return settle(sizes.agg(F.count("*").alias("copies")), "row-sizes")
+
+
+def split_repeated(documents: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different ``doc_id`` and ``text`` once, in two parts, given the ``row_sizes``.
+
+    The first has rows that occur once, and is not shuffled. The second has all the repeated ones,
+    with their ``copies``; each task merges its own before the shuffle.
+    """
+    texts, repeated = documents.select(document_id(), whole_text()), sizes.where("copies > 1")
+    suspects, single = (texts.limit(0), texts) if repeated.isEmpty() else sift(texts, repeated)
+    return single, suspects.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))

@@ -5,7 +5,8 @@ squared lengths. Pieces are placed longest first, each into the sequence that it
 three and leaves with the smallest weighted residual norm.
 
 Pieces are dealt at random to shards of bounded size, which are packed independently. Each shard has
-the corpus's mix of lengths, so this costs about one part-filled sequence in two thousand.
+the corpus's mix of lengths, so this costs about one part-filled sequence in two thousand. A row
+that is repeated is tokenized once, and its copies are numbered so that they spread like any others.
 """
 
 from dataclasses import dataclass
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.batches import Columns, map_groups
-from ridemill.llm.corpus import whole_text
+from ridemill.llm.corpus import row_sizes, split_repeated
 from ridemill.llm.tokens import PIECES, default_tokenizer_file, token_pieces
 
 PIECES_PER_SHARD = 10_000
+# The most copies of one piece that are made together.
+_COPIES_AT_ONCE = 1_000
 _PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
@@ -75,6 +78,15 @@ def _pack_shard(shard: pa.Table, capacity: Capacity) -> Columns:
     return dict(zip(shard.column_names, shard.columns), sequence_id=sequence_ids, offset=offsets)
 
 
+def _numbered_copies(pieces: DataFrame) -> DataFrame:
+    """Each piece as often as it has ``copies``, each ``copy`` numbered, spread over all tasks."""
+    firsts = F.expr(f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))")
+    numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, copies) - 1))")
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = pieces.withColumn("first", firsts).repartition(tasks, "doc_id", "ids", "first")
+    return chunks.withColumn("copy", numbers).drop("first", "copies")
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str | None = None,
@@ -90,12 +102,16 @@ def pack_documents(
     ``offset`` of its place. A null or empty text is the end id alone. Every row is packed, also a
     repeated one or one without an id. Among equally good sequences the oldest is taken.
     """
+    sizes = row_sizes(documents)
     # No token is shorter than a byte, so this bounds the number of pieces without tokenizing.
-    most_pieces = F.sum(F.floor(F.octet_length(whole_text()) / capacity.tokens) + 1)
-    shards = -(-(documents.agg(most_pieces).first()[0] or 1) // pieces_per_shard)
-    tokenizer_file = tokenizer_file or default_tokenizer_file()
-    pieces = token_pieces(documents, tokenizer_file, end_id, capacity.tokens)
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), shards))
+    most_pieces = sizes.selectExpr(f"sum(copies * (n_bytes div {capacity.tokens} + 1))").first()[0]
+    shards = -(-(most_pieces or 1) // pieces_per_shard)
+    cut = (tokenizer_file or default_tokenizer_file(), end_id, capacity.tokens)
+    single, repeated = split_repeated(documents, sizes)
+    pieces = token_pieces(single, *cut).withColumn("copy", F.lit(0))
+    pieces = pieces.union(_numbered_copies(token_pieces(repeated, *cut, "copies")))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids", "copy"), shards)
+    pieces = pieces.withColumn("shard", shard).drop("copy")
     return map_groups(pieces, "shard", partial(_pack_shard, capacity=capacity), _PLACED)
 
 

@@ -90,12 +90,12 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
+    documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, *carried: str
 ) -> DataFrame:
     """Each text's ids and then ``end_id``, in ``PIECES`` of ``max_tokens``; the first may be less.
 
     Each id is an unsigned 32-bit number in little-endian order. The file is read here and sent to
-    the executors, which need no copy of it.
+    the executors, which need no copy of it. Each piece keeps its row's ``carried`` columns.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -103,13 +103,16 @@ def token_pieces(
 
     def cut(texts: list[str], rows: pa.RecordBatch) -> Columns:
         encode, pieces = _encoder(definition.value), []
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), texts):
+        for owner, text in enumerate(texts):
             ids = encode(text) + end
             count = len(ids) // ID_BYTES
             stops = range(count % max_tokens or max_tokens, count + 1, max_tokens)
             for number, (start, stop) in enumerate(pairwise([0, *stops])):
                 part = ids[start * ID_BYTES : stop * ID_BYTES]
-                pieces.append((doc_id, number, start, stop - start, part))
-        return dict(zip(("doc_id", "piece", "start", "length", "ids"), zip(*pieces)))
+                pieces.append((owner, number, start, stop - start, part))
+        owners, *columns = zip(*pieces)
+        inherited = {name: rows[name].take(owners) for name in ("doc_id", *carried)}
+        return dict(zip(("piece", "start", "length", "ids"), columns), **inherited)
 
-    return map_texts(documents.select(document_id(), whole_text()), cut, PIECES)
+    schema = ", ".join([PIECES, *(documents.select(name).schema.toDDL() for name in carried)])
+    return map_texts(documents.select(document_id(), whole_text(), *carried), cut, schema)

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from ridemill.llm import tokens
 from ridemill.llm.jobs import pack_sequences
 from ridemill.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents
 from tests.comparing import assert_same_rows
-from tests.llm.making import documents, odd_rows, stored_rows
+from tests.llm.making import documents, odd_rows, prose, stored_rows
 
 pytestmark = pytest.mark.skipif(
     "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR must name the folder of vocabularies"
@@ -77,3 +77,13 @@ def test_odd_rows_come_back_from_the_sequences_of_many_shards(spark, rows):
     for piece in found.to_pylist():
         assert sequences[piece["sequence_id"]].startswith(piece["ids"], 4 * piece["offset"])
     assert sum(map(len, sequences.values())) == 4 * sum(found["length"].to_pylist())
+
+
+def test_copies_of_one_row_spread_over_the_shards_whatever_the_partitions(spark):
+    rows = [(n, prose(5, n)) for n in range(1500)] + [(7, prose(5, 7)), (None, None)] * 1250
+    frame = documents(spark, rows)
+    found = pack_documents(frame, pieces_per_shard=200).toArrow()
+    assert_same_rows(found.select(range(5)), expected_pieces(rows, 2048))
+    assert max(Counter(found["sequence_id"].to_numpy() >> 32).values()) < 300
+    again = pack_documents(frame.repartition(5), pieces_per_shard=200)
+    assert_same_rows(again, [tuple(piece.values()) for piece in found.to_pylist()])
