@@ -58,11 +58,6 @@ def sift(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFram
     return marked.where(is_set).select("original.*"), marked.where(~is_set).select("original.*")
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts in UTF-8, from which operators work out how to divide their work."""
-    return documents.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-
-
 def row_sizes(documents: DataFrame) -> DataFrame:
     """Each different ``row_key`` with its number of ``copies`` and its text's ``n_bytes``."""
     sizes = documents.groupBy(row_key(), F.octet_length(whole_text()).alias("n_bytes"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ridemill.llm.arrays import minimum_by_key, runs_of, scramble
 from ridemill.llm.batches import Columns, map_texts, text_function
-from ridemill.llm.corpus import document_id, text_bytes, whole_text
+from ridemill.llm.corpus import document_id, row_sizes, split_repeated, whole_text
 from ridemill.llm.shuffling import PARCELS, bucket_count, map_buckets, settle, to_parcels
 from ridemill.llm.words import OTHER_BASE, rolling_hashes, split_words
 
@@ -71,9 +71,13 @@ def _by_document(windows: np.ndarray) -> Columns:
 def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each ``doc_id`` that repeats windows of earlier documents, with those windows' ``hashes``."""
     texts = documents.select(document_id(), whole_text()).where("doc_id IS NOT NULL")
-    buckets = bucket_count(documents.sparkSession, text_bytes(texts) // _BYTES_PER_WORD)
+    sizes = row_sizes(texts)
+    n_bytes = sizes.groupBy().sum("n_bytes").first()[0] or 0
+    buckets = bucket_count(documents.sparkSession, n_bytes // _BYTES_PER_WORD)
     emit = partial(_emit_windows, length=window_words, buckets=buckets)
-    parcels = map_texts(texts, emit, PARCELS)
+    # Equal rows are hashed once, since the repeats of all of them would return to one bucket.
+    single, repeated = split_repeated(texts, sizes)
+    parcels = map_texts(single.union(repeated.drop("copies")), emit, PARCELS)
     repeats = map_buckets(parcels, _WINDOW, partial(_later_holders, buckets=buckets), PARCELS)
     return map_buckets(repeats, _WINDOW, _by_document, "doc_id long, hashes array<long>")
 

@@ -52,6 +52,12 @@ def test_a_window_that_all_documents_share_is_spread_over_the_buckets():
     assert max(map(len, parcels)) < sum(map(len, parcels)) / 10
 
 
+def test_a_repeated_row_gathers_its_windows_once(spark):
+    rows = [(1, prose(60, 0)), *[(2, prose(60, 0))] * 500]
+    found = substrings.repeated_windows(documents(spark, rows))
+    assert rows_of(found.selectExpr("doc_id", "size(hashes)")) == [(2, 11)]
+
+
 def test_sample_matches_brute_force(spark, sample):
     rows = stored_rows(sample, "documents", "doc_id", "text")
     expected = [
