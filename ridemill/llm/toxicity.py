@@ -26,6 +26,7 @@ from ridemill.llm.corpus import document_id, whole_text
 from ridemill.llm.shuffling import look_up, settle
 from ridemill.llm.words import rolling_hashes, split_words
 from ridemill.operators.frames import broadcast_if_small
+from ridemill.session import run_together
 
 REJECT_AT = 0.7
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -216,7 +217,8 @@ def train_toxicity(
     )
     examples = settle(examples, "toxicity-examples")
     counts = settle(_count_uses(examples), "word-uses")
-    *trained, final = (_train_dictionaries(counts, fold) for fold in range(FOLDS + 1))
+    trainings = (partial(_train_dictionaries, counts, fold) for fold in range(FOLDS + 1))
+    *trained, final = run_together(documents.sparkSession, trainings)
     measure = text_function(partial(_unseen_features, trained=trained), "array<double>")
     measured = sorted(examples.select(measure("text", "fold"), "toxic").collect())
     features = np.array([row[0] for row in measured]).reshape(-1, 2 + len(THRESHOLDS))
