@@ -7,79 +7,144 @@ intervals and cuts them out.
 The bucket comes from a second, independent hash, and buckets grow in number with the corpus. Two
 different windows are confused only if both hashes agree, which befalls about one window in 10**13
 at any corpus size.
+
+Findings return to an id and a *version*, a hash of the text, so that no list grows with the number
+of texts that share an id.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridemill.llm.arrays import minimum_by_key, runs_of, scramble
 from ridemill.llm.batches import Columns, map_texts, text_function
 from ridemill.llm.corpus import document_id, row_sizes, split_repeated, whole_text
-from ridemill.llm.shuffling import PARCELS, bucket_count, map_buckets, settle, to_parcels
+from ridemill.llm.shuffling import PARCELS, bucket_count, look_up, map_buckets, settle, to_parcels
 from ridemill.llm.words import OTHER_BASE, rolling_hashes, split_words
 
 WINDOW_WORDS = 50
 _BYTES_PER_WORD = 6
-_WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("is_repeat", "?")])
+# What a task can tell about a window: it may be the corpus's first, it is a repeat for certain, or
+# it shares the fate of the same window in another text with the same id.
+_CLAIM, _REPEAT, _TIED = np.arange(3, dtype=np.uint8)
+_WINDOW = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("version", "i4"), ("role", "u1")])
+# A task remembers two to the power of this many windows, at 16 bytes each.
+_RECENT_BITS = 20
+_FINDINGS = "doc_id long, version int, is_tied boolean, hashes array<long>"
 _CUT = (
     "struct<text string, n_words long, n_removed long, removed array<struct<start long, end long>>>"
 )
 
 
-def _emit_windows(texts: list[str], rows: pa.RecordBatch, length: int, buckets: int) -> Columns:
-    """Each window of some documents, in parcels.
+class _RecentWindows:
+    """The windows that a task has lately met. Forgetting one costs a claim, never a finding."""
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.full((2**_RECENT_BITS, 2), np.iinfo(np.int64).max)
+
+    def least_ids(self, hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Note these windows, and return the smallest id under which each is now known."""
+        places, keys = (hashes >> (64 - _RECENT_BITS)).view(np.int64), hashes.view(np.int64)
+        known_keys, known_ids = self._slots.take(places, axis=0).T
+        least = np.where(known_keys == keys, np.minimum(known_ids, doc_ids), doc_ids)
+        self._slots[places] = np.column_stack([keys, least])
+        return least
+
+
+def _versions(documents: DataFrame) -> DataFrame:
+    return documents.select(document_id(), F.hash(whole_text()).alias("version"), whole_text())
+
+
+def _address(doc_ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    return scramble(scramble(doc_ids.view(np.uint64)) ^ versions.astype(np.uint64))
+
+
+def _emit_windows(
+    texts: list[str], rows: pa.RecordBatch, length: int, buckets: int, recent: _RecentWindows
+) -> Columns:
+    """Each window of some documents, which ascend by id, in parcels.
 
-    Only one occurrence of a window here can be the corpus's first, and only that one goes to the
-    window's bucket. Those in later documents are repeats for certain and are spread by document,
-    so a passage that a third of all documents share does not swell one bucket.
+    Only a task's first occurrence of a window can be the corpus's first, and only that one goes to
+    the window's bucket. All others are spread by their text, so a passage that a third of all
+    documents share does not swell one bucket.
     """
     words = split_words(texts)
-    word_hashes, starts = words.hashes(), words.window_starts(length)
-    doc_ids, owners = rows["doc_id"].to_numpy(), words.owners()[starts]
+    word_hashes, starts, word_owners = words.hashes(), words.window_starts(length), words.owners()
+    doc_ids, versions = rows["doc_id"].to_numpy(), rows["version"].to_numpy()
     hashes = rolling_hashes(word_hashes, length)[starts]
-    # Ranks the windows by their document's id, and those of one document by position.
-    seniority = np.unique(doc_ids, return_inverse=True)[1][owners] << 32 | starts
-    first = minimum_by_key(hashes, seniority)
-    is_repeat = seniority >> 32 != first >> 32
+    first = minimum_by_key(hashes, starts)
+    owners, first_owners = word_owners[starts], word_owners[first]
+    is_repeat = doc_ids[owners] > recent.least_ids(hashes, doc_ids[first_owners])
+    roles = np.where(is_repeat, _REPEAT, np.where(starts == first, _CLAIM, _TIED))
     second_hashes = rolling_hashes(word_hashes, length, OTHER_BASE)[starts]
-    route = np.where(is_repeat, scramble(doc_ids.view(np.uint64))[owners], second_hashes)
-    sent = np.flatnonzero(is_repeat | (seniority == first))
+    route = np.where(roles == _CLAIM, second_hashes, _address(doc_ids, versions)[owners])
+    sent = np.flatnonzero((starts == first) | (owners != first_owners))
     windows = np.empty(len(sent), _WINDOW)
-    windows["hash"], windows["doc_id"] = hashes[sent], doc_ids[owners[sent]]
-    windows["is_repeat"] = is_repeat[sent]
+    windows["hash"], windows["role"] = hashes[sent], roles[sent]
+    windows["doc_id"], windows["version"] = doc_ids[owners[sent]], versions[owners[sent]]
     return to_parcels(windows, route[sent], buckets)
 
 
-def _later_holders(windows: np.ndarray, buckets: int) -> Columns:
-    """A bucket's windows that a document with a smaller id holds too, in parcels by document."""
-    hashes, doc_ids, is_repeat = windows["hash"], windows["doc_id"], windows["is_repeat"]
-    later = windows[is_repeat | (doc_ids > minimum_by_key(hashes, doc_ids))]
-    return to_parcels(later, scramble(later["doc_id"].view(np.uint64)), buckets)
+def _window_parcels(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+    # Where a window goes depends on the rows before it. In a fixed order, a task that is run again
+    # after the loss of an executor sends each window to the same bucket as before.
+    in_order = _versions(documents).sortWithinPartitions("doc_id", "version", "text")
+    emit = partial(_emit_windows, length=length, buckets=buckets, recent=_RecentWindows())
+    return map_texts(in_order, emit, PARCELS)
 
 
-def _by_document(windows: np.ndarray) -> Columns:
-    order = np.argsort(windows["doc_id"])
-    doc_ids, hashes = windows["doc_id"][order], windows["hash"][order].view(np.int64)
-    starts, _ = runs_of(doc_ids)
+def _later_holders(windows: np.ndarray, buckets: int) -> Columns:
+    """A bucket's windows without the claims that hold, in parcels by their text."""
+    hashes, doc_ids = windows["hash"], windows["doc_id"]
+    later = windows[(windows["role"] != _CLAIM) | (doc_ids > minimum_by_key(hashes, doc_ids))]
+    return to_parcels(later, _address(later["doc_id"], later["version"]), buckets)
+
+
+def _by_text(windows: np.ndarray) -> Columns:
+    keys = {name: windows[name] for name in ("doc_id", "version")}
+    keys["is_tied"] = windows["role"] == _TIED
+    order = np.lexsort(list(keys.values()))
+    starts = np.unique(np.concatenate([runs_of(key[order])[0] for key in keys.values()]))
+    hashes = windows["hash"][order].view(np.int64)
     lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)), hashes)
-    return {"doc_id": doc_ids[starts], "hashes": lists}
+    return {name: key[order[starts]] for name, key in keys.items()} | {"hashes": lists}
+
+
+def _resolve_ties(certain: DataFrame, tied: DataFrame) -> DataFrame:
+    """Add the tied windows that proved to be repeats in another text with the same id."""
+
+    def one_by_one(findings: DataFrame) -> DataFrame:
+        each = findings.select("doc_id", "version", F.explode("hashes").alias("hash"))
+        return each.select("version", F.struct("doc_id", "hash").alias("window"))
+
+    siblings = look_up(certain, tied.select("doc_id").distinct(), "doc_id", "left_semi")
+    proved = one_by_one(siblings).select("window").distinct()
+    return (
+        look_up(one_by_one(tied), proved, "window", "left_semi")
+        .select("window.doc_id", "version", F.array("window.hash").alias("hashes"))
+        .unionByName(certain)
+        .groupBy("doc_id", "version")
+        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    )
 
 
 def repeated_windows(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``doc_id`` that repeats windows of earlier documents, with those windows' ``hashes``."""
+    """Each ``doc_id`` and ``version`` with the ``hashes`` of windows that smaller ids have too."""
     texts = documents.select(document_id(), whole_text()).where("doc_id IS NOT NULL")
     sizes = row_sizes(texts)
     n_bytes = sizes.groupBy().sum("n_bytes").first()[0] or 0
     buckets = bucket_count(documents.sparkSession, n_bytes // _BYTES_PER_WORD)
-    emit = partial(_emit_windows, length=window_words, buckets=buckets)
     # Equal rows are hashed once, since the repeats of all of them would return to one bucket.
     single, repeated = split_repeated(texts, sizes)
-    parcels = map_texts(single.union(repeated.drop("copies")), emit, PARCELS)
+    parcels = _window_parcels(single.union(repeated.drop("copies")), window_words, buckets)
     repeats = map_buckets(parcels, _WINDOW, partial(_later_holders, buckets=buckets), PARCELS)
-    return map_buckets(repeats, _WINDOW, _by_document, "doc_id long, hashes array<long>")
+    found = settle(map_buckets(repeats, _WINDOW, _by_text, _FINDINGS), "repeated-windows")
+    certain, tied = found.where("NOT is_tied").drop("is_tied"), found.where("is_tied")
+    return certain if tied.isEmpty() else settle(_resolve_ties(certain, tied), "repeated-windows")
 
 
 def _maximal_intervals(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,11 +183,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    repeated = settle(repeated_windows(documents, window_words), "repeated-windows")
     cut = text_function(partial(_cut_windows, length=window_words), _CUT)
     return (
-        documents.select(document_id(), whole_text())
-        .join(repeated, "doc_id", "left")
+        _versions(documents)
+        .join(repeated_windows(documents, window_words), ["doc_id", "version"], "left")
         .select("doc_id", cut("text", "hashes").alias("cut"))
         .select("doc_id", "cut.*")
     )

@@ -1,6 +1,7 @@
 """Removal of repeated passages against comparing every window as text."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -46,10 +47,42 @@ def test_intervals_are_maximal_and_the_layout_stays(spark):
     ]
 
 
-def test_a_window_that_all_documents_share_is_spread_over_the_buckets():
-    ids = pa.record_batch({"doc_id": range(2000)})
-    parcels = substrings._emit_windows([prose(50, 0)] * 2000, ids, length=50, buckets=20)["records"]
-    assert max(map(len, parcels)) < sum(map(len, parcels)) / 10
+@pytest.mark.parametrize("at_once", [2000, 1])
+def test_a_window_that_all_documents_share_is_spread_over_the_buckets(at_once):
+    rows = pa.record_batch({"doc_id": range(2000), "version": [0] * 2000})
+    texts, recent, sizes = [prose(50, 0)] * at_once, substrings._RecentWindows(), Counter()
+    for start in range(0, 2000, at_once):
+        parcels = substrings._emit_windows(texts, rows.slice(start, at_once), 50, 20, recent)
+        sizes.update(dict(zip(parcels["bucket"], map(len, parcels["records"]))))
+    assert max(sizes.values()) < sizes.total() / 10
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark):
+    first, second = (
+        substrings._window_parcels(documents(spark, rows).coalesce(1), 5, 20).collect()
+        for rows in (few_words(), few_words()[::-1])
+    )
+    assert first == second
+
+
+def test_texts_under_one_id_each_gather_only_their_own_windows(spark, nothing_is_small):
+    old, new = prose(50, "old"), prose(50, "new")
+    rows = [(0, old), *((n, prose(50, n)) for n in range(1, 300))]
+    rows += [(300, f"{prose(50, n)} | {old} | {new}") for n in range(1, 300)]
+    frame = documents(spark, rows)
+    found = substrings.repeated_windows(frame)
+    assert rows_of(found.selectExpr("doc_id", "size(hashes)")) == [(300, 2)] * 299
+    cut = remove_repeated_passages(frame).where("n_removed > 0")
+    assert rows_of(cut.select("text")) == [(f"| | {new}",)] * 299
+
+
+def test_windows_that_a_task_remembers_or_forgets_match_brute_force(spark):
+    draw = random.Random(0)
+    passages = [prose(60, n) for n in range(3000)]
+    rows = [(draw.randrange(400), " ".join(draw.choices(passages, k=9))) for _ in range(600)]
+    found = remove_repeated_passages(documents(spark, rows).coalesce(1)).collect()
+    kept = [(row.doc_id, row.n_words, brute_force.split(row.text)) for row in found]
+    assert sorted(kept) == sorted(brute_force.kept_words(rows, 50))
 
 
 def test_a_repeated_row_gathers_its_windows_once(spark):
