@@ -2,13 +2,13 @@
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,13 +17,8 @@ from ridemill.llm.corpus import document_id, whole_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
-# The most words whose ids one worker remembers.
-REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
-# Byte-level BPE never merges across the point where ASCII white space follows something else.
-_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-# Most words are a run of Latin, Greek or Cyrillic letters, which it merges with nothing else.
-_PLAIN_WORD = re.compile(r"(\n(?! )|)( ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+)([.,]?)")
+# The pattern by which byte-level BPE cuts a text before it merges.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Its alphabet shows each byte that is not a visible Latin-1 character as a code point from 256 on.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
 _ALPHABET = [256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n for n in range(256)]
@@ -40,53 +35,59 @@ def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-class _WordIds(dict):
-    """Packed ids by word, looked up on first use. Frequent words come early and so find room."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif plain[2] != word:
-            ids = b"".join(map(self.__getitem__, plain.groups()))
-        else:
-            # Letters alone need no further splitting, which is two thirds of the tokenizer's time.
-            spelt = word.encode().decode("latin-1").translate(_ALPHABET)
-            ids = array("I", [token.id for token in self._merge(spelt)]).tobytes()
-        if len(self) < REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-
-def _works_word_by_word(settings: dict) -> bool:
-    """Whether the ids of a text are those of its words, each with the white space before it."""
-    splitter = settings.get("pre_tokenizer") or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer does nothing but cut at ``_WORDS`` and merge each word's bytes."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
-        and not any(
-            token["rstrip"] or re.search(r"\s|^[\w.,]+$", token["content"])
-            for token in settings.get("added_tokens", [])
-        )
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not model.get("ignore_merges")
     )
 
 
+def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Each token's id by its bytes, if always merging to the lowest id gives the tokenizer's ids.
+
+    It does if the ids follow the order of the merges and every token is its own encoding.
+    """
+    settings = json.loads(tokenizer.to_str())
+    if not _is_plain_byte_level(settings):
+        return None
+    ids, merged = settings["model"]["vocab"], list(map("".join, settings["model"]["merges"]))
+    tokens, merge = [*map(chr, _ALPHABET), *merged], tokenizer.model.tokenize
+    in_order = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+    if not in_order or any(token not in ids or len(merge(token)) != 1 for token in tokens):
+        return None
+    to_bytes = {point: byte for byte, point in enumerate(_ALPHABET)}
+    return {token.translate(to_bytes).encode("latin-1"): ids[token] for token in tokens}
+
+
 @while_in_use
 def _encoder(definition: str) -> Callable[[str], bytes]:
+    """Encode as the tokenizer does; by tiktoken's faster merging wherever that is the same."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _works_word_by_word(json.loads(definition)):
+    ranks = _merge_ranks(tokenizer)
+    if ranks is None:
         return partial(_encode, tokenizer)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, _WORD.findall(text)))
+    ranked = tiktoken.Encoding("ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> bytes:
+        if any(token in text for token in added):
+            return _encode(tokenizer, text)
+        try:
+            return ranked.encode_to_numpy(text, disallowed_special=()).tobytes()
+        except ValueError:
+            # Its pattern matcher gives up on a run of about a million white space characters.
+            return _encode(tokenizer, text)
+
+    return encode
 
 
 def token_pieces(

@@ -31,7 +31,7 @@ def expected_pieces(rows: list[tuple], size: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_merging_by_rank_changes_no_id(name):
     tokenizer, draw = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}"), random.Random(0)
     encode = tokens._encoder(tokenizer.to_str())
     parts = [*"  \n\n\t\r\x1c\x85\u00a0\u2028\u180e'.,1éЖω×語🙂", "the", "'s", "ll", "<|endoftext|>"]
@@ -40,6 +40,17 @@ def test_remembering_words_changes_no_id(name):
         assert np.frombuffer(encode(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_every_character_and_very_long_runs_get_the_tokenizers_ids():
+    tokenizer = Tokenizer.from_file(tokens.default_tokenizer_file())
+    assert tokens._merge_ranks(tokenizer)
+    encode = tokens._encoder(tokenizer.to_str())
+    # Letters, digits and white space all lie in the first four planes.
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    for text in ("'s".join(characters), " " * 1_100_000 + "x", "ab" * 100_000):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text), "<u4").tolist() == expected
+
+
 @pytest.mark.parametrize("capacity", [Capacity(128), Capacity(128, 4, 0.5, (1, 0.5, 2))])
 def test_each_piece_goes_where_it_leaves_the_least_room(capacity):
     lengths = np.sort(np.random.default_rng(0).geometric(0.03, 400).clip(max=128))[::-1]
