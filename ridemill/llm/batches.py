@@ -58,11 +58,11 @@ def _reach_local_workers() -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
-    """Runs of whole texts, each at most one text longer than ``SLICE_BYTES``."""
+def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[str]]]:
+    """Runs of whole texts, each at most one text longer than ``slice_bytes``."""
     encoded = texts.cast(pa.large_binary())
     offsets = np.frombuffer(encoded.buffers()[1], np.int64)[encoded.offset :][: len(encoded)]
-    cuts = np.flatnonzero(np.diff(offsets // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets // slice_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(encoded)]):
         chosen = encoded[start:stop].to_pylist()
         yield slice(start, stop), [(text or b"").decode(errors="replace") for text in chosen]
@@ -113,12 +113,15 @@ def map_batches(
 
 
 def map_texts(
-    frame: DataFrame, work: Callable[[list[str], pa.RecordBatch], Columns], schema: str
+    frame: DataFrame,
+    work: Callable[[list[str], pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``work(texts, rows)`` makes of each slice of a frame with a ``text``."""
 
     def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (work(texts, batch[rows]) for rows, texts in _slices(batch["text"]))
+        return (work(texts, batch[rows]) for rows, texts in _slices(batch["text"], slice_bytes))
 
     return map_batches(frame, in_slices, schema)
 

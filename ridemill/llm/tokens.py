@@ -2,12 +2,16 @@
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
+from operator import add
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -17,8 +21,13 @@ from ridemill.llm.corpus import document_id, whole_text
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
+# The words of so much text are encoded together, each different one once.
+_SLICE_BYTES = 4 * 2**20
 # The pattern by which byte-level BPE cuts a text before it merges.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# It always cuts before a space that is followed by one of these bytes, which begin no white space.
+_CUT = re.compile(rb" [!-~\xc3-\xe0\xe4-\xf4]|\Z")
+_CUTS_BEFORE = np.array([bool(_CUT.match(bytes([32, byte]))) for byte in range(256)])
 # Its alphabet shows each byte that is not a visible Latin-1 character as a code point from 256 on.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
 _ALPHABET = [256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n for n in range(256)]
@@ -46,6 +55,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not model.get("ignore_merges")
+        and not any(" " in token["content"] for token in settings["added_tokens"])
     )
 
 
@@ -66,28 +76,68 @@ def _merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
     return {token.translate(to_bytes).encode("latin-1"): ids[token] for token in tokens}
 
 
-@while_in_use
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """Encode as the tokenizer does; by tiktoken's faster merging wherever that is the same."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    ranks = _merge_ranks(tokenizer)
-    if ranks is None:
-        return partial(_encode, tokenizer)
-    ranked = tiktoken.Encoding("ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(text: str) -> bytes:
-        if any(token in text for token in added):
-            return _encode(tokenizer, text)
+def _cut_at(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _joined(parts: pa.Array, bounds: Sequence[int]) -> list[bytes]:
+    runs = pa.LargeListArray.from_arrays(bounds, parts)
+    return pc.binary_join(runs, pa.scalar(b"", parts.type)).to_pylist()
+
+
+class _RankedEncoder:
+    """A byte-level tokenizer's ids, by tiktoken's faster merging and once per different word."""
+
+    def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int]):
+        self._tokenizer = tokenizer
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._ranked = tiktoken.Encoding(
+            "ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._widths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        heads, tails = zip(*map(self._begin, texts))
+        return list(map(add, heads, self._encode_words(tails)))
+
+    def _merge(self, text: str) -> bytes:
         try:
-            return ranked.encode_to_numpy(text, disallowed_special=()).tobytes()
+            return self._ranked.encode_to_numpy(text, disallowed_special=()).tobytes()
         except ValueError:
             # Its pattern matcher gives up on a run of about a million white space characters.
-            return _encode(tokenizer, text)
+            return _encode(self._tokenizer, text)
+
+    def _begin(self, text: str) -> tuple[bytes, bytes]:
+        """The ids up to a text's first cut, and the rest. Added tokens need the tokenizer."""
+        if any(token in text for token in self._added):
+            return _encode(self._tokenizer, text), b""
+        data = text.encode()
+        cut = _CUT.search(data).start()
+        return self._merge(data[:cut].decode()), data[cut:]
+
+    def _encode_words(self, tails: Sequence[bytes]) -> list[bytes]:
+        """The ids of texts that begin at a cut, so that their words can be encoded in any order."""
+        data = np.frombuffer(b"".join(tails), np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        cuts = np.append(spaces[_CUTS_BEFORE[data[spaces + 1]]], len(data))
+        words = _cut_at(cuts, data).dictionary_encode()
+        (different,) = _joined(words.dictionary, [0, len(words.dictionary)])
+        ids = np.frombuffer(self._merge(different.decode()), "<u4")
+        word_ends = np.cumsum(np.append(0, pc.binary_length(words.dictionary)))
+        id_ends = np.searchsorted(np.cumsum(self._widths[ids]), word_ends, "right")
+        text_ends = np.searchsorted(cuts, np.cumsum([0, *map(len, tails)]))
+        return _joined(_cut_at(id_ends, ids).take(words.indices), text_ends)
+
 
-    return encode
+@while_in_use
+def _encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if ranks := _merge_ranks(tokenizer):
+        return _RankedEncoder(tokenizer, ranks)
+    return lambda texts: [_encode(tokenizer, text) for text in texts]
 
 
 def token_pieces(
@@ -104,8 +154,8 @@ def token_pieces(
 
     def cut(texts: list[str], rows: pa.RecordBatch) -> Columns:
         encode, pieces = _encoder(definition.value), []
-        for owner, text in enumerate(texts):
-            ids = encode(text) + end
+        for owner, encoded in enumerate(encode(texts)):
+            ids = encoded + end
             count = len(ids) // ID_BYTES
             stops = range(count % max_tokens or max_tokens, count + 1, max_tokens)
             for number, (start, stop) in enumerate(pairwise([0, *stops])):
@@ -116,4 +166,5 @@ def token_pieces(
         return dict(zip(("piece", "start", "length", "ids"), columns), **inherited)
 
     schema = ", ".join([PIECES, *(documents.select(name).schema.toDDL() for name in carried)])
-    return map_texts(documents.select(document_id(), whole_text(), *carried), cut, schema)
+    texts = documents.select(document_id(), whole_text(), *carried)
+    return map_texts(texts, cut, schema, _SLICE_BYTES)

@@ -35,9 +35,11 @@ def test_merging_by_rank_changes_no_id(name):
     tokenizer, draw = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}"), random.Random(0)
     encode = tokens._encoder(tokenizer.to_str())
     parts = [*"  \n\n\t\r\x1c\x85\u00a0\u2028\u180e'.,1éЖω×語🙂", "the", "'s", "ll", "<|endoftext|>"]
-    for text in ("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)):
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    for text, ids in zip(texts, encode(texts), strict=True):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text), "<u4").tolist() == expected, repr(text)
+        assert np.frombuffer(ids, "<u4").tolist() == expected, repr(text)
+        assert encode([text]) == [ids]
 
 
 def test_every_character_and_very_long_runs_get_the_tokenizers_ids():
@@ -45,10 +47,11 @@ def test_every_character_and_very_long_runs_get_the_tokenizers_ids():
     assert tokens._merge_ranks(tokenizer)
     encode = tokens._encoder(tokenizer.to_str())
     # Letters, digits and white space all lie in the first four planes.
-    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
-    for text in ("'s".join(characters), " " * 1_100_000 + "x", "ab" * 100_000):
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    characters = "".join(f"  {chr(point)}'s" for point in points)
+    for text in (characters, f"a b{' ' * 1_100_000}c", "ab" * 100_000):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text), "<u4").tolist() == expected
+        assert np.frombuffer(encode([text])[0], "<u4").tolist() == expected
 
 
 @pytest.mark.parametrize("capacity", [Capacity(128), Capacity(128, 4, 0.5, (1, 0.5, 2))])
