@@ -47,9 +47,8 @@ _KEY_OPENINGS, _LONGEST_KEY = ("M", "b3BlbnNzaC"), 2**14
 def _plain_spans(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in _PLAIN.items():
         for match in re.finditer(pattern, text, re.ASCII):
-            start, end = match.span(match.re.groups)
-            if end - start >= least:
-                yield kind, start, end
+            if len(match[match.re.groups]) >= least:
+                yield kind, *match.span()
 
 
 def _holds_secret(data: bytes, layers: int) -> bool:
@@ -110,7 +109,7 @@ def _scan(texts: list[str]) -> list[list[Span]]:
 def secret_spans(text: Column | str) -> Column:
     """A text's secrets by start: ``kind``, and ``start`` and ``end`` in code points.
 
-    Plain kinds, which come first on a tie, are the value assigned to a word like *password*
+    Plain kinds, which come first on a tie, are a word like *password* with the value assigned to it
     (``assign``), cloud access key ids (``access``) and long ``hex``. Confirmed kinds are
     ``signed_token``, ``basic_auth``, private keys (``rsa_key``, ``dsa_key``, ``ec_key``,
     ``pkcs8_key``, ``encrypted_key``, ``openssh_key``) and ``encoded_secret``, which wraps another.

@@ -108,7 +108,8 @@ def test_damaged_keys_never_raise():
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.A | re.I)]
+    assignments = re.finditer(assign, text, re.A | re.I)
+    found = [(m.start(), 0, m.end()) for m in assignments if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text)]
     return sorted(span for span in found if span[2] - span[0] >= (12, 18, 16)[span[1]])
@@ -128,6 +129,23 @@ def test_plain_secrets_match_their_patterns(spark, sample, tmp_path):
     assert_same_rows(list_secrets(spark, str(tmp_path)), expected)
 
 
+def test_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("é🙂 token=made-up-word", (1, 0, 0), "assign:3:21"),
+        ("password = made-up-one", (0, 0, 0), ""),
+        ('{"Api_Key": "0123456789abcdef"}', (1, 0, 1), "assign:2:29,hex:13:29"),
+        ("secret: AKIAMADEUPFORATEST", (1, 1, 0), "assign:0:26,access:8:26"),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(list_secrets(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows(spark, rows):
     assert_same_rows(scan_secrets(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
